@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from packhouse.schemas import MONEY_TOTAL
 
+_NUMBER = r"\A[+-]?[0-9]{1,14}\z"
+
 
 def number_sql(cleaned: str) -> str:
     """SQL that reads a whole number of up to 14 digits, with or without commas. '' is 0; other text is null."""
     bare = f"replace({cleaned}, ',', '')"
-    number = rf"CASE WHEN {bare} RLIKE r'\A[+-]?[0-9]{{1,14}}\z' THEN try_cast({bare} AS BIGINT) WHEN {bare} = '' THEN 0 END"
-    return f"CAST({number} AS DECIMAL(14, 0))"
+    return f"if({bare} RLIKE r'{_NUMBER}', try_cast({bare} AS BIGINT), if({bare} = '', 0, NULL))"
 
 
 def parse_number(cleaned: str) -> Column:

@@ -1,4 +1,8 @@
-"""Cleaning and comparing cell text."""
+"""Cleaning and comparing cell text.
+
+The functions that are applied to a hundred columns at a time give SQL, because one ``selectExpr`` builds that
+many expressions far faster than Column calls do.
+"""
 
 from __future__ import annotations
 
@@ -16,22 +20,14 @@ _HANGUL = "가-힣"
 _MISSING = "nan"
 
 
-def scrub_sql(text: str) -> str:
-    """SQL that turns null and a whole-cell 'nan' into ''."""
-    return f"coalesce(nullif({text}, '{_MISSING}'), '')"
+def strip_sql(text: str) -> str:
+    """SQL that trims white space from both ends, and turns null into ''."""
+    return f"btrim(coalesce({text}, ''), '{WHITE_SPACE}')"
 
 
-def clean_sql(text: str) -> str:
-    """SQL that trims a cell and gives '' for a missing one.
-
-    It is applied to a hundred columns at a time, and one ``selectExpr`` builds those far faster than Column calls.
-    """
-    return scrub_sql(f"btrim({text}, '{WHITE_SPACE}')")
-
-
-def clean(column: str) -> Column:
-    """The cleaned column, under its own name."""
-    return F.expr(f"{clean_sql(column)} AS {column}")
+def scrub_sql(text: str) -> str:
+    """SQL that turns null and a whole-cell 'nan' into ''."""
+    return f"if({text} != '{_MISSING}', {text}, '')"
 
 
 def is_blank(text: Column | str) -> Column:

@@ -21,7 +21,8 @@ def wall_clock(moment: datetime) -> Column:
 
 
 def whole_second(moment: Column) -> Column:
-    return moment - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), moment) % 1)
+    midnight = moment.cast("date").cast("timestamp_ntz")
+    return midnight + (moment - midnight).cast("bigint").cast("interval second")
 
 
 def whole_hour(moment: Column) -> Column:

@@ -19,7 +19,7 @@ from packhouse.plans.booking import delivery_rows, new_customers, order_rows
 from packhouse.plans.catalogue import Catalogue
 from packhouse.plans.lines import export_lines
 from packhouse.plans.manifest import build_manifest
-from packhouse.schemas import MANIFEST, schema_of
+from packhouse.schemas import FIRST_SHEET_ROW, MANIFEST, schema_of
 from packhouse.session import scratch_folder
 from packhouse.sources.store import Store, Table
 from packhouse.sources.tables import Exports, read_exports
@@ -31,9 +31,6 @@ WAREHOUSE_TIME_ZONE = "Asia/Seoul"
 # The run that takes in the exports waiting in a data folder, unless the caller names another time.
 BACKLOG_RUN_AT = datetime(2025, 1, 14, 18)
 
-# Row 1 of a sheet is its header.
-FIRST_SHEET_ROW = 2
-
 Report = dict[str, int]
 
 

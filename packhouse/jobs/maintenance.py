@@ -15,7 +15,7 @@ from packhouse.plans.booking import order_rows
 from packhouse.plans.catalogue import Catalogue
 from packhouse.plans.lines import read_lines
 from packhouse.schemas import CUSTOMERS, ORDERS, UPLOAD
-from packhouse.session import checkpoint
+from packhouse.session import checkpoint, side_by_side
 from packhouse.sources.store import Store, Table
 
 
@@ -93,4 +93,5 @@ def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact copies of the order and delivery tables, and return the change log."""
     store = Store.copy_of(spark, data_dir)
     tables = {"orders": store.orders, "deliveries": store.deliveries}
-    return union_all(compact(table).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items())
+    logs = side_by_side(spark, lambda name: compact(tables[name]), tables)
+    return union_all(changes.select(F.lit(name).alias("table_name"), "*") for name, changes in logs.items())

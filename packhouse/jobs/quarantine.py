@@ -2,30 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packhouse.functions.numbers import number_sql
-from packhouse.functions.text import clean_sql
 from packhouse.marketplaces import Marketplace
+from packhouse.operators.cells import clean_cells, parse_numbers
 from packhouse.operators.joins import union_all
 from packhouse.session import scratch_folder
 from packhouse.sources.tables import Exports, read_exports
 
 
-def faults(market: Marketplace) -> Column:
-    """The (column_name, problem, raw_value) of each faulty cell in a raw export row.
+def with_faults(export: DataFrame, market: Marketplace) -> DataFrame:
+    """Add ``faults`` to the raw rows: the (column_name, problem, raw_value) of each faulty cell.
 
     A row without an order id is no order line, so its other cells are not judged.
     """
 
     def fault(column: str, problem: str) -> str:
-        return f"struct('{column}' AS column_name, '{problem}' AS problem, {column} AS raw_value)"
+        return f"struct('{column}' AS column_name, '{problem}' AS problem, raw.{column} AS raw_value)"
 
-    checks = [f"if({number_sql(clean_sql(name))} IS NULL, {fault(name, 'bad_number')}, NULL)" for name in market.numbers]
-    checks.append(f"if({clean_sql('address')} = '', {fault('address', 'no_address')}, NULL)")
+    checks = [f"if({name} IS NULL, {fault(name, 'bad_number')}, NULL)" for name in market.numbers]
+    checks.append(f"if(address = '', {fault('address', 'no_address')}, NULL)")
     no_line, cells = f"array({fault('order_id', 'no_order_id')})", f"array_compact(array({', '.join(checks)}))"
-    return F.expr(f"if({clean_sql('order_id')} = '', {no_line}, {cells})")
+    cleaned = clean_cells(export.withColumn("raw", F.struct("*")), ["order_id", "address", *market.numbers])
+    return parse_numbers(cleaned, market.numbers).selectExpr("raw.*", f"if(order_id = '', {no_line}, {cells}) AS faults")
 
 
 def screen_exports(exports: Exports, folder: str) -> DataFrame:
@@ -35,7 +35,7 @@ def screen_exports(exports: Exports, folder: str) -> DataFrame:
     export's schema. One partitioned write makes them all, so each row lands in exactly one.
     """
     judged = (
-        export.withColumns({"faults": faults(market), "platform": F.lit(market.label), "export": F.lit(market.table)})
+        with_faults(export, market).withColumns({"platform": F.lit(market.label), "export": F.lit(market.table)})
         for market, export in exports.items()
     )
     verdict = F.when(F.size("faults") > 0, "quarantined").otherwise("accepted")

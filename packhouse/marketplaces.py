@@ -131,7 +131,7 @@ NAVER = Marketplace(
         "pickup_method": "delivery_method",
     },
     amounts={
-        "sale_amount": "product_price + option_price * quantity",
+        "sale_amount": "try_add(product_price, try_multiply(option_price, quantity))",
         "platform_fee": "payment_fee + sales_fee",
         "settlement_amount": "settlement_due",
     },

@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection
 from pyspark.sql import DataFrame
 
 from packhouse.functions.numbers import number_sql
-from packhouse.functions.text import clean_sql, scrub_sql
+from packhouse.functions.text import scrub_sql, strip_sql
 
 
 def _rewrite(rows: DataFrame, columns: Collection[str], sql: Callable[[str], str]) -> DataFrame:
@@ -16,7 +16,7 @@ def _rewrite(rows: DataFrame, columns: Collection[str], sql: Callable[[str], str
 
 def clean_cells(rows: DataFrame, columns: Collection[str]) -> DataFrame:
     """Trim the columns, and make their missing cells ''."""
-    return _rewrite(rows, columns, clean_sql)
+    return scrub_cells(_rewrite(rows, columns, strip_sql), columns)
 
 
 def scrub_cells(rows: DataFrame, columns: Collection[str]) -> DataFrame:

@@ -43,8 +43,3 @@ def lookup_small(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """Stack frames by column name, keeping every row."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=fill_missing), frames)
-
-
-def with_null_row(rows: DataFrame) -> DataFrame:
-    """Add one all-null row, so that a total appears even for empty input. Spark's rollups would give none."""
-    return rows.unionByName(rows.sparkSession.range(0, 1, 1, 1).drop("id"), allowMissingColumns=True)

@@ -17,7 +17,7 @@ from packhouse.plans.catalogue import Catalogue
 from packhouse.schemas import ARRIVAL, CUSTOMER_FIELDS, DELIVERIES, MONEY, ORDERS
 
 # A customer is a mobile number, as exact text, on one platform.
-BUYER = ("platform", "customer_mobile")
+BUYER = ("customer_mobile", "platform")
 
 # Every order goes out in one delivery.
 DELIVERY_ROUND = "1"

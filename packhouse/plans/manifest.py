@@ -16,6 +16,7 @@ from packhouse.functions.lists import distinct_per_line, one_per_line, sorted_di
 from packhouse.functions.numbers import sku_quantity, total
 from packhouse.functions.text import sort_code
 from packhouse.operators.cells import scrub_cells
+from packhouse.operators.grouping import aggregate
 from packhouse.operators.joins import lookup
 from packhouse.operators.tally import Tally
 from packhouse.plans.booking import DELIVERY_ROUND
@@ -51,7 +52,9 @@ def sum_per_address(items: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     distinct order keys are gathered, because the label prints them.
     """
     first_known = F.when(F.col("buyer").isNotNull(), F.struct(*LISTED, "buyer"))
-    sums = items.groupBy(*per, "address", "sku_name").agg(
+    sums = aggregate(
+        items,
+        [*per, "address", "sku_name"],
         F.sum("sku_qty").alias("sku_qty"),
         F.count_if(F.col("item_number") == 0).alias("line_count"),
         sorted_distinct_entries(*LISTED).alias("orders"),
@@ -67,13 +70,10 @@ def sum_per_address(items: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 def list_per_label(sums: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Make one manifest row of the sums that share a label. Sums without any known customer are left out."""
-    rows = (
-        sums.where(F.col("platform").isNotNull())
-        .groupBy(*per, *LABEL)
-        .agg(sorted_entries("sku_name", "sku_qty", descending=True).alias("skus"))
-        .select(*per, *LABEL, *(one_per_line(F.col(f"skus.{name}")).alias(f"{name}s") for name in ("sku_name", "sku_qty")))
-    )
-    return scrub_cells(rows, set(MANIFEST.names) - {"ship_date"})
+    skus = sorted_entries("sku_name", "sku_qty", descending=True).alias("skus")
+    rows = aggregate(sums.where(F.col("platform").isNotNull()), [*per, *LABEL], skus)
+    lists = (one_per_line(F.col(f"skus.{name}")).alias(f"{name}s") for name in ("sku_name", "sku_qty"))
+    return scrub_cells(rows.select(*per, *LABEL, *lists), set(MANIFEST.names) - {"ship_date"})
 
 
 def build_manifest(
@@ -108,9 +108,8 @@ def build_manifest_by_order(deliveries: DataFrame, orders: DataFrame, customers:
     An order with n delivery rows has its quantities counted n times. The n × n pairs are never formed: each side
     is summed per order first, and the number of delivery rows becomes a factor.
     """
-    stops = deliveries.groupBy("order_key", "delivery_key", "address").agg(
-        F.count("*").alias("copies"), *(F.max(name).alias(name) for name in DELIVERY_DETAILS)
-    )
+    details = (F.max(name).alias(name) for name in DELIVERY_DETAILS)
+    stops = aggregate(deliveries, ["order_key", "delivery_key", "address"], F.count("*").alias("copies"), *details)
     ordered = (
         to_items(catalogue.with_contents(with_buyer(orders, customers)))
         .groupBy("order_key", "order_id", "sku_name")

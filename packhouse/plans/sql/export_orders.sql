@@ -40,7 +40,5 @@ SELECT
     uploaded_at
 FROM {{valid_lines}} AS line
 LEFT JOIN {{first_options}} AS chosen ON chosen.option_id = line.option_id
-LEFT JOIN (
-    SELECT * FROM {{priced_options}} QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY sheet_row DESC) = 1
-) AS product ON product.product_id = line.product_id
+LEFT JOIN {{last_product_options}} AS product ON product.product_id = line.product_id
 LEFT JOIN {{first_buyers}} AS buyer ON buyer.platform = line.platform AND buyer.customer_mobile = line.customer_mobile

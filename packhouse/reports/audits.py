@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from packhouse.functions.numbers import parse_number, total
+from packhouse.functions.numbers import money_total, parse_number, total
 from packhouse.functions.text import is_blank
 from packhouse.operators.joins import lookup, lookup_small, union_all
 from packhouse.operators.picks import last_recorded_at, latest_batch
@@ -178,3 +178,21 @@ def double_shipment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("earlier_uploads") > 0)
     )
+
+
+def order_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose last upload differs from their first in lines, quantity or sales.
+
+    The parcel was packed from the first upload, while sales reports use the last.
+    """
+    upload = F.struct(*UPLOAD, F.struct("lines", "quantity", "sales").alias("totals"))
+    totals = (f"{end}.totals.{name} AS {end}_{name}" for name in ("lines", "quantity", "sales") for end in ("first", "last"))
+    return (
+        read_table(spark, data_dir, "store_orders")
+        .groupBy("order_key", *UPLOAD)
+        .agg(F.count("*").alias("lines"), total("order_qty").alias("quantity"), money_total("sale_amount").alias("sales"))
+        .groupBy("order_key")
+        .agg(F.min(upload).alias("first"), F.max(upload).alias("last"))
+        .where("first.totals != last.totals")
+        .selectExpr("order_key", "first.recorded_at AS first_seen", "last.recorded_at AS last_seen", *totals)
+    )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from packhouse.functions.numbers import money_total, sku_quantity, total
 from packhouse.functions.text import is_blank
 from packhouse.functions.times import month_text
-from packhouse.operators.joins import lookup_small, with_null_row
+from packhouse.operators.grouping import with_null_row
+from packhouse.operators.joins import lookup_small
 from packhouse.operators.picks import first_sheet_rows
 from packhouse.plans.catalogue import Catalogue
 from packhouse.plans.stored import current_lines

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from packhouse.functions.text import clean, is_blank, loose_address, plain_text
+from packhouse.functions.text import is_blank, loose_address, plain_text
 from packhouse.functions.times import order_date
+from packhouse.operators.cells import clean_cells
 from packhouse.operators.similarity import character_grams, similar_pairs
 from packhouse.sources.tables import read_table
 
@@ -89,8 +90,7 @@ def postal_zone_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     code = F.col("postal_code")
     zone = F.when(code.rlike(r"\A[0-9]{4,5}\z"), F.substring(F.lpad(code, 5, "0"), 1, 2)).otherwise("unknown")
     return (
-        read_table(spark, data_dir, "store_deliveries")
-        .select("ship_date", "order_key", "address", clean("postal_code"))
+        clean_cells(read_table(spark, data_dir, "store_deliveries"), ["postal_code"])
         .groupBy("ship_date", zone.alias("zone"))
         .agg(
             F.count("*").alias("line_count"),

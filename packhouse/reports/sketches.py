@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packhouse.functions.numbers import total
-from packhouse.functions.text import clean
 from packhouse.functions.times import month_text, order_date
-from packhouse.operators.joins import union_all, with_null_row
+from packhouse.operators.cells import clean_cells
+from packhouse.operators.grouping import with_null_row
+from packhouse.operators.joins import union_all
 from packhouse.plans.stored import current_lines
 from packhouse.sources.tables import read_exports, read_table
 
@@ -89,15 +90,15 @@ def heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blanks, greatest length and estimated distinct values of every export column, to notice a changed format."""
-    profiles = []
-    for market, export in read_exports(spark, data_dir).items():
-        cells = with_null_row(export).unpivot("src_row", list(market.headers), "column_name", "cell")
-        profiles.append(
-            cells.select(F.lit(market.label).alias("platform"), "column_name", "src_row", clean("cell"))
-        )
+    cells = union_all(
+        with_null_row(export)
+        .withColumn("platform", F.lit(market.label))
+        .unpivot(["platform", "src_row"], list(market.headers), "column_name", "cell")
+        for market, export in read_exports(spark, data_dir).items()
+    )
     cell = F.col("cell")
     return (
-        union_all(profiles)
+        clean_cells(cells, ["cell"])
         .groupBy("platform", "column_name")
         .agg(
             F.count("src_row").alias("row_count"),

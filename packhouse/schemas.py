@@ -22,6 +22,9 @@ UPLOAD = ("recorded_at", "src_file")
 # What an order row and the delivery row of the same export line have in common.
 LINE_KEY = ("order_key", "src_file", "src_row")
 
+# Row 1 of a sheet is its header.
+FIRST_SHEET_ROW = 2
+
 _TYPES = {
     **dict.fromkeys(AMOUNTS, MONEY),
     **dict.fromkeys(("src_row", "sheet_row", "position", "order_qty", "sku_units"), T.LongType()),

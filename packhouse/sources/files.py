@@ -4,26 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _file_system(spark: SparkSession, path):
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _locate(spark: SparkSession, location: str | JavaObject) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """Return the paths that match a glob pattern, sorted."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return sorted(status.getPath().toString() for status in _file_system(spark, path).globStatus(path) or ())
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    return bool(matching(spark, path))
+def exists(spark: SparkSession, location: str) -> bool:
+    files, path = _locate(spark, location)
+    return files.exists(path)
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """Return the names in a folder; there are none if it does not exist."""
+    files, path = _locate(spark, folder)
+    return [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
 
 
 def input_sizes(rows: DataFrame) -> Iterator[int]:
     """Yield the size in bytes of each file that ``rows`` is computed from."""
     spark = rows.sparkSession
     for uri in rows.inputFiles():
-        path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
-        yield _file_system(spark, path).getFileStatus(path).getLen()
+        files, path = _locate(spark, spark._jvm.java.net.URI(uri))
+        yield files.getFileStatus(path).getLen()

@@ -25,13 +25,14 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_DIALECT, lineSep="\n").csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, line_end: str = "\n") -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, line_end: str = "\n") -> DataFrame:
     """Read CSV files. A header that differs from ``schema``, or a cell of the wrong type, fails the job.
 
+    Without a schema, the columns are named by the header and are all text.
     ``line_end`` is stated, because guessing it goes wrong on cells that hold a carriage return.
     """
     reader = spark.read.options(**_DIALECT, lineSep=line_end, multiLine="true", enforceSchema="false", mode="FAILFAST")
-    return reader.schema(schema).csv(path).fillna("")
+    return reader.csv(path, schema).fillna("")
 
 
 def load_dumps(path: str, table: Table, batch_id: str, line_end: str = "\n") -> None:

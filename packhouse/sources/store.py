@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +11,9 @@ from pyspark.sql import types as T
 
 from packhouse.schemas import TABLES, conform
 from packhouse.session import scratch_folder
-from packhouse.sources.files import exists, matching
-from packhouse.sources.tables import table_path
+from packhouse.sources.files import children, exists, table_path
+
+STORE_TABLES = ("store_customers", "store_orders", "store_deliveries")
 
 
 @dataclass(frozen=True)
@@ -21,26 +23,25 @@ class Table:
     Writing a batch id again replaces that batch, which makes every job safe to repeat.
 
     Attributes:
-        history: A Parquet table that holds the rows from before the first batch. It is read where it lies and
-            never changed, so a table can start as a copy of any amount of history at no cost.
+        history: Another table, or the path of plain Parquet data, with the rows from before the first batch. It is
+            read where it lies and never changed, so a table can start as a copy of any amount of data at no cost.
     """
 
     spark: SparkSession
     path: str
     schema: T.StructType
-    history: str | None = None
+    history: Table | str | None = None
 
     def read(self) -> DataFrame:
         """Return all rows with their batch_id, which is null for rows of the history."""
-        version = self._newest_version(finished=True)
+        version = self._version()
         if exists(self.spark, self._folder(version)):
             rows = self.spark.read.schema(self._stored_schema).parquet(self._folder(version))
         else:
-            rows = self.spark.createDataFrame([], self._stored_schema).limit(0)
-        if self.history and version == 0:
-            history = self.spark.read.schema(self.schema).parquet(self.history)
-            rows = history.unionByName(rows, allowMissingColumns=True)
-        return rows
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._stored_schema)
+            rows = self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        history = self._read_history() if version == 0 else None
+        return rows if history is None else history.unionByName(rows, allowMissingColumns=True)
 
     def batch(self, batch_id: str) -> DataFrame:
         return self.read().where(F.col("batch_id") == batch_id).drop("batch_id")
@@ -53,7 +54,7 @@ class Table:
         """Add ``rows`` as a batch, or as several if ``batch_id`` is a column. A batch without rows gets no file."""
         batched = conform(rows, self.schema).withColumn("batch_id", F.lit(batch_id))
         writer = batched.write.partitionBy("batch_id").mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._folder(self._newest_version(finished=True)))
+        writer.parquet(self._folder(self._version()))
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make ``rows``, which carry their batch_id, the table's next version.
@@ -62,19 +63,33 @@ class Table:
         """
         writer = conform(rows, self._stored_schema).write.partitionBy("batch_id")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(self._newest_version(finished=False) + 1))
+        writer.parquet(self._folder(max(self._begun_versions(), default=0) + 1))
 
     @property
     def _stored_schema(self) -> T.StructType:
         return T.StructType([*self.schema, T.StructField("batch_id", T.StringType())])
 
+    def _read_history(self) -> DataFrame | None:
+        if isinstance(self.history, Table):
+            return self.history.read().drop("batch_id")
+        if self.history and exists(self.spark, self.history):
+            return self.spark.read.schema(self.schema).parquet(self.history)
+        return None
+
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version}"
 
-    def _newest_version(self, finished: bool) -> int:
-        marker = "/_SUCCESS" if finished else ""
-        found = matching(self.spark, f"{self.path}/v[0-9]*{marker}")
-        return max((int(path.removesuffix(marker).rpartition("/v")[2]) for path in found), default=0)
+    def _begun_versions(self) -> list[int]:
+        return [int(name[1:]) for name in children(self.spark, self.path) if re.fullmatch(r"v\d+", name)]
+
+    def _version(self) -> int:
+        newest_first = sorted(self._begun_versions(), reverse=True)
+        return next((number for number in newest_first if exists(self.spark, f"{self._folder(number)}/_SUCCESS")), 0)
+
+
+def live_table(spark: SparkSession, data_dir: str, name: str) -> Table:
+    """One of a data folder's store tables: ``<name>.parquet`` as history, and the batches under ``<name>/``."""
+    return Table(spark, f"{data_dir}/{name}", TABLES[name], table_path(data_dir, name))
 
 
 @dataclass(frozen=True)
@@ -86,16 +101,13 @@ class Store:
     deliveries: Table
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str, history_dir: str | None = None) -> Store:
-        """Open the store under ``root``, on top of the store tables in ``history_dir`` if that is given."""
-
-        def table(name: str) -> Table:
-            history = table_path(history_dir, f"store_{name}") if history_dir else None
-            return Table(spark, f"{root}/{name}", TABLES[f"store_{name}"], history)
-
-        return cls(table("customers"), table("orders"), table("deliveries"))
+    def open(cls, spark: SparkSession, data_dir: str) -> Store:
+        """Open a data folder's own store. What is written to it shows in all reports on that folder."""
+        return cls(*(live_table(spark, data_dir, name) for name in STORE_TABLES))
 
     @classmethod
-    def copy_of(cls, spark: SparkSession, data_dir: str) -> Store:
-        """Open a writable copy, in scratch space, of the store tables in ``data_dir``."""
-        return cls.at(spark, scratch_folder(spark, "store"), data_dir)
+    def copy_of(cls, spark: SparkSession, data_dir: str, root: str | None = None) -> Store:
+        """Open a writable copy of a data folder's store under ``root``, by default in scratch space."""
+        root = root or scratch_folder(spark, "store")
+        originals = {name: live_table(spark, data_dir, name) for name in STORE_TABLES}
+        return cls(*(Table(spark, f"{root}/{name}", table.schema, table) for name, table in originals.items()))

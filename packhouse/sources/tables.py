@@ -8,16 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.marketplaces import MARKETPLACES, Marketplace
 from packhouse.schemas import TABLES, SchemaError, conform
+from packhouse.session import side_by_side
+from packhouse.sources.files import exists, table_path
+from packhouse.sources.store import STORE_TABLES, live_table
 
 Exports = dict[Marketplace, DataFrame]
 
 
-def table_path(data_dir: str, name: str) -> str:
-    return f"{data_dir}/{name}.parquet"
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
+    """Read a table with its declared schema. A store table includes the batches that jobs have added to it."""
+    if name in STORE_TABLES and exists(spark, (table := live_table(spark, data_dir, name)).path):
+        return table.read().drop("batch_id")
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
@@ -35,4 +36,4 @@ def read_export(spark: SparkSession, data_dir: str, market: Marketplace) -> Data
 
 
 def read_exports(spark: SparkSession, data_dir: str, markets: Iterable[Marketplace] = MARKETPLACES) -> Exports:
-    return {market: read_export(spark, data_dir, market) for market in markets}
+    return side_by_side(spark, lambda market: read_export(spark, data_dir, market), markets)

@@ -12,7 +12,6 @@ from packhouse.operators.joins import lookup
 from packhouse.operators.ordering import with_session_start
 from packhouse.schemas import LINE_KEY, schema_of
 from packhouse.sources.store import Table
-from packhouse.sources.tables import table_path
 from packhouse.streaming.job import StreamJob
 
 PARTNER_WITHIN = timedelta(minutes=10)
@@ -41,8 +40,7 @@ class UnpairedLines(StreamJob):
         A heartbeat is a feed row with nothing but a time. Without any, idle feeds hold back their last alerts.
         """
         heartbeat = self.spark.range(0, 1, 1, 1).select(wall_clock(moment).alias("recorded_at"))
-        for feed in self.feeds:
-            heartbeat.write.mode("append").parquet(table_path(self.feed_dir, feed))
+        self.deliver(dict.fromkeys(self.feeds, heartbeat))
 
     def end_feeds(self) -> None:
         self.send_heartbeat(_END_OF_TIME)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -17,9 +18,10 @@ from packhouse.operators.joins import union_all
 from packhouse.operators.picks import last_per_key
 from packhouse.plans.lines import export_lines
 from packhouse.schemas import TABLES
-from packhouse.session import scratch_folder
+from packhouse.session import scratch_folder, side_by_side
+from packhouse.sources.files import table_path
 from packhouse.sources.store import Table
-from packhouse.sources.tables import read_table, table_path
+from packhouse.sources.tables import read_table
 
 EXPORT_FEEDS = tuple(market.table for market in MARKETPLACES)
 
@@ -78,6 +80,14 @@ class StreamJob(ABC):
         """Resume the job, process all input that has arrived, and stop."""
         self.start(availableNow=True).awaitTermination()
 
+    def deliver(self, arrivals: Mapping[str, DataFrame]) -> None:
+        """Append rows to the named feeds."""
+
+        def append(table: str) -> None:
+            arrivals[table].write.mode("append").parquet(table_path(self.feed_dir, table))
+
+        side_by_side(self.spark, append, arrivals)
+
     def feed(self, table: str) -> DataFrame:
         return self.spark.readStream.schema(TABLES[table]).parquet(table_path(self.feed_dir, table))
 
@@ -103,8 +113,7 @@ class StreamJob(ABC):
         first, last = times.select(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second))).first()
         for number in range(instalments):
             due = F.floor((second - first) * instalments / (last - first + 1)) == number
-            for table, rows in history.items():
-                rows.where(due).write.mode("append").parquet(table_path(job.feed_dir, table))
+            job.deliver({table: rows.where(due) for table, rows in history.items()})
             if number == instalments - 1:
                 job.end_feeds()
             job.catch_up()
