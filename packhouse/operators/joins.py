@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packhouse.sources.files import input_sizes
+from packhouse.sources.files import is_read_from_at_most
 
 # A table whose Parquet files are no larger than this fits in every executor's memory.
 BROADCAST_FILE_BYTES = 8 * 1024 * 1024
@@ -35,7 +34,7 @@ def lookup_small(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left
 
     It is broadcast only if those files measure within ``BROADCAST_FILE_BYTES``; otherwise this is ``lookup``.
     """
-    if table.inputFiles() and all(size <= BROADCAST_FILE_BYTES for size in accumulate(input_sizes(table))):
+    if is_read_from_at_most(table, BROADCAST_FILE_BYTES):
         return rows.join(F.broadcast(table), list(keys), how)
     return lookup(rows, table, *keys, how=how)
 

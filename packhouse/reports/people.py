@@ -80,7 +80,7 @@ def gift_referral_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _recipient_traits() -> Column:
-    """What identifies a delivery's recipient: their mobile, and their name together with a landline or address.
+    """What identifies a delivery's recipient: their mobile, and their name with a landline, address or postal code.
 
     Neither a name nor a place counts alone, because strangers share names and families share places.
     """
@@ -88,20 +88,24 @@ def _recipient_traits() -> Column:
     def trait(kind: str, *parts: Column) -> Column:
         return F.concat(F.lit(kind), *(F.concat(F.lit("\n"), F.nullif(part, F.lit(""))) for part in parts))
 
-    name = F.col("recipient_name")
-    mobile, tel, home = digits("recipient_mobile"), digits("recipient_tel"), loose_address("address")
-    return F.array_compact(F.array(trait("mobile", mobile), trait("tel", name, tel), trait("home", name, home)))
+    places = {
+        "tel": digits("recipient_tel"),
+        "home": loose_address("address"),
+        "postal code": F.ltrim(digits("postal_code"), F.lit("0")),
+    }
+    named = (trait(kind, F.col("recipient_name"), place) for kind, place in places.items())
+    return F.array_compact(F.array(trait("mobile", digits("recipient_mobile")), *named))
 
 
 def split_phoneless_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell apart the people whose orders share one customer key because their phone was blank.
 
-    Gives one row per such order. Orders whose recipients share a mobile, or a name and a landline or address, are
+    Gives one row per such order. Orders whose recipients share a mobile, or a name and a landline or place, are
     one person's, on any marketplace; person_key is that person's least order_key. likely_mobile is filled in where
     the same details lead to exactly one customer with a phone who has ordered for themselves.
     """
     orders = lookup(read_table(spark, data_dir, "store_orders"), _phones(spark, data_dir), "customer_key")
-    recipient = ["recipient_name", "recipient_mobile", "recipient_tel", "address"]
+    recipient = ["recipient_name", "recipient_mobile", "recipient_tel", "address", "postal_code"]
     deliveries = clean_cells(read_table(spark, data_dir, "store_deliveries").select(*LINE_KEY, *recipient), recipient)
     phoneless = F.col("customer_key") == F.concat(F.lit("_"), "platform")
     seen = spool(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,9 +26,17 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
 
 
-def input_sizes(rows: DataFrame) -> Iterator[int]:
-    """Yield the size in bytes of each file that ``rows`` is computed from."""
-    spark = rows.sparkSession
+def count_input_files(rows: DataFrame) -> int:
+    """``len(rows.inputFiles())``, without fetching every name from the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
+def is_read_from_at_most(rows: DataFrame, limit: int) -> bool:
+    """Whether ``rows`` is computed from files, and those measure no more than ``limit`` bytes together."""
+    spark, size = rows.sparkSession, 0
     for uri in rows.inputFiles():
         files, path = _locate(spark, spark._jvm.java.net.URI(uri))
-        yield files.getFileStatus(path).getLen()
+        size += files.getFileStatus(path).getLen()
+        if size > limit:
+            return False
+    return size > 0

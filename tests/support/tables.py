@@ -69,7 +69,7 @@ def assert_matches_sql(name, data_dir, columns, rows):
 
 def plan_of(frame):
     """The physical plan as text. After an action on the frame, it is the plan that really ran."""
-    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==\n   ")[0]
+    return frame._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
 def data_files(folder):
