@@ -8,10 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from packhouse.functions.numbers import total
+from packhouse.operators.tally import Tally
+from packhouse.session import checkpoint
 from packhouse.sources.files import is_read_from_at_most
 
-# A table whose Parquet files are no larger than this fits in every executor's memory.
+# The most that is ever sent to every executor: as compressed Parquet files, and as uncompressed rows.
 BROADCAST_FILE_BYTES = 8 * 1024 * 1024
+BROADCAST_ROW_BYTES = 64 * 1024 * 1024
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
@@ -39,6 +43,19 @@ def lookup_small(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left
     return lookup(rows, table, *keys, how=how)
 
 
+def lookup_exceptions(rows: DataFrame, exceptions: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+    """Join a table that is computed from large data, but is often small enough to spare ``rows`` a shuffle.
+
+    Adaptive execution would only notice that after shuffling ``rows``. So the table is computed and measured
+    first, and broadcast if it is within ``BROADCAST_ROW_BYTES``; otherwise this is ``lookup``.
+    """
+    tally = Tally()
+    table = checkpoint(tally.watch(exceptions, size=total(F.octet_length(F.to_json(F.struct(*exceptions.columns))))))
+    if tally.read()["size"] <= BROADCAST_ROW_BYTES:
+        return rows.join(F.broadcast(table), list(keys), how)
+    return lookup(rows, table, *keys, how=how)
+
+
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """Stack frames by column name, keeping every row."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=fill_missing), frames)

@@ -2,29 +2,31 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packhouse.operators.joins import lookup
-from packhouse.session import spool
+from packhouse.operators.joins import lookup, lookup_exceptions
+from packhouse.session import checkpoint, spool
 
 # Two sets become a candidate if all hashes of one band agree. That finds a pair of similarity 0.8 with a
 # probability of 99.7%, while only one in 500 pairs of similarity 0.3 has to be checked.
 BANDS = 32
 HASHES_PER_BAND = 8
 
-# A bucket with more members is cut into blocks of about this size, and each two blocks meet in a task of their own.
+# A bucket with more members is cut into blocks of about this size, and each two blocks meet under their own key.
 BLOCK_SIZE = 500
 
 
-def character_grams(text: Column | str, size: int = 3) -> Column:
-    """The sorted set of a text's runs of ``size`` code points. A shorter text has none."""
-    return F.sort_array(F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{size}}}))."), 1)))
+def character_grams(text: Column | str) -> Column:
+    """A text's runs of three consecutive code points. A shorter text has none."""
+    return F.regexp_extract_all(text, F.lit("(?s)(?=(.{3}))."), 1)
 
 
-def _band_keys(members: Column | str) -> Column:
+def _band_keys(hashed_sets: Column | str) -> Column:
     """One key per band of a non-empty set's MinHash signature."""
     factors = np.random.default_rng(0).integers(2**63, size=(BANDS, HASHES_PER_BAND), dtype=np.uint64) * 2 + 1
 
@@ -38,35 +40,48 @@ def _band_keys(members: Column | str) -> Column:
                 key += np.minimum.reduceat(hashes * factor, starts)
         return pa.FixedSizeListArray.from_arrays(keys.T.ravel().view(np.int64), len(factors)).cast(pa.list_(pa.int64()))
 
-    return band_keys(F.transform(members, lambda member: F.xxhash64(member)))
+    return band_keys(hashed_sets)
 
 
 def _bucket_mates(entries: DataFrame, block_size: int) -> DataFrame:
-    """For distinct (bucket, id) rows, return the distinct (id_a, id_b) that share a bucket, the lesser id first."""
+    """For distinct (bucket, id) rows, return the distinct (id_a, id_b) that share a bucket, the lesser id first.
+
+    Nearly all buckets have a single member and go first. A crowded one is spread over the cluster in blocks.
+    """
     shared = entries.groupBy("bucket").count().where("count > 1")
-    blocked = lookup(entries, shared, "bucket", how="inner").withColumn("blocks", F.ceil(F.col("count") / block_size))
-    own = F.pmod(F.xxhash64("id"), "blocks")
-    left = blocked.select("bucket", "id", own.alias("low"), F.explode(F.sequence(own, F.col("blocks") - 1)).alias("high"))
-    right = blocked.select("bucket", F.col("id").alias("mate"), F.explode(F.sequence(F.lit(0), own)).alias("low"), own.alias("high"))
+    members = checkpoint(
+        lookup_exceptions(entries, shared, "bucket", how="inner")
+        .withColumn("blocks", F.ceil(F.col("count") / block_size))
+        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    )
+    left = members.selectExpr("bucket", "id", "block AS low", "explode(sequence(block, blocks - 1)) AS high")
+    right = members.selectExpr("bucket", "id AS mate", "explode(sequence(0, block)) AS low", "block AS high")
     met = left.join(right.hint("merge"), ["bucket", "low", "high"]).where("low < high OR id < mate")
-    return met.select(F.least("id", "mate").alias("id_a"), F.greatest("id", "mate").alias("id_b")).distinct()
-
-
-def similar_pairs(sets: DataFrame, threshold: float, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """For rows of a unique ``name`` and a sorted set of ``members``, return (name_a, name_b, similarity).
+    return met.selectExpr("least(id, mate) AS id_a", "greatest(id, mate) AS id_b").distinct()
 
-    similarity is the exact Jaccard index, and at least ``threshold``. Equal sets are always paired; others are
-    found with the probability that ``BANDS`` gives. Copies of one set are hashed and compared only once.
-    """
-    named = spool(sets.select("name", "members", F.xxhash64("members").alias("id")).where(F.size("members") > 0))
-    shapes = spool(named.select("id", "members").distinct().select("id", _band_keys("members").alias("buckets")))
-    candidates = _bucket_mates(shapes.select(F.explode("buckets").alias("bucket"), "id"), block_size)
-    copies = _bucket_mates(named.selectExpr("id AS bucket", "name AS id"), block_size).toDF("name_a", "name_b")
 
+def _with_both_sets(pairs: DataFrame, named: DataFrame, key: str) -> DataFrame:
     for side in "ab":
         details = named.selectExpr(*(f"{column} AS {column}_{side}" for column in named.columns))
-        candidates = lookup(candidates, details, f"id_{side}", how="inner")
-        copies = lookup(copies, details, f"name_{side}", how="inner")
-    shared = F.size(F.array_intersect("members_a", "members_b"))
-    similarity = (shared / (F.size("members_a") + F.size("members_b") - shared)).alias("similarity")
-    return candidates.unionByName(copies).select("name_a", "name_b", similarity).where(F.col("similarity") >= threshold)
+        pairs = lookup(pairs, details, f"{key}_{side}", how="inner")
+    return pairs
+
+
+def similar_pairs(sets: DataFrame, threshold: Fraction, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """For rows of a unique ``name`` and an array of ``members``, return (name_a, name_b, similarity).
+
+    similarity is the true Jaccard index of the hashed members, and at least ``threshold``. Equal sets are always
+    paired, and share one signature; others are found with the probability that ``BANDS`` gives.
+    """
+    hashed = F.sort_array(F.array_distinct(F.transform("members", lambda member: F.xxhash64(member))))
+    named = spool(sets.select("name", hashed.alias("members")).withColumn("id", F.xxhash64("members")))
+    named = named.where(F.size("members") > 0)
+
+    signatures = checkpoint(named.select("id", "members").distinct().select("id", _band_keys("members").alias("keys")))
+    alike = _bucket_mates(signatures.select(F.explode("keys").alias("bucket"), "id"), block_size)
+    equal = _bucket_mates(named.selectExpr("id AS bucket", "name AS id"), block_size).toDF("name_a", "name_b")
+    candidates = _with_both_sets(alike, named, "id").unionByName(_with_both_sets(equal, named, "name"))
+
+    shared, sizes = F.size(F.array_intersect("members_a", "members_b")), F.size("members_a") + F.size("members_b")
+    similar = candidates.where(shared * (threshold.denominator + threshold.numerator) >= sizes * threshold.numerator)
+    return similar.select("name_a", "name_b", (shared / (sizes - shared)).alias("similarity"))

@@ -11,7 +11,7 @@ from packhouse.functions.keys import customer_key, delivery_key
 from packhouse.functions.times import ship_date
 from packhouse.marketplaces import MARKETPLACES
 from packhouse.operators.cells import clean_cells
-from packhouse.operators.joins import lookup
+from packhouse.operators.joins import lookup_exceptions
 from packhouse.operators.picks import first_per_key, first_sheet_rows
 from packhouse.plans.catalogue import Catalogue
 from packhouse.schemas import ARRIVAL, CUSTOMER_FIELDS, DELIVERIES, MONEY, ORDERS
@@ -46,8 +46,12 @@ def customers_by_mobile(customers: DataFrame, *values: str) -> DataFrame:
 
 
 def with_customer_key(lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add each line's customer_key. A stored key counts even if its mobile has since been corrected."""
-    found = lookup(lines, customers_by_mobile(customers, "customer_key"), *BUYER)
+    """Add each line's customer_key. A stored key counts even if its mobile has since been corrected.
+
+    All other keys follow from the line itself, so only the corrected customers are joined.
+    """
+    corrected = customers_by_mobile(customers, "customer_key").where(F.col("customer_key") != customer_key())
+    found = lookup_exceptions(lines, corrected, *BUYER)
     return found.withColumn("customer_key", F.coalesce("customer_key", customer_key()))
 
 

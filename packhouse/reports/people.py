@@ -37,6 +37,7 @@ def customer_households(spark: SparkSession, data_dir: str) -> DataFrame:
         pair(read_table(spark, data_dir, "store_deliveries"), read_table(spark, data_dir, "store_orders"))
         .select("customer_key", digits("recipient_mobile").alias("phone"), loose_address("address").alias("trait"))
         .where("phone != '' AND trait != ''")
+        .distinct()
     )
     homes = lookup(visits, nodes, "customer_key", "phone", how="inner").select("node", "trait")
 

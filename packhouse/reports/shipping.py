@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from packhouse.operators.cells import clean_cells
 from packhouse.operators.similarity import character_grams, similar_pairs
 from packhouse.sources.tables import read_table
 
-SIMILAR_FROM = 0.8
+SIMILAR_FROM = Fraction(4, 5)
 
 
 def clean_messages(spark: SparkSession, data_dir: str) -> DataFrame:

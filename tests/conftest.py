@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from packhouse.operators import joins
 from packhouse.session import build_session
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
@@ -44,6 +45,14 @@ def many_partitions(configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
+@pytest.fixture
+def nothing_is_small(configure, monkeypatch):
+    """Make every join take the way that it takes for large tables."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_FILE_BYTES", -1)
+    monkeypatch.setattr(joins, "BROADCAST_ROW_BYTES", -1)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

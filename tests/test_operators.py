@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from datetime import datetime, timedelta
+from fractions import Fraction
 from itertools import combinations, groupby
 
 import pytest
@@ -99,7 +100,7 @@ def test_similar_pairs_are_true_and_nearly_all_found(spark, block_size):
     wanted = {pair: score for pair, score in scores.items() if score >= 0.8}
 
     sets = spark.createDataFrame([(text,) for text in texts], "name string").withColumn("members", character_grams("name"))
-    rows = similar_pairs(sets, 0.8, block_size).collect()
+    rows = similar_pairs(sets, Fraction(4, 5), block_size).collect()
     found = {(min(a, b), max(a, b)): score for a, b, score in rows}
     missed = [wanted[pair] for pair in wanted.keys() - found.keys()]
     assert len(found) == len(rows)
@@ -108,12 +109,13 @@ def test_similar_pairs_are_true_and_nearly_all_found(spark, block_size):
     assert len(missed) <= 0.02 * sum(score < 1 for score in wanted.values())
 
 
-def test_a_table_is_only_broadcast_while_its_files_are_small(spark, configure, monkeypatch):
+@pytest.mark.parametrize("join", [joins.lookup_small, joins.lookup_exceptions])
+def test_a_table_is_only_broadcast_while_it_measures_small(request, spark, configure, join):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows, table = spark.range(10), spool(spark.range(5).withColumn("found", F.lit(True)))
-    small = joins.lookup_small(rows, table, "id")
-    monkeypatch.setattr(joins, "BROADCAST_FILE_BYTES", 100)
-    large = joins.lookup_small(rows, table, "id")
+    small = join(rows, table, "id")
+    request.getfixturevalue("nothing_is_small")
+    large = join(rows, table, "id")
     assert "Broadcast" in plan_of(small)
     assert "Broadcast" not in plan_of(large)
     assert_same_rows(small.collect(), large.collect())

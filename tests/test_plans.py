@@ -15,7 +15,7 @@ from packhouse.plans.stored import current_lines
 from packhouse.queries import QUERIES
 from packhouse.sources.tables import read_table
 from tests.support import example
-from tests.support.tables import arrow_table, plan_of, write_tables
+from tests.support.tables import arrow_table, assert_matches_sql, plan_of, write_tables
 
 # Make a few thousand rows behave like a few billion.
 AS_IF_LARGE = {
@@ -52,6 +52,14 @@ def scanned_columns(frame, table):
     return {name for scan in scans for name in re.findall(r"(\w+):", scan)}
 
 
+@pytest.mark.usefixtures("nothing_is_small", "many_partitions")
+@pytest.mark.parametrize("name", ["shipping_manifest", "coupang_orders", "sku_revenue", "customer_address_history"])
+def test_results_are_the_same_without_broadcasts(spark, awkward_dir, name):
+    result = QUERIES[name](spark, awkward_dir)
+    assert_matches_sql(name, awkward_dir, result.columns, result.collect())
+
+
+@pytest.mark.usefixtures("nothing_is_small")
 @pytest.mark.parametrize("build", [latest_manifest, current_lines])
 def test_a_hot_key_is_split_over_several_tasks(spark, configure, skewed_dir, build):
     configure(AS_IF_LARGE)
