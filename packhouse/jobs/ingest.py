@@ -52,7 +52,8 @@ class Batch:
         table = self.store.customers
         # A repeated batch keeps its place in the table, even if later batches have followed it.
         own_first_row = F.min(F.when(F.col("batch_id") == self.batch_id, F.col("sheet_row")))
-        start = table.read().select(F.coalesce(own_first_row, F.max("sheet_row") + 1, F.lit(FIRST_SHEET_ROW))).first()[0]
+        next_free_row = F.coalesce(F.max("sheet_row") + 1, F.lit(FIRST_SHEET_ROW))
+        start = table.read().select(F.coalesce(own_first_row, next_free_row)).first()[0]
         added = new_customers(lines, table.without(self.batch_id))
         numbered = with_position(added, ["recorded_at", "customer_name", "customer_key"], "sheet_row", start)
         tally = Tally()
@@ -86,8 +87,8 @@ class Batch:
 
     def earlier_run_time(self) -> datetime | None:
         """The run time with which an earlier attempt at this batch wrote rows, if it did."""
-        written = (table.batch(self.batch_id).select("recorded_at") for table in (self.store.customers, self.store.orders))
-        row = union_all(written).first()
+        tables = (self.store.customers, self.store.orders)
+        row = union_all(table.batch(self.batch_id).select("recorded_at") for table in tables).first()
         return row.recorded_at if row else None
 
     def _report(self, stage: str, tally: Tally) -> Report:

@@ -72,7 +72,11 @@ def compact(table: Table) -> DataFrame:
         rows.groupBy("order_key", *UPLOAD)
         .count()
         .groupBy("order_key")
-        .agg(F.count("*").alias("uploads"), F.max(F.struct(*UPLOAD, "count")).alias("last"), F.sum("count").alias("rows"))
+        .agg(
+            F.count("*").alias("uploads"),
+            F.max(F.struct(*UPLOAD, "count")).alias("last"),
+            F.sum("count").alias("rows"),
+        )
         .where(F.col("uploads") > 1)
         .select(
             "order_key",

@@ -25,7 +25,8 @@ def with_faults(export: DataFrame, market: Marketplace) -> DataFrame:
     checks.append(f"if(address = '', {fault('address', 'no_address')}, NULL)")
     no_line, cells = f"array({fault('order_id', 'no_order_id')})", f"array_compact(array({', '.join(checks)}))"
     cleaned = clean_cells(export.withColumn("raw", F.struct("*")), ["order_id", "address", *market.numbers])
-    return parse_numbers(cleaned, market.numbers).selectExpr("raw.*", f"if(order_id = '', {no_line}, {cells}) AS faults")
+    parsed = parse_numbers(cleaned, market.numbers)
+    return parsed.selectExpr("raw.*", f"if(order_id = '', {no_line}, {cells}) AS faults")
 
 
 def screen_exports(exports: Exports, folder: str) -> DataFrame:

@@ -24,7 +24,8 @@ NEIGHBOURS = 10
 
 def sku_neighbours(histories: DataFrame) -> DataFrame:
     """Return (sku_key, neighbour, weight): each SKU's closest companions, and their share of all its company."""
-    context = F.slice("owned", F.greatest(F.col("index") + 1 - CONTEXT, F.lit(1)), F.least("index", F.lit(CONTEXT)) + 1 + CONTEXT)
+    earlier = F.least("index", F.lit(CONTEXT))
+    context = F.slice("owned", F.col("index") + 1 - earlier, earlier + 1 + CONTEXT)
     sku = Window.partitionBy("sku_key")
     return (
         histories.select("owned", F.posexplode("owned").alias("index", "sku_key"))
@@ -52,7 +53,8 @@ def recommend(purchases: DataFrame) -> DataFrame:
         .agg(sorted_entries("first_bought", "sku_key")["sku_key"].alias("owned"))
     )
     bought = histories.select("customer_key", F.explode("owned").alias("sku_key"))
-    best_sellers = bought.groupBy("sku_key").count().select(sorted_entries(-F.col("count"), "sku_key")["sku_key"]).scalar()
+    buyers = bought.groupBy("sku_key").count()
+    best_sellers = buyers.select(sorted_entries(-F.col("count"), "sku_key")["sku_key"]).scalar()
     suggested = (
         lookup_small(bought.repartition("customer_key"), spool(sku_neighbours(histories)), "sku_key", how="inner")
         .groupBy("customer_key", "neighbour")

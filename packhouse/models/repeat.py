@@ -54,6 +54,7 @@ def repeat_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     The model is trained one window earlier, so neither its inputs nor its labels reach into those weeks.
     """
     age = days_before_latest_batch(spark, data_dir, "order_date")
-    orders = spool(current_lines(spark, data_dir).where("customer_key != ''").select("customer_key", "order_key", age.alias("age")))
+    lines = current_lines(spark, data_dir).where("customer_key != ''")
+    orders = spool(lines.select("customer_key", "order_key", age.alias("age")))
     score = fit_score(standing(orders, 2 * WINDOW_DAYS))
     return standing(orders, WINDOW_DAYS).select("customer_key", "past_orders", "ordered_again", score.alias("score"))

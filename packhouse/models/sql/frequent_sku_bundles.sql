@@ -6,7 +6,9 @@ WITH RECURSIVE basket AS (
 subsets (order_key, keys) AS (
     SELECT order_key, [sku_key] FROM basket
     UNION ALL
-    SELECT order_key, keys || [sku_key] FROM subsets JOIN basket USING (order_key) WHERE sku_key > keys[-1] AND len(keys) < 4
+    SELECT order_key, keys || [sku_key]
+    FROM subsets JOIN basket USING (order_key)
+    WHERE sku_key > keys[-1] AND len(keys) < 4
 )
 SELECT
     array_to_string(keys, '+') AS bundle,

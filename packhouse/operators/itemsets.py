@@ -26,6 +26,7 @@ def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int) -> Data
             F.slice("later", F.col("index") + 2, F.size("later")).alias("later"),
             "count",
         )
-        levels.append(spool(grown.groupBy("itemset").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)))
+        counts = grown.groupBy("itemset").agg(F.sum("count").alias("count"))
+        levels.append(spool(counts.where(F.col("count") >= min_count)))
         growing = lookup_small(grown, levels[-1].select("itemset"), "itemset", how="left_semi")
     return union_all(levels)

@@ -43,14 +43,14 @@ def lookup_small(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left
     return lookup(rows, table, *keys, how=how)
 
 
-def lookup_exceptions(rows: DataFrame, exceptions: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+def lookup_measured(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join a table that is computed from large data, but is often small enough to spare ``rows`` a shuffle.
 
     Adaptive execution would only notice that after shuffling ``rows``. So the table is computed and measured
     first, and broadcast if it is within ``BROADCAST_ROW_BYTES``; otherwise this is ``lookup``.
     """
     tally = Tally()
-    table = checkpoint(tally.watch(exceptions, size=total(F.octet_length(F.to_json(F.struct(*exceptions.columns))))))
+    table = checkpoint(tally.watch(table, size=total(F.octet_length(F.to_json(F.struct(*table.columns))))))
     if tally.read()["size"] <= BROADCAST_ROW_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
     return lookup(rows, table, *keys, how=how)

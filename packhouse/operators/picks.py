@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packhouse.operators.joins import lookup_exceptions
+from packhouse.operators.joins import lookup_measured
 from packhouse.schemas import UPLOAD
 
 
@@ -60,5 +60,5 @@ def last_uploads(lines: DataFrame, upload: Sequence[str] = UPLOAD) -> DataFrame:
         .where(F.col("_first") != F.col("_last"))
         .drop("_first")
     )
-    marked = lookup_exceptions(lines, repeated, "order_key")
+    marked = lookup_measured(lines, repeated, "order_key")
     return marked.where(F.col("_last").isNull() | (stamp == F.col("_last"))).select(*lines.columns)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from packhouse.operators.joins import lookup, lookup_exceptions
+from packhouse.operators.joins import lookup, lookup_measured
 from packhouse.session import checkpoint, spool
 
 # Two sets become a candidate if all hashes of one band agree. That finds a pair of similarity 0.8 with a
@@ -50,7 +50,7 @@ def _bucket_mates(entries: DataFrame, block_size: int) -> DataFrame:
     """
     shared = entries.groupBy("bucket").count().where("count > 1")
     members = checkpoint(
-        lookup_exceptions(entries, shared, "bucket", how="inner")
+        lookup_measured(entries, shared, "bucket", how="inner")
         .withColumn("blocks", F.ceil(F.col("count") / block_size))
         .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
     )

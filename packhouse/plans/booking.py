@@ -11,7 +11,7 @@ from packhouse.functions.keys import customer_key, delivery_key
 from packhouse.functions.times import ship_date
 from packhouse.marketplaces import MARKETPLACES
 from packhouse.operators.cells import clean_cells
-from packhouse.operators.joins import lookup_exceptions
+from packhouse.operators.joins import lookup_measured
 from packhouse.operators.picks import first_per_key, first_sheet_rows
 from packhouse.plans.catalogue import Catalogue
 from packhouse.schemas import ARRIVAL, CUSTOMER_FIELDS, DELIVERIES, MONEY, ORDERS
@@ -51,7 +51,7 @@ def with_customer_key(lines: DataFrame, customers: DataFrame) -> DataFrame:
     All other keys follow from the line itself, so only the corrected customers are joined.
     """
     corrected = customers_by_mobile(customers, "customer_key").where(F.col("customer_key") != customer_key())
-    found = lookup_exceptions(lines, corrected, *BUYER)
+    found = lookup_measured(lines, corrected, *BUYER)
     return found.withColumn("customer_key", F.coalesce("customer_key", customer_key()))
 
 
@@ -63,9 +63,12 @@ def order_rows(lines: DataFrame, customers: DataFrame, catalogue: Catalogue, als
     discount = F.when(from_catalogue, F.col("option_discount")).otherwise(F.col("discount_amount"))
     payout = F.col("settlement_amount") - F.when(less_discount, F.col("product_discount")).otherwise(0)
 
-    priced = catalogue.with_product_discount(catalogue.with_option(lines)).withColumns(
-        {"discount_amount": discount.cast(MONEY), "settlement_amount": payout.try_cast(MONEY), "total_weight": F.lit("")}
-    )
+    derived = {
+        "discount_amount": discount.cast(MONEY),
+        "settlement_amount": payout.try_cast(MONEY),
+        "total_weight": F.lit(""),
+    }
+    priced = catalogue.with_product_discount(catalogue.with_option(lines)).withColumns(derived)
     return with_customer_key(priced, customers).select(*ORDERS.names, *also)
 
 

@@ -49,7 +49,8 @@ class Catalogue:
 
     def with_product_discount(self, lines: DataFrame) -> DataFrame:
         """Add product_discount: that of the last option entered for the line's product_id, or 0 without one."""
-        discounts = self.options.groupBy("product_id").agg(F.max_by("option_discount", "sheet_row").alias("product_discount"))
+        last_discount = F.max_by("option_discount", "sheet_row").alias("product_discount")
+        discounts = self.options.groupBy("product_id").agg(last_discount)
         found = lookup_small(lines, discounts, "product_id").fillna("", ["product_discount"])
         return found.withColumn("product_discount", parse_number("product_discount"))
 

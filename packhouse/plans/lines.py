@@ -63,9 +63,9 @@ def export_lines(exports: Exports, run_at: datetime | None = None) -> DataFrame:
 
     recorded_at is ``run_at``, or each line's own upload time without it, cut to the second.
     """
-    run_time = wall_clock(run_at) if run_at else F.col("uploaded_at")
+    recorded_at = whole_second(wall_clock(run_at) if run_at else F.col("uploaded_at"))
     lines = union_all(shared_fields(export, market) for market, export in exports.items())
-    return lines.withColumns({"order_key": order_key(), "option_id": option_id(), "recorded_at": whole_second(run_time)})
+    return lines.withColumns({"order_key": order_key(), "option_id": option_id(), "recorded_at": recorded_at})
 
 
 def read_lines(spark: SparkSession, data_dir: str, markets: Iterable[Marketplace] = MARKETPLACES) -> DataFrame:

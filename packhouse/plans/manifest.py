@@ -102,7 +102,9 @@ def build_manifest(
     return list_per_label(sums, per)
 
 
-def build_manifest_by_order(deliveries: DataFrame, orders: DataFrame, customers: DataFrame, catalogue: Catalogue) -> DataFrame:
+def build_manifest_by_order(
+    deliveries: DataFrame, orders: DataFrame, customers: DataFrame, catalogue: Catalogue
+) -> DataFrame:
     """Return the manifest that results if every delivery row of an order meets every order row of it.
 
     An order with n delivery rows has its quantities counted n times. The n × n pairs are never formed: each side

@@ -119,4 +119,5 @@ def sku_pick_list(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("address").alias("address_count"),
         )
     )
-    return catalogue.with_sku_name(picks).select("ship_date", "sku_key", "sku_name", "units", "order_count", "address_count")
+    named = catalogue.with_sku_name(picks)
+    return named.select("ship_date", "sku_key", "sku_name", "units", "order_count", "address_count")

@@ -18,7 +18,9 @@ WITH listed AS (
         max(customer.platform) AS platform,
         max(ship_date) AS ship_date,
         sum(coalesce(sku_units * order_qty, 0))::BIGINT AS sku_qty
-    FROM (SELECT *, rank() OVER (ORDER BY delivery_key, order_key, order_id, customer_key) AS line_order FROM lines) AS line
+    FROM (
+        SELECT *, rank() OVER (ORDER BY delivery_key, order_key, order_id, customer_key) AS line_order FROM lines
+    ) AS line
     JOIN {{named_option_skus}} AS sku ON sku.option_key = line.option_key AND sku.named
     LEFT JOIN (
         SELECT * FROM customers QUALIFY row_number() OVER (PARTITION BY customer_key ORDER BY sheet_row NULLS LAST) = 1

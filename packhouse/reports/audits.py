@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from packhouse.functions.numbers import money_total, parse_number, total
 from packhouse.functions.text import is_blank
-from packhouse.operators.joins import lookup, lookup_small, union_all
+from packhouse.operators.joins import lookup, lookup_measured, lookup_small, union_all
 from packhouse.operators.picks import last_recorded_at, latest_batch
 from packhouse.plans.catalogue import Catalogue
 from packhouse.plans.stored import pair
@@ -137,7 +137,10 @@ def order_match_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
         Catalogue(spark, data_dir)
         .expand_to_skus(per_option)
         .groupBy("sku_key")
-        .agg(F.sum("sku_qty").alias("line_units"), F.sum(F.col("sku_units") * F.col("counted_qty")).alias("order_units"))
+        .agg(
+            F.sum("sku_qty").alias("line_units"),
+            F.sum(F.col("sku_units") * F.col("counted_qty")).alias("order_units"),
+        )
         .withColumn("excess_units", F.col("order_units") - F.col("line_units"))
     )
 
@@ -145,14 +148,16 @@ def order_match_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_shipment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads in the latest batch of orders that an earlier upload has already sent to packing."""
     deliveries = read_table(spark, data_dir, "store_deliveries")
-    suspects = lookup(deliveries, latest_batch(deliveries).select("order_key").distinct(), "order_key", how="left_semi")
+    latest_orders = latest_batch(deliveries).select("order_key").distinct()
+    suspects = lookup_measured(deliveries, latest_orders, "order_key", how="left_semi")
 
     # An upload brings a new address exactly if it is the first upload of the order with that address.
     upload = F.struct(*UPLOAD)
-    visits = suspects.groupBy("order_key", *UPLOAD, "address").agg(
-        F.count("*").alias("line_count"), F.min("ship_date").alias("ship_date")
+    visits = spool(
+        suspects.groupBy("order_key", *UPLOAD, "address").agg(
+            F.count("*").alias("line_count"), F.min("ship_date").alias("ship_date")
+        )
     )
-    visits = spool(visits)
     debuts = visits.groupBy("order_key", "address").agg(F.min(upload).alias("upload"))
     facts = visits.unionByName(debuts.selectExpr("order_key", "upload.*", "true AS debut"), allowMissingColumns=True)
 
@@ -185,12 +190,13 @@ def order_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The parcel was packed from the first upload, while sales reports use the last.
     """
-    upload = F.struct(*UPLOAD, F.struct("lines", "quantity", "sales").alias("totals"))
-    totals = (f"{end}.totals.{name} AS {end}_{name}" for name in ("lines", "quantity", "sales") for end in ("first", "last"))
+    measures = {"lines": F.count("*"), "quantity": total("order_qty"), "sales": money_total("sale_amount")}
+    upload = F.struct(*UPLOAD, F.struct(*measures).alias("totals"))
+    totals = (f"{end}.totals.{name} AS {end}_{name}" for name in measures for end in ("first", "last"))
     return (
         read_table(spark, data_dir, "store_orders")
         .groupBy("order_key", *UPLOAD)
-        .agg(F.count("*").alias("lines"), total("order_qty").alias("quantity"), money_total("sale_amount").alias("sales"))
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
         .groupBy("order_key")
         .agg(F.min(upload).alias("first"), F.max(upload).alias("last"))
         .where("first.totals != last.totals")

@@ -91,7 +91,8 @@ def platform_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         _platform_pairs(sizes)
-        .selectExpr("a.platform AS platform_a", "b.platform AS platform_b", "a.people AS people_a", "b.people AS people_b")
+        .select("a.platform", "b.platform", "a.people", "b.people")
+        .toDF("platform_a", "platform_b", "people_a", "people_b")
         .join(shared, ["platform_a", "platform_b"], "left")
         .fillna(0, ["shared"])
         .selectExpr("*", "shared / (people_a + people_b - shared) AS overlap")
@@ -101,4 +102,5 @@ def platform_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's shipping addresses in order, with the period of use. Moving back starts a new version."""
     lines = paired_lines(spark, data_dir).where((F.col("customer_key") != "") & ~is_blank("address"))
-    return stretches(lines.withColumn("order_time", order_time()), "customer_key", ["order_time", "src_file", "src_row"], "address")
+    timed = lines.withColumn("order_time", order_time())
+    return stretches(timed, key="customer_key", order=["order_time", "src_file", "src_row"], value="address")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from packhouse.functions.keys import customer_key
 from packhouse.functions.text import digits, loose_address
 from packhouse.functions.times import order_time
 from packhouse.operators.cells import clean_cells
@@ -12,7 +13,6 @@ from packhouse.operators.graphs import groups_by_shared_trait, roots
 from packhouse.operators.joins import lookup
 from packhouse.operators.picks import first_sheet_rows
 from packhouse.plans.stored import pair
-from packhouse.schemas import LINE_KEY
 from packhouse.session import spool
 from packhouse.sources.tables import read_table
 
@@ -98,6 +98,22 @@ def _recipient_traits() -> Column:
     return F.array_compact(F.array(trait("mobile", digits("recipient_mobile")), *named))
 
 
+def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per recipient trait of each phoneless line, and of each line that a known phone sent to itself.
+
+    ``phone`` is null for the former, and order_key and customer_key are null for the latter.
+    """
+    orders = lookup(read_table(spark, data_dir, "store_orders"), _phones(spark, data_dir), "customer_key")
+    lines = clean_cells(pair(read_table(spark, data_dir, "store_deliveries"), orders, "right"), ["recipient_name"])
+    phoneless = F.col("customer_key") == customer_key(mobile=F.lit(""))
+    to_oneself = F.nullif("phone", F.lit("")) == digits("recipient_mobile")
+    return lines.where(phoneless | to_oneself).select(
+        *(F.when(phoneless, F.col(name)).alias(name) for name in ("order_key", "customer_key")),
+        F.when(~phoneless, F.col("phone")).alias("phone"),
+        F.explode_outer(_recipient_traits()).alias("trait"),
+    )
+
+
 def split_phoneless_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell apart the people whose orders share one customer key because their phone was blank.
 
@@ -105,27 +121,21 @@ def split_phoneless_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     one person's, on any marketplace; person_key is that person's least order_key. likely_mobile is filled in where
     the same details lead to exactly one customer with a phone who has ordered for themselves.
     """
-    orders = lookup(read_table(spark, data_dir, "store_orders"), _phones(spark, data_dir), "customer_key")
-    recipient = ["recipient_name", "recipient_mobile", "recipient_tel", "address", "postal_code"]
-    deliveries = clean_cells(read_table(spark, data_dir, "store_deliveries").select(*LINE_KEY, *recipient), recipient)
-    phoneless = F.col("customer_key") == F.concat(F.lit("_"), "platform")
-    seen = spool(
-        pair(deliveries, orders, "right")
-        .where(phoneless | (F.nullif("phone", F.lit("")) == digits("recipient_mobile")))
-        .select("order_key", "customer_key", "phone", phoneless.alias("phoneless"), F.explode_outer(_recipient_traits()).alias("trait"))
-    )
-    clues = seen.where("phoneless").selectExpr("order_key AS node", "customer_key", "trait")
+    sightings = spool(_sightings(spark, data_dir))
+    clues = sightings.where("phone IS NULL").withColumn("node", F.col("order_key"))
     groups = groups_by_shared_trait(clues.where("trait IS NOT NULL").select("node", "trait"))
-    clues = lookup(clues, groups, "node").selectExpr("node AS order_key", "customer_key", "trait", "coalesce(root, node) AS person_key")
+    grouped = lookup(clues, groups, "node").withColumn("person_key", F.coalesce("root", "node"))
 
-    owners = seen.where("NOT phoneless").groupBy("trait").agg(F.min("phone").alias("least"), F.max("phone").alias("greatest"))
+    owners = (
+        sightings.where("phone IS NOT NULL")
+        .groupBy("trait")
+        .agg(F.min("phone").alias("least_phone"), F.max("phone").alias("greatest_phone"))
+    )
+    only_phone = F.when(F.min("least_phone") == F.max("greatest_phone"), F.min("least_phone"))
     people = (
-        lookup(clues, owners, "trait")
+        lookup(grouped, owners, "trait")
         .groupBy("person_key")
-        .agg(
-            F.count_distinct("order_key").alias("person_orders"),
-            F.when(F.min("least") == F.max("greatest"), F.min("least")).alias("likely_mobile"),
-        )
+        .agg(F.count_distinct("order_key").alias("person_orders"), only_phone.alias("likely_mobile"))
     )
-    split = lookup(clues.drop("trait").distinct(), people, "person_key")
-    return split.select("order_key", "customer_key", "person_key", "person_orders", "likely_mobile")
+    orders = grouped.select("order_key", "customer_key", "person_key").distinct()
+    return lookup(orders, people, "person_key").select(*orders.columns, "person_orders", "likely_mobile")

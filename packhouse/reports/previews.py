@@ -14,7 +14,7 @@ from packhouse.plans.lines import read_lines
 from packhouse.plans.manifest import sum_per_address, to_items, with_buyer
 from packhouse.plans.packing import SHIPMENT, sum_per_option
 from packhouse.plans.stored import latest_rows, pair, with_customer
-from packhouse.schemas import ARRIVAL
+from packhouse.schemas import ARRIVAL, LINE_KEY
 from packhouse.sources.store import STORE_TABLES
 from packhouse.sources.tables import read_table
 
@@ -23,9 +23,8 @@ def line_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The option, the two catalogue discounts and the customer that each waiting export line resolves to."""
     catalogue = Catalogue(spark, data_dir)
     lines = catalogue.with_product_discount(catalogue.with_option(read_lines(spark, data_dir)))
-    return with_customer_key(lines, read_table(spark, data_dir, "store_customers")).select(
-        "order_key", "src_file", "src_row", "option_id", "option_key", "option_discount", "product_discount", "customer_key"
-    )
+    found = with_customer_key(lines, read_table(spark, data_dir, "store_customers"))
+    return found.select(*LINE_KEY, "option_id", "option_key", "option_discount", "product_discount", "customer_key")
 
 
 def sort_customers(spark: SparkSession, data_dir: str) -> DataFrame:

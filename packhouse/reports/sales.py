@@ -121,7 +121,8 @@ def sku_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sku_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units of each sku_key per order_date. Lines are summed per option before they are expanded."""
-    per_option = current_lines(spark, data_dir).groupBy("option_key", "order_date").agg(total("order_qty").alias("order_qty"))
+    lines = current_lines(spark, data_dir)
+    per_option = lines.groupBy("option_key", "order_date").agg(total("order_qty").alias("order_qty"))
     items = Catalogue(spark, data_dir).expand_to_skus(per_option)
     return items.groupBy("sku_key", "order_date").agg(F.sum("sku_qty").alias("units"))
 

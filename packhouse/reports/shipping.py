@@ -72,8 +72,9 @@ def consolidation_savings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ship_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per platform, the distribution of the days from an order to its first shipment."""
-    placed = read_table(spark, data_dir, "store_orders").groupBy("order_key", "platform").agg(F.min(order_date()).alias("placed"))
-    shipped = read_table(spark, data_dir, "store_deliveries").groupBy("order_key").agg(F.min("ship_date").alias("shipped"))
+    lines, deliveries = (read_table(spark, data_dir, name) for name in ("store_orders", "store_deliveries"))
+    placed = lines.groupBy("order_key", "platform").agg(F.min(order_date()).alias("placed"))
+    shipped = deliveries.groupBy("order_key").agg(F.min("ship_date").alias("shipped"))
     platform = Window.partitionBy("platform")
     orders = F.sum("order_count")
     return (

@@ -1,5 +1,8 @@
 WITH lines AS (
-    SELECT *, min(order_date) OVER (PARTITION BY platform, customer_key) AS joined, strftime(joined, '%Y-%m') AS cohort_month
+    SELECT
+        *,
+        min(order_date) OVER (PARTITION BY platform, customer_key) AS joined,
+        strftime(joined, '%Y-%m') AS cohort_month
     FROM {{current_lines}}
     WHERE customer_key <> ''
 ),

@@ -1,5 +1,6 @@
 WITH RECURSIVE phones AS (
-    SELECT customer_key, nullif(regexp_replace(customer_mobile, '[^0-9]', '', 'g'), '') AS phone FROM {{first_customers}}
+    SELECT customer_key, nullif(regexp_replace(customer_mobile, '[^0-9]', '', 'g'), '') AS phone
+    FROM {{first_customers}}
 ),
 traits AS (
     SELECT customer_key, 'phone ' || phone AS trait FROM phones
@@ -8,7 +9,9 @@ traits AS (
     FROM {{paired_lines}} AS line JOIN phones USING (customer_key)
     WHERE regexp_replace(recipient_mobile, '[^0-9]', '', 'g') = phone
 ),
-links AS (SELECT DISTINCT a.customer_key AS here, b.customer_key AS there FROM traits AS a JOIN traits AS b USING (trait)),
+links AS (
+    SELECT DISTINCT a.customer_key AS here, b.customer_key AS there FROM traits AS a JOIN traits AS b USING (trait)
+),
 reach (customer_key, here) AS (
     SELECT customer_key, customer_key FROM phones
     UNION

@@ -10,6 +10,7 @@ WITH compared AS (
         ON early.order_key = late.order_key AND (early.recorded_at, early.src_file) < (late.recorded_at, late.src_file)
     GROUP BY late.order_key, late.src_file, late.src_row
 )
-SELECT order_key, src_file, count(*) AS line_count, earlier_uploads, first_ship_date, bool_or(new_address) AS new_address
+SELECT
+    order_key, src_file, count(*) AS line_count, earlier_uploads, first_ship_date, bool_or(new_address) AS new_address
 FROM compared
 GROUP BY ALL

@@ -7,9 +7,13 @@ WITH RECURSIVE unknown AS (
 ),
 candidates AS (SELECT * FROM unknown LEFT JOIN {{cleaned_options}} AS listed USING (product_id)),
 distances (typed, option_id, done, costs) AS (
-    SELECT DISTINCT typed, option_id, 0::BIGINT, range(length(option_id) + 1) FROM candidates WHERE option_id IS NOT NULL
+    SELECT DISTINCT typed, option_id, 0::BIGINT, range(length(option_id) + 1)
+    FROM candidates
+    WHERE option_id IS NOT NULL
     UNION ALL
-    SELECT typed, option_id, done + 1, [list_min([cost + j - i FOR cost, i IN moved[:j]]) FOR j IN range(1, len(moved) + 1)]
+    SELECT
+        typed, option_id, done + 1,
+        [list_min([cost + j - i FOR cost, i IN moved[:j]]) FOR j IN range(1, len(moved) + 1)]
     FROM (
         SELECT *, [done + 1] || [
             least(costs[j + 1] + 1, costs[j] + (typed[done + 1] <> option_id[j])::BIGINT) FOR j IN range(1, len(costs))

@@ -18,6 +18,7 @@ SELECT
     sales,
     quantity
 FROM sold
-LEFT JOIN (SELECT option_key, arg_min(option_id, sheet_row) AS option_id FROM {{cleaned_options}} GROUP BY ALL) AS listed
-    USING (option_key)
+LEFT JOIN (
+    SELECT option_key, arg_min(option_id, sheet_row) AS option_id FROM {{cleaned_options}} GROUP BY ALL
+) AS listed USING (option_key)
 QUALIFY position <= 10

@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.marketplaces import MARKETPLACES, Marketplace
-from packhouse.schemas import TABLES, SchemaError, conform
+from packhouse.schemas import TABLES, SchemaError
 from packhouse.session import side_by_side
 from packhouse.sources.files import exists, table_path
 from packhouse.sources.store import STORE_TABLES, live_table
@@ -28,11 +28,11 @@ def read_export(spark: SparkSession, data_dir: str, market: Marketplace) -> Data
     Exports come from outside. Merely declaring the schema would read a column that the marketplace has dropped
     as nulls, and so book every amount in it as 0.
     """
-    schema = TABLES[market.table]
-    export = spark.read.parquet(table_path(data_dir, market.table))
-    if missing := sorted(set(schema.names) - set(export.columns)):
+    export = read_table(spark, data_dir, market.table)
+    present = spark.read.parquet(table_path(data_dir, market.table)).columns
+    if missing := [name for name in export.columns if name not in present]:
         raise SchemaError(f"{market.table} lacks the columns {missing}.")
-    return conform(export.select(*schema.names), schema)
+    return export
 
 
 def read_exports(spark: SparkSession, data_dir: str, markets: Iterable[Marketplace] = MARKETPLACES) -> Exports:

@@ -82,7 +82,8 @@ class BuyerSessions(StreamJob):
 
     @property
     def order_times(self) -> Table:
-        return self.table("order_times", "customer_key STRING, order_key STRING, order_time TIMESTAMP_NTZ, count BIGINT")
+        columns = "customer_key STRING, order_key STRING, order_time TIMESTAMP_NTZ, count BIGINT"
+        return self.table("order_times", columns)
 
     @property
     def sessions(self) -> Table:
@@ -96,7 +97,8 @@ class BuyerSessions(StreamJob):
     def write(self, rows: DataFrame, batch_id: str) -> None:
         log = self.order_times
         log.append(rows.groupBy(*rows.columns).count(), batch_id)
-        touched = lookup(log.read(), log.batch(batch_id).select("customer_key").distinct(), "customer_key", how="left_semi")
+        customers = log.batch(batch_id).select("customer_key").distinct()
+        touched = lookup(log.read(), customers, "customer_key", how="left_semi")
         sessions = (
             with_session_start(touched, "customer_key", "order_time", SESSION_GAP)
             .groupBy("customer_key", "session_start")

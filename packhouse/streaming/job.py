@@ -96,7 +96,9 @@ class StreamJob(ABC):
         return export_lines({market: self.feed(market.table) for market in MARKETPLACES if market.table in self.feeds})
 
     def table(self, name: str, schema: T.StructType | str) -> Table:
-        return Table(self.spark, f"{self.work_dir}/{name}", T.DataType.fromDDL(schema) if isinstance(schema, str) else schema)
+        """Open one of the job's own tables. ``schema`` may be given as DDL."""
+        columns = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
+        return Table(self.spark, f"{self.work_dir}/{name}", columns)
 
     @classmethod
     def replay(cls, spark: SparkSession, data_dir: str, instalments: int = 2) -> DataFrame:

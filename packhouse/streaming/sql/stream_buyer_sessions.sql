@@ -1,5 +1,7 @@
 WITH gaps AS (
-    SELECT *, order_time > lag(order_time) OVER (PARTITION BY customer_key ORDER BY order_time) + INTERVAL 1 HOUR AS opens
+    SELECT
+        *,
+        order_time > lag(order_time) OVER (PARTITION BY customer_key ORDER BY order_time) + INTERVAL 1 HOUR AS opens
     FROM {{timed_orders}}
     WHERE customer_key <> ''
 ),

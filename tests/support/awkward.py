@@ -10,9 +10,9 @@ from packhouse.marketplaces import MARKETPLACES
 from packhouse.schemas import AMOUNTS
 
 LABELS = [market.label for market in MARKETPLACES]
-MISSING = [None, "", "nan", " nan\t", "　"]
+MISSING = [None, "", "nan", " nan\t", "\u3000"]
 # U+FF21 sorts before the emoji by code point, but after it in UTF-16.
-TEXTS = ["", "nan", "Kim", "김가", " 이나 ", "Ａ", "🍊", 'say "hi",\r\nthen\\', "İK é\x1f​!", "007"]
+TEXTS = ["", "nan", "Kim", "김가", " 이나 ", "Ａ", "🍊", 'say "hi",\r\nthen\\', "İK é\x1f\u200b!", "007"]
 PHONES = ["010-1", "0101", "010-1\xa0", "010-2", "010-3", "010-4", "010-5", "010-6", "010-7", "", "none"]
 ADDRESSES = ["A road 1", "A road, 1", "Aroad 1", "B road 2", "가로 3", "D 4", "E 5", "", " ", ",", "nan"]
 NUMBERS = ["1", "2", "1,500", " -20\n", "+3", "007", ",", "99999999999999", "100000000000000", "3000.0", "2개", "-", "５"]
@@ -44,7 +44,7 @@ def _export(rng, market):
         "order_id": [*ORDER_IDS, " 9", "40", "41", "42"],
         "ordered_at": ORDER_TIMES,
         "product_id": ["P1", "P2", " P1", "P1_a", "P9"],
-        "option_name": ["a", "b", "B", "a_b", "소🍊", "c​"],
+        "option_name": ["a", "b", "B", "a_b", "소🍊", "c\u200b"],
         "address": ADDRESSES,
         "quantity": ["1", "2", "3", "-1", "1,000", "2개"],
     }
@@ -55,7 +55,8 @@ def _export(rng, market):
 
     # File names run against time, and every marketplace uses the same ones.
     return [
-        {"src_file": f"file{9 - number}", "src_row": row, "uploaded_at": at, **{name: cell(name) for name in market.headers}}
+        {"src_file": f"file{9 - number}", "src_row": row, "uploaded_at": at}
+        | {name: cell(name) for name in market.headers}
         for number, at in enumerate(UPLOADS)
         for row in range(5, 17)
     ]

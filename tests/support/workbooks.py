@@ -17,8 +17,8 @@ LETTERS = [first + second for first in ("", "A") for second in ascii_uppercase]
 
 
 def _relationships(links):
-    listed = "".join(f'<Relationship Id="r{n}" Type="{OFFICE}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(links))
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{listed}</Relationships>'
+    listed = (f'<Relationship Id="r{n}" Type="{OFFICE}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(links))
+    return f'<Relationships xmlns="{PACKAGE}">{"".join(listed)}</Relationships>'
 
 
 def package(sheets, strings="", styles="", properties=""):
@@ -32,7 +32,7 @@ def package(sheets, strings="", styles="", properties=""):
         "xl/workbook.xml": f'<workbook {MAIN} xmlns:r="{OFFICE}">{properties}<sheets>{listed}</sheets></workbook>',
         "xl/strings.xml": f"<sst {MAIN}>{strings}</sst>",
         "xl/styles.xml": f"<styleSheet {MAIN}>{styles}</styleSheet>",
-        **{f"xl/{part}": f"<worksheet {MAIN}><sheetData>{data}</sheetData></worksheet>" for part, data in parts.items()},
+        **{f"xl/{to}": f"<worksheet {MAIN}><sheetData>{data}</sheetData></worksheet>" for to, data in parts.items()},
     }
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:

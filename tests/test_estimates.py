@@ -21,7 +21,8 @@ from tests.support.tables import database, tuples, write_tables
 
 # How many days before the latest batch each current line was ordered.
 AGED_LINES = f"""(
-    SELECT *, (SELECT max(recorded_at)::DATE FROM store_orders) - order_date AS age FROM ({expected.sql("current_lines")})
+    SELECT *, (SELECT max(recorded_at)::DATE FROM store_orders) - order_date AS age
+    FROM ({expected.sql("current_lines")})
 )"""
 
 
@@ -65,7 +66,8 @@ def test_the_export_profile_is_exact_but_for_distinct_values(spark, data_dir):
 
 def test_quantiles_are_order_values_near_the_right_rank(spark, data_dir):
     orders = f"SELECT platform, sum(sale_amount) AS total FROM {AGED_LINES} GROUP BY platform, order_key"
-    values = dict(select(data_dir, f"SELECT platform, list(total ORDER BY total) FROM ({orders}) WHERE total NOTNULL GROUP BY 1"))
+    sorted_values = f"SELECT platform, list(total ORDER BY total) FROM ({orders}) WHERE total IS NOT NULL GROUP BY 1"
+    values = dict(select(data_dir, sorted_values))
     found = tuples(QUERIES["approx_order_value_quantiles"](spark, data_dir))
     assert len(found) == 5 * len(values)
     for platform, percentile, count, value in found:
@@ -79,8 +81,9 @@ def test_quantiles_are_order_values_near_the_right_rank(spark, data_dir):
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_similar_addresses_against_all_pairs(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
-    loose = {address: re.sub(r"[\s,]", "", address) for (address,) in select(data_dir, "SELECT address FROM store_deliveries")}
-    grams = {address: {text[at : at + 3] for at in range(len(text) - 2)} for address, text in loose.items() if len(text) > 2}
+    addresses = select(data_dir, "SELECT address FROM store_deliveries")
+    loose = {name: re.sub(r"[\s,]", "", name) for (name,) in addresses}
+    grams = {name: {text[at : at + 3] for at in range(len(text) - 2)} for name, text in loose.items() if len(text) > 2}
     pairs = ((a, b, len(grams[a] & grams[b]) / len(grams[a] | grams[b])) for a, b in combinations(sorted(grams), 2))
     wanted = {pair for pair in pairs if pair[2] >= 0.8}
     found = tuples(QUERIES["similar_addresses"](spark, data_dir))
@@ -146,7 +149,8 @@ def test_fewer_distinct_customers_than_segments(spark, tmp_path, days):
         for number, day in enumerate(days)
     ]
     segments = QUERIES["customer_segments"](spark, write_tables(tmp_path, store_orders=orders))
-    assert len(set(tuples(segments, "recency_days", "segment"))) == len(set(tuples(segments, "segment"))) == len(set(days))
+    assigned = set(tuples(segments, "recency_days", "segment"))
+    assert len(assigned) == len({segment for _, segment in assigned}) == len(set(days))
 
 
 def test_recommendations_are_new_to_the_customer_and_beat_the_best_sellers(spark, data_dir, large_dir):
@@ -186,7 +190,8 @@ def test_phoneless_orders_are_grouped_by_name_with_place_or_landline(spark, tmp_
         ("8", "010-1_쿠팡", "Lee", "010-2", "", "A road 1"),
     ]
     details = ("recipient_name", "recipient_mobile", "recipient_tel", "address")
-    orders = [{"order_key": key, "customer_key": buyer, "platform": buyer[-2:]} for key, buyer, *_ in [*lines, ("9", "_쿠팡")]]
+    undelivered = ("9", "_쿠팡")
+    orders = [{"order_key": key, "customer_key": who, "platform": who[-2:]} for key, who, *_ in [*lines, undelivered]]
     data_dir = write_tables(
         tmp_path,
         store_orders=orders,
@@ -201,10 +206,13 @@ def test_phoneless_orders_are_grouped_by_name_with_place_or_landline(spark, tmp_
 
 
 def test_people_are_recovered_after_their_phones_are_blanked(spark, tmp_path, sample_dir):
-    orders, deliveries = (pq.read_table(f"{sample_dir}/store_{name}.parquet").to_pylist() for name in ("orders", "deliveries"))
+    orders = pq.read_table(f"{sample_dir}/store_orders.parquet").to_pylist()
+    deliveries = pq.read_table(f"{sample_dir}/store_deliveries.parquet").to_pylist()
     buyers = {row["order_key"]: re.sub(r"\D", "", row["customer_key"].partition("_")[0]) for row in orders}
     # A true person is a phone with a name, because 11st puts the buyer's phone on presents to others as well.
-    people = {row["order_key"]: (re.sub(r"\D", "", row["recipient_mobile"]), row["recipient_name"]) for row in deliveries}
+    people = {
+        row["order_key"]: (re.sub(r"\D", "", row["recipient_mobile"]), row["recipient_name"]) for row in deliveries
+    }
     people = {key: person for key, person in people.items() if person[0] and person[0] == buyers.get(key)}
     data_dir = write_tables(
         tmp_path,
@@ -214,6 +222,7 @@ def test_people_are_recovered_after_their_phones_are_blanked(spark, tmp_path, sa
     found = dict(tuples(QUERIES["split_phoneless_customers"](spark, data_dir), "order_key", "person_key"))
 
     # For each order: how much of its group is really that person's, and how much of that person's is in the group.
-    both, group, person = Counter((found[key], people[key]) for key in people), Counter(found.values()), Counter(people.values())
+    group, person = Counter(found.values()), Counter(people.values())
+    both = Counter((found[key], people[key]) for key in people)
     assert np.mean([both[found[key], people[key]] / group[found[key]] for key in people]) > 0.98
     assert np.mean([both[found[key], people[key]] / person[people[key]] for key in people]) > 0.9

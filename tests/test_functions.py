@@ -18,9 +18,9 @@ def check(spark, function, cases, kind="string"):
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.none() | st.text(text.WHITE_SPACE + "​na019,+-.가", max_size=6), min_size=150, max_size=200))
+@given(st.lists(st.none() | st.text(text.WHITE_SPACE + "\u200bna019,+-.가", max_size=6), min_size=150, max_size=200))
 def test_cleaning_and_numbers_agree_with_python(spark, cells):
-    cells = [*cells, " nan　", "NaN", "01234", "9" * 14, "9" * 15, "1,2,3", "1e3", "１", "1000.0", "1\n,"]
+    cells = [*cells, " nan\u3000", "NaN", "01234", "9" * 14, "9" * 15, "1,2,3", "1e3", "１", "1000.0", "1\n,"]
     frame = spark.createDataFrame([(cell, cell, cell) for cell in cells], "raw string, cell string, number string")
     for raw, cell, number in parse_numbers(clean_cells(frame, ["cell", "number"]), ["number"]).collect():
         stripped = (raw or "").strip()
@@ -70,7 +70,8 @@ def test_times_are_cut_on_the_wall_clock(spark, moment):
 def test_order_time_falls_back_unless_the_text_is_exactly_a_real_time(spark):
     recorded, stated = datetime(2025, 1, 1), datetime(2024, 2, 29, 1, 2, 3)
     real = dict.fromkeys(["2024-02-29 01:02:03", "2024/02/29 01:02:03", "2024.02/29 01:02:03"], stated)
-    unreal = dict.fromkeys(["2023-02-29 01:02:03", "2024-02-29 01:02", " 2024-02-29 01:02:03", "2024-02-29T01:02:03"], recorded)
+    nearly = ["2023-02-29 01:02:03", "2024-02-29 01:02", " 2024-02-29 01:02:03", "2024-02-29T01:02:03"]
+    unreal = dict.fromkeys(nearly, recorded)
     check(spark, lambda value: times.order_time(value, times.wall_clock(recorded)), real | unreal)
 
 

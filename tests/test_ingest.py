@@ -56,7 +56,8 @@ def test_the_worked_example(spark, data_dir, exports, batch, destination):
     added = batch.store.customers.batch("evening")
     assert tuples(added, "sheet_row", "customer_name") == [(4, "Choi"), (5, "Lee"), (6, "Park")]
     # Every P1 payout is less 2,000, the discount of that product's last option.
-    assert tuples(batch.store.orders.read(), "src_row", "option_key", "discount_amount", "platform_fee", "settlement_amount") == [
+    amounts = ("discount_amount", "platform_fee", "settlement_amount")
+    assert tuples(batch.store.orders.read(), "src_row", "option_key", *amounts) == [
         (2, "O1", 1000, 3498, 24502),
         (3, "O2", 2000, 5830, 42170),
         (4, "O1", 1000, 1749, 11251),
@@ -145,12 +146,13 @@ def test_an_empty_manifest_writes_nothing(spark, tmp_path, empty_dir, destinatio
 
 def test_a_backfill_replaces_every_batch_even_with_nothing(spark, tmp_path, awkward_dir):
     destination = manifest_table(spark, str(tmp_path), per=["recorded_at"])
-    deliveries, *others = (read_table(spark, awkward_dir, f"store_{name}") for name in ("deliveries", "orders", "customers"))
-    publish.rebuild_manifests(deliveries, *others, Catalogue(spark, awkward_dir), destination)
+    customers, orders, deliveries = (read_table(spark, awkward_dir, name) for name in STORE_TABLES)
+    others = (orders, customers, Catalogue(spark, awkward_dir), destination)
+    publish.rebuild_manifests(deliveries, *others)
     spring = destination.batch("20240310-023000").collect()
     assert 0 < len(spring) < destination.read().count()
 
-    publish.rebuild_manifests(deliveries.where("month(recorded_at) = 3"), *others, Catalogue(spark, awkward_dir), destination)
+    publish.rebuild_manifests(deliveries.where("month(recorded_at) = 3"), *others)
     assert_same_rows(destination.read().drop("batch_id").collect(), spring)
 
 

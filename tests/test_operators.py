@@ -99,7 +99,8 @@ def test_similar_pairs_are_true_and_nearly_all_found(spark, block_size):
     scores = {(a, b): len(grams[a] & grams[b]) / len(grams[a] | grams[b]) for a, b in combinations(sorted(grams), 2)}
     wanted = {pair: score for pair, score in scores.items() if score >= 0.8}
 
-    sets = spark.createDataFrame([(text,) for text in texts], "name string").withColumn("members", character_grams("name"))
+    names = spark.createDataFrame([(text,) for text in texts], "name string")
+    sets = names.withColumn("members", character_grams("name"))
     rows = similar_pairs(sets, Fraction(4, 5), block_size).collect()
     found = {(min(a, b), max(a, b)): score for a, b, score in rows}
     missed = [wanted[pair] for pair in wanted.keys() - found.keys()]
@@ -109,7 +110,7 @@ def test_similar_pairs_are_true_and_nearly_all_found(spark, block_size):
     assert len(missed) <= 0.02 * sum(score < 1 for score in wanted.values())
 
 
-@pytest.mark.parametrize("join", [joins.lookup_small, joins.lookup_exceptions])
+@pytest.mark.parametrize("join", [joins.lookup_small, joins.lookup_measured])
 def test_a_table_is_only_broadcast_while_it_measures_small(request, spark, configure, join):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows, table = spark.range(10), spool(spark.range(5).withColumn("found", F.lit(True)))

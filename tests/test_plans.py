@@ -13,6 +13,8 @@ from packhouse.plans.lines import read_lines
 from packhouse.plans.manifest import latest_manifest
 from packhouse.plans.stored import current_lines
 from packhouse.queries import QUERIES
+from packhouse.schemas import TABLES
+from packhouse.sources.store import live_table
 from packhouse.sources.tables import read_table
 from tests.support import example
 from tests.support.tables import arrow_table, assert_matches_sql, plan_of, write_tables
@@ -37,13 +39,15 @@ def skewed_dir(spark, tmp_path_factory):
     """A third of all lines belong to one order of one customer."""
     data_dir = write_tables(tmp_path_factory.mktemp("skewed"), **example.TABLES)
     keys = [str(number if number % 3 else 0) for number in range(60_000)]
-    tables = {
-        "store_orders": [{"order_key": key, "customer_key": key, "option_key": "O1", "src_file": str(at % 2)} for at, key in enumerate(keys)],
-        "store_deliveries": [{"order_key": key, "address": key, "src_file": str(at % 2)} for at, key in enumerate(keys)],
-        "store_customers": [{"customer_key": key, "customer_mobile": key} for key in set(keys)],
-    }
+    lines = [
+        {"order_key": key, "customer_key": key, "address": key, "option_key": "O1", "src_file": str(at % 2)}
+        for at, key in enumerate(keys)
+    ]
+    customers = [{"customer_key": key, "customer_mobile": key} for key in set(keys)]
+    tables = {"store_orders": lines, "store_deliveries": lines, "store_customers": customers}
     for name, rows in tables.items():
-        spark.createDataFrame(arrow_table(name, rows)).repartition(4).write.parquet(f"{data_dir}/{name}/v0/batch_id=all")
+        frame = spark.createDataFrame(arrow_table(name, rows), TABLES[name])
+        live_table(spark, data_dir, name).append(frame.repartition(4), "all")
     return data_dir
 
 

@@ -17,7 +17,7 @@ from tests.support.tables import assert_same_rows, tuples
 
 def test_any_cell_survives_the_round_trip(spark, tmp_path):
     rng = random.Random(1)
-    pieces = ['"', "\\", ",", "\n", "\r", "\r\n", " ", "\t", "0", "#", "﻿", "🍎", "\x1c", " ", "NULL", "nan"]
+    pieces = ['"', "\\", ",", "\n", "\r", "\r\n", " ", "\t", "0", "#", "\ufeff", "🍎", "\x1c", "\u2028", "NULL", "nan"]
 
     def cell():
         return "".join(rng.choices(pieces, k=rng.randint(0, 4)))
@@ -29,7 +29,8 @@ def test_any_cell_survives_the_round_trip(spark, tmp_path):
 
 
 def test_dumps_load_into_a_typed_table(spark, tmp_path, awkward_dir):
-    deliveries, table = read_table(spark, awkward_dir, "store_deliveries"), Table(spark, f"{tmp_path}/table", DELIVERIES)
+    deliveries = read_table(spark, awkward_dir, "store_deliveries")
+    table = Table(spark, f"{tmp_path}/table", DELIVERIES)
     write_csv(deliveries.repartition(3), f"{tmp_path}/csv")
     load_dumps(f"{tmp_path}/csv", table, "dumps")
     assert_same_rows(table.batch("dumps").collect(), deliveries.collect())
@@ -45,7 +46,8 @@ def test_a_wrong_header_or_cell_fails_the_load(spark, tmp_path, text):
 def test_a_sheet_keeps_its_row_order_across_files(spark, tmp_path):
     (tmp_path / "1.csv").write_bytes('비고,SKU이름,SKU key\r\nx,"사\n과",S2\r\n,배 ,S1\r\n'.encode())
     (tmp_path / "2.csv").write_bytes(("비고,SKU이름,SKU key\r\n" + "long note " * 20 + ",,007\r\n").encode())
-    assert tuples(read_sheet(spark, str(tmp_path), "skus", "\r\n")) == [(2, "S2", "사\n과"), (3, "S1", "배 "), (4, "007", "")]
+    skus = read_sheet(spark, str(tmp_path), "skus", "\r\n")
+    assert tuples(skus) == [(2, "S2", "사\n과"), (3, "S1", "배 "), (4, "007", "")]
     with pytest.raises(SchemaError, match="SKU 수량"):
         read_sheet(spark, str(tmp_path), "option_skus", "\r\n")
 
@@ -58,7 +60,8 @@ def test_an_order_sheet_gets_types_and_line_positions(spark, tmp_path):
         {"order_key": ""},
         {"order_key": "1_쿠팡", "sale_amount": "nan", "order_qty": "2개", "recorded_at": "2024-03-10 02:30:00"},
     ]
-    (tmp_path / "orders.csv").write_bytes("\n".join(",".join(row.get(name, "") for name in names) for row in rows).encode())
+    text = "\n".join(",".join(row.get(name, "") for name in names) for row in rows)
+    (tmp_path / "orders.csv").write_bytes(text.encode())
     orders = read_sheet(spark, str(tmp_path), "store_orders")
     assert tuples(orders, "src_row", "sale_amount", "platform_fee", "order_qty", "recorded_at") == [
         (1, Decimal(30000), Decimal(3498), 2, None),

@@ -109,4 +109,6 @@ def test_each_workbook_is_booked_once_and_bad_ones_are_set_aside(spark, tmp_path
     booked = {"new.xlsx": example.RUN_AT, "old.xlsx": MORNING}
     wanted = [(name, row, moment) for name, moment in booked.items() for row in range(2, 7)]
     assert tuples(job.result(), "src_file", "src_row", "recorded_at") == wanted
-    assert tuples(job.rejects.read(), "src_file", "status") == [("cut.xlsx", "unreadable"), ("empty.xlsx", "unreadable")]
+    rejected = dict(tuples(job.rejects.read(), "src_file", "status"))
+    assert rejected == {"cut.xlsx": "unreadable", "empty.xlsx": "unreadable"}
+    assert job.rejects.read().count() == 2
