@@ -8,12 +8,11 @@ import re
 import zipfile
 from datetime import datetime, timedelta
 from pathlib import Path
-from string import ascii_uppercase
 from urllib.parse import quote
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 OFFICE = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-LETTERS = [first + second for first in ("", "A") for second in ascii_uppercase]
+PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 
 def _relationships(links):
