@@ -107,14 +107,14 @@ def ingest_exports(exports: Exports, batch: Batch, destination: Table, run_at: d
     return batch.book(export_lines(exports, run_at)) | batch.publish(destination)
 
 
-def trial_batch(spark: SparkSession, data_dir: str, batch_id: str) -> Batch:
+def dry_run_batch(spark: SparkSession, data_dir: str, batch_id: str) -> Batch:
     """Return a batch that writes to a copy of the data folder's store and leaves the folder as it is."""
     return Batch(batch_id, Store.copy_of(spark, data_dir), Catalogue(spark, data_dir))
 
 
 def ingest_batch(spark: SparkSession, data_dir: str, run_at: datetime = BACKLOG_RUN_AT) -> DataFrame:
     """Ingest all five waiting exports as one batch into a copy of the store, and return the published manifest."""
-    batch = trial_batch(spark, data_dir, "backlog")
+    batch = dry_run_batch(spark, data_dir, "backlog")
     destination = manifest_table(spark, scratch_folder(spark, "manifest"))
     ingest_exports(read_exports(spark, data_dir), batch, destination, run_at)
     return destination.batch(batch.batch_id)
@@ -122,7 +122,7 @@ def ingest_batch(spark: SparkSession, data_dir: str, run_at: datetime = BACKLOG_
 
 def ingest_restart(spark: SparkSession, data_dir: str, run_at: datetime = BACKLOG_RUN_AT) -> DataFrame:
     """A recovery drill: stop an ingest before its deliveries, finish it, replay it, and count what is stored."""
-    exports, batch = read_exports(spark, data_dir), trial_batch(spark, data_dir, "backlog")
+    exports, batch = read_exports(spark, data_dir), dry_run_batch(spark, data_dir, "backlog")
     destination = manifest_table(spark, scratch_folder(spark, "manifest"))
 
     lines = export_lines(exports, run_at)

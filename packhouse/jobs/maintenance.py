@@ -7,15 +7,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packhouse.jobs.ingest import trial_batch
+from packhouse.jobs.ingest import dry_run_batch
 from packhouse.marketplaces import MARKETPLACES
-from packhouse.operators.joins import lookup, union_all
+from packhouse.operators.joins import lookup_small, union_all
 from packhouse.operators.picks import last_uploads
 from packhouse.plans.booking import order_rows
 from packhouse.plans.catalogue import Catalogue
 from packhouse.plans.lines import read_lines
 from packhouse.schemas import CUSTOMERS, ORDERS, UPLOAD
-from packhouse.session import checkpoint, side_by_side
+from packhouse.session import side_by_side, spool
 from packhouse.sources.store import Store, Table
 
 
@@ -37,7 +37,7 @@ def merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The merge is checked by running it once more, which must find nobody left to add.
     """
-    batch, lines = trial_batch(spark, data_dir, "merge"), read_lines(spark, data_dir)
+    batch, lines = dry_run_batch(spark, data_dir, "merge"), read_lines(spark, data_dir)
     batch.add_customers(lines)
     if missed := replace(batch, batch_id="check").add_customers(lines)["new_customers"]:
         raise RuntimeError(f"A second merge added {missed} customers. Did the exports change meanwhile?")
@@ -50,10 +50,10 @@ def upsert(incoming: DataFrame, orders: Table) -> None:
     The table changes in one step, so no order is ever half replaced. Afterwards each row's batch_id says what
     happened to its order: 'kept', 'updated' or 'inserted'.
     """
-    stored, incoming = orders.read().drop("batch_id"), checkpoint(incoming)
-    kept = lookup(stored, incoming.select("order_key").distinct(), "order_key", how="left_anti")
+    stored, incoming = orders.read().drop("batch_id"), spool(incoming)
+    kept = lookup_small(stored, incoming.select("order_key").distinct(), "order_key", how="left_anti")
     known = stored.select("order_key").distinct().withColumn("batch_id", F.lit("updated"))
-    changed = lookup(incoming, known, "order_key").fillna("inserted", ["batch_id"])
+    changed = lookup_small(incoming, known, "order_key").fillna("inserted", ["batch_id"])
     orders.rewrite(kept.withColumn("batch_id", F.lit("kept")).unionByName(changed))
 
 
@@ -68,7 +68,7 @@ def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact(table: Table) -> DataFrame:
     """Rewrite an order or delivery table with only each order's last upload. Return one row per order that shrank."""
     rows = table.read()
-    changes = checkpoint(
+    changes = spool(
         rows.groupBy("order_key", *UPLOAD)
         .count()
         .groupBy("order_key")
@@ -88,7 +88,7 @@ def compact(table: Table) -> DataFrame:
         )
     )
     is_last = (F.col("recorded_at") == F.col("kept_at")) & (F.col("src_file") == F.col("kept_file"))
-    kept = lookup(rows, changes, "order_key").where(F.col("uploads").isNull() | is_last)
+    kept = lookup_small(rows, changes, "order_key").where(F.col("kept_at").isNull() | is_last)
     table.rewrite(kept.select(*table.schema.names, F.lit("compacted").alias("batch_id")))
     return changes
 

@@ -7,25 +7,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from packhouse.jobs.ingest import trial_batch
+from packhouse.jobs.ingest import dry_run_batch
 from packhouse.marketplaces import ALWAYS, AUCTION, COUPANG, ELEVEN, NAVER, Marketplace
 from packhouse.plans.lines import read_lines
 
 
 def book_customers(spark: SparkSession, data_dir: str, market: Marketplace) -> DataFrame:
-    batch = trial_batch(spark, data_dir, market.name)
+    batch = dry_run_batch(spark, data_dir, market.name)
     batch.add_customers(read_lines(spark, data_dir, [market]))
     return batch.store.customers.batch(batch.batch_id).drop("sheet_row")
 
 
 def book_orders(spark: SparkSession, data_dir: str, market: Marketplace) -> DataFrame:
-    batch = trial_batch(spark, data_dir, market.name)
+    batch = dry_run_batch(spark, data_dir, market.name)
     batch.add_orders(read_lines(spark, data_dir, [market]))
     return batch.store.orders.batch(batch.batch_id)
 
 
 def book_deliveries(spark: SparkSession, data_dir: str, market: Marketplace) -> DataFrame:
-    batch = trial_batch(spark, data_dir, market.name)
+    batch = dry_run_batch(spark, data_dir, market.name)
     batch.add_deliveries(read_lines(spark, data_dir, [market]))
     return batch.store.deliveries.batch(batch.batch_id)
 

@@ -1,4 +1,7 @@
-"""Joins that stay balanced when one key holds much of the data."""
+"""Joins that stay balanced when one key holds much of the data.
+
+``rows`` is the large side, whose keys may be hot. ``table`` has one row per key, or a few.
+"""
 
 from __future__ import annotations
 
@@ -17,24 +20,47 @@ from packhouse.sources.files import is_read_from_at_most
 BROADCAST_FILE_BYTES = 8 * 1024 * 1024
 BROADCAST_ROW_BYTES = 64 * 1024 * 1024
 
+# Up to this many of the most frequent keys are salted, if they have this many rows.
+HOT_KEYS = 50
+HOT_FROM_ROWS = 10_000
+
+
+def _salted(lines: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Spread the lines of each hot ``_key_hash`` over many values, and repeat its table rows under each of them."""
+    frequent = lines.selectExpr(f"approx_top_k(_key_hash, {HOT_KEYS}, {20 * HOT_KEYS})").first()[0]
+    hot = [key_hash for key_hash, count in frequent if count >= HOT_FROM_ROWS]
+    if not hot:
+        return lines, table
+    key_hash = F.col("_key_hash")
+    salts = F.when(key_hash.isin(hot), int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)
+    # The salt comes from the line's identity, not from chance, so a retried task sends it to the same place.
+    own_salt = F.pmod(F.xxhash64("src_file", "src_row"), salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return (
+        lines.withColumn("_key_hash", key_hash.bitwiseXOR(own_salt)),
+        copies.withColumn("_key_hash", key_hash.bitwiseXOR(F.col("_salt"))).drop("_salt"),
+    )
+
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Equi-join ``rows`` to ``table`` in such a way that Spark can split a hot key over many tasks.
+    """Equi-join ``rows`` to ``table`` by a shuffle in which a hot key is split over many tasks.
 
-    Adaptive execution only splits a skewed join if both sides come straight from a shuffle and nothing after it
-    reuses its partitioning. A ``table`` that was just grouped by the keys, or a grouping by them that follows,
-    therefore turns the protection off. Joining on a hash of the keys as well gives the join shuffles of its own,
-    and lets its sorts compare integers instead of long strings that begin alike.
+    If ``rows`` are order lines, one narrow pass finds their hot keys, and those are salted. Any other skew is left
+    to adaptive execution. That only splits a join whose sides come straight from a shuffle and whose partitioning
+    is not reused, so a grouping by the keys just before or after would turn it off. Joining on a hash of the keys
+    as well gives the join shuffles of its own, and lets its sorts compare integers instead of long strings.
     """
     if any(dict(rows.dtypes)[key] != dict(table.dtypes)[key] for key in keys):
         raise TypeError(f"The keys {keys} must have the same types on both sides, or their hashes differ.")
-    key_hash = F.xxhash64(*keys)
-    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, table))
+    lines_can_share_a_key = "src_row" in rows.columns and "src_row" not in keys
+    if lines_can_share_a_key and how not in ("right", "full") and not rows.isStreaming:
+        left, right = _salted(left, right)
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def lookup_small(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Join a table that is expected to be small, and is no larger than the files that it is computed from.
+    """Join a table that may be small, and is no larger than the files that it is computed from.
 
     It is broadcast only if those files measure within ``BROADCAST_FILE_BYTES``; otherwise this is ``lookup``.
     """

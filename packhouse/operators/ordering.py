@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import timedelta
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,12 +29,12 @@ def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "position", start: int = 1) -> DataFrame:
     """Sort ``rows`` and number them without gaps, in a new first column. Only one count per slice is collected."""
     sliced = _sorted_slices(rows, order)
-    sizes = sorted(sliced.groupBy("_slice").agg(F.min("_id"), F.count("*")).collect())
-    shifts = np.zeros(sizes[-1][0] + 1 if sizes else 1, dtype=np.int64)
-    for index, first_id, size in sizes:
+    shifts = {}
+    for index, first_id, size in sorted(sliced.groupBy("_slice").agg(F.min("_id"), F.count("*")).collect()):
         shifts[index] = start - first_id
         start += size
-    return sliced.select((F.col("_id") + F.lit(shifts)[F.col("_slice")]).alias(name), *rows.columns)
+    by_slice = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
+    return sliced.selectExpr(f"_id + array({by_slice})[_slice] AS {name}", *rows.columns)
 
 
 def stretches(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packhouse.functions.times import order_date
-from packhouse.operators.joins import lookup
+from packhouse.operators.joins import lookup, lookup_small
 from packhouse.operators.picks import first_sheet_rows, last_recorded_at, last_uploads, latest_batch
 from packhouse.schemas import LINE_KEY
 from packhouse.sources.tables import read_table
@@ -26,7 +26,7 @@ def pair(deliveries: DataFrame, orders: DataFrame, how: str = "inner", within: S
 
 def with_customer(rows: DataFrame, customers: DataFrame, *values: Column | str, how: str = "left") -> DataFrame:
     """Add ``values`` of the first customer row with each row's customer_key."""
-    return lookup(rows, first_sheet_rows(customers, ["customer_key"], *values), "customer_key", how=how)
+    return lookup_small(rows, first_sheet_rows(customers, ["customer_key"], *values), "customer_key", how=how)
 
 
 def paired_lines(spark: SparkSession, data_dir: str, how: str = "inner") -> DataFrame:

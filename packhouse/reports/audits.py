@@ -102,7 +102,7 @@ def manifest_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.bool_or(is_blank("sku_name")).alias("has_unnamed"), F.collect_set("sku_name").alias("sku_names"))
     )
     customers = read_table(spark, data_dir, "store_customers").select("customer_key", F.lit(True).alias("known"))
-    orders = lookup(read_table(spark, data_dir, "store_orders"), customers.distinct(), "customer_key")
+    orders = lookup_small(read_table(spark, data_dir, "store_orders"), customers.distinct(), "customer_key")
     paired = pair(read_table(spark, data_dir, "store_deliveries"), orders, "left", within=["recorded_at"])
     reason = F.expr("""
         CASE WHEN option_key IS NULL THEN 'no_order'
@@ -124,9 +124,9 @@ def order_match_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per SKU, the units that matching by order key alone asks for beyond those of matching line by line."""
     deliveries = read_table(spark, data_dir, "store_deliveries")
     copies = deliveries.groupBy("order_key", "recorded_at").agg(F.count("*").alias("copies"))
-    paired = pair(deliveries, read_table(spark, data_dir, "store_orders"), "right", within=["recorded_at"])
+    orders = lookup(read_table(spark, data_dir, "store_orders"), copies, "order_key", "recorded_at")
     per_option = (
-        lookup(paired, copies, "order_key", "recorded_at")
+        pair(deliveries, orders, "right", within=["recorded_at"])
         .groupBy("option_key")
         .agg(
             total(F.when(F.col("ship_date").isNotNull(), F.col("order_qty"))).alias("order_qty"),

@@ -10,7 +10,7 @@ from packhouse.functions.text import digits, loose_address
 from packhouse.functions.times import order_time
 from packhouse.operators.cells import clean_cells
 from packhouse.operators.graphs import groups_by_shared_trait, roots
-from packhouse.operators.joins import lookup
+from packhouse.operators.joins import lookup, lookup_small
 from packhouse.operators.picks import first_sheet_rows
 from packhouse.plans.stored import pair
 from packhouse.session import spool
@@ -53,7 +53,7 @@ def gift_referral_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     A referrer has always ordered strictly earlier than the person referred, so the links form a forest.
     """
     orders = read_table(spark, data_dir, "store_orders").withColumn("order_time", order_time())
-    bought = lookup(orders, _phones(spark, data_dir).where("phone != ''"), "customer_key", how="inner")
+    bought = lookup_small(orders, _phones(spark, data_dir).where("phone != ''"), "customer_key", how="inner")
     lines = pair(read_table(spark, data_dir, "store_deliveries"), bought, "right")
 
     # Each line is an event for its buyer and, if it is a present, another for its recipient.
@@ -103,7 +103,7 @@ def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``phone`` is null for the former, and order_key and customer_key are null for the latter.
     """
-    orders = lookup(read_table(spark, data_dir, "store_orders"), _phones(spark, data_dir), "customer_key")
+    orders = lookup_small(read_table(spark, data_dir, "store_orders"), _phones(spark, data_dir), "customer_key")
     lines = clean_cells(pair(read_table(spark, data_dir, "store_deliveries"), orders, "right"), ["recipient_name"])
     phoneless = F.col("customer_key") == customer_key(mobile=F.lit(""))
     to_oneself = F.nullif("phone", F.lit("")) == digits("recipient_mobile")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,13 +38,15 @@ class Table:
         if exists(self.spark, self._folder(version)):
             rows = self.spark.read.schema(self._stored_schema).parquet(self._folder(version))
         else:
+            # Unlike an empty createDataFrame(), this vanishes from the plans that it becomes part of.
             nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._stored_schema)
             rows = self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
         history = self._read_history() if version == 0 else None
         return rows if history is None else history.unionByName(rows, allowMissingColumns=True)
 
     def batch(self, batch_id: str) -> DataFrame:
-        return self.read().where(F.col("batch_id") == batch_id).drop("batch_id")
+        """Return the rows of one batch."""
+        return replace(self, history=None).read().where(F.col("batch_id") == batch_id).drop("batch_id")
 
     def without(self, batch_id: str) -> DataFrame:
         """Return the table as a batch must see it: without that batch's own earlier attempt."""

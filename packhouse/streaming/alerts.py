@@ -119,9 +119,9 @@ class BuyerSessions(StreamJob):
 
 def stream_unpaired_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored orders and deliveries to their end, and return every alert."""
-    return UnpairedLines.replay(spark, data_dir)
+    return UnpairedLines.dry_run(spark, data_dir)
 
 
 def stream_buyer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored order lines, and return the final sessions with at least two orders."""
-    return BuyerSessions.replay(spark, data_dir)
+    return BuyerSessions.dry_run(spark, data_dir)

@@ -69,9 +69,9 @@ class FirstUploads(StreamJob):
 
 def stream_new_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the waiting exports, and return each new customer as announced."""
-    return NewCustomers.replay(spark, data_dir)
+    return NewCustomers.dry_run(spark, data_dir)
 
 
 def stream_first_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the waiting exports, and return the lines of each new order's first upload."""
-    return FirstUploads.replay(spark, data_dir)
+    return FirstUploads.dry_run(spark, data_dir)

@@ -100,25 +100,29 @@ class StreamJob(ABC):
         columns = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
         return Table(self.spark, f"{self.work_dir}/{name}", columns)
 
-    @classmethod
-    def replay(cls, spark: SparkSession, data_dir: str, instalments: int = 2) -> DataFrame:
-        """Run a new job over the history in ``data_dir``, and return its final result.
+    def replay_history(self, instalments: int = 2, then_end: bool = False) -> None:
+        """Bring a new job up to date with the tables in ``data_dir``.
 
         A stored table's files are in no order. So its rows are fed in instalments of equal spans of arrival time,
         and the job stops after each and resumes from its checkpoint for the next.
         """
-        folder = scratch_folder(spark, "stream")
-        job = cls(spark, f"{folder}/feeds", f"{folder}/work", data_dir)
-        history = {table: read_table(spark, data_dir, table) for table in cls.feeds}
-        second = F.unix_seconds(as_instant(F.col(cls.arrival_time)))
-        times = union_all(rows.select(cls.arrival_time) for rows in history.values())
+        history = {table: read_table(self.spark, self.data_dir, table) for table in self.feeds}
+        second = F.unix_seconds(as_instant(F.col(self.arrival_time)))
+        times = union_all(rows.select(self.arrival_time) for rows in history.values())
         first, last = times.select(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second))).first()
         for number in range(instalments):
             due = F.floor((second - first) * instalments / (last - first + 1)) == number
-            job.deliver({table: rows.where(due) for table, rows in history.items()})
-            if number == instalments - 1:
-                job.end_feeds()
-            job.catch_up()
+            self.deliver({table: rows.where(due) for table, rows in history.items()})
+            if then_end and number == instalments - 1:
+                self.end_feeds()
+            self.catch_up()
+
+    @classmethod
+    def dry_run(cls, spark: SparkSession, data_dir: str) -> DataFrame:
+        """Run the job in scratch space over the tables in ``data_dir``, and return its final result."""
+        folder = scratch_folder(spark, "stream")
+        job = cls(spark, f"{folder}/feeds", f"{folder}/work", data_dir)
+        job.replay_history(then_end=True)
         return job.result()
 
 

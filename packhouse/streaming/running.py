@@ -84,14 +84,14 @@ class SkuDemand(RunningAggregate):
 
 def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the Naver export, and return the final status table."""
-    return OrderStatus.replay(spark, data_dir)
+    return OrderStatus.dry_run(spark, data_dir)
 
 
 def stream_hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the stored order lines, and return the final sales per marketplace and hour."""
-    return HourlySales.replay(spark, data_dir)
+    return HourlySales.dry_run(spark, data_dir)
 
 
 def stream_sku_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the waiting exports, and return the final units per ship date and SKU."""
-    return SkuDemand.replay(spark, data_dir)
+    return SkuDemand.dry_run(spark, data_dir)

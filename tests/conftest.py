@@ -51,6 +51,7 @@ def nothing_is_small(configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "BROADCAST_FILE_BYTES", -1)
     monkeypatch.setattr(joins, "BROADCAST_ROW_BYTES", -1)
+    monkeypatch.setattr(joins, "HOT_FROM_ROWS", 10)
 
 
 @pytest.fixture(scope="session")

@@ -14,7 +14,7 @@ from packhouse.marketplaces import COUPANG
 from packhouse.operators.tally import Tally
 from packhouse.plans.catalogue import Catalogue
 from packhouse.plans.manifest import latest_manifest, shipping_manifest_order_match
-from packhouse.sources.store import Store
+from packhouse.sources.store import STORE_TABLES, Store
 from packhouse.sources.tables import read_exports, read_table
 from tests.support import example
 from tests.support.tables import MORNING, assert_same_rows, data_files, tuples, write_tables

@@ -122,6 +122,35 @@ def test_a_table_is_only_broadcast_while_it_measures_small(request, spark, confi
     assert_same_rows(small.collect(), large.collect())
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_spreads_hot_lines_and_changes_no_row(spark, how):
+    # A third of the lines have a key with two table rows, and another third have a key with none.
+    key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE id END AS key"
+    lines = spark.range(36_000).selectExpr(key, "'file' AS src_file", "id AS src_row")
+    table = spark.range(-1, 18_000).selectExpr("greatest(id, 0) AS key", "id AS value")
+    partitions = joins.lookup(lines, table, "key", how=how).rdd.glom().collect()
+    rows = [row for partition in partitions for row in partition]
+    assert_same_rows(rows, lines.join(table, "key", how).collect())
+    hot_rows = [sum(row.key in (0, None) for row in partition) for partition in partitions]
+    assert max(hot_rows) < 0.3 * sum(hot_rows)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_adaptive_execution_can_split_a_lookup_between_two_groupings(spark, configure):
+    configure(
+        {
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.shuffle.partitions": "48",
+        }
+    )
+    rows = spark.range(0, 90_000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    joined = joins.lookup(rows, rows.groupBy("key").count(), "key").groupBy("key").agg(F.max("text"), F.max("count"))
+    joined.collect()
+    assert "skew=true" in plan_of(joined)
+
+
 def test_lookup_refuses_keys_of_different_types(spark):
     with pytest.raises(TypeError, match="same types"):
         joins.lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "id")

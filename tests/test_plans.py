@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from packhouse.marketplaces import COUPANG
+from packhouse.operators import joins
 from packhouse.plans.booking import order_rows
 from packhouse.plans.catalogue import Catalogue
 from packhouse.plans.lines import read_lines
-from packhouse.plans.manifest import latest_manifest
+from packhouse.plans.manifest import latest_manifest, with_buyer
 from packhouse.plans.stored import current_lines
 from packhouse.queries import QUERIES
 from packhouse.schemas import TABLES
@@ -19,15 +22,6 @@ from packhouse.sources.tables import read_table
 from tests.support import example
 from tests.support.tables import arrow_table, assert_matches_sql, plan_of, write_tables
 
-# Make a few thousand rows behave like a few billion.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.shuffle.partitions": "48",
-}
-
 
 @pytest.fixture(autouse=True)
 def whole_plans(configure):
@@ -63,18 +57,18 @@ def test_results_are_the_same_without_broadcasts(spark, awkward_dir, name):
     assert_matches_sql(name, awkward_dir, result.columns, result.collect())
 
 
-@pytest.mark.usefixtures("nothing_is_small")
-@pytest.mark.parametrize("build", [latest_manifest, current_lines])
-def test_a_hot_key_is_split_over_several_tasks(spark, configure, skewed_dir, build):
-    configure(AS_IF_LARGE)
-    result = build(spark, skewed_dir)
-    result.collect()
-    assert "skew=true" in plan_of(result)
+@pytest.mark.usefixtures("nothing_is_small", "many_partitions")
+def test_no_task_gets_a_hot_customer_or_order_whole(spark, skewed_dir):
+    customers, orders = (read_table(spark, skewed_dir, name) for name in ("store_customers", "store_orders"))
+    for lines in (with_buyer(orders, customers), current_lines(spark, skewed_dir)):
+        sizes = Counter(row.task for row in lines.withColumn("task", F.spark_partition_id()).collect())
+        assert max(sizes.values()) < 0.2 * sizes.total()
 
 
-def test_the_manifest_stays_in_the_jvm_and_broadcasts_only_the_catalogue(spark, configure, sample_dir):
-    configure(AS_IF_LARGE)
-    plan = plan_of(latest_manifest(spark, sample_dir))
+def test_the_manifest_stays_in_the_jvm_and_shuffles_a_large_customer_table(spark, configure, monkeypatch, large_dir):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "BROADCAST_FILE_BYTES", 200_000)
+    plan = plan_of(latest_manifest(spark, large_dir))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|Window", plan)
     assert set(re.findall(r"BroadcastHashJoin \[([a-z_]+)", plan)) == {"option_key", "sku_key"}
 
