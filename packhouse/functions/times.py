@@ -11,9 +11,14 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Whose wall clock that is.
+WAREHOUSE_TIME_ZONE = "Asia/Seoul"
+
 # Orders recorded from this hour on leave the warehouse the next day.
 SHIPPING_CUT_OFF_HOUR = 18
 
+_EPOCH = datetime(1970, 1, 1)
+
 
 def wall_clock(moment: datetime) -> Column:
     """A zone-less literal; ``lit`` alone would read the value in the machine's time zone."""
@@ -31,7 +36,13 @@ def whole_hour(moment: Column) -> Column:
 
 def as_instant(moment: Column) -> Column:
     """Read a wall-clock time as UTC, because watermarks only take instants."""
-    return F.timestamp_seconds((moment - wall_clock(datetime(1970, 1, 1))).cast("decimal(20,6)"))
+    return F.timestamp_seconds((moment - wall_clock(_EPOCH)).cast("decimal(20,6)"))
+
+
+def at_warehouse(instant: Column) -> Column:
+    """What the warehouse's clock shows at an instant."""
+    in_utc = wall_clock(_EPOCH) + F.make_dt_interval(secs=instant.cast("decimal(18,6)"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(WAREHOUSE_TIME_ZONE), in_utc)
 
 
 def ship_date(recorded_at: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packhouse.functions.numbers import total
+from packhouse.functions.times import WAREHOUSE_TIME_ZONE
 from packhouse.operators.joins import union_all
 from packhouse.operators.ordering import with_position
 from packhouse.operators.tally import Tally
@@ -26,8 +27,6 @@ from packhouse.sources.tables import Exports, read_exports
 
 log = logging.getLogger(__name__)
 
-WAREHOUSE_TIME_ZONE = "Asia/Seoul"
-
 # The run that takes in the exports waiting in a data folder, unless the caller names another time.
 BACKLOG_RUN_AT = datetime(2025, 1, 14, 18)
 

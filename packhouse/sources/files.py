@@ -1,4 +1,4 @@
-"""Questions about paths, answered by whichever Hadoop file system holds them."""
+"""Paths, on whichever Hadoop file system holds them."""
 
 from __future__ import annotations
 
@@ -20,6 +20,14 @@ def exists(spark: SparkSession, location: str) -> bool:
     return files.exists(path)
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder unless it exists, and return it."""
+    files, path = _locate(spark, folder)
+    if not files.exists(path):
+        files.mkdirs(path)
+    return folder
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Return the names in a folder; there are none if it does not exist."""
     files, path = _locate(spark, folder)

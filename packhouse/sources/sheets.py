@@ -25,16 +25,22 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**_DIALECT, lineSep="\n").csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, line_end: str = "\n") -> DataFrame:
+def _line_end(spark: SparkSession, path: str) -> str:
+    """How the header row ends. Left to guess, Spark's CSV reader rewrites carriage returns inside cells."""
+    header = spark.read.text(path, lineSep="\n").first()
+    return "\r\n" if header and header.value.endswith("\r") else "\n"
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read CSV files. A header that differs from ``schema``, or a cell of the wrong type, fails the job.
 
     Without a schema, the columns are named by the header and are all text.
-    ``line_end`` is stated, because guessing it goes wrong on cells that hold a carriage return.
     """
-    reader = spark.read.options(**_DIALECT, lineSep=line_end, multiLine="true", enforceSchema="false", mode="FAILFAST")
+    strict = {"enforceSchema": "false", "mode": "FAILFAST"}
+    reader = spark.read.options(**_DIALECT, **strict, lineSep=_line_end(spark, path), multiLine="true")
     return reader.csv(path, schema).fillna("")
 
 
-def load_dumps(path: str, table: Table, batch_id: str, line_end: str = "\n") -> None:
+def load_dumps(path: str, table: Table, batch_id: str) -> None:
     """Append CSV dumps that have the table's own columns to it, as one typed batch."""
-    table.append(read_csv(table.spark, path, table.schema, line_end), batch_id)
+    table.append(read_csv(table.spark, path, table.schema), batch_id)

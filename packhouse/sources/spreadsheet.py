@@ -81,12 +81,12 @@ def _with_line_positions(rows: DataFrame) -> DataFrame:
     )
 
 
-def read_sheet(spark: SparkSession, path: str, table: str, line_end: str = "\n") -> DataFrame:
+def read_sheet(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read the dump of one sheet as the rows of ``table``. Several files continue each other in name order.
 
     Columns are found by header, and others are ignored. Order and delivery rows without an order key are dropped.
     """
-    schema, dump = TABLES[table], read_csv(spark, path, line_end=line_end)
+    schema, dump = TABLES[table], read_csv(spark, path)
     found = {"".join(header.split()): header for header in dump.columns}
     wanted = {name: "".join(HEADERS[name].split()) for name in schema.names if name in HEADERS}
     if missing := [HEADERS[name] for name, header in wanted.items() if header not in found]:

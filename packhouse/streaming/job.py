@@ -19,7 +19,7 @@ from packhouse.operators.picks import last_per_key
 from packhouse.plans.lines import export_lines
 from packhouse.schemas import TABLES
 from packhouse.session import scratch_folder, side_by_side
-from packhouse.sources.files import table_path
+from packhouse.sources.files import make_folder, table_path
 from packhouse.sources.store import Table
 from packhouse.sources.tables import read_table
 
@@ -89,7 +89,9 @@ class StreamJob(ABC):
         side_by_side(self.spark, append, arrivals)
 
     def feed(self, table: str) -> DataFrame:
-        return self.spark.readStream.schema(TABLES[table]).parquet(table_path(self.feed_dir, table))
+        """The stream of a table's arriving files. None need have arrived yet."""
+        folder = make_folder(self.spark, table_path(self.feed_dir, table))
+        return self.spark.readStream.schema(TABLES[table]).parquet(folder)
 
     def arriving_lines(self) -> DataFrame:
         """The valid lines of the job's export feeds."""

@@ -46,10 +46,10 @@ def test_a_wrong_header_or_cell_fails_the_load(spark, tmp_path, text):
 def test_a_sheet_keeps_its_row_order_across_files(spark, tmp_path):
     (tmp_path / "1.csv").write_bytes('비고,SKU이름,SKU key\r\nx,"사\n과",S2\r\n,배 ,S1\r\n'.encode())
     (tmp_path / "2.csv").write_bytes(("비고,SKU이름,SKU key\r\n" + "long note " * 20 + ",,007\r\n").encode())
-    skus = read_sheet(spark, str(tmp_path), "skus", "\r\n")
+    skus = read_sheet(spark, str(tmp_path), "skus")
     assert tuples(skus) == [(2, "S2", "사\n과"), (3, "S1", "배 "), (4, "007", "")]
     with pytest.raises(SchemaError, match="SKU 수량"):
-        read_sheet(spark, str(tmp_path), "option_skus", "\r\n")
+        read_sheet(spark, str(tmp_path), "option_skus")
 
 
 def test_an_order_sheet_gets_types_and_line_positions(spark, tmp_path):

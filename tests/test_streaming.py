@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from packhouse.marketplaces import COUPANG
+from packhouse.plans.manifest import latest_manifest
 from packhouse.streaming.alerts import BuyerSessions, UnpairedLines
 from packhouse.streaming.firsts import FirstUploads, NewCustomers
 from packhouse.streaming.ingest import IncrementalIngest, WorkbookOrders
@@ -82,6 +83,19 @@ def test_cuts_and_a_crash_do_not_change_the_result(spark, tmp_path, awkward_dir,
     assert_matches_sql(name, awkward_dir, result.columns, result.collect())
 
 
+def test_a_running_ingest_feeds_the_store_itself_from_a_single_marketplace(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", **example.TABLES)
+    job = IncrementalIngest(spark, f"{tmp_path}/feeds", data_dir, data_dir)
+    arrive(tmp_path, COUPANG.table, arrow_table(COUPANG.table, example.LINES))
+    query = job.start(processingTime="100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    for manifest in (job.result(), latest_manifest(spark, data_dir)):
+        assert tuples(manifest, *example.MANIFEST_COLUMNS) == example.MANIFEST
+
+
 def test_an_alert_waits_until_the_partner_can_no_longer_come(spark, tmp_path, empty_dir):
     job = new_job(UnpairedLines, spark, tmp_path, empty_dir)
     arrive(tmp_path, "store_orders", arrow_table("store_orders", [{"order_key": "paired"}, {"order_key": "alone"}]))
