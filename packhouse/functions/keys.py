@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from packhouse.marketplaces import MARKETPLACES
+
 
 def customer_key(mobile: Column | str = "customer_mobile", platform: Column | str = "platform") -> Column:
     """'{mobile}_{platform}'. All buyers without a phone share one key per platform."""
@@ -24,3 +26,8 @@ def delivery_key(order: Column | str = "order_key") -> Column:
 def option_id(product_id: Column | str = "product_id", option_name: Column | str = "option_name") -> Column:
     """'{product_id}_{option_name}'. A product without options keeps the trailing '_'."""
     return F.concat_ws("_", product_id, option_name)
+
+
+def marketplace_name(platform: Column) -> Column:
+    """The short name of the marketplace with this label, which is safe in a path; null for an unknown label."""
+    return F.create_map(*(F.lit(text) for market in MARKETPLACES for text in (market.label, market.name)))[platform]

@@ -7,9 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from packhouse.functions.keys import marketplace_name
 from packhouse.jobs.ingest import dry_run_batch
-from packhouse.marketplaces import MARKETPLACES
-from packhouse.operators.joins import lookup_small, union_all
+from packhouse.operators.joins import lookup_measured, lookup_small, narrowed_to, union_all
 from packhouse.operators.picks import last_uploads
 from packhouse.plans.booking import order_rows
 from packhouse.plans.catalogue import Catalogue
@@ -26,8 +26,7 @@ def union_marketplaces(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     store = Store.copy_of(spark, data_dir)
     orders = order_rows(read_lines(spark, data_dir), store.customers.read(), Catalogue(spark, data_dir))
-    names = F.create_map(*(F.lit(text) for market in MARKETPLACES for text in (market.label, market.name)))
-    store.orders.append(orders, names[F.col("platform")])
+    store.orders.append(orders, marketplace_name(F.col("platform")))
     origin = F.when(F.col("batch_id").isNull(), "stored").otherwise("export")
     return store.orders.read().select(origin.alias("origin"), *ORDERS.names)
 
@@ -51,9 +50,9 @@ def upsert(incoming: DataFrame, orders: Table) -> None:
     happened to its order: 'kept', 'updated' or 'inserted'.
     """
     stored, incoming = orders.read().drop("batch_id"), spool(incoming)
-    kept = lookup_small(stored, incoming.select("order_key").distinct(), "order_key", how="left_anti")
-    known = stored.select("order_key").distinct().withColumn("batch_id", F.lit("updated"))
-    changed = lookup_small(incoming, known, "order_key").fillna("inserted", ["batch_id"])
+    kept = lookup_measured(stored, incoming.select("order_key").distinct(), "order_key", how="left_anti")
+    known = narrowed_to(stored, incoming, "order_key").select("order_key", F.lit("updated").alias("batch_id"))
+    changed = lookup_measured(incoming, known.distinct(), "order_key").fillna("inserted", ["batch_id"])
     orders.rewrite(kept.withColumn("batch_id", F.lit("kept")).unionByName(changed))
 
 

@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,15 +16,23 @@ from packhouse.operators.tally import Tally
 from packhouse.session import checkpoint
 from packhouse.sources.files import is_read_from_at_most
 
-# The most that is ever sent to every executor: as compressed Parquet files, and as uncompressed rows.
+# The most that is ever sent to every executor: as compressed Parquet files, as uncompressed rows, or as hashes.
 BROADCAST_FILE_BYTES = 8 * 1024 * 1024
 BROADCAST_ROW_BYTES = 64 * 1024 * 1024
+BROADCAST_HASHES = 2_000_000
 
 # Up to this many of the most frequent keys are salted, if they have this many rows.
 HOT_KEYS = 50
 HOT_FROM_ROWS = 10_000
 
 
+def _with_key_hash(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    if any(dict(rows.dtypes)[key] != dict(table.dtypes)[key] for key in keys):
+        raise TypeError(f"The keys {keys} must have the same types on both sides, or their hashes differ.")
+    key_hash = F.xxhash64(*keys)
+    return rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
+
+
 def _salted(lines: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Spread the lines of each hot ``_key_hash`` over many values, and repeat its table rows under each of them."""
     frequent = lines.selectExpr(f"approx_top_k(_key_hash, {HOT_KEYS}, {20 * HOT_KEYS})").first()[0]
@@ -50,9 +58,7 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     is not reused, so a grouping by the keys just before or after would turn it off. Joining on a hash of the keys
     as well gives the join shuffles of its own, and lets its sorts compare integers instead of long strings.
     """
-    if any(dict(rows.dtypes)[key] != dict(table.dtypes)[key] for key in keys):
-        raise TypeError(f"The keys {keys} must have the same types on both sides, or their hashes differ.")
-    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, table))
+    left, right = _with_key_hash(rows, table, keys)
     lines_can_share_a_key = "src_row" in rows.columns and "src_row" not in keys
     if lines_can_share_a_key and how not in ("right", "full") and not rows.isStreaming:
         left, right = _salted(left, right)
@@ -82,6 +88,21 @@ def lookup_measured(rows: DataFrame, table: DataFrame, *keys: str, how: str = "l
     return lookup(rows, table, *keys, how=how)
 
 
+def narrowed_to(table: DataFrame, rows: DataFrame, *keys: str) -> DataFrame:
+    """Return at least those rows of a large ``table`` whose keys occur in ``rows``, without shuffling it.
+
+    A batch touches little of the store, and this spares the rest from being grouped and joined for it. If the batch
+    has more than ``BROADCAST_HASHES`` keys, or the table is small anyway, the whole table is returned.
+    """
+    if is_read_from_at_most(table, BROADCAST_FILE_BYTES):
+        return table
+    hashed_rows, hashed_table = _with_key_hash(rows, table, keys)
+    wanted = checkpoint(hashed_rows.select("_key_hash").distinct())
+    if wanted.count() > BROADCAST_HASHES:
+        return table
+    return hashed_table.join(F.broadcast(wanted), "_key_hash", "left_semi").drop("_key_hash")
+
+
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """Stack frames by column name, keeping every row."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=fill_missing), frames)

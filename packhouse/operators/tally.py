@@ -2,9 +2,30 @@
 
 from __future__ import annotations
 
+import time
+
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 
+_WAIT_SECONDS = 60
+
+
+def _observed(observation: Observation) -> dict[str, int] | None:
+    """Return an observation's values, or None if Spark has lost them.
+
+    They travel by an event queue that drops events under load, where a plain ``get`` would wait forever. And a
+    stage that comes out empty is pruned from the plan together with its observation.
+    """
+    deadline = time.monotonic() + _WAIT_SECONDS
+    while not observation._jo.future().isCompleted():
+        if time.monotonic() > deadline:
+            return None
+        time.sleep(0.005)
+    try:
+        return observation.get
+    except Py4JJavaError:
+        return None
+
 
 class Tally:
     """Gathers aggregates from the middle of a plan while one action runs it, so reports need no second pass."""
@@ -13,18 +34,15 @@ class Tally:
         self._watched: list[tuple[Observation, DataFrame, list[Column]]] = []
 
     def watch(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        """Return ``rows``, to be used in their place from here on."""
         observation = Observation()
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
         self._watched.append((observation, rows, named))
         return rows.observe(observation, *named)
 
     def read(self) -> dict[str, int]:
-        """Return all aggregates. This waits for the action, so call it after that."""
+        """Return all aggregates, after the action has run. Any that were lost are computed again."""
         values: dict[str, int] = {}
         for observation, rows, named in self._watched:
-            try:
-                values.update(observation.get)
-            except Py4JJavaError:
-                # When a stage comes out empty, Spark prunes it from the plan together with its observation.
-                values.update(rows.agg(*named).first().asDict())
+            values |= _observed(observation) or rows.agg(*named).first().asDict()
         return values

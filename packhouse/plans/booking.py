@@ -11,13 +11,14 @@ from packhouse.functions.keys import customer_key, delivery_key
 from packhouse.functions.times import ship_date
 from packhouse.marketplaces import MARKETPLACES
 from packhouse.operators.cells import clean_cells
-from packhouse.operators.joins import lookup_measured
+from packhouse.operators.joins import lookup_measured, narrowed_to
 from packhouse.operators.picks import first_per_key, first_sheet_rows
 from packhouse.plans.catalogue import Catalogue
 from packhouse.schemas import ARRIVAL, CUSTOMER_FIELDS, DELIVERIES, MONEY, ORDERS
 
 # A customer is a mobile number, as exact text, on one platform.
 BUYER = ("customer_mobile", "platform")
+BUYER_DETAILS = tuple(name for name in CUSTOMER_FIELDS if name != "customer_key")
 
 # Every order goes out in one delivery.
 DELIVERY_ROUND = "1"
@@ -25,8 +26,7 @@ DELIVERY_ROUND = "1"
 
 def first_purchases(lines: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Return one customer row per buyer, with the details of their first line, and its ``also`` columns."""
-    details = [name for name in CUSTOMER_FIELDS if name != "customer_key"]
-    first = first_per_key(lines.select(*ARRIVAL, *details, *also), BUYER, ARRIVAL)
+    first = first_per_key(lines.select(*ARRIVAL, *BUYER_DETAILS, *also), BUYER, ARRIVAL)
     return first.withColumn("customer_key", customer_key()).select(*CUSTOMER_FIELDS, *also)
 
 
@@ -37,12 +37,13 @@ def unknown_buyers(buyers: DataFrame, customers: DataFrame) -> DataFrame:
 
 def new_customers(lines: DataFrame, customers: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """Return the customers that ``lines`` bring. Stored customers are never updated."""
-    return unknown_buyers(first_purchases(lines, also), customers)
+    return unknown_buyers(first_purchases(lines, also), narrowed_to(customers, lines, *BUYER))
 
 
-def customers_by_mobile(customers: DataFrame, *values: str) -> DataFrame:
-    """Return ``values`` of each buyer's first row, all cleaned, since the sheet is also edited by hand."""
-    return first_sheet_rows(clean_cells(customers, [*BUYER, *values]), BUYER, *values)
+def stored_buyers(lines: DataFrame, customers: DataFrame, *values: str) -> DataFrame:
+    """A lookup for the buyers in ``lines``: ``values`` of their first row, cleaned, as the sheet is edited by hand."""
+    cleaned = clean_cells(customers, [*BUYER, *values])
+    return first_sheet_rows(narrowed_to(cleaned, lines, *BUYER), BUYER, *values)
 
 
 def with_customer_key(lines: DataFrame, customers: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def with_customer_key(lines: DataFrame, customers: DataFrame) -> DataFrame:
 
     All other keys follow from the line itself, so only the corrected customers are joined.
     """
-    corrected = customers_by_mobile(customers, "customer_key").where(F.col("customer_key") != customer_key())
+    corrected = stored_buyers(lines, customers, "customer_key").where(F.col("customer_key") != customer_key())
     found = lookup_measured(lines, corrected, *BUYER)
     return found.withColumn("customer_key", F.coalesce("customer_key", customer_key()))
 

@@ -17,7 +17,7 @@ from packhouse.functions.numbers import sku_quantity, total
 from packhouse.functions.text import sort_code
 from packhouse.operators.cells import scrub_cells
 from packhouse.operators.grouping import aggregate
-from packhouse.operators.joins import lookup
+from packhouse.operators.joins import lookup, narrowed_to
 from packhouse.operators.tally import Tally
 from packhouse.plans.booking import DELIVERY_ROUND
 from packhouse.plans.catalogue import Catalogue
@@ -34,7 +34,8 @@ DELIVERY_DETAILS = ("recipient_name", "recipient_mobile", "recipient_tel", "frei
 
 def with_buyer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Add the buyer struct and take platform from the customer. Both are null for an unknown customer."""
-    found = with_customer(orders.drop("platform"), customers, "customer_name", "customer_mobile", "platform")
+    buyers = narrowed_to(customers, orders, "customer_key")
+    found = with_customer(orders.drop("platform"), buyers, "customer_name", "customer_mobile", "platform")
     buyer = F.struct("customer_key", "customer_name", "customer_mobile")
     return found.withColumn("buyer", F.when(F.col("platform").isNotNull(), buyer))
 

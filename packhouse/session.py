@@ -26,6 +26,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A stream looks each new file up in a task of its own, up to this many tasks, and workbooks are tiny and many.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "100",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One ingest generates more classes than the default cache holds, so each micro-batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -64,14 +66,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spool(rows: DataFrame) -> DataFrame:
+def spool(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder.
 
-    Unlike a checkpoint this forgets row order, but later steps read only the columns they need and know the real
+    Unlike a checkpoint this forgets row order, but later steps read only the parts they need and know the real
     size, whereas a checkpoint inherits an estimate that grows with every pass of a loop.
     """
     path = scratch_folder(rows.sparkSession, "spool")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packhouse.functions.times import as_instant, order_time, wall_clock
-from packhouse.operators.joins import lookup
+from packhouse.operators.joins import lookup, lookup_measured
 from packhouse.operators.ordering import with_session_start
 from packhouse.schemas import LINE_KEY, schema_of
 from packhouse.sources.store import Table
@@ -98,7 +98,7 @@ class BuyerSessions(StreamJob):
         log = self.order_times
         log.append(rows.groupBy(*rows.columns).count(), batch_id)
         customers = log.batch(batch_id).select("customer_key").distinct()
-        touched = lookup(log.read(), customers, "customer_key", how="left_semi")
+        touched = lookup_measured(log.read(), customers, "customer_key", how="left_semi")
         sessions = (
             with_session_start(touched, "customer_key", "order_time", SESSION_GAP)
             .groupBy("customer_key", "session_start")

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packhouse.operators.joins import lookup, union_all
-from packhouse.plans.booking import BUYER, new_customers
+from packhouse.operators.joins import lookup, narrowed_to, union_all
+from packhouse.plans.booking import BUYER, BUYER_DETAILS, new_customers
 from packhouse.schemas import ARRIVAL, CUSTOMER_FIELDS, SOURCE, schema_of
 from packhouse.session import cached
 from packhouse.sources.store import Table
@@ -27,13 +27,13 @@ class NewCustomers(StreamJob):
         return self.table("new_customers", schema_of(*CUSTOMER_FIELDS, "first_order_key"))
 
     def stream(self) -> DataFrame:
-        details = [name for name in CUSTOMER_FIELDS if name != "customer_key"]
-        return self.arriving_lines().select(*ARRIVAL, *details, F.col("order_key").alias("first_order_key"))
+        return self.arriving_lines().select(*ARRIVAL, *BUYER_DETAILS, F.col("order_key").alias("first_order_key"))
 
     def write(self, rows: DataFrame, batch_id: str) -> None:
         tables = (read_table(self.spark, self.data_dir, "store_customers"), self.announced.without(batch_id))
         known = union_all(table.select(*BUYER) for table in tables)
-        self.announced.append(new_customers(rows, known, also=["first_order_key"]), batch_id)
+        with cached(rows) as lines:
+            self.announced.append(new_customers(lines, known, also=["first_order_key"]), batch_id)
 
     def result(self) -> DataFrame:
         return self.announced.read().drop("batch_id")
@@ -51,14 +51,15 @@ class FirstUploads(StreamJob):
 
     def write(self, rows: DataFrame, batch_id: str) -> None:
         upload = F.struct("uploaded_at", "src_file")
-        stored = read_table(self.spark, self.data_dir, "store_orders").select("order_key").distinct()
         with cached(rows) as lines:
+            stored = narrowed_to(read_table(self.spark, self.data_dir, "store_orders"), lines, "order_key")
             # Lines passed earlier take part, so that the rest of an upload that was cut in two passes as well.
+            earlier = narrowed_to(self.passed.without(batch_id), lines, "order_key")
             first_uploads = (
-                lines.unionByName(self.passed.without(batch_id))
+                lines.unionByName(earlier)
                 .groupBy("order_key")
                 .agg(F.min(upload).alias("first_upload"))
-                .join(stored, "order_key", "left_anti")
+                .join(stored.select("order_key").distinct(), "order_key", "left_anti")
             )
             passing = lookup(lines, first_uploads, "order_key", how="inner").where(upload == F.col("first_upload"))
             self.passed.append(passing.drop("first_upload"), batch_id)

@@ -151,11 +151,25 @@ def test_adaptive_execution_can_split_a_lookup_between_two_groupings(spark, conf
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_table_is_only_narrowed_to_few_keys(spark, monkeypatch):
+    table, rows = spark.range(100), spark.range(90, 120)
+    assert joins.narrowed_to(table, rows, "id").count() == 10
+    monkeypatch.setattr(joins, "BROADCAST_HASHES", 29)
+    assert joins.narrowed_to(table, rows, "id").count() == 100
+
+
 def test_lookup_refuses_keys_of_different_types(spark):
     with pytest.raises(TypeError, match="same types"):
         joins.lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), "id")
 
 
+def test_tally_counts_again_if_no_observation_arrives(spark, monkeypatch):
+    monkeypatch.setattr("packhouse.operators.tally._WAIT_SECONDS", 0)
+    tally = Tally()
+    tally.watch(spark.range(50), seen=F.count("*"))
+    assert tally.read() == {"seen": 50}
+
+
 def test_tally_counts_even_if_nothing_is_left_to_write(spark):
     tally = Tally()
     watched = tally.watch(spark.range(50), seen=F.count("*"))
