@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from packhouse.operators.joins import lookup, union_all
+from packhouse.operators.joins import lookup, lookup_small, union_all
 from packhouse.session import spool
 
 # Each pass doubles the distance covered, so only a cycle can outlast this many.
@@ -20,19 +20,18 @@ def roots(parents: DataFrame) -> DataFrame:
 
     In each pass every node jumps to where its current ancestor had got to.
     """
-    reached = spool(parents.selectExpr("node", "parent AS root", "1L AS steps", "false AS arrived"))
+    reached = parents.selectExpr("node", "parent AS root", "1L AS steps", "false AS arrived")
     for _ in range(_MAX_DOUBLINGS):
-        moving = reached.where("NOT arrived")
-        if moving.isEmpty():
-            return reached.drop("arrived")
         onward = reached.selectExpr("node AS root", "struct(root, steps, arrived) AS onward")
-        jumped = lookup(moving, onward, "root").selectExpr(
+        jumped = lookup(reached.where("NOT arrived"), onward, "root").selectExpr(
             "node",
             "coalesce(onward.root, root) AS root",
             "steps + coalesce(onward.steps, 0) AS steps",
             "coalesce(onward.arrived, true) AS arrived",
         )
         reached = spool(reached.where("arrived").unionByName(jumped))
+        if reached.where("NOT arrived").isEmpty():
+            return reached.drop("arrived")
     raise ValueError("The parent links contain a cycle.")
 
 
@@ -40,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected (a, b) edges, return (node, root), where root is the least node of the node's component.
 
     Roots have no rows. In each pass every node hooks onto its least smaller neighbour, and the resulting trees
-    contract to single nodes, which at least halves the nodes every two passes. A hub's neighbours are only ever
+    collapse to single nodes, which at least halves the nodes every two passes. A hub's neighbours are only ever
     reduced by ``min``, never gathered.
     """
     hooks = []
@@ -52,7 +51,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         trees = roots(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))).drop("steps")
         hooks.append(trees)
         for end in ("a", "b"):
-            moved = lookup(edges, trees.withColumnRenamed("node", end), end)
+            moved = lookup_small(edges, trees.withColumnRenamed("node", end), end)
             edges = moved.withColumn(end, F.coalesce("root", end)).drop("root")
 
 

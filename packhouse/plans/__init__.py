@@ -1 +1 @@
-"""The business rules, as functions from DataFrames to DataFrames. Nothing here writes a table."""
+"""The business rules, as functions from DataFrames to DataFrames. Nothing here changes a table."""

@@ -37,3 +37,12 @@ def read_export(spark: SparkSession, data_dir: str, market: Marketplace) -> Data
 
 def read_exports(spark: SparkSession, data_dir: str, markets: Iterable[Marketplace] = MARKETPLACES) -> Exports:
     return side_by_side(spark, lambda market: read_export(spark, data_dir, market), markets)
+
+
+def register_views(spark: SparkSession, data_dir: str) -> None:
+    """Make the data folder's tables available to Spark SQL under their names."""
+    for name in TABLES:
+        if name in STORE_TABLES:
+            live_table(spark, data_dir, name).read().drop("batch_id").createOrReplaceTempView(name)
+        elif exists(spark, table_path(data_dir, name)):
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)

@@ -21,7 +21,7 @@ _END_OF_TIME = datetime(9999, 12, 31)
 
 
 class UnpairedLines(StreamJob):
-    """Raises an alert for each order row without its delivery row, and the other way round.
+    """Raises an alert for each order row without its delivery row, and vice versa.
 
     This is an outer join of the two streams, each in recorded_at order. The watermark follows the slower stream,
     so it does not matter which one runs ahead, and a row is only kept until its partner can no longer come.
