@@ -42,13 +42,17 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None:
-            if context.master.partition("[")[0] != "local":
+            if not is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that the whole cluster shares.")
             folder = tempfile.mkdtemp(prefix="packhouse-")
         context.setCheckpointDir(folder)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -18,7 +19,7 @@ from packhouse.operators.joins import union_all
 from packhouse.operators.picks import last_per_key
 from packhouse.plans.lines import export_lines
 from packhouse.schemas import TABLES
-from packhouse.session import scratch_folder, side_by_side
+from packhouse.session import is_local, scratch_folder, side_by_side
 from packhouse.sources.files import make_folder, table_path
 from packhouse.sources.store import Table
 from packhouse.sources.tables import read_table
@@ -27,6 +28,24 @@ EXPORT_FEEDS = tuple(market.table for market in MARKETPLACES)
 
 BATCH_PREFIX = "stream-"
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _fitting_partitions(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, start a stream with one partition per core, unless the session names a number.
+
+    State partitions are never merged, and committing Spark's default of 200 would take most of each micro-batch.
+    """
+    if not is_local(spark) or spark.conf.get(_PARTITIONS, None):
+        yield
+        return
+    spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PARTITIONS)
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
@@ -67,14 +86,15 @@ class StreamJob(ABC):
 
     def start(self, **trigger: bool | str) -> StreamingQuery:
         """Start or resume the job, for example with ``processingTime="1 minute"``."""
-        return (
+        writer = (
             self.stream()
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(lambda rows, epoch: self.write(rows, f"{BATCH_PREFIX}{epoch:012d}"))
             .option("checkpointLocation", f"{self.work_dir}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with _fitting_partitions(self.spark):
+            return writer.start()
 
     def catch_up(self) -> None:
         """Resume the job, process all input that has arrived, and stop."""

@@ -57,6 +57,16 @@ def test_results_are_the_same_without_broadcasts(spark, awkward_dir, name):
     assert_matches_sql(name, awkward_dir, result.columns, result.collect())
 
 
+@pytest.mark.usefixtures("nothing_is_small", "many_partitions")
+@pytest.mark.parametrize("name", ["manifest_sort_codes", "customer_value"])
+def test_results_survive_the_loss_of_all_shuffle_files(spark, awkward_dir, name):
+    result = QUERIES[name](spark, awkward_dir)
+    result.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_matches_sql(name, awkward_dir, result.columns, result.collect())
+
+
 @pytest.mark.usefixtures("nothing_is_small", "many_partitions")
 def test_no_task_gets_a_hot_customer_or_order_whole(spark, skewed_dir):
     customers, orders = (read_table(spark, skewed_dir, name) for name in ("store_customers", "store_orders"))
