@@ -54,6 +54,8 @@ class Table:
 
     def append(self, rows: DataFrame, batch_id: str | Column) -> None:
         """Add ``rows`` as a batch, or as several if ``batch_id`` is a column. A batch without rows gets no file."""
+        if isinstance(batch_id, str) and not batch_id:
+            raise ValueError("A batch needs an id; without one its rows would pass for history.")
         batched = conform(rows, self.schema).withColumn("batch_id", F.lit(batch_id))
         writer = batched.write.partitionBy("batch_id").mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._folder(self._version()))
