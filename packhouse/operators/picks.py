@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from packhouse.functions.times import wall_clock
 from packhouse.operators.joins import lookup_measured
 from packhouse.schemas import UPLOAD
 
@@ -44,8 +45,12 @@ def last_recorded_at(rows: DataFrame) -> Column:
 
 
 def latest_batch(rows: DataFrame) -> DataFrame:
-    """Keep all rows tied at the greatest recorded_at. The filter reaches the Parquet scan."""
-    return rows.where(F.col("recorded_at") == last_recorded_at(rows))
+    """Keep all rows tied at the greatest recorded_at.
+
+    That time is looked up once, so every later pass has a constant filter with which the scan skips older batches.
+    """
+    latest = rows.select(F.max("recorded_at")).first()[0]
+    return rows.where(F.col("recorded_at") == wall_clock(latest)) if latest else rows.limit(0)
 
 
 def last_uploads(lines: DataFrame, upload: Sequence[str] = UPLOAD) -> DataFrame:

@@ -80,7 +80,9 @@ def test_the_manifest_stays_in_the_jvm_and_shuffles_a_large_customer_table(spark
     monkeypatch.setattr(joins, "BROADCAST_FILE_BYTES", 200_000)
     plan = plan_of(latest_manifest(spark, large_dir))
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|Window", plan)
-    assert set(re.findall(r"BroadcastHashJoin \[([a-z_]+)", plan)) == {"option_key", "sku_key"}
+    broadcasts = set(re.findall(r"BroadcastHashJoin \[([a-z_]+).*\], (\w+), BuildRight", plan))
+    assert broadcasts == {("option_key", "Inner"), ("sku_key", "Inner"), ("_key_hash", "LeftSemi")}
+    assert re.search(r"SortMergeJoin \[_key_hash\S+ customer_key", plan)
 
 
 def test_the_latest_batch_is_filtered_in_the_scan(spark, sample_dir):
