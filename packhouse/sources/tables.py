@@ -22,21 +22,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_export(spark: SparkSession, data_dir: str, market: Marketplace) -> DataFrame:
-    """Read a marketplace's export, and fail unless it has every column of its all-text schema.
+def read_complete(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, but fail if a table from outside the store lacks a column of its schema.
 
-    Exports come from outside. Merely declaring the schema would read a column that the marketplace has dropped
-    as nulls, and so book every amount in it as 0.
+    Merely declaring the schema would read a column that a marketplace has dropped as nulls, and so book every
+    amount in it as 0.
     """
-    export = read_table(spark, data_dir, market.table)
-    present = spark.read.parquet(table_path(data_dir, market.table)).columns
-    if missing := [name for name in export.columns if name not in present]:
-        raise SchemaError(f"{market.table} lacks the columns {missing}.")
-    return export
+    rows = read_table(spark, data_dir, name)
+    if name not in STORE_TABLES:
+        present = spark.read.parquet(table_path(data_dir, name)).columns
+        if missing := [column for column in rows.columns if column not in present]:
+            raise SchemaError(f"{name} lacks the columns {missing}.")
+    return rows
 
 
 def read_exports(spark: SparkSession, data_dir: str, markets: Iterable[Marketplace] = MARKETPLACES) -> Exports:
-    return side_by_side(spark, lambda market: read_export(spark, data_dir, market), markets)
+    """Read marketplaces' exports with their all-text schemas. A missing column is an error."""
+    return side_by_side(spark, lambda market: read_complete(spark, data_dir, market.table), markets)
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:

@@ -22,7 +22,7 @@ from packhouse.schemas import TABLES
 from packhouse.session import is_local, scratch_folder, side_by_side
 from packhouse.sources.files import make_folder, table_path
 from packhouse.sources.store import Table
-from packhouse.sources.tables import read_table
+from packhouse.sources.tables import read_complete
 
 EXPORT_FEEDS = tuple(market.table for market in MARKETPLACES)
 
@@ -128,7 +128,7 @@ class StreamJob(ABC):
         A stored table's files are in no order. So its rows are fed in instalments of equal spans of arrival time,
         and the job stops after each and resumes from its checkpoint for the next.
         """
-        history = {table: read_table(self.spark, self.data_dir, table) for table in self.feeds}
+        history = side_by_side(self.spark, lambda table: read_complete(self.spark, self.data_dir, table), self.feeds)
         second = F.unix_seconds(as_instant(F.col(self.arrival_time)))
         times = union_all(rows.select(self.arrival_time) for rows in history.values())
         first, last = times.select(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second))).first()

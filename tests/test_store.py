@@ -11,7 +11,7 @@ from packhouse.marketplaces import COUPANG
 from packhouse.schemas import SchemaError, schema_of
 from packhouse.session import scratch_folder, shared_folder
 from packhouse.sources.store import Table
-from packhouse.sources.tables import read_export
+from packhouse.sources.tables import read_exports
 from tests.support.tables import arrow_table, data_files, tuples
 
 SCHEMA = schema_of("sku_key", "sku_units")
@@ -71,7 +71,7 @@ def test_a_copy_leaves_its_original_alone(spark, tmp_path, table, rows):
 def test_an_export_without_one_of_its_columns_is_refused(spark, tmp_path):
     pq.write_table(arrow_table(COUPANG.table, [{}]).drop_columns("paid_amount"), tmp_path / f"{COUPANG.table}.parquet")
     with pytest.raises(SchemaError, match="paid_amount"):
-        read_export(spark, str(tmp_path), COUPANG)
+        read_exports(spark, str(tmp_path), [COUPANG])
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
