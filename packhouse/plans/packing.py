@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from packhouse.functions.lists import one_per_line, sorted_entries
 from packhouse.functions.numbers import total
 from packhouse.functions.text import is_blank
+from packhouse.operators.grouping import aggregate
 from packhouse.operators.joins import lookup_small
 from packhouse.operators.ordering import with_position
 from packhouse.plans.booking import DELIVERY_ROUND
 from packhouse.plans.catalogue import Catalogue
 from packhouse.plans.manifest import DELIVERY_DETAILS, LISTED, to_items
 from packhouse.plans.stored import latest_rows, pair, paired_lines, with_customer
+from packhouse.sources.store import STORE_TABLES
 from packhouse.sources.tables import read_table
 
 # What the lines of one order to one recipient have in common.
-SHIPMENT = (*LISTED, "customer_key", "platform", "address", *DELIVERY_DETAILS)
+SHIPMENT = (*LISTED, "customer_key", "platform", "address", *DELIVERY_DETAILS, "customer_name", "customer_mobile")
 
 PACKING_LIST = (
     "delivery_key",
@@ -41,14 +43,18 @@ PACKING_LIST = (
 )
 
 
+def named_lines(deliveries: DataFrame, orders: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
+    """Pair the rows, and add customer_name and customer_mobile, which are null for an unknown customer."""
+    return pair(deliveries, with_customer(orders, customers, "customer_name", "customer_mobile"), how)
+
+
 def sum_per_option(lines: DataFrame) -> DataFrame:
-    """Sum the paired lines' order_qty per shipment and option. It is null if no line states one."""
+    """Sum the named lines' order_qty per shipment and option. It is null if no line states one."""
     return lines.groupBy(*SHIPMENT, "option_key").agg(F.sum("order_qty").alias("order_qty"))
 
 
-def _as_packing_list(rows: DataFrame, customers: DataFrame, how: str) -> DataFrame:
-    named = with_customer(rows, customers, "customer_name", "customer_mobile", how=how)
-    return named.withColumn("delivery_round", F.lit(DELIVERY_ROUND)).select(*PACKING_LIST)
+def _as_packing_list(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("delivery_round", F.lit(DELIVERY_ROUND)).select(*PACKING_LIST)
 
 
 def order_packing_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,15 +72,14 @@ def order_packing_list(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     names = F.coalesce("skus.name", F.array()).alias("names")
     units = F.coalesce("skus.units", F.array(F.lit(0))).alias("units")
-    ordered = sum_per_option(pair(*latest_rows(spark, data_dir))).fillna(0, ["order_qty"])
-    lists = (
+    lines = named_lines(*latest_rows(spark, data_dir), read_table(spark, data_dir, "store_customers"))
+    ordered = sum_per_option(lines.where("customer_name IS NOT NULL")).fillna(0, ["order_qty"])
+    return _as_packing_list(
         lookup_small(ordered, options, "option_key")
-        .groupBy(*SHIPMENT, "order_qty")
-        .agg(sorted_entries("option_key", names, units).alias("options"))
+        .transform(aggregate, [*SHIPMENT, "order_qty"], sorted_entries("option_key", names, units).alias("options"))
         .withColumn("sku_names", one_per_line(F.flatten("options.names")))
         .withColumn("sku_qtys", one_per_line(F.transform(F.flatten("options.units"), lambda n: n * F.col("order_qty"))))
     )
-    return _as_packing_list(lists, read_table(spark, data_dir, "store_customers"), "inner")
 
 
 def order_sku_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +96,9 @@ def order_sku_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     nothing = F.array(F.lit(None).cast("string"))
     arrays = {"sku_names": F.coalesce("skus.sku_name", nothing), "sku_qtys": F.coalesce("skus.units", nothing)}
     key_if_paired = F.when(F.col("order_id").isNotNull(), F.col("order_key"))
-    ordered = sum_per_option(paired_lines(spark, data_dir, "left").withColumn("order_key", key_if_paired))
-    rows = lookup_small(ordered, options, "option_key").withColumns(arrays)
-    return _as_packing_list(rows, read_table(spark, data_dir, "store_customers"), "left")
+    customers, orders, deliveries = (read_table(spark, data_dir, name) for name in STORE_TABLES)
+    lines = named_lines(deliveries, orders, customers, "left").withColumn("order_key", key_if_paired)
+    return _as_packing_list(lookup_small(sum_per_option(lines), options, "option_key").withColumns(arrays))
 
 
 def address_sku_totals(spark: SparkSession, data_dir: str) -> DataFrame:

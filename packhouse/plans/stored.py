@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packhouse.functions.times import order_date
-from packhouse.operators.joins import lookup, lookup_small
+from packhouse.operators.joins import lookup, lookup_small, narrowed_to
 from packhouse.operators.picks import first_sheet_rows, last_recorded_at, last_uploads, latest_batch
 from packhouse.schemas import LINE_KEY
 from packhouse.sources.tables import read_table
@@ -24,14 +24,15 @@ def pair(deliveries: DataFrame, orders: DataFrame, how: str = "inner", within: S
     return lookup(deliveries.drop(*shared), orders, *keys, how=how)
 
 
-def with_customer(rows: DataFrame, customers: DataFrame, *values: Column | str, how: str = "left") -> DataFrame:
+def with_customer(rows: DataFrame, customers: DataFrame, *values: str) -> DataFrame:
     """Add ``values`` of the first customer row with each row's customer_key."""
-    return lookup_small(rows, first_sheet_rows(customers, ["customer_key"], *values), "customer_key", how=how)
+    buyers = narrowed_to(customers, rows, "customer_key")
+    return lookup_small(rows, first_sheet_rows(buyers, ["customer_key"], *values), "customer_key")
 
 
-def paired_lines(spark: SparkSession, data_dir: str, how: str = "inner") -> DataFrame:
+def paired_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery rows of all batches, each with its order row."""
-    return pair(read_table(spark, data_dir, "store_deliveries"), read_table(spark, data_dir, "store_orders"), how)
+    return pair(read_table(spark, data_dir, "store_deliveries"), read_table(spark, data_dir, "store_orders"))
 
 
 def latest_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

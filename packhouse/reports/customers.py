@@ -34,9 +34,9 @@ def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency, frequency and spend of every customer, ranked by spend. Equal spends share a rank."""
     summaries = purchase_summaries(spark, data_dir)
     numbered = with_position(summaries, [F.desc("spend"), "customer_key"])
-    ranked = lookup(numbered, numbered.groupBy("spend").agg(F.min("position").alias("spend_rank")), "spend")
-    named = with_customer(ranked, read_table(spark, data_dir, "store_customers"), "customer_name")
-    return named.select("customer_key", "customer_name", *summaries.drop("customer_key").columns, "spend_rank")
+    named = with_customer(numbered, read_table(spark, data_dir, "store_customers"), "customer_name")
+    ranked = lookup(named, numbered.groupBy("spend").agg(F.min("position").alias("spend_rank")), "spend")
+    return ranked.select("customer_key", "customer_name", *summaries.drop("customer_key").columns, "spend_rank")
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ from packhouse.plans.booking import new_customers, with_customer_key
 from packhouse.plans.catalogue import Catalogue
 from packhouse.plans.lines import read_lines
 from packhouse.plans.manifest import sum_per_address, to_items, with_buyer
-from packhouse.plans.packing import SHIPMENT, sum_per_option
-from packhouse.plans.stored import latest_rows, pair, with_customer
+from packhouse.plans.packing import named_lines, sum_per_option
+from packhouse.plans.stored import latest_rows, pair
 from packhouse.schemas import ARRIVAL, LINE_KEY
 from packhouse.sources.store import STORE_TABLES
 from packhouse.sources.tables import read_table
@@ -50,9 +50,7 @@ def max_recorded_at(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sum_order_qty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest batch's quantities per shipment and option, with the customer, before options become SKUs."""
-    ordered, buyer = sum_per_option(pair(*latest_rows(spark, data_dir))), ("customer_name", "customer_mobile")
-    named = with_customer(ordered, read_table(spark, data_dir, "store_customers"), *buyer)
-    return named.select(*SHIPMENT, *buyer, "option_key", "order_qty")
+    return sum_per_option(named_lines(*latest_rows(spark, data_dir), read_table(spark, data_dir, "store_customers")))
 
 
 def expand_option_skus(spark: SparkSession, data_dir: str) -> DataFrame:
