@@ -4,16 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
 from packhouse.marketplaces import MARKETPLACES, Marketplace
-from packhouse.schemas import TABLES, SchemaError
+from packhouse.schemas import SOURCE, TABLES, SchemaError, schema_of
 from packhouse.session import side_by_side
-from packhouse.sources.files import exists, table_path
+from packhouse.sources.files import count_input_files, exists, table_path
 from packhouse.sources.store import STORE_TABLES, live_table
 
 Exports = dict[Marketplace, DataFrame]
 
+EXPORT_TABLES = tuple(market.table for market in MARKETPLACES)
+
+# What a cell reads as if its file lacks the column. XML forbids U+FFFF, so no workbook can hold this text.
+_ABSENT = "'\uffffabsent'"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema. A store table includes the batches that jobs have added to it."""
@@ -22,18 +29,33 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_complete(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like ``read_table``, but fail if a table from outside the store lacks a column of its schema.
+def read_export_files(reader: DataFrameReader | DataStreamReader, path: str, name: str) -> DataFrame:
+    """Read an export, batch or stream, so that using a column fails the job at any file that lacks it.
 
     Merely declaring the schema would read a column that a marketplace has dropped as nulls, and so book every
-    amount in it as 0.
+    amount in it as 0. A column default tells the two apart without another pass, and unused columns stay unread.
     """
-    rows = read_table(spark, data_dir, name)
-    if name not in STORE_TABLES:
-        present = spark.read.parquet(table_path(data_dir, name)).columns
-        if missing := [column for column in rows.columns if column not in present]:
-            raise SchemaError(f"{name} lacks the columns {missing}.")
-    return rows
+    cells = [column for column in TABLES[name].names if column not in SOURCE]
+    default = {"CURRENT_DEFAULT": _ABSENT, "EXISTS_DEFAULT": _ABSENT}
+    fields = (T.StructField(column, T.StringType(), metadata=default) for column in cells)
+
+    def guarded(column: str) -> str:
+        complaint = f"raise_error(concat(src_file, ' in {name} lacks the column {column}.'))"
+        return f"if({column} = {_ABSENT}, {complaint}, {column}) AS {column}"
+
+    rows = reader.schema(T.StructType([*schema_of(*SOURCE), *fields])).parquet(path)
+    return rows.selectExpr(*SOURCE, *map(guarded, cells))
+
+
+def read_complete(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, but fail if an export lacks a column: at once for its first file, later for any other."""
+    rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
+    if name not in EXPORT_TABLES:
+        return rows
+    present = spark.read.parquet(path).columns
+    if missing := [column for column in rows.columns if column not in present]:
+        raise SchemaError(f"{name} lacks the columns {missing}.")
+    return rows if count_input_files(rows) == 1 else read_export_files(spark.read, path, name)
 
 
 def read_exports(spark: SparkSession, data_dir: str, markets: Iterable[Marketplace] = MARKETPLACES) -> Exports:

@@ -22,9 +22,7 @@ from packhouse.schemas import TABLES
 from packhouse.session import is_local, scratch_folder, side_by_side
 from packhouse.sources.files import make_folder, table_path
 from packhouse.sources.store import Table
-from packhouse.sources.tables import read_complete
-
-EXPORT_FEEDS = tuple(market.table for market in MARKETPLACES)
+from packhouse.sources.tables import EXPORT_TABLES, read_complete, read_export_files
 
 BATCH_PREFIX = "stream-"
 
@@ -65,7 +63,7 @@ class StreamJob(ABC):
     work_dir: str
     data_dir: str
 
-    feeds: ClassVar[tuple[str, ...]] = EXPORT_FEEDS
+    feeds: ClassVar[tuple[str, ...]] = EXPORT_TABLES
     arrival_time: ClassVar[str] = "uploaded_at"
     output_mode: ClassVar[str] = "append"
 
@@ -109,8 +107,13 @@ class StreamJob(ABC):
         side_by_side(self.spark, append, arrivals)
 
     def feed(self, table: str) -> DataFrame:
-        """The stream of a table's arriving files. None need have arrived yet."""
+        """The stream of a table's arriving files. None need have arrived yet.
+
+        An export file without a column that the job uses stops it. Correct the file in place, and resume.
+        """
         folder = make_folder(self.spark, table_path(self.feed_dir, table))
+        if table in EXPORT_TABLES:
+            return read_export_files(self.spark.readStream, folder, table)
         return self.spark.readStream.schema(TABLES[table]).parquet(folder)
 
     def arriving_lines(self) -> DataFrame:

@@ -96,6 +96,19 @@ def test_a_running_ingest_feeds_the_store_itself_from_a_single_marketplace(spark
         assert tuples(manifest, *example.MANIFEST_COLUMNS) == example.MANIFEST
 
 
+def test_a_file_without_a_column_stops_the_stream_until_it_is_corrected(spark, tmp_path):
+    job = new_job(SkuDemand, spark, tmp_path, write_tables(tmp_path / "data", **example.TABLES))
+    export = arrow_table(COUPANG.table, example.LINES)
+    arrive(tmp_path, COUPANG.table, export.drop_columns("quantity"))
+    with pytest.raises(StreamingQueryException, match="lacks the column quantity"):
+        job.catch_up()
+    assert job.result().isEmpty()
+
+    pq.write_table(export, f"{job.feed_dir}/{COUPANG.table}.parquet/0.parquet")
+    job.catch_up()
+    assert tuples(job.result(), "sku_key", "units") == [("S1", 6), ("S2", 3)]
+
+
 def test_an_alert_waits_until_the_partner_can_no_longer_come(spark, tmp_path, empty_dir):
     job = new_job(UnpairedLines, spark, tmp_path, empty_dir)
     arrive(tmp_path, "store_orders", arrow_table("store_orders", [{"order_key": "paired"}, {"order_key": "alone"}]))
