@@ -6,7 +6,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from packhouse.operators.joins import lookup, lookup_measured
@@ -17,7 +17,7 @@ from packhouse.session import checkpoint, spool
 BANDS = 32
 HASHES_PER_BAND = 8
 
-# A bucket with more members is cut into blocks of about this size, and each two blocks meet under their own key.
+# A bucket with more sets is crowded. No join key ever brings together more than about this many from each side.
 BLOCK_SIZE = 500
 
 
@@ -43,21 +43,73 @@ def _band_keys(hashed_sets: Column | str) -> Column:
     return band_keys(hashed_sets)
 
 
+def _in_shared_buckets(entries: DataFrame) -> DataFrame:
+    """Add the bucket's ``count`` to distinct (bucket, id) rows. Nearly all are alone in theirs, and go."""
+    shared = entries.groupBy("bucket").count().where("count > 1")
+    return checkpoint(lookup_measured(entries, shared, "bucket", how="inner"))
+
+
 def _bucket_mates(entries: DataFrame, block_size: int) -> DataFrame:
-    """For distinct (bucket, id) rows, return the distinct (id_a, id_b) that share a bucket, the lesser id first.
+    """For (bucket, id, count) rows, return the (id_a, id_b) of each bucket, the lesser id first.
 
-    Nearly all buckets have a single member and go first. A crowded one is spread over the cluster in blocks.
+    A large bucket is cut into blocks, and each two blocks meet under a key of their own.
     """
-    shared = entries.groupBy("bucket").count().where("count > 1")
-    members = checkpoint(
-        lookup_measured(entries, shared, "bucket", how="inner")
-        .withColumn("blocks", F.ceil(F.col("count") / block_size))
-        .withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
-    )
-    left = members.selectExpr("bucket", "id", "block AS low", "explode(sequence(block, blocks - 1)) AS high")
-    right = members.selectExpr("bucket", "id AS mate", "explode(sequence(0, block)) AS low", "block AS high")
+    blocks = F.ceil(F.col("count") / block_size)
+    placed = entries.withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("id"), blocks)})
+    left = placed.selectExpr("bucket", "id", "block AS low", "explode(sequence(block, blocks - 1)) AS high")
+    right = placed.selectExpr("bucket", "id AS mate", "explode(sequence(0, block)) AS low", "block AS high")
     met = left.join(right.hint("merge"), ["bucket", "low", "high"]).where("low < high OR id < mate")
-    return met.selectExpr("least(id, mate) AS id_a", "greatest(id, mate) AS id_b").distinct()
+    return met.selectExpr("least(id, mate) AS id_a", "greatest(id, mate) AS id_b")
+
+
+def crowd_mates(crowds: DataFrame, threshold: Fraction, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """For (bucket, id, members) rows, return the (id_a, id_b) of each bucket that may reach ``threshold``.
+
+    A bucket gets crowded through what all of its sets have in common, such as the street of a housing estate. So
+    sets only meet on their rarest members. This prefix filter loses no similar pair: if a member is the rarest that
+    two sets share, their overlap is at most its ``reach``, the number of a set's members that are at least as common.
+    """
+    part, whole = threshold.numerator, threshold.denominator
+    key, size, reach = ("bucket", "member"), F.col("size"), F.col("reach")
+    held = spool(crowds).selectExpr("bucket", "id", "size(members) AS size", "explode(members) AS member")
+    commonest_first = Window.partitionBy("bucket", "id").orderBy(F.desc("count"), "member")
+    prefixes = spool(
+        lookup(held, held.groupBy(*key).count().where("count > 1"), *key, how="inner")
+        .withColumn("reach", F.row_number().over(commonest_first))
+        .where(reach * whole >= size * part)
+        # The smaller set of a similar pair has less to spare, and so a shorter prefix.
+        .withColumn("as_smaller", reach * (whole + part) >= 2 * size * part)
+    )
+    sides = {"small": F.count_if("as_smaller"), "large": F.count("*")}
+    grid = prefixes.groupBy(*key).agg(*(F.ceil(n / block_size).alias(f"{side}_blocks") for side, n in sides.items()))
+    placed = lookup(prefixes, grid.where("small_blocks > 0"), *key, how="inner")
+
+    def spread(rows: DataFrame, side: str, other: str) -> DataFrame:
+        return rows.selectExpr(
+            *key,
+            f"struct(size, id, reach) AS {side}",
+            f"pmod(xxhash64(id), {side}_blocks) AS {side}_block",
+            f"explode(sequence(0, {other}_blocks - 1)) AS {other}_block",
+        )
+
+    return (
+        spread(placed.where("as_smaller"), "small", "large")
+        .join(spread(placed, "large", "small").hint("merge"), [*key, "small_block", "large_block"])
+        .where("small < large")
+        .where(f"least(small.reach, large.reach) * {whole + part} >= (small.size + large.size) * {part}")
+        .selectExpr("least(small.id, large.id) AS id_a", "greatest(small.id, large.id) AS id_b")
+    )
+
+
+def _likely_pairs(sets: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
+    """For distinct (id, members) rows, return the distinct (id_a, id_b) that are worth comparing."""
+    signatures = checkpoint(sets.select("id", _band_keys("members").alias("keys")))
+    entries = _in_shared_buckets(signatures.select(F.explode("keys").alias("bucket"), "id"))
+    crowded = F.col("count") > block_size
+    pairs = _bucket_mates(entries.where(~crowded), block_size)
+    if not (crowds := entries.where(crowded).drop("count")).isEmpty():
+        pairs = pairs.unionByName(crowd_mates(lookup(crowds, sets, "id", how="inner"), threshold, block_size))
+    return pairs.distinct()
 
 
 def _with_both_sets(pairs: DataFrame, named: DataFrame, key: str) -> DataFrame:
@@ -77,9 +129,9 @@ def similar_pairs(sets: DataFrame, threshold: Fraction, block_size: int = BLOCK_
     named = spool(sets.select("name", hashed.alias("members")).withColumn("id", F.xxhash64("members")))
     named = named.where(F.size("members") > 0)
 
-    signatures = checkpoint(named.select("id", "members").distinct().select("id", _band_keys("members").alias("keys")))
-    alike = _bucket_mates(signatures.select(F.explode("keys").alias("bucket"), "id"), block_size)
-    equal = _bucket_mates(named.selectExpr("id AS bucket", "name AS id"), block_size).toDF("name_a", "name_b")
+    alike = _likely_pairs(named.select("id", "members").distinct(), threshold, block_size)
+    copies = _in_shared_buckets(named.selectExpr("id AS bucket", "name AS id"))
+    equal = _bucket_mates(copies, block_size).toDF("name_a", "name_b")
     candidates = _with_both_sets(alike, named, "id").unionByName(_with_both_sets(equal, named, "name"))
 
     shared, sizes = F.size(F.array_intersect("members_a", "members_b")), F.size("members_a") + F.size("members_b")

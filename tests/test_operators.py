@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from packhouse.operators import graphs, joins, ordering
 from packhouse.operators.itemsets import frequent_itemsets
-from packhouse.operators.similarity import character_grams, similar_pairs
+from packhouse.operators.similarity import character_grams, crowd_mates, similar_pairs
 from packhouse.operators.tally import Tally
 from packhouse.session import spool
 from tests.support.tables import assert_same_rows, plan_of
@@ -110,6 +110,22 @@ def test_similar_pairs_are_true_and_nearly_all_found(spark, block_size):
     assert len(missed) <= 0.02 * sum(score < 1 for score in wanted.values())
 
 
+def test_a_crowd_loses_no_similar_pair_and_is_not_compared_each_with_each(spark):
+    rng = random.Random(7)
+    # All share 20 members. With three or more of their own as well, two sets are nearly always too far apart.
+    sets = [set(range(20)) | set(rng.sample(range(20, 2000), rng.randint(3, 6))) for _ in range(600)]
+    sets += [set(rng.sample(sorted(members), len(members) - rng.randint(0, 6))) for members in sets[:100]]
+    sets += [set(range(20)), set(range(16)), {1}, {1}]
+    pairs = list(combinations(range(len(sets)), 2))
+    wanted = {(a, b) for a, b in pairs if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
+
+    rows = [(0, number, list(members)) for number, members in enumerate(sets)]
+    crowd = spark.createDataFrame(rows, "bucket long, id long, members array<long>")
+    found = set(map(tuple, crowd_mates(crowd, Fraction(4, 5), block_size=3).collect()))
+    assert wanted <= found
+    assert len(found) < len(pairs) / 50
+
+
 @pytest.mark.parametrize("join", [joins.lookup_small, joins.lookup_measured])
 def test_a_table_is_only_broadcast_while_it_measures_small(request, spark, configure, join):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
