@@ -21,7 +21,7 @@ from packhouse.plans.catalogue import Catalogue
 from packhouse.plans.lines import export_lines
 from packhouse.plans.manifest import build_manifest
 from packhouse.schemas import FIRST_SHEET_ROW, MANIFEST, schema_of
-from packhouse.session import scratch_folder
+from packhouse.session import scratch_folder, side_by_side
 from packhouse.sources.store import Store, Table
 from packhouse.sources.tables import Exports, read_exports
 
@@ -72,8 +72,10 @@ class Batch:
         return self._report("deliveries", tally)
 
     def book(self, lines: DataFrame) -> Report:
-        """Run the three stages. Customers come first, because orders look them up."""
-        return self.add_customers(lines) | self.add_orders(lines) | self.add_deliveries(lines)
+        """Run the three stages. Customers come first, because orders look them up; the others run at once."""
+        customers, stages = self.add_customers(lines), (Batch.add_orders, Batch.add_deliveries)
+        orders, deliveries = side_by_side(lines.sparkSession, lambda stage: stage(self, lines), stages).values()
+        return customers | orders | deliveries
 
     def publish(self, destination: Table) -> Report:
         """Append the manifest of the rows that this batch has stored."""
@@ -86,7 +88,7 @@ class Batch:
 
     def earlier_run_time(self) -> datetime | None:
         """The run time with which an earlier attempt at this batch wrote rows, if it did."""
-        tables = (self.store.customers, self.store.orders)
+        tables = (self.store.customers, self.store.orders, self.store.deliveries)
         row = union_all(table.batch(self.batch_id).select("recorded_at") for table in tables).first()
         return row.recorded_at if row else None
 

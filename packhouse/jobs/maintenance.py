@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packhouse.functions.keys import marketplace_name
-from packhouse.jobs.ingest import dry_run_batch
+from packhouse.jobs.ingest import Batch, dry_run_batch
 from packhouse.operators.joins import lookup_measured, lookup_small, narrowed_to, union_all
 from packhouse.operators.picks import last_uploads
-from packhouse.plans.booking import order_rows
+from packhouse.plans.booking import delivery_rows, order_rows
 from packhouse.plans.catalogue import Catalogue
-from packhouse.plans.lines import read_lines
+from packhouse.plans.lines import export_lines, read_lines
 from packhouse.schemas import CUSTOMERS, ORDERS, UPLOAD
 from packhouse.session import side_by_side, spool
-from packhouse.sources.store import Store, Table
+from packhouse.sources.store import HISTORY_BATCH, Store, Table
+from packhouse.sources.tables import Exports
 
 
 def union_marketplaces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,29 +44,49 @@ def merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch.store.customers.read().select(*CUSTOMERS.names, F.col("batch_id").isNotNull().alias("is_new"))
 
 
-def upsert(incoming: DataFrame, orders: Table) -> None:
-    """Replace whole orders by their ``incoming`` rows, and add the orders that are new.
+def upsert(incoming: DataFrame, table: Table, batch_id: str = "upsert") -> None:
+    """In an order or delivery table, replace whole orders by their ``incoming`` rows, and add the new ones.
 
-    The table changes in one step, so no order is ever half replaced. Afterwards each row's batch_id says what
-    happened to its order: 'kept', 'updated' or 'inserted'.
+    The table changes in one step, so no order is ever half replaced. Incoming rows form the batches
+    ``<batch_id>-updated`` and ``<batch_id>-inserted``. All others stay in their batch, which can still be replayed.
     """
-    stored, incoming = orders.read().drop("batch_id"), spool(incoming)
+    stored, incoming = table.read(), spool(incoming)
     kept = lookup_measured(stored, incoming.select("order_key").distinct(), "order_key", how="left_anti")
-    known = narrowed_to(stored, incoming, "order_key").select("order_key", F.lit("updated").alias("batch_id"))
-    changed = lookup_measured(incoming, known.distinct(), "order_key").fillna("inserted", ["batch_id"])
-    orders.rewrite(kept.withColumn("batch_id", F.lit("kept")).unionByName(changed))
+    known = narrowed_to(stored, incoming, "order_key").select("order_key").distinct()
+    changed = lookup_measured(incoming, known.withColumn("batch_id", F.lit(f"{batch_id}-updated")), "order_key")
+    table.rewrite(kept.unionByName(changed.fillna(f"{batch_id}-inserted", ["batch_id"])))
+
+
+def _as_last_uploaded(lines: DataFrame) -> DataFrame:
+    return last_uploads(lines, upload=["uploaded_at", "src_file"])
+
+
+def merge_exports(exports: Exports, batch: Batch) -> None:
+    """Take in corrected or overlapping exports so that each of their orders is stored once, as last uploaded.
+
+    Unlike an ingest this publishes no manifest. A merge that failed is finished by running it again.
+    """
+    store, lines = batch.store, export_lines(exports)
+    batch.add_customers(lines)
+    latest = _as_last_uploaded(lines)
+    upsert(order_rows(latest, store.customers.read(), batch.catalogue), store.orders, batch.batch_id)
+    upsert(delivery_rows(latest), store.deliveries, batch.batch_id)
 
 
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the exports into a copy of the order table so that each of their orders stands once, as last uploaded."""
     store = Store.copy_of(spark, data_dir)
-    lines = last_uploads(read_lines(spark, data_dir), upload=["uploaded_at", "src_file"])
+    lines = _as_last_uploaded(read_lines(spark, data_dir))
     upsert(order_rows(lines, store.customers.read(), Catalogue(spark, data_dir)), store.orders)
-    return store.orders.read().select(F.col("batch_id").alias("action"), *ORDERS.names)
+    action = F.when(F.col("batch_id") == HISTORY_BATCH, "kept").otherwise(F.substring_index("batch_id", "-", -1))
+    return store.orders.read().select(action.alias("action"), *ORDERS.names)
 
 
 def compact(table: Table) -> DataFrame:
-    """Rewrite an order or delivery table with only each order's last upload. Return one row per order that shrank."""
+    """Rewrite an order or delivery table with only each order's last upload. Return one row per order that shrank.
+
+    Rows stay in their batch, so one that is finished or replayed afterwards still replaces its own rows.
+    """
     rows = table.read()
     changes = spool(
         rows.groupBy("order_key", *UPLOAD)
@@ -88,7 +109,7 @@ def compact(table: Table) -> DataFrame:
     )
     is_last = (F.col("recorded_at") == F.col("kept_at")) & (F.col("src_file") == F.col("kept_file"))
     kept = lookup_small(rows, changes, "order_key").where(F.col("kept_at").isNull() | is_last)
-    table.rewrite(kept.select(*table.schema.names, F.lit("compacted").alias("batch_id")))
+    table.rewrite(kept.select(*rows.columns))
     return changes
 
 

@@ -15,6 +15,9 @@ from packhouse.sources.files import children, exists, table_path
 
 STORE_TABLES = ("store_customers", "store_orders", "store_deliveries")
 
+# The batch in which a rewrite puts the rows from before the first batch.
+HISTORY_BATCH = "history"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -54,8 +57,8 @@ class Table:
 
     def append(self, rows: DataFrame, batch_id: str | Column) -> None:
         """Add ``rows`` as a batch, or as several if ``batch_id`` is a column. A batch without rows gets no file."""
-        if isinstance(batch_id, str) and not batch_id:
-            raise ValueError("A batch needs an id; without one its rows would pass for history.")
+        if isinstance(batch_id, str) and batch_id in ("", HISTORY_BATCH):
+            raise ValueError(f"A batch cannot have the id {batch_id!r}; its rows would pass for history.")
         batched = conform(rows, self.schema).withColumn("batch_id", F.lit(batch_id))
         writer = batched.write.partitionBy("batch_id").mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._folder(self._version()))
@@ -63,9 +66,11 @@ class Table:
     def rewrite(self, rows: DataFrame) -> None:
         """Make ``rows``, which carry their batch_id, the table's next version.
 
-        Readers see the old version until the new one is complete, so a stopped rewrite changes nothing.
+        Readers see the old version until the new one is complete, so a stopped rewrite changes nothing. Each
+        batch is written as files of even size, however large it is and however its rows were spread.
         """
-        writer = conform(rows, self._stored_schema).write.partitionBy("batch_id")
+        batched = conform(rows, self._stored_schema).fillna(HISTORY_BATCH, ["batch_id"])
+        writer = batched.hint("rebalance", "batch_id").write.partitionBy("batch_id")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self._folder(max(self._begun_versions(), default=0) + 1))
 

@@ -13,6 +13,7 @@ from packhouse.jobs.uploads import ingest_folder, rejects_table
 from packhouse.marketplaces import COUPANG
 from packhouse.operators.tally import Tally
 from packhouse.plans.catalogue import Catalogue
+from packhouse.plans.lines import export_lines
 from packhouse.plans.manifest import latest_manifest, shipping_manifest_order_match
 from packhouse.sources.store import STORE_TABLES, Store
 from packhouse.sources.tables import read_exports, read_table
@@ -95,6 +96,20 @@ def test_replaying_an_earlier_batch_changes_nothing(exports, batch, destination)
     assert contents(batch, destination) == before
 
 
+@pytest.mark.parametrize("rewrite", ["compact", "upsert"])
+def test_a_batch_that_is_finished_after_a_rewrite_doubles_nothing(exports, batch, destination, rewrite):
+    orders = batch.store.orders
+    batch.add_orders(export_lines(exports, example.RUN_AT))
+    if rewrite == "compact":
+        maintenance.compact(orders)
+    else:
+        maintenance.upsert(orders.batch("none"), orders)
+
+    ingest_exports(exports, batch, destination)
+    assert tuples(orders.read(), "src_row", "recorded_at") == [(row, example.RUN_AT) for row in range(2, 7)]
+    assert tuples(destination.read(), *example.MANIFEST_COLUMNS) == example.MANIFEST
+
+
 def test_each_workbook_gets_its_own_manifest(spark, tmp_path, batch):
     folder = tmp_path / "drop"
     renamed = example.line("200", "Park-Kim", "010-3", "P1", "소", "4", "1", "B")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from packhouse.marketplaces import COUPANG
 from packhouse.schemas import SchemaError, schema_of
 from packhouse.session import scratch_folder, shared_folder
-from packhouse.sources.store import Table
+from packhouse.sources.store import HISTORY_BATCH, Table
 from packhouse.sources.tables import read_exports
 from tests.support.tables import arrow_table, data_files, tuples
 
@@ -60,6 +60,13 @@ def test_a_stopped_rewrite_changes_nothing_and_can_be_repeated(table, rows):
     assert tuples(table.read(), "sku_key") == [("a",), ("b",), ("c",)]
 
 
+def test_no_batch_can_replace_the_rewritten_history(table, rows):
+    table.rewrite(table.read())
+    with pytest.raises(ValueError, match="history"):
+        table.append(rows("a"), HISTORY_BATCH)
+    assert tuples(table.read()) == [("old", 1, HISTORY_BATCH)]
+
+
 def test_a_copy_leaves_its_original_alone(spark, tmp_path, table, rows):
     table.append(rows("a"), "first")
     copy = Table(spark, f"{tmp_path}/copy", SCHEMA, table)
@@ -74,6 +81,19 @@ def test_an_export_without_one_of_its_columns_is_refused(spark, tmp_path):
         read_exports(spark, str(tmp_path), [COUPANG])
 
 
+def test_a_column_that_only_a_later_file_lacks_is_not_read_as_blank(spark, tmp_path):
+    folder = tmp_path / f"{COUPANG.table}.parquet"
+    folder.mkdir()
+    pq.write_table(arrow_table(COUPANG.table, [{"message": None}]), folder / "1.parquet")
+    changed = arrow_table(COUPANG.table, [{"src_file": "changed.xlsx"}]).drop_columns("paid_amount")
+    pq.write_table(changed, folder / "2.parquet")
+
+    export = read_exports(spark, str(tmp_path), [COUPANG])[COUPANG]
+    assert tuples(export, "message") == [("",), (None,)]
+    with pytest.raises(SparkRuntimeException, match="changed.xlsx in coupang_export lacks the column paid_amount"):
+        export.collect()
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", shared_folder(spark)) in scratch_folder(spark, "test")
 
