@@ -1,12 +1,19 @@
-"""Recommending SKUs by what other customers bought around the same ones."""
+"""Recommending SKUs by what the other buyers of the same ones bought.
+
+The model is a random walk: from a customer to one of their SKUs, on to one of its buyers, and on to one of that
+buyer's SKUs. Every purchase counts, and an agent who buys everything adds only a little to each SKU. Each step is
+the mean of vectors with one entry per SKU, combined before the shuffle, so no pairs of rows are ever formed.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packhouse.functions.lists import sorted_entries
-from packhouse.operators.joins import lookup_small
+from packhouse.operators import joins
+from packhouse.operators.ordering import with_position
 from packhouse.plans.catalogue import Catalogue
 from packhouse.plans.stored import current_lines, days_before_latest_batch
 from packhouse.session import spool
@@ -14,61 +21,59 @@ from packhouse.session import spool
 HELD_OUT_DAYS = 28
 RECOMMENDATIONS = 5
 
-# Two SKUs go together if a customer first bought them within this many purchases of each other. That keeps the
-# work linear in a customer's purchases, and stops agents who buy everything from linking everything.
-CONTEXT = 4
-
-# The k of the k-nearest-neighbour model.
-NEIGHBOURS = 10
+# Chances are compared in this many steps, so that the order of a floating-point sum does not break ties.
+_CHANCE_STEPS = 10**9
+_BYTES_PER_CHANCE = 8
 
 
-def sku_neighbours(histories: DataFrame) -> DataFrame:
-    """Return (sku_key, neighbour, weight): each SKU's closest companions, and their share of all its company."""
-    earlier = F.least("index", F.lit(CONTEXT))
-    context = F.slice("owned", F.col("index") + 1 - earlier, earlier + 1 + CONTEXT)
-    sku = Window.partitionBy("sku_key")
+def _onward_chances(histories: DataFrame, width: int) -> DataFrame:
+    """For each SKU number, the chance that a walk from it through one of its buyers ends at each SKU."""
+    numbers, share = F.sequence(F.lit(0), F.lit(width - 1)), 1 / F.size("owned")
+    shares = F.transform(numbers, lambda number: F.when(F.array_contains("owned", number), share).otherwise(0.0))
     return (
-        histories.select("owned", F.posexplode("owned").alias("index", "sku_key"))
-        .select("sku_key", F.explode(context).alias("neighbour"))
-        .where("sku_key != neighbour")
-        .groupBy("sku_key", "neighbour")
+        histories.groupBy("owned")
         .count()
-        .withColumn("weight", F.col("count") / F.sum("count").over(sku))
-        .withColumn("closeness", F.row_number().over(sku.orderBy(F.desc("count"), "neighbour")))
-        .where(F.col("closeness") <= NEIGHBOURS)
-        .select("sku_key", "neighbour", "weight")
+        .withColumn("shares", array_to_vector(shares))
+        .withColumn("number", F.explode("owned"))
+        .groupBy("number")
+        .agg(Summarizer.mean(F.col("shares"), F.col("count").cast("double")).alias("chances"))
     )
 
 
+def _likeliest_new(width: int) -> Column:
+    """The SKU numbers with the highest ``chances`` that are not ``owned``. Ties go to the lower number."""
+    keys = F.transform("chances", lambda chance, number: number - F.rint(chance * _CHANCE_STEPS).cast("long") * width)
+    enough = F.slice(F.sort_array(keys), 1, F.size("owned") + RECOMMENDATIONS)
+    return F.slice(F.array_except(F.transform(enough, lambda key: F.pmod(key, width)), "owned"), 1, RECOMMENDATIONS)
+
+
 def recommend(purchases: DataFrame) -> DataFrame:
-    """For (customer_key, sku_key, order_date) rows, return each customer's best SKUs among those they lack.
+    """For (customer_key, sku_key) rows, return the SKUs that each customer lacks and most likely walks to.
 
-    SKUs are ranked by their weights as neighbours of the customer's own, and best-sellers fill any places left.
-    Every list here holds distinct SKUs, so the catalogue bounds it.
+    SKUs are numbered from the best-seller down, so best-sellers fill any places that no walk reaches.
     """
-    histories = spool(
-        purchases.groupBy("customer_key", "sku_key")
-        .agg(F.min("order_date").alias("first_bought"))
-        .groupBy("customer_key")
-        .agg(sorted_entries("first_bought", "sku_key")["sku_key"].alias("owned"))
-    )
-    bought = histories.select("customer_key", F.explode("owned").alias("sku_key"))
-    buyers = bought.groupBy("sku_key").count()
-    best_sellers = buyers.select(sorted_entries(-F.col("count"), "sku_key")["sku_key"]).scalar()
-    suggested = (
-        lookup_small(bought.repartition("customer_key"), spool(sku_neighbours(histories)), "sku_key", how="inner")
-        .groupBy("customer_key", "neighbour")
-        .agg(F.round(F.sum("weight"), 9).alias("score"))
-        .groupBy("customer_key")
-        .agg(sorted_entries(-F.col("score"), "neighbour")["neighbour"].alias("suggested"))
-    )
-    ranked = F.concat(F.coalesce("suggested", F.array()), F.slice(best_sellers, 1, F.size("owned") + RECOMMENDATIONS))
-    return (
-        histories.join(suggested, "customer_key", "left")
-        .withColumn("picks", F.slice(F.array_except(ranked, "owned"), 1, RECOMMENDATIONS))
-        .select("customer_key", F.posexplode("picks").alias("index", "sku_key"))
-        .selectExpr("customer_key", "index + 1 AS position", "sku_key")
+    bought = spool(purchases.select("customer_key", "sku_key").distinct())
+    skus = with_position(bought.groupBy("sku_key").count(), [F.desc("count"), "sku_key"], "number", start=0)
+    skus = spool(skus.drop("count"))
+    width = max(skus.count(), 1)
+    numbered = joins.lookup_small(bought, skus, "sku_key", how="inner")
+    owned = F.sort_array(F.collect_list("number")).alias("owned")
+    onward = _onward_chances(numbered.groupBy("customer_key").agg(owned), width)
+
+    if width * width * _BYTES_PER_CHANCE <= joins.BROADCAST_ROW_BYTES:
+        # A customer's rows are brought together while they are narrow, and in a fixed number of tasks, because
+        # adaptive execution would size those by the narrow rows.
+        tasks = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        walks = numbered.repartition(tasks, "customer_key").join(F.broadcast(onward), "number")
+    else:
+        walks = joins.lookup(numbered, onward, "number", how="inner")
+    picks = (
+        walks.groupBy("customer_key")
+        .agg(owned, vector_to_array(Summarizer.mean(F.col("chances"))).alias("chances"))
+        .select("customer_key", F.posexplode(_likeliest_new(width)).alias("index", "number"))
     )
+    named = joins.lookup_small(picks, skus, "number", how="inner")
+    return named.selectExpr("customer_key", "index + 1 AS position", "sku_key")
 
 
 def sku_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from packhouse import expected
 from packhouse.models.demand import forecast
+from packhouse.models.recommendations import recommend
 from packhouse.queries import QUERIES
 from tests.support.tables import database, tuples, write_tables
 
@@ -178,6 +180,27 @@ def test_recommendations_are_new_to_the_customer_and_beat_the_best_sellers(spark
         assert hits > 2 * baseline_hits
 
 
+@pytest.mark.parametrize("joins", ["many_partitions", "nothing_is_small"])
+def test_recommendations_are_the_likeliest_ends_of_all_walks(request, spark, joins):
+    request.getfixturevalue(joins)
+    skus = ["", "🍊", *"abcdefghijkl"]
+    owned = {str(n): {skus[n * n % 14], skus[n % 5], skus[n % 3 and n % 11]} for n in range(40)}
+    owned |= {"agent": set(skus), "loner": {"rare"}}
+    buyers = {sku: [basket for basket in owned.values() if sku in basket] for sku in [*skus, "rare"]}
+    wanted = []
+    for customer, own in owned.items():
+        chances = Counter()
+        for sku in own:
+            for basket in buyers[sku]:
+                chances.update(dict.fromkeys(basket, Fraction(1, len(buyers[sku]) * len(basket))))
+        ranked = sorted(buyers.keys() - own, key=lambda sku: (-chances[sku], -len(buyers[sku]), sku))
+        wanted += [(customer, position, sku) for position, sku in enumerate(ranked[:5], 1)]
+
+    purchases = [(customer, sku) for customer, own in owned.items() for sku in own]
+    found = recommend(spark.createDataFrame(purchases + purchases[:9], "customer_key string, sku_key string"))
+    assert sorted(map(tuple, found.collect())) == sorted(wanted)
+
+
 def test_phoneless_orders_are_grouped_by_name_with_place_or_landline(spark, tmp_path):
     lines = [
         ("1", "_쿠팡", "Kim", "", "", "A road 1"),
