@@ -18,6 +18,9 @@ STORE_TABLES = ("store_customers", "store_orders", "store_deliveries")
 # The batch in which a rewrite puts the rows from before the first batch.
 HISTORY_BATCH = "history"
 
+# The characters that Spark percent-encodes in the name of a partition's folder.
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+
 
 @dataclass(frozen=True)
 class Table:
@@ -56,12 +59,20 @@ class Table:
         return self.read().where(~F.col("batch_id").eqNullSafe(batch_id)).drop("batch_id")
 
     def append(self, rows: DataFrame, batch_id: str | Column) -> None:
-        """Add ``rows`` as a batch, or as several if ``batch_id`` is a column. A batch without rows gets no file."""
+        """Add ``rows`` as a batch, or as several if ``batch_id`` is a column. A batch without rows gets no file.
+
+        Spark only replaces the partitions that receive rows. In the rare case that a named batch is repeated and
+        now has none, the table is therefore rewritten without it.
+        """
         if isinstance(batch_id, str) and batch_id in ("", HISTORY_BATCH):
             raise ValueError(f"A batch cannot have the id {batch_id!r}; its rows would pass for history.")
         batched = conform(rows, self.schema).withColumn("batch_id", F.lit(batch_id))
         writer = batched.write.partitionBy("batch_id").mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self._folder(self._version()))
+        folder = self._folder(self._version())
+        earlier = self._batch_files(folder, batch_id) if isinstance(batch_id, str) else None
+        writer.parquet(folder)
+        if earlier and earlier == self._batch_files(folder, batch_id):
+            self.rewrite(self.read().where(~F.col("batch_id").eqNullSafe(batch_id)))
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make ``rows``, which carry their batch_id, the table's next version.
@@ -88,6 +99,10 @@ class Table:
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version}"
 
+    def _batch_files(self, folder: str, batch_id: str) -> set[str]:
+        escaped = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", batch_id)
+        return set(children(self.spark, f"{folder}/batch_id={escaped}"))
+
     def _begun_versions(self) -> list[int]:
         return [int(name[1:]) for name in children(self.spark, self.path) if re.fullmatch(r"v\d+", name)]
 

@@ -43,6 +43,15 @@ def test_an_empty_batch_writes_no_file(table, rows):
     assert table.read().count() == 1
 
 
+@pytest.mark.parametrize("batch_id", ["first", "쿠팡 12/10 18:00"])
+def test_a_batch_that_is_repeated_without_rows_keeps_none(table, rows, batch_id):
+    table.append(rows("a"), batch_id)
+    table.append(rows("b"), "second")
+    table.append(rows(), batch_id)
+    assert tuples(table.read(), "sku_key") == [("b",), ("old",)]
+    assert tuples(table.batch("second")) == [("b", 1)]
+
+
 @pytest.mark.parametrize("columns", [["sku_key"], ["*", "1 AS extra"], ["sku_key", "'1' AS sku_units"]])
 def test_rows_that_do_not_fit_are_refused(table, rows, columns):
     with pytest.raises(SchemaError):
