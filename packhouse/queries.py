@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.jobs import ingest, maintenance, publish, quarantine, stages, uploads
 from packhouse.models import bundles, demand, fees, recommendations, repeat, segments
-from packhouse.plans import manifest, packing
+from packhouse.plans import consignments, manifest, packing
 from packhouse.reports import audits, customers, intake, people, previews, sales, shipping, sketches
 from packhouse.streaming import alerts, firsts, running
 from packhouse.streaming import ingest as streamed_ingest
@@ -17,6 +17,7 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 _ALL = (
     manifest.manifest_sort_codes,
+    consignments.consignment_manifest,
     manifest.shipping_manifest_order_match,
     packing.order_packing_list,
     packing.order_sku_arrays,
