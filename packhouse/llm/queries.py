@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice, pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from packhouse.llm.chat import format_chats, read_trained_text, read_turns, with_text_parts
+from packhouse.llm.jaccard import JaccardJoin
+from packhouse.llm.mixing import Mixer
+from packhouse.llm.neighbours import nearest_neighbours
 from packhouse.llm.packing import pack_sequences
+from packhouse.llm.quality import QualityRules
+from packhouse.llm.secrets import BASE_RULES, find_secrets
 from packhouse.llm.suffixes import remove_repeats
 from packhouse.llm.token_files import TokenFiles
+from packhouse.llm.toxicity import screen
 from packhouse.session import scratch_folder
 from packhouse.sources.files import table_path
 
@@ -22,6 +32,11 @@ VOCABULARY = "word_bpe_49k.json"
 FILE_END_ID = 1
 SEQUENCE_END_ID = 2
 
+_CHAT_DIGESTS = pa.schema(
+    (name, pa.string() if name.endswith("sha256") else pa.int64())
+    for name in ("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars", "n_tokens")
+)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -32,6 +47,17 @@ def vocabulary_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest of all embeddings, for every fiftieth."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 50 = 0")).sortWithinPartitions("query_id", "rank")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: five-word shingles, and a Jaccard similarity of at least 0.75."""
+    return JaccardJoin.of(read_corpus_table(spark, data_dir)).components()
+
+
 def _checksums(ids: pa.Array) -> pa.Array:
     values = ids.values.to_numpy().astype("<i4", copy=False)
     return pa.array([zlib.crc32(values[start:end]) for start, end in pairwise(ids.offsets.to_pylist())], pa.int64())
@@ -66,3 +92,68 @@ def list_pieces(sequences: DataFrame) -> DataFrame:
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 4096 ids."""
     return list_pieces(pack_sequences(read_corpus_table(spark, data_dir), vocabulary_file(), SEQUENCE_END_ID))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text statistics, and whether they are usual enough for its language and source to keep it."""
+    return QualityRules().judge(read_corpus_table(spark, data_dir))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, with counts and a digest for the three basic kinds."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    base = [rule.kind for rule in BASE_RULES]
+    return find_secrets(read_corpus_table(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(listed(of_kinds(*base)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def _digest_conversation(conv_id: int | None, pages: Iterable[dict]) -> tuple:
+    turns, loss, n_turns, loss_chars, formatted_chars, n_tokens = hashlib.sha256(), hashlib.sha256(), 0, 0, 0, 0
+    for page in pages:
+        for role, content in read_turns(page["text"]):
+            turns.update(f"{role}\n{''.join(content[::2])}\n".encode())
+            n_turns += 1
+        loss.update((trained := read_trained_text(page["text"], page["loss_spans"])).encode())
+        loss_chars += len(trained)
+        formatted_chars += len(page["text"])
+        n_tokens += page["n_tokens"]
+    return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, n_tokens
+
+
+def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pages = (page for batch in batches for page in batch.to_pylist())
+    digests = (_digest_conversation(*own) for own in groupby(pages, key=lambda page: page["conv_id"]))
+    while some := list(islice(digests, 1000)):
+        yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(_CHAT_DIGESTS)))
+
+
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Format turns of plain text, and digest each conversation's turns and trained text as read back from that."""
+    pages = format_chats(with_text_parts(turns), vocabulary_file()).drop("attachments")
+    in_order = pages.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("page"))
+    return in_order.mapInArrow(_digest_conversations, from_arrow_schema(_CHAT_DIGESTS))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learnt without the labels of a held-out fifth, and its language's verdict."""
+    held_out = F.expr("coalesce(crc32(CAST(doc_id AS string)) % 5 = 0, false)")
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return screen(read_corpus_table(spark, data_dir), labels).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "threshold", "flagged"
+    )
+
+
+def mixing_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's block and place in a mix that damps the large sources."""
+    return Mixer().schedule(read_corpus_table(spark, data_dir).select("doc_id", "source", "text")).drop("text")
