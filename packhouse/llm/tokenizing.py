@@ -13,22 +13,40 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from packhouse.llm.arrays import bounds_of, ranges, text_slices, to_lists
+from packhouse.llm.arrays import bounds_of, text_slices, to_lists
 
 # An encoder that knows more words than this forgets the half that it has used least.
 REMEMBERED_WORDS = 1_500_000
 
 _LOOKUP_BYTES = 6 << 20
-_ENCODE_BYTES = 1 << 16
+_ENCODE_BYTES = 1 << 12
 
-_PROBE = " It's  a\tProbe,\n\nof 12 3 wörds .\r\n\x0b\x0c'll ( ́x )  한 글 "
+_SEPARATOR = "^"
+_CAPITAL, _LETTER, _MARKS = "[A-ZÀ-ÖØ-Þ]", "[A-Za-zÀ-ÖØ-öø-ÿ]", "[!#$%&*,.:;?]+"
+_PROBE = " It's  a\tProbe,\n\nof 12 3 wörds . ÉTÉ?! so;# it:$ be%&*. \r\n\x0b\x0c'll ( ́x )  한 글 "
+
+
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Encode each distinct word once, and join the ids of each text's words."""
+    words = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    coded = words.values.dictionary_encode()
+    ids = encode(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
+
+def _plain_spelling(words: pa.Array) -> pa.Array:
+    """Put words of Latin-1 letters in lower case, with a space before their closing marks. Others stay as they are."""
+    ornate = pc.match_substring_regex(words, f"^(?:{_LETTER}+{_MARKS}|{_CAPITAL}{_LETTER}*)$")
+    plain = pc.replace_substring_regex(pc.utf8_lower(words.filter(ornate)), f"{_MARKS}$", r" \0")
+    return pc.replace_with_mask(words, ornate, plain)
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives without special tokens, but spares it the words it has seen.
 
     That is only right for a tokenizer which drops white space and never looks across it. Any other is recognised
-    by a probe, and gets whole texts.
+    by a probe, and gets whole texts. If the probe also shows that case does not matter, and that closing marks are
+    encoded on their own, all such spellings of a word count as seen once one is.
     """
 
     def __init__(self, definition: str):
@@ -38,8 +56,10 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         probe = " ".join([_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())])
-        together, apart = self._directly(pa.array([probe])), self._directly(pa.array(probe.split()))
-        self.works_by_word = together.flatten().equals(apart.flatten())
+        expected, words = self._directly(pa.array([probe])).flatten(), pa.array(probe.split())
+        self.works_by_word = self._directly(words).flatten().equals(expected)
+        self.ignores_spelling = self._directly(_plain_spelling(words)).flatten().equals(expected)
+        self._separator_ids = self._directly(pa.array([_SEPARATOR])).flatten().to_numpy()
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
         self._uses = np.zeros(0, np.int32)
@@ -61,11 +81,20 @@ class Encoder:
             parts.append(to_lists(np.fromiter(chain.from_iterable(ids), np.int32), bounds))
         return pa.concat_arrays(parts)
 
+    def _in_one_text(self, words: pa.Array) -> pa.Array:
+        """Encode words as one text with a separator after each, which costs half as much as one by one."""
+        joined = "".join(f"{word} {_SEPARATOR} " for word in words.to_pylist())
+        ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.int32)
+        ends = np.flatnonzero(np.isin(ids, self._separator_ids))
+        if len(self._separator_ids) != 1 or len(ends) != len(words):
+            return self._directly(words)
+        return to_lists(np.delete(ids, ends), np.concatenate([[0], ends - np.arange(len(ends))]))
+
     def _by_word(self, texts: pa.Array) -> pa.Array:
-        words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        coded = words.values.dictionary_encode()
-        ids = self._look_up(coded.dictionary).take(coded.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+        return _word_by_word(texts, self._respelt if self.ignores_spelling else self._look_up)
+
+    def _respelt(self, words: pa.Array) -> pa.Array:
+        return _word_by_word(_plain_spelling(words), self._look_up)
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         if len(self._words) > REMEMBERED_WORDS:
@@ -78,7 +107,7 @@ class Encoder:
         places[wanted_as[known]] = known
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, self._directly(new)])
+        self._ids = pa.concat_arrays([self._ids, *map(self._in_one_text, text_slices(new, _ENCODE_BYTES))])
         self._words = pa.concat_arrays([self._words, new])
         self._uses = np.concatenate([self._uses, np.ones(len(new), np.int32)])
         return self._ids.take(places)
