@@ -33,9 +33,10 @@ STATISTICS = (
 BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 
 # The coordinates of a document, each with the least spread that clean text is granted in it, however uniform its
-# source. Logarithms and square roots make sizes and shares nearly normal.
+# source. Logarithms and square roots make sizes and shares nearly normal. Length only explains the others: it is
+# bounded so that no document is rejected for being long.
 COORDINATES = {
-    "ln(n_words)": 1.0,
+    "1 / sqrt(n_words)": 0.06,
     "ln(word_chars / n_words)": 0.08,
     "sqrt(n_symbols / word_chars)": 0.03,
     "sqrt(n_capitals / word_chars)": 0.05,
