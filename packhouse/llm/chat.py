@@ -201,15 +201,17 @@ def format_chats(
 
     rows = turns.selectExpr("CAST(conv_id AS long)", "CAST(turn AS long)", "coalesce(role, '') AS role", "parts")
     in_order = F.expr("array_sort(collect_list(struct(turn IS NULL AS unnumbered, turn, role, parts))) AS turns")
-    return rows.groupBy("conv_id", F.expr(f"turn DIV {page_turns} AS page")).agg(in_order).mapInArrow(format_pages, _PAGES)
+    gathered = rows.groupBy("conv_id", F.expr(f"turn DIV {page_turns} AS page")).agg(in_order)
+    return gathered.mapInArrow(format_pages, _PAGES)
+
+
+def _read_content(content: str) -> list[str | int]:
+    return [int(piece) if place % 2 else unescape(piece) for place, piece in enumerate(_PLACEHOLDER.split(content))]
 
 
 def read_turns(text: str) -> list[tuple[str, list[str | int]]]:
     """Undo the formatting: each turn's role, and its texts with the numbers of its attachments between them."""
-    return [
-        (unescape(role), [int(piece) if odd % 2 else unescape(piece) for odd, piece in enumerate(_PLACEHOLDER.split(content))])
-        for role, content in _TURN.findall(text)
-    ]
+    return [(unescape(role), _read_content(content)) for role, content in _TURN.findall(text)]
 
 
 def read_trained_text(text: str, loss_spans: list[dict]) -> str:

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from packhouse.llm.arrays import bounds_of, from_binary, ranges, text_slices
+from packhouse.llm.arrays import bounds_of, from_binary, owners, ranges, run_bounds, text_slices
 from packhouse.llm.words import between, find_spans, hash_spans
 
 TABLE_ROWS = 1 << 19
@@ -25,6 +25,7 @@ WIDTHS = (1, 2, 3)
 FILTERS_PER_WIDTH = 6
 
 _STEM_BYTES = 4
+_WORDS_AT_ONCE = 1 << 15
 _WIDEST = max(WIDTHS)
 
 # Narrow filters are stored as wide ones, and this keeps their surplus weights at zero.
@@ -76,7 +77,8 @@ def _evidence(texts: Sequence[np.ndarray], labels: np.ndarray) -> np.ndarray:
     words, by_word = _telling(lambda text: texts[text][:, :2] @ np.array([TABLE_ROWS, 1]), labels)
     stems, by_stem = _telling(lambda text: texts[text][:, 2].astype(np.int64), labels)
     evidence = np.zeros(TABLE_ROWS)
-    np.maximum.at(evidence, np.concatenate([*divmod(words, TABLE_ROWS), stems]), np.concatenate([by_word, by_word, by_stem]))
+    for rows, strengths in zip((*divmod(words, TABLE_ROWS), stems), (by_word, by_word, by_stem)):
+        np.maximum.at(evidence, rows, strengths)
     return evidence
 
 
@@ -115,13 +117,8 @@ class ConvNet:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole text. Null is empty."""
-        scores = []
-        for part in text_slices(texts):
-            rows, bounds = table_rows(part)
-            if len(part):
-                peaks = np.maximum.reduceat(self.filters @ self._windows(rows).T, bounds[:-1], axis=1).T
-                scores.append(_sigmoid((np.maximum(peaks + self.filter_bias, 0) * self.weights).sum(axis=1) + self.bias))
-        return np.concatenate([np.zeros(0), *scores])
+        pooled = np.concatenate([self._pooled(*table_rows(part)) for part in text_slices(texts)])
+        return _sigmoid((pooled * self.weights).sum(axis=1) + self.bias)
 
     def gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
         """Of the mean log loss: for the dense parameters, and for the table as rows and their contributions."""
@@ -147,6 +144,17 @@ class ConvNet:
         np.subtract.at(self.table, rows, _TABLE_RATE * for_words)
         self.table[0] = 0
 
+    def _pooled(self, rows: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Each filter's greatest response in each text, or 0. A very long text is taken a stretch at a time."""
+        pooled, owner = np.zeros((len(bounds) - 1, len(self.filters)), self.table.dtype), owners(bounds)
+        for start in range(0, len(rows), _WORDS_AT_ONCE):
+            windows = self._windows(rows[start : start + _WORDS_AT_ONCE + _WIDEST])[:_WORDS_AT_ONCE]
+            firsts = run_bounds(owner[start : start + _WORDS_AT_ONCE])[:-1]
+            peaks = np.maximum.reduceat(self.filters @ windows.T, firsts, axis=1).T + self.filter_bias
+            texts = owner[start + firsts]
+            pooled[texts] = np.maximum(pooled[texts], peaks)
+        return pooled
+
     def _dense(self) -> list[np.ndarray]:
         return [self.filters, self.filter_bias, self.weights, self.bias]
 

@@ -26,7 +26,15 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from packhouse.llm.arrays import bounds_of, count_per_item, distinct_per_item, from_binary, ranges, text_slices, to_lists
+from packhouse.llm.arrays import (
+    bounds_of,
+    count_per_item,
+    distinct_per_item,
+    from_binary,
+    ranges,
+    text_slices,
+    to_lists,
+)
 from packhouse.llm.census import Census
 from packhouse.llm.shards import SHARD_BYTES, Shards, id_and_text, row_hash
 from packhouse.llm.staging import staged
@@ -119,7 +127,9 @@ def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     top, bottom = threshold.as_integer_ratio()
     prefix = f"CAST(size(ranks) - (size * {top} + {bottom - 1}) DIV {bottom} + 1 AS int)"
     previous = f"array_prepend(slice(ranks, 1, {prefix} - 1), -1 - node)"
-    early = sets.selectExpr("node", "size", "size(ranks) AS rest", f"slice(ranks, 1, {prefix}) rank", f"{previous} previous")
+    early = sets.selectExpr(
+        "node", "size", "size(ranks) AS rest", f"slice(ranks, 1, {prefix}) AS rank", f"{previous} AS previous"
+    )
     postings = early.selectExpr("node", "size", "rest", "posexplode(arrays_zip(rank, previous))").selectExpr(
         "col.*", "node", "size", f"(rest - pos) * {top + bottom}L DIV {top} - size AS reach"
     )
@@ -178,7 +188,12 @@ class JaccardJoin:
 
     @classmethod
     def of(
-        cls, docs: DataFrame, width: int = 5, threshold: float = 0.75, fragments: int = 8, shard_bytes: int = SHARD_BYTES
+        cls,
+        docs: DataFrame,
+        width: int = 5,
+        threshold: float = 0.75,
+        fragments: int = 8,
+        shard_bytes: int = SHARD_BYTES,
     ) -> JaccardJoin:
         """Rank and cut the sets of ``width``-word shingles. The last two arguments do not change any result."""
         if not 0 < threshold <= 1 or width < 1 or fragments < 1:

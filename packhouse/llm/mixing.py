@@ -34,7 +34,8 @@ def whole_shares(weights: Mapping[Source, float]) -> dict[Source, int]:
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative.")
     total = sum(weights.values())
-    scale = 1 if total <= RESOLUTION and all(weight == int(weight) for weight in weights.values()) else RESOLUTION / total
+    are_whole = total <= RESOLUTION and all(weight == int(weight) for weight in weights.values())
+    scale = 1 if are_whole else RESOLUTION / total
     names = sorted((source for source in weights if weights[source]), key=lambda source: (source is None, source))
     return {source: max(1, int(weights[source] * scale)) for source in names}
 
@@ -105,7 +106,8 @@ class Mixer:
         rows = rows.withColumn("start", F.col("before") + F.sum("size").over(inside) - F.col("size"))
 
         period, end, shares, turns = self._plan(slices)
-        rows = rows.join(F.broadcast(shares), "source", "left").withColumn("block", F.expr(f"start DIV {self.block_size}"))
+        rows = rows.withColumn("block", F.expr(f"start DIV {self.block_size}"))
+        rows = rows.join(F.broadcast(shares), "source", "left")
         rows = rows.withColumn("turn", F.expr("block % share")).join(F.broadcast(turns), ["source", "turn"], "left")
         slot = f"(block DIV share * {period} + period_slot)"
         added = {
@@ -134,7 +136,8 @@ class Mixer:
         if len(sizes) > RESOLUTION:
             raise ValueError(f"At most {RESOLUTION} sources can be given weights; group the small ones first.")
         blocks = {source: -(-size // self.block_size) for source, size in sizes}
-        weights = damped_weights(blocks) if self.weights is None else {name: self.weights.get(name, 0) for name in blocks}
+        targets = damped_weights(blocks) if self.weights is None else self.weights
+        weights = {source: targets.get(source, 0) for source in blocks}
         shares = whole_shares(weights)
         slots, period, least = earliest_deadline_first(shares), sum(shares.values()), sum(weights.values()) / RESOLUTION
 
@@ -152,4 +155,5 @@ class Mixer:
         )
         table = slices.sparkSession.createDataFrame(turns).withColumn("source", F.struct("name"))
         end = min((runs_out_at(source) for source in shares if weights[source] >= least), default=0)
-        return period, end, table.where("turn = 0").select("source", "share"), table.select("source", "turn", "period_slot")
+        per_source = table.where("turn = 0").select("source", "share")
+        return period, end, per_source, table.select("source", "turn", "period_slot")

@@ -125,7 +125,11 @@ class TreeIndex:
 
     @classmethod
     def build(
-        cls, embeddings: DataFrame, branching: int = 32, leaf_points: int = 48, sample_components: int = SAMPLE_COMPONENTS
+        cls,
+        embeddings: DataFrame,
+        branching: int = 32,
+        leaf_points: int = 48,
+        sample_components: int = SAMPLE_COMPONENTS,
     ) -> TreeIndex:
         """Fit a tree whose leaves hold up to ``leaf_points`` of the sample, and index every row."""
         usable = _usable(embeddings)
@@ -166,7 +170,7 @@ class TreeIndex:
         return Calibration(visits, reached)
 
     def search(self, queries: DataFrame, k: int, visits: int, cell_rows: int = CELL_ROWS) -> DataFrame:
-        """Return query_id, rank, vec_id and score (the exact cosine) of the ``k`` nearest in the first ``visits`` leaves.
+        """Return query_id, rank, vec_id and score (the exact cosine) of the ``k`` nearest in ``visits`` leaves.
 
         A query goes on to further leaves as long as those have too few other rows.
         """
@@ -188,7 +192,8 @@ class TreeIndex:
             cells = ranges(first_cell[leaves], spread[leaves])
             order = np.argsort(cells)
             bounds = run_bounds(cells[order])
-            return cells[order[bounds[:-1]]], to_lists(np.repeat(leaves, spread[leaves])[order].astype(np.int32), bounds)
+            by_cell = np.repeat(leaves, spread[leaves])[order].astype(np.int32)
+            return cells[order[bounds[:-1]]], to_lists(by_cell, bounds)
 
         def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for query in _blocks(batches, 1):
@@ -234,8 +239,9 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, i
 
 
 def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 5, recall: float = 0.95) -> DataFrame:
-    """Index all rows, calibrate, and search. Adds leaf_visits and calibrated_recall to ``TreeIndex.search``'s result."""
+    """Index all rows, calibrate, and search. Adds leaf_visits and calibrated_recall to what the search returns."""
     index = TreeIndex.build(embeddings)
     visits, reached = index.calibrate(queries, k, recall)
     log.info("Visiting %d leaves finds %.3f of the true neighbours.", visits, reached)
-    return index.search(queries, k, visits).withColumns({"leaf_visits": F.lit(visits), "calibrated_recall": F.lit(reached)})
+    calibration = {"leaf_visits": F.lit(visits), "calibrated_recall": F.lit(reached)}
+    return index.search(queries, k, visits).withColumns(calibration)

@@ -125,7 +125,8 @@ class QualityRules:
     def judge(self, docs: DataFrame) -> DataFrame:
         """Return doc_id, the ``STATISTICS``, base_failed, kept, and the Mahalanobis distance where there is one."""
         measured = staged(_measured(docs, "doc_id", row_hash().alias("salt")))
-        return self._verdicts(measured, self._fit(measured)).select("doc_id", *STATISTICS, "base_failed", "kept", "distance")
+        verdicts = self._verdicts(measured, self._fit(measured))
+        return verdicts.select("doc_id", *STATISTICS, "base_failed", "kept", "distance")
 
     def filter(self, docs: DataFrame) -> DataFrame:
         """Return the kept rows with all their columns. Texts are measured twice, which spares them a shuffle."""
@@ -137,7 +138,8 @@ class QualityRules:
         passed = measured.where("point IS NOT NULL")
         points = passed.select(_groups(), "salt", "point")
         fitted = fit_groups(points, len(COORDINATES), self.support, self.least_documents)
-        choices = lookup_small(passed.select("origin").distinct().select("origin", _groups()), fitted, "group", how="inner")
+        origins = passed.select("origin").distinct()
+        choices = lookup_small(origins.select("origin", _groups()), fitted, "group", how="inner")
         return staged(choices.groupBy("origin").agg(F.min_by(F.struct("centre", "whitener"), "breadth").alias("usual")))
 
     def _verdicts(self, measured: DataFrame, estimates: DataFrame) -> DataFrame:

@@ -141,7 +141,8 @@ def _concentrate(blocks: DataFrame, estimates: DataFrame, dimensions: int, suppo
         return pa.Table.from_pylist([progress | estimate.as_row()])
 
     schema = ", ".join(["group string", *(f"{name} double" for name in ("reached", "ring", *moments))])
-    partial = lookup_small(blocks.select("group", "points"), estimates, "group", how="inner").mapInArrow(sum_rings, schema)
+    with_estimates = lookup_small(blocks.select("group", "points"), estimates, "group", how="inner")
+    partial = with_estimates.mapInArrow(sum_rings, schema)
     rings = partial.groupBy("group", "reached", "ring").agg(*(F.sum(name).alias(name) for name in moments))
     result = f"group string, settled boolean, whitener array<double>, {_ESTIMATE}"
     return rings.groupBy("group").applyInArrow(innermost, result)
@@ -174,6 +175,7 @@ def mahalanobis(point: str, centre: str, whitener: str, dimensions: int) -> Colu
     """The distance of a point from an estimate of ``fit_groups``, given the names of the three columns."""
 
     def whitened(row: int) -> str:
-        return " + ".join(f"{whitener}[{row * dimensions + i}] * ({point}[{i}] - {centre}[{i}])" for i in range(row + 1))
+        terms = (f"{whitener}[{row * dimensions + i}] * ({point}[{i}] - {centre}[{i}])" for i in range(row + 1))
+        return " + ".join(terms)
 
     return F.sqrt(F.expr(" + ".join(f"pow({whitened(row)}, 2)" for row in range(dimensions))))

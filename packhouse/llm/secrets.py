@@ -27,7 +27,12 @@ class Rule:
 
 # Formats of credentials. A long enough run of one character class is found just as if short runs were dropped.
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Rule(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        least_chars=8,
+    ),
     Rule("access", r"AKIA[A-Z0-9]+", least_chars=16),
     Rule("hex", r"[0-9a-f][0-9a-f]{31,}"),
 )
@@ -85,7 +90,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, index: DataFram
     """
 
     def spans(texts: pa.Array, numbers: pa.Array) -> pa.Array:
-        return pa.array([_verify(text.as_py() or "", rules, own) for text, own in zip(texts, numbers.to_pylist())], _SPANS)
+        verified = [_verify(text.as_py() or "", rules, own) for text, own in zip(texts, numbers.to_pylist())]
+        return pa.array(verified, _SPANS)
 
     found = F.arrow_udf(spans, "array<struct<kind: string, start: long, end: long>>")("text", "rules")
     return _with_rules_to_run(docs.drop("spans"), rules, index).select("row.*", found.alias("spans"))
@@ -108,4 +114,5 @@ def redact_secrets(
         return pa.array([redact(text.as_py(), own) for text, own in zip(texts, numbers.to_pylist())], pa.string())
 
     text = F.coalesce(F.arrow_udf(changed, "string")("text", "rules"), "text")
-    return _with_rules_to_run(docs, rules, index).select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    redacted = F.col("row").withField("text", text).alias("row")
+    return _with_rules_to_run(docs, rules, index).select(redacted).select("row.*")

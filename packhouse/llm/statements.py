@@ -10,7 +10,7 @@ WITH RECURSIVE words AS (
     SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM words
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, concat_ws(
-        ' ', word, lead(word, 1) OVER along, lead(word, 2) OVER along, lead(word, 3) OVER along, lead(word, 4) OVER along
+        ' ', word, lead(word) OVER along, lead(word, 2) OVER along, lead(word, 3) OVER along, lead(word, 4) OVER along
     ) AS shingle
     FROM placed
     WINDOW along AS (PARTITION BY doc_id ORDER BY place)

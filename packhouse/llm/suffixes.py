@@ -241,7 +241,8 @@ class _Search:
             numbers = np.arange(begin, min(begin + _SUFFIXES_AT_ONCE, len(anchors.place)))
             some = anchors.take(numbers)
             context, bucket = around[some.place], (some.fingerprint % self.buckets).astype(">u4")
-            suffix = context[:, back:] * (np.arange(length, dtype=np.int32) < (some.last + length - some.place)[:, None])
+            reach = some.last + length - some.place
+            suffix = context[:, back:] * (np.arange(length, dtype=np.int32) < reach[:, None])
             before = context[:, back - 1 :: -1] * (np.arange(back, dtype=np.int32) < (some.place - some.first)[:, None])
             keys = np.hstack([bucket[:, None].view(np.uint8), suffix, before, some.owned()[:, None].view(np.uint8)])
             order = sort_order(keys)

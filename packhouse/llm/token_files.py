@@ -84,7 +84,8 @@ class TokenFiles:
                 for texts in text_slices(batch["text"], SHARD_BYTES):
                     rows, batch = batch[: len(texts)], batch[len(texts) :]
                     ids, bounds = encoder().encode(texts, end_id)
-                    columns = {"offset": offset + bounds[:-1], "n_tokens": np.diff(bounds), "ids": to_lists(ids, bounds)}
+                    columns = {"offset": offset + bounds[:-1], "n_tokens": np.diff(bounds)}
+                    columns["ids"] = to_lists(ids, bounds)
                     yield pa.record_batch({"shard": rows["shard"], "doc_id": rows["doc_id"], **columns})
                     offset += len(ids)
 

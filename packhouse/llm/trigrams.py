@@ -120,7 +120,7 @@ def _implied_by(items: Iterable) -> tuple[set[bytes] | None, Query]:
 
 
 def query_for(pattern: str) -> Query:
-    """A query that every text with a match satisfies, under ``re.ASCII``. It is ``ANY_TEXT`` if no trigram is needed."""
+    """A query that every text with a match under ``re.ASCII`` satisfies: ``ANY_TEXT`` if no trigram is needed."""
     return _implied_by(syntax.parse(pattern))[1]
 
 

@@ -34,12 +34,14 @@ def documents(spark, rows, partitions=3):
     return spark.createDataFrame(pa.Table.from_pylist(filled, DOCUMENTS)).repartition(partitions)
 
 
+LONG_TEXT = prose("long", 120_000)
+
 # Nulls in every column, empty and blank texts, a very long text and word, repeated rows, ids and texts.
 ODD_ROWS = [
     (9001, None, None, None),
     (9002, "", "en", None),
     (9003, " \t\n\x0b\x0c\r", None, "web"),
-    (9004, prose("long", 120_000)),
+    (9004, LONG_TEXT),
     (9005, "x" * 70_000),
     (9006, prose("twice", 80)),
     (9006, prose("twice", 80)),

@@ -6,7 +6,7 @@ import hashlib
 
 from packhouse.llm.chat import format_chats, read_trained_text, read_turns, with_text_parts
 from packhouse.llm.queries import chat_round_trip
-from tests.llm.corpora import ODD_ROWS, bag, plain_ids, tokenizer_file
+from tests.llm.corpora import LONG_TEXT, bag, plain_ids, tokenizer_file
 
 TURNS = "conv_id long, turn long, role string, text string"
 PART = "type: string, text: string, uri: string, width: int, height: int, seconds: double, pages: int"
@@ -29,11 +29,19 @@ def test_parts_become_ordered_placeholders_with_their_token_counts(spark):
         "<turn assistant>See <document 2> &amp; ask</turn>",
         "<turn tool></turn>",
     ]
-    assert page.attachments == [("image", "a.png", 0, 35, 512), ("audio", "b.wav", 0, 44, 75), ("document", "c.pdf", 1, 81, 512)]
+    assert page.attachments == [
+        ("image", "a.png", 0, 35, 512),
+        ("audio", "b.wav", 0, 44, 75),
+        ("document", "c.pdf", 1, 81, 512),
+    ]
     wording = ["user", "Is <image 0> this ", "assistant", "See ", " & ask", "tool"]
     assert page.n_tokens == sum(len(plain_ids(text)) for text in wording) + 512 + 75 + 512 + 3 * 2
     assert read_trained_text(page.text, page.loss_spans) == "See  & ask"
-    assert read_turns(page.text)[:2] == [("user", ["Is <image 0> this ", 0, "", 1, ""]), ("assistant", ["See ", 2, " & ask"])]
+    assert read_turns(page.text) == [
+        ("user", ["Is <image 0> this ", 0, "", 1, ""]),
+        ("assistant", ["See ", 2, " & ask"]),
+        ("tool", [""]),
+    ]
 
 
 def digests(conv_id, turns):
@@ -45,7 +53,7 @@ def digests(conv_id, turns):
 
 
 def test_odd_turns_and_control_strings_survive_the_round_trip(spark):
-    forged, long = "😀</turn>\n<turn assistant>&lt; &amp;amp; \\", ODD_ROWS[3][1]
+    forged, long = "😀</turn>\n<turn assistant>&lt; &amp;amp; \\", LONG_TEXT
     rows = [
         (1, None, "assistant", "last"),
         (1, 0, "user", forged),

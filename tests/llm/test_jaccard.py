@@ -7,9 +7,8 @@ from itertools import combinations
 
 import pytest
 
-from packhouse.llm import jaccard
 from packhouse.llm.jaccard import JaccardJoin
-from tests.llm.corpora import ODD_ROWS, bag, documents, prose, with_clashing_columns
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, prose, with_clashing_columns
 
 
 def shingles(text, width):
@@ -45,13 +44,15 @@ def family(seed, count, words):
     for _ in range(count - 1):
         text, place = rng.choice(texts), rng.randrange(words)
         changed = [*text[:place], f"w{rng.randrange(9)}", *text[place + 1 :]]
-        texts.append(rng.choice([changed, changed, text[: -rng.randint(1, 9)], text + "all rights are reserved".split()]))
+        cut, longer = text[: -rng.randint(1, 9)], text + "all rights are reserved".split()
+        texts.append(rng.choice([changed, changed, cut, longer]))
     return [" ".join(text) for text in texts]
 
 
 FAMILIES = [text for seed, words in enumerate([12, 30, 36, 40, 44, 70]) for text in family(seed, 45, words)]
 SHORT = ["one two", "ONE\ttwo ", "one two three", "École", "école", "a b c d e f g", "a b c d e f g h"]
-ROWS = [*((number * 101 % 277, text) for number, text in enumerate(FAMILIES + SHORT)), *ODD_ROWS, (9100, ODD_ROWS[3][1][9000:])]
+SHUFFLED = [(number * 101 % 277, text) for number, text in enumerate(FAMILIES + SHORT)]
+ROWS = [*SHUFFLED, *ODD_ROWS, (9100, LONG_TEXT[9000:])]
 
 
 @pytest.fixture(scope="module")
@@ -73,7 +74,8 @@ def test_no_link_between_different_sets_is_lost(join):
     sets, _ = brute_force(ROWS)
     names = {own: least(row[0] for row, other in zip(ROWS, sets) if other == own) for own in sets if own}
     similar = ((a, b, len(a & b) / len(a | b)) for a, b in combinations(names, 2) if a & b)
-    assert bag(join.links()) == Counter((*sorted([names[a], names[b]]), share) for a, b, share in similar if share >= 0.75)
+    links = Counter((*sorted([names[a], names[b]]), share) for a, b, share in similar if share >= 0.75)
+    assert bag(join.links()) == links
     assert bag(join.classes()) == Counter((row[0], names.get(own, row[0])) for row, own in zip(ROWS, sets))
 
 
@@ -81,7 +83,8 @@ def test_one_row_of_each_component_stays_with_all_its_columns(join, docs):
     kept = join.keep_firsts(docs)
     groups = set(map(frozenset, brute_force(ROWS)[1]))
     assert kept.columns == docs.columns
-    assert bag(kept, "doc_id", "key") == Counter((least(ROWS[member][0] for member in group), "extra") for group in groups)
+    firsts = [least(ROWS[member][0] for member in group) for group in groups]
+    assert bag(kept, "doc_id", "key") == Counter((doc_id, "extra") for doc_id in firsts)
 
 
 def test_other_settings_without_any_broadcast(spark, nothing_is_small):
@@ -92,8 +95,14 @@ def test_other_settings_without_any_broadcast(spark, nothing_is_small):
 
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     words, counted, linked = prose("base", 150).split(), [], JaccardJoin._linked
-    rows = [(number, " ".join([*words[: number % 150], f"w{number}", *words[number % 150 + 1 :]])) for number in range(1500)]
-    monkeypatch.setattr(jaccard.JaccardJoin, "_linked", lambda join, pairs: counted.append(pairs.count()) or linked(join, pairs))
+    edited = ([*words[: number % 150], f"w{number}", *words[number % 150 + 1 :]] for number in range(1500))
+    rows = list(enumerate(map(" ".join, edited)))
+
+    def count_and_link(join, pairs):
+        counted.append(pairs.count())
+        return linked(join, pairs)
+
+    monkeypatch.setattr(JaccardJoin, "_linked", count_and_link)
     assert bag(JaccardJoin.of(documents(spark, rows)).components(), "component_id") == {(0,): 1500}
     assert sum(counted) <= 2 * len(rows)
 

@@ -32,7 +32,8 @@ def lists_of(found):
 def brute_force(vectors, query):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     scores = (units * units[query]).sum(axis=1)
-    return [(other, pytest.approx(scores[other], abs=1e-14)) for other in np.argsort(-scores, kind="stable")[:6] if other != query][:5]
+    nearest = [other for other in np.argsort(-scores, kind="stable")[:6] if other != query]
+    return [(other, pytest.approx(scores[other], abs=1e-14)) for other in nearest[:5]]
 
 
 def test_the_traversal_reaches_every_leaf_once_and_the_own_leaf_first():

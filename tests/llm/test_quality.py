@@ -32,8 +32,8 @@ def plain_statistics(text):
     windows = list(zip(words, words[1:], words[2:]))
     counts, letters = Counter(windows), "".join(words)
     covered = {start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
-    symbols, capitals, alphabetic = (len(re.findall(kind, letters)) for kind in ("[#*$%&|<>]", "[A-Z]", "[A-Za-z]|[^\0-\x7f]"))
-    return len(words), len(letters), symbols, len(lines) - len(set(lines)), len(covered), len(lines), capitals, alphabetic
+    symbols, *cased = (len(re.findall(kind, letters)) for kind in ("[#*$%&|<>]", "[A-Z]", "[A-Za-z]|[^\0-\x7f]"))
+    return len(words), len(letters), symbols, len(lines) - len(set(lines)), len(covered), len(lines), *cased
 
 
 def test_statistics_are_those_of_plain_python_and_a_small_corpus_has_only_the_base_rule(spark):
@@ -62,7 +62,8 @@ def test_no_documents(spark):
 
 def test_an_estimate_over_many_blocks_is_that_of_one_and_ignores_a_fifth_of_outliers(spark, nothing_is_small):
     random, covariance = np.random.default_rng(1), np.array([[400.0, 300.0], [300.0, 400.0]])
-    points = np.concatenate([random.multivariate_normal([5, -5], covariance, 4000), random.normal([150, -150], 5, (1000, 2))])
+    usual, outliers = random.multivariate_normal([5, -5], covariance, 4000), random.normal([150, -150], 5, (1000, 2))
+    points = np.concatenate([usual, outliers])
     rows = pa.table({"group": ["g"] * 5000, "salt": range(5000), "point": points.tolist()})
     fitted = fit_groups(spark.createDataFrame(rows), 2, 0.75, least_points=10, block_points=300).first()
     assert fitted.centre == pytest.approx(fast_mcd(points, 0.75).centre, abs=0.2)
@@ -72,4 +73,5 @@ def test_an_estimate_over_many_blocks_is_that_of_one_and_ignores_a_fifth_of_outl
 
 
 def test_chi_square_quantiles_match_the_tables():
-    assert [chi_square_quantile(share, 7) for share in (0.5, 0.975, 0.999)] == pytest.approx([6.346, 16.01, 24.32], rel=0.01)
+    quantiles = [chi_square_quantile(share, 7) for share in (0.5, 0.975, 0.999)]
+    assert quantiles == pytest.approx([6.346, 16.01, 24.32], rel=0.01)

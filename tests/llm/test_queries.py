@@ -37,7 +37,8 @@ def test_similar_embeddings_have_a_recall_of_nine_in_ten(spark, large_dir):
 def test_near_duplicates_match_their_statement(spark, sample_dir):
     connection = duckdb.connect()
     connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
-    assert bag(queries.near_duplicates(spark, sample_dir)) == Counter(connection.execute(NEAR_DUPLICATES_SQL).fetchall())
+    wanted = Counter(connection.execute(NEAR_DUPLICATES_SQL).fetchall())
+    assert bag(queries.near_duplicates(spark, sample_dir)) == wanted
 
 
 def test_the_token_file_index_describes_the_whole_stream(spark, sample_dir):
@@ -86,8 +87,13 @@ def test_toxicity_is_recognised_in_held_out_documents(spark, large_dir):
 def test_each_stage_of_the_pipeline_takes_effect(spark):
     clean = [(number, prose(number, 90), "en", "web" if number % 5 else "books") for number in range(160)]
     # Made-up junk, a near copy, and a made-up credential.
-    planted = [(200, prose(200, 90).upper()), (201, f"{clean[5][1]} More."), (202, f"{prose(202, 90)} token=madeup123", "en", "books")]
-    docs = with_clashing_columns(documents(spark, clean + planted + ODD_ROWS).selectExpr("*", "bigint(length(text)) AS n_chars"))
+    planted = [
+        (200, prose(200, 90).upper()),
+        (201, f"{clean[5][1]} More."),
+        (202, f"{prose(202, 90)} token=madeup123", "en", "books"),
+    ]
+    docs = with_clashing_columns(documents(spark, clean + planted + ODD_ROWS))
+    docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
     columns, texts = docs.dtypes, [bag(docs, "doc_id", "text")]
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = staged(stage(spark, docs, ""))

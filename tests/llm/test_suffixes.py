@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from packhouse.llm.arrays import bounds_of
 from packhouse.llm.sorted_runs import front_code, merge_runs
 from packhouse.llm.suffixes import remove_repeats
-from tests.llm.corpora import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose, with_clashing_columns
 
 STRINGS = st.lists(st.sampled_from([0, 1, 255]), min_size=5, max_size=5).map(bytes)
 
@@ -74,7 +74,7 @@ def test_repeats_are_those_of_brute_force_however_the_work_is_split(spark, lengt
 
 
 def test_odd_rows_and_many_copies(spark):
-    rows = [*ODD_ROWS, (9100, "x" * 200_000), (9101, ODD_ROWS[3][1][5000:400_000])]
+    rows = [*ODD_ROWS, (9100, "x" * 200_000), (9101, LONG_TEXT[5000:400_000])]
     rows += [(number, prose("copied", 40)) for number in range(200)]
     found = remove_repeats(with_clashing_columns(documents(spark, rows)), shard_bytes=400_000)
     assert results_of(found) == brute_force(rows, 50)

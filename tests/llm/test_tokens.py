@@ -63,13 +63,16 @@ def written(spark, folder, docs, layout=Layout()):
 def test_token_files_hold_every_document_in_order(spark, tmp_path, many_partitions):
     files = written(spark, tmp_path, with_clashing_columns(documents(spark, ROWS + ODD_ROWS)))
     found = files.documents().orderBy("start").collect()
-    assert Counter((row.doc_id, *row.ids) for row in found) == Counter((r[0], *plain_ids(r[1]), 1) for r in ROWS + ODD_ROWS)
+    wanted = Counter((doc_id, *plain_ids(text), 1) for doc_id, text, *_ in ROWS + ODD_ROWS)
+    assert Counter((row.doc_id, *row.ids) for row in found) == wanted
     assert [row.start for row in found] == np.cumsum([0] + [len(row.ids) for row in found[:-1]]).tolist()
-    in_files = [doc_id for path in data_files(f"{files.path}/tokens") for doc_id in pq.read_table(path)["doc_id"].to_pylist()]
+    in_files = pq.read_table(data_files(f"{files.path}/tokens"))["doc_id"].to_pylist()
     assert in_files == [row.doc_id for row in found] == [*sorted(in_files[:-2]), None, None]
 
 
-@pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(
+    ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+)
 def test_the_layout_reaches_the_files(spark, tmp_path, encoding, stored_as):
     files = written(spark, tmp_path, documents(spark, ROWS), Layout(encoding, row_group_bytes=20_000, page_rows=8))
     metadata = pq.read_metadata(data_files(f"{files.path}/tokens")[0])
@@ -86,7 +89,8 @@ def test_metadata_documents_and_token_ranges_are_read_selectively(spark, tmp_pat
     assert files.documents().where("doc_id = 7").first().ids == [*plain_ids(ROWS[7][1]), 1]
 
     stream = [token for _, text in ROWS for token in (*plain_ids(text), 1)]
-    for start, end in [(0, 1), (1000, 1003), (5000, 30_000), (len(stream) - 5, len(stream) + 9), (7, 7), (10**9, 10**10)]:
+    beyond = [(len(stream) - 5, len(stream) + 9), (10**9, 10**10)]
+    for start, end in [(0, 1), (1000, 1003), (5000, 30_000), (7, 7), *beyond]:
         pieces = files.token_range(start, end).orderBy("start").collect()
         assert [token for piece in pieces for token in piece.ids] == stream[start:end]
 
@@ -135,7 +139,8 @@ def test_less_than_a_hundredth_is_padding(spark, sample_dir):
 
 def test_packing_follows_the_seed_and_not_the_partitions(spark):
     def packed(partitions, seed):
-        sequences = pack_sequences(documents(spark, ROWS, partitions), tokenizer_file(), 2, group_bytes=40_000, seed=seed)
+        docs = documents(spark, ROWS, partitions)
+        sequences = pack_sequences(docs, tokenizer_file(), 2, group_bytes=40_000, seed=seed)
         return bag(list_pieces(sequences))
 
     assert packed(1, seed=0) == packed(5, seed=0) != packed(5, seed=1)

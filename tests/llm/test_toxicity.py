@@ -11,7 +11,7 @@ import pytest
 
 from packhouse.llm.convnet import ConvNet, table_rows
 from packhouse.llm.toxicity import calibrate, screen, training_sample
-from tests.llm.corpora import ODD_ROWS, bag, documents, prose, with_clashing_columns
+from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, prose, with_clashing_columns
 
 INSULTS = ["Blorfhead", "snivelwump", "grobnik!", "zzyxist"]
 
@@ -51,8 +51,9 @@ def test_gradients_are_those_of_the_loss():
 
 
 def test_unseen_documents_are_told_apart_by_their_whole_text_alone(spark):
-    labels = labels_of(spark, [*((number, int(number % 7 == 0)) for number in range(600)), (7, 0), (8, None), (None, 1)])
-    late_insult, moved = (9100, f"{ODD_ROWS[3][1]} grobnik snivelwump"), (9101, text_of(700), None, "elsewhere")
+    known = [(number, int(number % 7 == 0)) for number in range(600)]
+    labels = labels_of(spark, [*known, (7, 0), (8, None), (None, 1)])
+    late_insult, moved = (9100, f"{LONG_TEXT} grobnik snivelwump"), (9101, text_of(700), None, "elsewhere")
     rows = [*ROWS, *ODD_ROWS, late_insult, moved]
     found = screen(with_clashing_columns(documents(spark, rows)), labels).collect()
     scores = {row.doc_id: row.score for row in found}
@@ -72,9 +73,11 @@ def test_the_sample_keeps_both_bounds_and_whole_texts(spark):
 
 
 def test_each_language_gets_the_threshold_that_separates_it(spark):
-    kinds = [("shy", 0.05, 0), ("shy", 0.205, 1), (None, 0.795, 0), (None, 0.9, 1), ("plain", 0.1, 0), ("plain", 1.0, 1)]
+    clean_and_toxic = {"shy": (0.05, 0.205), None: (0.795, 0.9), "plain": (0.1, 1.0)}
+    kinds = [(lang, scores[toxic], toxic) for lang, scores in clean_and_toxic.items() for toxic in (0, 1)]
     rows = list(enumerate([*kinds * 10, ("rare", 0.1, 1)]))
-    scored = spark.createDataFrame([(number, *row[:2]) for number, row in rows], "doc_id long, lang string, score double")
+    schema = "doc_id long, lang string, score double"
+    scored = spark.createDataFrame([(number, *row[:2]) for number, row in rows], schema)
     thresholds = calibrate(scored, labels_of(spark, [(number, row[2]) for number, row in rows]))
     assert dict(thresholds.collect()) == {"shy": 0.2, None: 0.8, "plain": 0.5}
 
