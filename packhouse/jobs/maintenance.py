@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from packhouse.functions.keys import marketplace_name
 from packhouse.jobs.ingest import Batch, dry_run_batch
-from packhouse.operators.joins import lookup_measured, lookup_small, narrowed_to, union_all
+from packhouse.operators.joins import lookup_small, union_all
 from packhouse.operators.picks import last_uploads
 from packhouse.plans.booking import delivery_rows, order_rows
 from packhouse.plans.catalogue import Catalogue
 from packhouse.plans.lines import export_lines, read_lines
 from packhouse.schemas import CUSTOMERS, ORDERS, UPLOAD
 from packhouse.session import side_by_side, spool
-from packhouse.sources.store import HISTORY_BATCH, Store, Table
+from packhouse.sources.store import Store, Table
 from packhouse.sources.tables import Exports
 
 
@@ -48,13 +48,9 @@ def upsert(incoming: DataFrame, table: Table, batch_id: str = "upsert") -> None:
     """In an order or delivery table, replace whole orders by their ``incoming`` rows, and add the new ones.
 
     The table changes in one step, so no order is ever half replaced. Incoming rows form the batches
-    ``<batch_id>-updated`` and ``<batch_id>-inserted``. All others stay in their batch, which can still be replayed.
+    ``<batch_id>-updated`` and ``<batch_id>-inserted``. No stored file is touched; ``compact`` folds merges in.
     """
-    stored, incoming = table.read(), spool(incoming)
-    kept = lookup_measured(stored, incoming.select("order_key").distinct(), "order_key", how="left_anti")
-    known = narrowed_to(stored, incoming, "order_key").select("order_key").distinct()
-    changed = lookup_measured(incoming, known.withColumn("batch_id", F.lit(f"{batch_id}-updated")), "order_key")
-    table.rewrite(kept.unionByName(changed.fillna(f"{batch_id}-inserted", ["batch_id"])))
+    table.replace_orders(incoming, f"{batch_id}-updated", f"{batch_id}-inserted")
 
 
 def _as_last_uploaded(lines: DataFrame) -> DataFrame:
@@ -78,7 +74,7 @@ def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.copy_of(spark, data_dir)
     lines = _as_last_uploaded(read_lines(spark, data_dir))
     upsert(order_rows(lines, store.customers.read(), Catalogue(spark, data_dir)), store.orders)
-    action = F.when(F.col("batch_id") == HISTORY_BATCH, "kept").otherwise(F.substring_index("batch_id", "-", -1))
+    action = F.when(F.col("batch_id").isNull(), "kept").otherwise(F.substring_index("batch_id", "-", -1))
     return store.orders.read().select(action.alias("action"), *ORDERS.names)
 
 

@@ -45,10 +45,7 @@ def last_recorded_at(rows: DataFrame) -> Column:
 
 
 def latest_batch(rows: DataFrame) -> DataFrame:
-    """Keep all rows tied at the greatest recorded_at.
-
-    That time is looked up once, so every later pass has a constant filter with which the scan skips older batches.
-    """
+    """Keep all rows tied at the greatest recorded_at, which is looked up once for all later passes."""
     latest = rows.select(F.max("recorded_at")).first()[0]
     return rows.where(F.col("recorded_at") == wall_clock(latest)) if latest else rows.limit(0)
 

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from packhouse.functions.times import order_date
 from packhouse.operators.joins import lookup, lookup_small, narrowed_to
-from packhouse.operators.picks import first_sheet_rows, last_recorded_at, last_uploads, latest_batch
+from packhouse.operators.picks import first_sheet_rows, last_recorded_at, last_uploads
 from packhouse.schemas import LINE_KEY
-from packhouse.sources.tables import read_table
+from packhouse.sources.tables import read_latest_batch, read_table
 
 
 def pair(deliveries: DataFrame, orders: DataFrame, how: str = "inner", within: Sequence[str] = ()) -> DataFrame:
@@ -37,8 +37,7 @@ def paired_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The delivery rows and the order rows of each table's latest batch."""
-    deliveries, orders = (read_table(spark, data_dir, name) for name in ("store_deliveries", "store_orders"))
-    return latest_batch(deliveries), latest_batch(orders)
+    return read_latest_batch(spark, data_dir, "store_deliveries"), read_latest_batch(spark, data_dir, "store_orders")
 
 
 def current_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from packhouse.functions.numbers import money_total, parse_number, total
 from packhouse.functions.text import is_blank
 from packhouse.operators.joins import lookup, lookup_measured, lookup_small, union_all
-from packhouse.operators.picks import last_recorded_at, latest_batch
+from packhouse.operators.picks import last_recorded_at
 from packhouse.plans.catalogue import Catalogue
 from packhouse.plans.stored import pair
 from packhouse.schemas import LINE_KEY, UPLOAD
 from packhouse.session import spool
-from packhouse.sources.tables import read_table
+from packhouse.sources.tables import read_latest_batch, read_table
 
 
 def batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +148,7 @@ def order_match_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_shipment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads in the latest batch of orders that an earlier upload has already sent to packing."""
     deliveries = read_table(spark, data_dir, "store_deliveries")
-    latest_orders = latest_batch(deliveries).select("order_key").distinct()
+    latest_orders = read_latest_batch(spark, data_dir, "store_deliveries").select("order_key").distinct()
     suspects = lookup_measured(deliveries, latest_orders, "order_key", how="left_semi")
 
     # An upload brings a new address exactly if it is the first upload of the order with that address.

@@ -5,6 +5,9 @@ from __future__ import annotations
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# By default, a stream ignores a file whose time is a week older than the newest one's, as that of a restored file is.
+ANY_FILE_AGE = {"maxFileAge": "3650000d"}
+
 
 def _locate(spark: SparkSession, location: str | JavaObject) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -34,9 +37,23 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
 
 
-def count_input_files(rows: DataFrame) -> int:
-    """``len(rows.inputFiles())``, without fetching every name from the JVM."""
-    return len(rows._jdf.inputFiles())
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location in full, with the scheme of its file system."""
+    files, path = _locate(spark, location)
+    return files.makeQualified(path).toString()
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    files, path = _locate(spark, folder)
+    return files.getContentSummary(path).getLength() if files.exists(path) else 0
+
+
+def input_files(rows: DataFrame) -> DataFrame:
+    """``rows.inputFiles()`` as a column named uri, without fetching any name from the JVM."""
+    spark = rows.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("uri")
 
 
 def is_read_from_at_most(rows: DataFrame, limit: int) -> bool:

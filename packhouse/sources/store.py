@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from packhouse.operators.joins import lookup_measured, lookup_small, narrowed_to
 from packhouse.schemas import TABLES, conform
-from packhouse.session import scratch_folder
-from packhouse.sources.files import children, exists, table_path
+from packhouse.session import scratch_folder, spool
+from packhouse.sources.files import children, exists, folder_bytes, table_path
 
 STORE_TABLES = ("store_customers", "store_orders", "store_deliveries")
 
@@ -21,12 +23,23 @@ HISTORY_BATCH = "history"
 # The characters that Spark percent-encodes in the name of a partition's folder.
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
+# What a merge's mark names: the rows of one order that one batch or merge has written.
+_PLACE = ("order_key", "batch_id", "merge")
+
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
+def _batch_folder(folder: str, batch_id: str) -> str:
+    escaped = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", batch_id)
+    return f"{folder}/batch_id={escaped}"
+
 
 @dataclass(frozen=True)
 class Table:
     """A table at ``path/v<version>/batch_id=<id>/``, for one writer at a time.
 
-    Writing a batch id again replaces that batch, which makes every job safe to repeat.
+    Writing a batch id again replaces that batch, which makes every job safe to repeat. Merges lie beside their
+    version, in ``path/v<version>-merges/<number>/``, until the next rewrite folds them in.
 
     Attributes:
         history: Another table, or the path of plain Parquet data, with the rows from before the first batch. It is
@@ -38,17 +51,19 @@ class Table:
     schema: T.StructType
     history: Table | str | None = None
 
-    def read(self) -> DataFrame:
-        """Return all rows with their batch_id, which is null for rows of the history."""
-        version = self._version()
-        if exists(self.spark, self._folder(version)):
-            rows = self.spark.read.schema(self._stored_schema).parquet(self._folder(version))
-        else:
-            # Unlike an empty createDataFrame(), this vanishes from the plans that it becomes part of.
-            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._stored_schema)
-            rows = self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        history = self._read_history() if version == 0 else None
-        return rows if history is None else history.unionByName(rows, allowMissingColumns=True)
+    def read(self, only_files: Column | None = None) -> DataFrame:
+        """Return all rows, or those in files that pass a test, with their batch_id. It is null for the history."""
+        return self._read_with_merge(only_files).drop("merge")
+
+    def batch_ids(self) -> list[str]:
+        """The batches that have a folder, in order."""
+        names = children(self.spark, self._folder(self._version()))
+        return sorted(unquote(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id="))
+
+    def stored_bytes(self, batch_id: str | None = None) -> int:
+        """The size of one batch's files, or of all batches' files."""
+        folder = self._folder(self._version())
+        return folder_bytes(self.spark, _batch_folder(folder, batch_id) if batch_id else folder)
 
     def batch(self, batch_id: str) -> DataFrame:
         """Return the rows of one batch."""
@@ -62,17 +77,35 @@ class Table:
         """Add ``rows`` as a batch, or as several if ``batch_id`` is a column. A batch without rows gets no file.
 
         Spark only replaces the partitions that receive rows. In the rare case that a named batch is repeated and
-        now has none, the table is therefore rewritten without it.
+        now has none, its partition is therefore replaced by an empty one.
         """
         if isinstance(batch_id, str) and batch_id in ("", HISTORY_BATCH):
             raise ValueError(f"A batch cannot have the id {batch_id!r}; its rows would pass for history.")
         batched = conform(rows, self.schema).withColumn("batch_id", F.lit(batch_id))
         writer = batched.write.partitionBy("batch_id").mode("overwrite").option("partitionOverwriteMode", "dynamic")
         folder = self._folder(self._version())
-        earlier = self._batch_files(folder, batch_id) if isinstance(batch_id, str) else None
+        earlier = set(children(self.spark, _batch_folder(folder, batch_id))) if isinstance(batch_id, str) else None
         writer.parquet(folder)
-        if earlier and earlier == self._batch_files(folder, batch_id):
-            self.rewrite(self.read().where(~F.col("batch_id").eqNullSafe(batch_id)))
+        if earlier and earlier == set(children(self.spark, _batch_folder(folder, batch_id))):
+            self._no_rows().drop("batch_id").write.mode("overwrite").parquet(_batch_folder(folder, batch_id))
+
+    def replace_orders(self, incoming: DataFrame, updated_batch: str, inserted_batch: str) -> None:
+        """Replace whole orders by their ``incoming`` rows, and add the new ones, each kind under its batch id.
+
+        Only those rows are written, with a mark for each order and batch whose rows they replace. Both count from the
+        moment that their write is complete, so a stopped merge changes nothing.
+        """
+        incoming = spool(conform(incoming, self.schema))
+        stored = narrowed_to(self._read_with_merge(), incoming, "order_key").select(*_PLACE).distinct()
+        replaced = spool(stored.join(incoming.select("order_key").distinct(), "order_key", "left_semi"))
+        known = replaced.select("order_key", F.lit(updated_batch).alias("batch_id")).distinct()
+        batched = lookup_measured(incoming, known, "order_key").fillna(inserted_batch, ["batch_id"])
+
+        folder = self._merge_folder(self._version())
+        number = max(map(int, children(self.spark, folder)), default=0) + 1
+        changes = batched.withColumns({"merge": F.lit(number), "is_mark": F.lit(False)})
+        changes = changes.unionByName(replaced.withColumn("is_mark", F.lit(True)), allowMissingColumns=True)
+        changes.write.options(**MARK_SUCCESS).parquet(f"{folder}/{number}")
 
     def rewrite(self, rows: DataFrame) -> None:
         """Make ``rows``, which carry their batch_id, the table's next version.
@@ -82,26 +115,50 @@ class Table:
         """
         batched = conform(rows, self._stored_schema).fillna(HISTORY_BATCH, ["batch_id"])
         writer = batched.hint("rebalance", "batch_id").write.partitionBy("batch_id")
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self._folder(max(self._begun_versions(), default=0) + 1))
+        writer.options(**MARK_SUCCESS).parquet(self._folder(max(self._begun_versions(), default=0) + 1))
 
     @property
     def _stored_schema(self) -> T.StructType:
         return T.StructType([*self.schema, T.StructField("batch_id", T.StringType())])
 
-    def _read_history(self) -> DataFrame | None:
+    def _no_rows(self) -> DataFrame:
+        """Unlike an empty createDataFrame(), this vanishes from the plans that it becomes part of."""
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self._stored_schema)
+        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+    def _scan(self, schema: T.StructType, only_files: Column | None, *paths: str) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        return rows if only_files is None else rows.where(only_files)
+
+    def _read_with_merge(self, only_files: Column | None = None) -> DataFrame:
+        """All rows, with the number of the merge that wrote them, or 0."""
+        version = self._version()
+        folder, merges = self._folder(version), self._merge_folder(version)
+        rows = self._scan(self._stored_schema, only_files, folder) if exists(self.spark, folder) else self._no_rows()
+        if version == 0 and (history := self._read_history(only_files)) is not None:
+            rows = history.unionByName(rows, allowMissingColumns=True)
+        rows = rows.withColumn("merge", F.lit(0))
+
+        begun = (f"{merges}/{number}" for number in children(self.spark, merges))
+        if not (complete := [path for path in begun if exists(self.spark, f"{path}/_SUCCESS")]):
+            return rows
+        schema, place = self._stored_schema.add("merge", "integer").add("is_mark", "boolean"), F.struct(*_PLACE)
+        rows = rows.unionByName(self._scan(schema, only_files, *complete).where("NOT is_mark").drop("is_mark"))
+        marks = self._scan(schema, None, *complete).where("is_mark").select(place.alias("place"))
+        return lookup_small(rows.withColumn("place", place), marks, "place", how="left_anti").drop("place")
+
+    def _read_history(self, only_files: Column | None) -> DataFrame | None:
         if isinstance(self.history, Table):
-            return self.history.read().drop("batch_id")
+            return self.history.read(only_files).drop("batch_id")
         if self.history and exists(self.spark, self.history):
-            return self.spark.read.schema(self.schema).parquet(self.history)
+            return self._scan(self.schema, only_files, self.history)
         return None
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version}"
 
-    def _batch_files(self, folder: str, batch_id: str) -> set[str]:
-        escaped = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", batch_id)
-        return set(children(self.spark, f"{folder}/batch_id={escaped}"))
+    def _merge_folder(self, version: int) -> str:
+        return f"{self._folder(version)}-merges"
 
     def _begun_versions(self) -> list[int]:
         return [int(name[1:]) for name in children(self.spark, self.path) if re.fullmatch(r"v\d+", name)]

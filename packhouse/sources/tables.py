@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
+from packhouse.functions.times import wall_clock
 from packhouse.marketplaces import MARKETPLACES, Marketplace
+from packhouse.operators.joins import union_all
+from packhouse.operators.picks import latest_batch
 from packhouse.schemas import SOURCE, TABLES, SchemaError, schema_of
-from packhouse.session import side_by_side
-from packhouse.sources.files import count_input_files, exists, table_path
+from packhouse.sources.files import exists, is_read_from_at_most, table_path
+from packhouse.sources.listing import files_with_latest
 from packhouse.sources.store import STORE_TABLES, live_table
 
 Exports = dict[Marketplace, DataFrame]
 
 EXPORT_TABLES = tuple(market.table for market in MARKETPLACES)
 
-# What a cell reads as if its file lacks the column. XML forbids U+FFFF, so no workbook can hold this text.
-_ABSENT = "'\uffffabsent'"
+# What a cell reads as if its file lacks the column. It sorts after all text, so statistics rule it out elsewhere,
+# and XML forbids U+FFFF, so no workbook can hold it.
+_ABSENT = "'\U0010ffff\uffffabsent'"
+
+# Up to this size, scanning a table's times takes less than starting tasks to read its footers.
+SCANNED_WHOLE_BYTES = 64 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,38 +37,68 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_export_files(reader: DataFrameReader | DataStreamReader, path: str, name: str) -> DataFrame:
-    """Read an export, batch or stream, so that using a column fails the job at any file that lacks it.
+def read_latest_batch(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a store table's rows with the greatest recorded_at.
 
-    Merely declaring the schema would read a column that a marketplace has dropped as nulls, and so book every
-    amount in it as 0. A column default tells the two apart without another pass, and unused columns stay unread.
+    Spark does not skip files by a time without a zone, so the files that hold that batch are found by their footers.
+    Only if a merge has since replaced all of it are the others read.
     """
-    cells = [column for column in TABLES[name].names if column not in SOURCE]
+    rows = read_table(spark, data_dir, name)
+    if not is_read_from_at_most(rows, SCANNED_WHOLE_BYTES):
+        latest, holds_it = files_with_latest(rows, "recorded_at")
+        newest = live_table(spark, data_dir, name).read(holds_it).drop("batch_id")
+        if latest and not newest.where(F.col("recorded_at") >= wall_clock(latest)).isEmpty():
+            rows = newest
+    return latest_batch(rows)
+
+
+def _with_absent_marked(reader: DataFrameReader | DataStreamReader, path: str, name: str) -> DataFrame:
+    """Merely declaring the schema would read a column that a file lacks as nulls, and so book its amounts as 0."""
     default = {"CURRENT_DEFAULT": _ABSENT, "EXISTS_DEFAULT": _ABSENT}
+    cells = (column for column in TABLES[name].names if column not in SOURCE)
     fields = (T.StructField(column, T.StringType(), metadata=default) for column in cells)
+    return reader.schema(T.StructType([*schema_of(*SOURCE), *fields])).parquet(path)
+
+
+def _is_absent(column: str) -> str:
+    return f"{column} IS NULL" if column in SOURCE else f"{column} = {_ABSENT}"
+
+
+def _complaint(column: str) -> str:
+    return f"concat(_metadata.file_path, ' lacks the column {column}.')"
+
+
+def watch_export_files(reader: DataStreamReader, path: str, name: str) -> DataFrame:
+    """Read an export as a stream, which stops at any file that lacks any of the columns."""
+    first_fault = " ".join(f"WHEN {_is_absent(column)} THEN {_complaint(column)}" for column in TABLES[name].names)
+    checked = _with_absent_marked(reader, path, name).selectExpr("*", f"CASE {first_fault} END AS fault")
+    return checked.where("if(fault IS NULL, true, raise_error(fault))").drop("fault")
+
+
+def _require_all_columns(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
+    """Fail if any file of these exports lacks a column. Of a complete file, only the source columns are read."""
 
-    def guarded(column: str) -> str:
-        complaint = f"raise_error(concat(src_file, ' in {name} lacks the column {column}.'))"
-        return f"if({column} = {_ABSENT}, {complaint}, {column}) AS {column}"
+    def faults(name: str) -> Iterator[DataFrame]:
+        rows = _with_absent_marked(spark.read, table_path(data_dir, name), name)
+        for columns in (SOURCE, [column for column in rows.columns if column not in SOURCE]):
+            first_fault = " ".join(f"WHEN {_is_absent(column)} THEN {_complaint(column)}" for column in columns)
+            yield rows.where(" OR ".join(map(_is_absent, columns))).selectExpr(f"CASE {first_fault} END AS fault")
 
-    rows = reader.schema(T.StructType([*schema_of(*SOURCE), *fields])).parquet(path)
-    return rows.selectExpr(*SOURCE, *map(guarded, cells))
+    checks = [check for name in names for check in faults(name)]
+    if checks and (found := union_all(checks).orderBy("fault").first()):
+        raise SchemaError(found.fault)
 
 
-def read_complete(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like ``read_table``, but fail if an export lacks a column: at once for its first file, later for any other."""
-    rows, path = read_table(spark, data_dir, name), table_path(data_dir, name)
-    if name not in EXPORT_TABLES:
-        return rows
-    present = spark.read.parquet(path).columns
-    if missing := [column for column in rows.columns if column not in present]:
-        raise SchemaError(f"{name} lacks the columns {missing}.")
-    return rows if count_input_files(rows) == 1 else read_export_files(spark.read, path, name)
+def read_complete(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """Read tables by name, but fail if any file of an export among them lacks a column."""
+    _require_all_columns(spark, data_dir, (name for name in names if name in EXPORT_TABLES))
+    return {name: read_table(spark, data_dir, name) for name in names}
 
 
 def read_exports(spark: SparkSession, data_dir: str, markets: Iterable[Marketplace] = MARKETPLACES) -> Exports:
     """Read marketplaces' exports with their all-text schemas. A missing column is an error."""
-    return side_by_side(spark, lambda market: read_complete(spark, data_dir, market.table), markets)
+    markets = list(markets)
+    return dict(zip(markets, read_complete(spark, data_dir, [market.table for market in markets]).values()))
 
 
 def register_views(spark: SparkSession, data_dir: str) -> None:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -11,7 +12,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from packhouse.functions.times import as_instant
 from packhouse.marketplaces import MARKETPLACES
@@ -20,12 +22,17 @@ from packhouse.operators.picks import last_per_key
 from packhouse.plans.lines import export_lines
 from packhouse.schemas import TABLES
 from packhouse.session import is_local, scratch_folder, side_by_side
-from packhouse.sources.files import make_folder, table_path
-from packhouse.sources.store import Table
-from packhouse.sources.tables import EXPORT_TABLES, read_complete, read_export_files
+from packhouse.sources.files import ANY_FILE_AGE, make_folder, table_path
+from packhouse.sources.store import HISTORY_BATCH, Table
+from packhouse.sources.tables import EXPORT_TABLES, read_complete, watch_export_files
+
+log = logging.getLogger(__name__)
 
 BATCH_PREFIX = "stream-"
 
+# A result table's changes are folded into it when they outweigh it, but not before there are this many batches.
+FOLD_FROM_BATCHES = 8
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -45,6 +52,33 @@ def _fitting_partitions(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_PARTITIONS)
 
 
+def _warn_of_dropped_rows(progress: StreamingQueryProgress) -> None:
+    if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+        log.warning("Micro-batch %d: %d rows came after their time had passed, and are lost", progress.batchId, dropped)
+
+
+class _Watcher(StreamingQueryListener):
+    """Follows one run of a job that keeps running."""
+
+    def __init__(self, job: StreamJob, run: StreamingQuery) -> None:
+        self._job, self._run_id = job, run.runId
+
+    def onQueryStarted(self, event) -> None:
+        """The run has started before it is watched."""
+
+    def onQueryProgress(self, event) -> None:
+        if str(event.progress.runId) == self._run_id:
+            _warn_of_dropped_rows(event.progress)
+
+    def onQueryIdle(self, event) -> None:
+        if str(event.runId) == self._run_id:
+            self._job.when_idle()
+
+    def onQueryTerminated(self, event) -> None:
+        if str(event.runId) == self._run_id:
+            self._job.spark.streams.removeListener(self)
+
+
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """A streaming query and the tables that it keeps.
@@ -82,8 +116,24 @@ class StreamJob(ABC):
     def end_feeds(self) -> None:
         """Declare that no more input will come. Only a job that waits for input has to act on this."""
 
+    def when_idle(self) -> None:
+        """Called when the job starts, and every few seconds while it runs without input."""
+
     def start(self, **trigger: bool | str) -> StreamingQuery:
         """Start or resume the job, for example with ``processingTime="1 minute"``."""
+        run = self._start(**trigger)
+        self.spark.streams.addListener(_Watcher(self, run))
+        return run
+
+    def catch_up(self) -> None:
+        """Resume the job, process all input that has arrived, and stop."""
+        run = self._start(availableNow=True)
+        run.awaitTermination()
+        for progress in run.recentProgress:
+            _warn_of_dropped_rows(progress)
+
+    def _start(self, **trigger: bool | str) -> StreamingQuery:
+        self.when_idle()
         writer = (
             self.stream()
             .writeStream.outputMode(self.output_mode)
@@ -94,10 +144,6 @@ class StreamJob(ABC):
         with _fitting_partitions(self.spark):
             return writer.start()
 
-    def catch_up(self) -> None:
-        """Resume the job, process all input that has arrived, and stop."""
-        self.start(availableNow=True).awaitTermination()
-
     def deliver(self, arrivals: Mapping[str, DataFrame]) -> None:
         """Append rows to the named feeds."""
 
@@ -109,12 +155,13 @@ class StreamJob(ABC):
     def feed(self, table: str) -> DataFrame:
         """The stream of a table's arriving files. None need have arrived yet.
 
-        An export file without a column that the job uses stops it. Correct the file in place, and resume.
+        A file counts however old it is. An export file that lacks a column stops the job; correct it in place, and
+        resume.
         """
-        folder = make_folder(self.spark, table_path(self.feed_dir, table))
+        folder, reader = make_folder(self.spark, table_path(self.feed_dir, table)), self.spark.readStream
         if table in EXPORT_TABLES:
-            return read_export_files(self.spark.readStream, folder, table)
-        return self.spark.readStream.schema(TABLES[table]).parquet(folder)
+            return watch_export_files(reader.options(**ANY_FILE_AGE), folder, table)
+        return reader.options(**ANY_FILE_AGE).schema(TABLES[table]).parquet(folder)
 
     def arriving_lines(self) -> DataFrame:
         """The valid lines of the job's export feeds."""
@@ -131,7 +178,7 @@ class StreamJob(ABC):
         A stored table's files are in no order. So its rows are fed in instalments of equal spans of arrival time,
         and the job stops after each and resumes from its checkpoint for the next.
         """
-        history = side_by_side(self.spark, lambda table: read_complete(self.spark, self.data_dir, table), self.feeds)
+        history = read_complete(self.spark, self.data_dir, self.feeds)
         second = F.unix_seconds(as_instant(F.col(self.arrival_time)))
         times = union_all(rows.select(self.arrival_time) for rows in history.values())
         first, last = times.select(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second))).first()
@@ -155,7 +202,8 @@ class RunningAggregate(StreamJob):
     """A streaming aggregation whose result table is upserted by ``key``.
 
     There is no watermark, so no row is ever too late. Each micro-batch stores only the keys that it changed, and
-    the newest row of a key counts.
+    the newest row of a key counts. The changes are folded into the table once they are as large as it is, so that
+    neither a read nor, on average, a micro-batch pays for the job's age.
     """
 
     output_mode = "update"
@@ -163,7 +211,12 @@ class RunningAggregate(StreamJob):
     columns: ClassVar[str]
 
     def write(self, rows: DataFrame, batch_id: str) -> None:
-        self.table("result", self.columns).append(rows, batch_id)
+        table = self.table("result", self.columns)
+        table.append(rows, batch_id)
+        is_due = len(table.batch_ids()) >= FOLD_FROM_BATCHES
+        if is_due and table.stored_bytes() >= 2 * table.stored_bytes(HISTORY_BATCH):
+            # That batch id sorts before those of all micro-batches.
+            table.rewrite(self.result().withColumn("batch_id", F.lit(HISTORY_BATCH)))
 
     def result(self) -> DataFrame:
         return last_per_key(self.table("result", self.columns).read(), self.key, ["batch_id"]).drop("batch_id")

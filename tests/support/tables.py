@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
@@ -74,3 +76,19 @@ def plan_of(frame):
 
 def data_files(folder):
     return sorted(Path(str(folder).removeprefix("file:")).rglob("part-*"))
+
+
+@contextmanager
+def measured(spark):
+    """Count the Spark jobs of a block, and the rows that they read from files and write to files."""
+    context, work = spark.sparkContext._jsc.sc(), SimpleNamespace(jobs=0, rows_read=0, rows_written=0)
+    first_job = context.dagScheduler().numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    work.jobs = len(jobs)
+    for stage in {stage for job in jobs for stage in spark.sparkContext.statusTracker().getJobInfo(job).stageIds}:
+        if spark.sparkContext.statusTracker().getStageInfo(stage):
+            attempt = context.statusStore().lastStageAttempt(stage)
+            work.rows_read += attempt.inputRecords()
+            work.rows_written += attempt.outputRecords()

@@ -8,11 +8,12 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from packhouse.marketplaces import COUPANG
-from packhouse.schemas import SchemaError, schema_of
+from packhouse.schemas import ORDERS, SOURCE, SchemaError, schema_of
 from packhouse.session import scratch_folder, shared_folder
-from packhouse.sources.store import HISTORY_BATCH, Table
-from packhouse.sources.tables import read_exports
-from tests.support.tables import arrow_table, data_files, tuples
+from packhouse.sources import tables
+from packhouse.sources.store import HISTORY_BATCH, Store, Table
+from packhouse.sources.tables import read_exports, read_latest_batch
+from tests.support.tables import MORNING, arrow_table, data_files, measured, tuples, write_tables
 
 SCHEMA = schema_of("sku_key", "sku_units")
 
@@ -47,7 +48,9 @@ def test_an_empty_batch_writes_no_file(table, rows):
 def test_a_batch_that_is_repeated_without_rows_keeps_none(table, rows, batch_id):
     table.append(rows("a"), batch_id)
     table.append(rows("b"), "second")
+    others = data_files(f"{table.path}/v0/batch_id=second")
     table.append(rows(), batch_id)
+    assert [path for path in data_files(table.path) if pq.read_metadata(path).num_rows] == others
     assert tuples(table.read(), "sku_key") == [("b",), ("old",)]
     assert tuples(table.batch("second")) == [("b", 1)]
 
@@ -84,23 +87,62 @@ def test_a_copy_leaves_its_original_alone(spark, tmp_path, table, rows):
     assert tuples(table.read(), "sku_key") == [("a",), ("old",)]
 
 
-def test_an_export_without_one_of_its_columns_is_refused(spark, tmp_path):
-    pq.write_table(arrow_table(COUPANG.table, [{}]).drop_columns("paid_amount"), tmp_path / f"{COUPANG.table}.parquet")
-    with pytest.raises(SchemaError, match="paid_amount"):
+@pytest.mark.parametrize("complete_files", [0, 2])
+@pytest.mark.parametrize("column", ["paid_amount", "message", *SOURCE])
+def test_an_export_is_refused_if_any_of_its_files_lacks_any_column(spark, tmp_path, column, complete_files):
+    folder, rows = tmp_path / f"{COUPANG.table}.parquet", arrow_table(COUPANG.table, [{"message": None}])
+    folder.mkdir()
+    for number in range(complete_files):
+        pq.write_table(rows, folder / f"{number}.parquet")
+    pq.write_table(rows.drop_columns(column), folder / "changed.parquet")
+    with pytest.raises(SchemaError, match=f"changed.parquet lacks the column {column}"):
         read_exports(spark, str(tmp_path), [COUPANG])
 
 
-def test_a_column_that_only_a_later_file_lacks_is_not_read_as_blank(spark, tmp_path):
-    folder = tmp_path / f"{COUPANG.table}.parquet"
-    folder.mkdir()
-    pq.write_table(arrow_table(COUPANG.table, [{"message": None}]), folder / "1.parquet")
-    changed = arrow_table(COUPANG.table, [{"src_file": "changed.xlsx"}]).drop_columns("paid_amount")
-    pq.write_table(changed, folder / "2.parquet")
-
-    export = read_exports(spark, str(tmp_path), [COUPANG])[COUPANG]
-    assert tuples(export, "message") == [("",), (None,)]
-    with pytest.raises(SparkRuntimeException, match="changed.xlsx in coupang_export lacks the column paid_amount"):
-        export.collect()
+def test_checking_complete_exports_reads_none_of_their_cells(spark, sample_dir):
+    with measured(spark) as work:
+        export = read_exports(spark, sample_dir, [COUPANG])[COUPANG]
+    assert work.rows_read == export.count()
+
+
+def orders_of(spark, *keys, **values):
+    return spark.createDataFrame(arrow_table("store_orders", [{"order_key": key, **values} for key in keys]), ORDERS)
+
+
+def test_a_merge_writes_only_its_own_orders_and_a_stopped_one_changes_nothing(spark, tmp_path):
+    table = Store.open(spark, write_tables(tmp_path, store_orders=[{"order_key": key} for key in "aab"])).orders
+    table.append(orders_of(spark, *map(str, range(1000)), "a"), "many")
+    before = data_files(tmp_path)
+    table.replace_orders(orders_of(spark, "a", "c", gift="new"), "updated", "inserted")
+    table.append(orders_of(spark, "a", gift="later"), "next")
+    lettered, wanted = "order_key >= 'a'", [("a", "next"), ("a", "updated"), ("b", None), ("c", "inserted")]
+    assert tuples(table.read().where(lettered), "order_key", "batch_id") == wanted
+    assert set(before) <= set(data_files(tmp_path))
+    assert sum(pq.read_metadata(path).num_rows for path in set(data_files(tmp_path)) - set(before)) == 5
+
+    # A made-up merge that has written its rows, but was stopped before it was complete.
+    stopped = tmp_path / "store_orders" / "v0-merges" / "2"
+    stopped.mkdir()
+    pq.write_table(pq.read_table(data_files(stopped.with_name("1"))), stopped / "part-0.parquet")
+    assert table.read().where(lettered).count() == 4
+    table.replace_orders(orders_of(spark, "a", gift="newest"), "updated", "inserted")
+    table.rewrite(table.read())
+    assert tuples(table.read().where(lettered), "order_key", "gift") == [("a", "newest"), ("b", ""), ("c", "new")]
+
+
+def test_finding_the_latest_batch_reads_no_old_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SCANNED_WHOLE_BYTES", 0)
+    data_dir = write_tables(tmp_path / "odd name 50%", store_orders=[{"order_key": "old"}] * 5000)
+    orders, evening = Store.open(spark, data_dir).orders, MORNING.replace(hour=20)
+    orders.append(orders_of(spark, "a", "b", recorded_at=evening), "latest")
+    orders.append(orders_of(spark, *["replayed"] * 5000), "written last")
+    with measured(spark) as work:
+        assert tuples(read_latest_batch(spark, data_dir, "store_orders"), "order_key") == [("a",), ("b",)]
+    assert work.rows_read < 100
+
+    orders.replace_orders(orders_of(spark, "a", "b"), "updated", "inserted")
+    assert read_latest_batch(spark, data_dir, "store_orders").count() == 10_002
+    assert read_latest_batch(spark, data_dir, "store_deliveries").isEmpty()
 
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
