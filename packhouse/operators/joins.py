@@ -33,11 +33,16 @@ def _with_key_hash(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tu
     return rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
 
 
+def hot_values(rows: DataFrame, key_hash: Column) -> list[int]:
+    """The most frequent values of a hash, as far as they are hot. Finding them takes one pass and no shuffle."""
+    hashes = rows.select(key_hash.alias("key_hash"))
+    frequent = hashes.selectExpr(f"approx_top_k(key_hash, {HOT_KEYS}, {20 * HOT_KEYS})").first()[0]
+    return [value for value, count in frequent if count >= HOT_FROM_ROWS]
+
+
 def _salted(lines: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Spread the lines of each hot ``_key_hash`` over many values, and repeat its table rows under each of them."""
-    frequent = lines.selectExpr(f"approx_top_k(_key_hash, {HOT_KEYS}, {20 * HOT_KEYS})").first()[0]
-    hot = [key_hash for key_hash, count in frequent if count >= HOT_FROM_ROWS]
-    if not hot:
+    if not (hot := hot_values(lines, F.col("_key_hash"))):
         return lines, table
     key_hash = F.col("_key_hash")
     salts = F.when(key_hash.isin(hot), int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))).otherwise(1)

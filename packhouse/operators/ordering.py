@@ -12,6 +12,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from packhouse.functions.lists import one_per_line, sorted_entries
 from packhouse.functions.times import as_instant
 from packhouse.operators.joins import lookup
 from packhouse.session import checkpoint
@@ -37,6 +38,13 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], name: str = "p
     return sliced.selectExpr(f"_id + array({by_slice})[_slice] AS {name}", *rows.columns)
 
 
+def text_slices(rows: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
+    """Sort each key's values as ordinary rows, and join those of one slice by newlines: ``keys``, slice and text."""
+    sliced = _sorted_slices(rows.select(*keys, order, value), [*keys, order])
+    text = one_per_line(sorted_entries("_id", value)[value])
+    return sliced.groupBy(*keys, F.col("_slice").alias("slice")).agg(text.alias("text"))
+
+
 def stretches(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
     """Collapse each key's sorted rows into stretches of equal ``value``, which must not be null.
 

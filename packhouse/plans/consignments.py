@@ -41,8 +41,9 @@ def build_consignments(
 ) -> DataFrame:
     """Return the manifest of the given rows with a leading consignment column, and ``size`` orders to each."""
     per, group = ["consignment"], ["address", "sku_name"]
-    lines = catalogue.with_contents(pair(with_consignment(deliveries, size), with_buyer(orders, customers)))
-    sums = spool(sum_per_address(to_items(lines), per))
+    deliveries = with_consignment(deliveries, size)
+    lines = catalogue.with_contents(pair(deliveries, with_buyer(orders, customers)))
+    sums = spool(sum_per_address(to_items(lines), deliveries, per))
     # As in the plain manifest, one known customer vouches for the SKU at that address, in whichever consignment.
     unknown = sums.groupBy(*group).agg(F.count("platform").alias("known")).where("known = 0")
     return list_per_label(lookup_measured(sums, unknown, *group, how="left_anti").fillna("", ["platform"]), per)

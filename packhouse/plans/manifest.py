@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packhouse.functions.lists import distinct_per_line, one_per_line, sorted_distinct_entries, sorted_entries
@@ -17,12 +17,14 @@ from packhouse.functions.numbers import sku_quantity, total
 from packhouse.functions.text import sort_code
 from packhouse.operators.cells import scrub_cells
 from packhouse.operators.grouping import aggregate
-from packhouse.operators.joins import lookup
+from packhouse.operators.joins import hot_values, lookup
+from packhouse.operators.ordering import text_slices
 from packhouse.operators.tally import Tally
 from packhouse.plans.booking import DELIVERY_ROUND
 from packhouse.plans.catalogue import Catalogue
 from packhouse.plans.stored import latest_rows, pair, with_customer
 from packhouse.schemas import LABEL, MANIFEST
+from packhouse.session import spool
 from packhouse.sources.tables import read_table
 
 # The label lists all of these, and they are also the order in which lines are taken.
@@ -33,8 +35,13 @@ DELIVERY_DETAILS = ("recipient_name", "recipient_mobile", "recipient_tel", "frei
 
 
 def with_buyer(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add the buyer struct and take platform from the customer. Both are null for an unknown customer."""
+    """Add the buyer struct and take platform from the customer.
+
+    Both are null for an unknown customer, and for orders that ``mark_premature`` has marked.
+    """
     found = with_customer(orders.drop("platform"), customers, "customer_name", "customer_mobile", "platform")
+    if "is_premature" in orders.columns:
+        found = found.withColumn("platform", F.when(~F.col("is_premature"), F.col("platform")))
     buyer = F.struct("customer_key", "customer_name", "customer_mobile")
     return found.withColumn("buyer", F.when(F.col("platform").isNotNull(), buyer))
 
@@ -45,33 +52,72 @@ def to_items(lines: DataFrame) -> DataFrame:
     return items.withColumns({"sku_name": F.col("item.sku_name"), "sku_qty": sku_quantity("item.sku_units")})
 
 
-def sum_per_address(items: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Sum items per address and SKU name, and work out each sum's label.
-
-    A depot's lines spread over its SKU names, and every aggregate is combined before the shuffle. Only the
-    distinct order keys are gathered, because the label prints them.
-    """
+def _sums(items: DataFrame, group: Sequence[str], *more: Column) -> DataFrame:
     first_known = F.when(F.col("buyer").isNotNull(), F.struct(*LISTED, "buyer"))
-    sums = aggregate(
+    return aggregate(
         items,
-        [*per, "address", "sku_name"],
+        group,
         F.sum("sku_qty").alias("sku_qty"),
         F.count_if(F.col("item_number") == 0).alias("line_count"),
-        sorted_distinct_entries(*LISTED).alias("orders"),
         F.min(F.struct(*LISTED, "customer_key"))["customer_key"].alias("customer_key"),
         F.min(first_known)["buyer"].alias("buyer"),
         *(F.max(name).alias(name) for name in (*DELIVERY_DETAILS, "platform")),
+        *more,
     )
-    label = {name: distinct_per_line(F.col(f"orders.{name}")) for name in LISTED}
-    label |= {name: F.col(f"buyer.{name}") for name in ("customer_name", "customer_mobile")}
+
+
+def _home_sums(items: DataFrame, group: Sequence[str]) -> DataFrame:
+    sums = _sums(items, group, sorted_distinct_entries(*LISTED).alias("orders"))
+    return sums.withColumns({name: distinct_per_line(F.col(f"orders.{name}")) for name in LISTED}).drop("orders")
+
+
+def depot_list_slices(items: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The three lists of each sum, in slices that many tasks have deduplicated, sorted and joined into text."""
+    listed = F.posexplode(F.array(*LISTED)).alias("list", "entry")
+    entries = items.select(F.struct(*group).alias("sum"), F.struct(*LISTED).alias("place"), listed)
+    firsts = aggregate(entries, ["sum", "list", "entry"], F.min("place").alias("place"))
+    return text_slices(firsts, ["sum", "list"], "place", "entry")
+
+
+def _depot_sums(items: DataFrame, group: Sequence[str]) -> DataFrame:
+    def cell(number: int) -> Column:
+        slices = F.collect_list(F.when(F.col("list") == number, F.struct("slice", "text")))
+        return one_per_line(F.sort_array(slices)["text"]).alias(LISTED[number])
+
+    lists = depot_list_slices(items, group).groupBy("sum").agg(*map(cell, range(len(LISTED))))
+    return lists.hint("merge").join(_sums(items, group).withColumn("sum", F.struct(*group)), "sum").drop("sum")
+
+
+def sum_per_address(items: DataFrame, deliveries: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+    """Sum items per address and SKU name, and work out each sum's label.
+
+    An ordinary address's orders are gathered and sorted in place. A *depot*, which is an address that is hot among
+    the items' ``deliveries``, has too many for that. One task only concatenates the finished slices of its lists.
+    """
+    group, address = [*per, "address", "sku_name"], F.xxhash64(*per, "address")
+    if depots := hot_values(deliveries, address):
+        used = [*group, *LISTED, *DELIVERY_DETAILS, "customer_key", "buyer", "platform", "sku_qty", "item_number"]
+        items, at_depot = spool(items.select(used)), address.isin(depots)
+        sums = _home_sums(items.where(~at_depot), group).unionByName(_depot_sums(items.where(at_depot), group))
+    else:
+        sums = _home_sums(items, group)
+    label = {name: F.col(f"buyer.{name}") for name in ("customer_name", "customer_mobile")}
     label["delivery_round"] = F.lit(DELIVERY_ROUND)
     return sums.withColumns(label).select(*per, *LABEL, "sku_name", "sku_qty", "line_count")
 
 
 def list_per_label(sums: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Make one manifest row of the sums that share a label. Sums without any known customer are left out."""
-    skus = sorted_entries("sku_name", "sku_qty", descending=True).alias("skus")
-    rows = aggregate(sums.where(F.col("platform").isNotNull()), [*per, *LABEL], skus)
+    """Make one manifest row of the sums that share a label. Sums without any known customer are left out.
+
+    The label's lists can be very long, so they are compared by their digests.
+    """
+    digests = F.concat(*(F.sha2(name, 256) for name in LISTED))
+    rows = aggregate(
+        sums.where(F.col("platform").isNotNull()).withColumn("digests", digests),
+        [*per, "digests", *(name for name in LABEL if name not in LISTED)],
+        sorted_entries("sku_name", "sku_qty", descending=True).alias("skus"),
+        *(F.any_value(name).alias(name) for name in LISTED),
+    )
     lists = (one_per_line(F.col(f"skus.{name}")).alias(f"{name}s") for name in ("sku_name", "sku_qty"))
     return scrub_cells(rows.select(*per, *LABEL, *lists), set(MANIFEST.names) - {"ship_date"})
 
@@ -96,7 +142,7 @@ def build_manifest(
         paired = F.col("order_id").isNotNull()
         no_sku = paired & F.col("contents").isNull()
         lines = dropped.watch(lines, no_order=F.count_if(~paired), no_sku=F.count_if(no_sku))
-    sums = sum_per_address(to_items(lines), per)
+    sums = sum_per_address(to_items(lines), deliveries, per)
     if dropped:
         sums = dropped.watch(sums, no_customer=total(F.when(F.col("platform").isNull(), F.col("line_count"))))
     return list_per_label(sums, per)
@@ -122,11 +168,11 @@ def build_manifest_by_order(
         )
     )
     items = lookup(stops, ordered, "order_key", how="inner").withColumn("sku_qty", F.col("sku_qty") * F.col("copies"))
-    return list_per_label(sum_per_address(items))
+    return list_per_label(sum_per_address(items, deliveries))
 
 
 def latest_manifest(spark: SparkSession, data_dir: str, dropped: Tally | None = None) -> DataFrame:
-    """The manifest of the store's latest batch, as one lazy plan."""
+    """The manifest of the store's latest batch."""
     customers = read_table(spark, data_dir, "store_customers")
     return build_manifest(*latest_rows(spark, data_dir), customers, Catalogue(spark, data_dir), dropped=dropped)
 

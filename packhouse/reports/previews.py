@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from packhouse.operators.joins import union_all
 from packhouse.operators.ordering import with_position
-from packhouse.operators.picks import latest_batch
 from packhouse.plans.booking import new_customers, with_customer_key
 from packhouse.plans.catalogue import Catalogue
 from packhouse.plans.lines import read_lines
@@ -16,7 +15,7 @@ from packhouse.plans.packing import named_lines, sum_per_option
 from packhouse.plans.stored import latest_rows, pair
 from packhouse.schemas import ARRIVAL, LINE_KEY
 from packhouse.sources.store import STORE_TABLES
-from packhouse.sources.tables import read_table
+from packhouse.sources.tables import read_latest_batch, read_table
 
 
 def line_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +42,7 @@ def max_recorded_at(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time and size of each store table's latest batch. Unequal times for orders and deliveries mean trouble."""
     summary = (F.max("recorded_at").alias("recorded_at"), F.count("*").alias("row_count"))
     return union_all(
-        latest_batch(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), *summary)
+        read_latest_batch(spark, data_dir, name).select(F.lit(name).alias("table_name"), *summary)
         for name in STORE_TABLES
     )
 
@@ -67,4 +66,4 @@ def group_address_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest batch's labelled sums per address and SKU name, including those without any known customer."""
     deliveries, orders = latest_rows(spark, data_dir)
     lines = pair(deliveries, with_buyer(orders, read_table(spark, data_dir, "store_customers")))
-    return sum_per_address(to_items(Catalogue(spark, data_dir).with_contents(lines))).drop("line_count")
+    return sum_per_address(to_items(Catalogue(spark, data_dir).with_contents(lines)), deliveries).drop("line_count")

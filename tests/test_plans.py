@@ -13,14 +13,16 @@ from packhouse.operators import joins
 from packhouse.plans.booking import order_rows
 from packhouse.plans.catalogue import Catalogue
 from packhouse.plans.lines import read_lines
-from packhouse.plans.manifest import latest_manifest, with_buyer
-from packhouse.plans.stored import current_lines
+from packhouse.plans.manifest import depot_list_slices, latest_manifest, to_items, with_buyer
+from packhouse.plans.stored import current_lines, latest_rows, pair
 from packhouse.queries import QUERIES
 from packhouse.schemas import TABLES
 from packhouse.sources.store import live_table
 from packhouse.sources.tables import read_table
 from tests.support import example
-from tests.support.tables import arrow_table, assert_matches_sql, plan_of, write_tables
+from tests.support.tables import arrow_table, assert_matches_sql, plan_of, tuples, write_tables
+
+WITH_ORDER_LISTS = ("shipping_manifest", "shipping_manifest_order_match", "manifest_backfill", "group_address_sku")
 
 
 @pytest.fixture(autouse=True)
@@ -51,7 +53,7 @@ def scanned_columns(frame, table):
 
 
 @pytest.mark.usefixtures("nothing_is_small", "many_partitions")
-@pytest.mark.parametrize("name", ["shipping_manifest", "coupang_orders", "sku_revenue", "customer_address_history"])
+@pytest.mark.parametrize("name", [*WITH_ORDER_LISTS, "coupang_orders", "sku_revenue", "customer_address_history"])
 def test_results_are_the_same_without_broadcasts(spark, awkward_dir, name):
     result = QUERIES[name](spark, awkward_dir)
     assert_matches_sql(name, awkward_dir, result.columns, result.collect())
@@ -75,6 +77,24 @@ def test_no_task_gets_a_hot_customer_or_order_whole(spark, skewed_dir):
         assert max(sizes.values()) < 0.2 * sizes.total()
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_depots_lists_are_built_by_many_tasks_and_are_no_grouping_key(spark, tmp_path):
+    keys = [str(number // 2) for number in range(24_000)]
+    line = {"customer_key": "010-1_쿠팡", "address": "depot", "option_key": "O1", "order_qty": 1}
+    lines = [line | {"delivery_key": f"배송_{key}_", "order_key": f"{key}_", "order_id": key[-3:]} for key in keys]
+    data_dir = write_tables(tmp_path, **example.TABLES, store_orders=lines, store_deliveries=lines)
+
+    manifest, in_order = latest_manifest(spark, data_dir), sorted({f"{key}_" for key in keys})
+    order_ids = dict.fromkeys(key[:-1][-3:] for key in in_order)
+    wanted = ("\n".join(in_order), "\n".join(order_ids), "24000")
+    assert tuples(manifest, "order_key", "order_id", "sku_qtys") == [wanted]
+    assert not re.search(r"(hashpartitioning\(|keys?=\[)[^])]*order_key", plan_of(manifest))
+
+    items = to_items(Catalogue(spark, data_dir).with_contents(pair(*latest_rows(spark, data_dir))))
+    slices = depot_list_slices(items, ["address", "sku_name"]).collect()
+    assert max(row.text.count("\n") for row in slices) < len(in_order) / 2
+
+
 def test_the_manifest_stays_in_the_jvm_and_shuffles_a_large_customer_table(spark, configure, monkeypatch, large_dir):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(joins, "BROADCAST_FILE_BYTES", 200_000)
