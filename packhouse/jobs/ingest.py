@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from packhouse.functions.numbers import total
 from packhouse.functions.times import WAREHOUSE_TIME_ZONE
-from packhouse.operators.joins import union_all
+from packhouse.operators.joins import lookup_measured, union_all
 from packhouse.operators.ordering import with_position
 from packhouse.operators.tally import Tally
-from packhouse.plans.booking import delivery_rows, new_customers, order_rows
+from packhouse.plans.booking import BUYER, contested, delivery_rows, mark_premature, new_customers, order_rows
 from packhouse.plans.catalogue import Catalogue
 from packhouse.plans.lines import export_lines
 from packhouse.plans.manifest import build_manifest
-from packhouse.schemas import FIRST_SHEET_ROW, MANIFEST, schema_of
-from packhouse.session import scratch_folder, side_by_side
+from packhouse.schemas import FIRST_SHEET_ROW, MANIFEST, UPLOAD, schema_of
+from packhouse.session import scratch_folder, side_by_side, spool
 from packhouse.sources.store import Store, Table
 from packhouse.sources.tables import Exports, read_exports
 
@@ -32,6 +32,15 @@ BACKLOG_RUN_AT = datetime(2025, 1, 14, 18)
 
 Report = dict[str, int]
 
+# The counts of a report that somebody should look into, unless they are zero.
+TROUBLE = ("malformed_numbers", "no_order", "no_delivery", "no_sku", "no_customer")
+
+
+def log_report(subject: str, report: Report) -> Report:
+    """Log a report, as a warning if it shows any ``TROUBLE``, and return it."""
+    log.log(logging.WARNING if any(map(report.get, TROUBLE)) else logging.INFO, "%s: %s", subject, report)
+    return report
+
 
 def manifest_table(spark: SparkSession, path: str, per: Sequence[str] = ()) -> Table:
     """Open a destination for manifests. ``per`` names leading columns that tell a batch's manifests apart."""
@@ -49,12 +58,15 @@ class Batch:
     def add_customers(self, lines: DataFrame) -> Report:
         """Append the unknown buyers after the stored customers, each run's sorted by name."""
         table = self.store.customers
-        # A repeated batch keeps its place in the table, even if later batches have followed it.
-        own_first_row = F.min(F.when(F.col("batch_id") == self.batch_id, F.col("sheet_row")))
         next_free_row = F.coalesce(F.max("sheet_row") + 1, F.lit(FIRST_SHEET_ROW))
-        start = table.read().select(F.coalesce(own_first_row, next_free_row)).first()[0]
-        added = new_customers(lines, table.without(self.batch_id))
-        numbered = with_position(added, ["recorded_at", "customer_name", "customer_key"], "sheet_row", start)
+        start, is_repeated = table.read().select(next_free_row, F.max(F.col("batch_id") == self.batch_id)).first()
+        added, placed = new_customers(lines, table.without(self.batch_id)), []
+        if is_repeated:
+            # Its earlier customers keep their places, even if later batches have followed. Only others go to the end.
+            found = spool(added.join(table.batch(self.batch_id).select(*BUYER, "sheet_row"), list(BUYER), "left"))
+            added, placed = found.where("sheet_row IS NULL").drop("sheet_row"), [found.where("sheet_row IS NOT NULL")]
+        order = ["recorded_at", "customer_name", "customer_key"]
+        numbered = union_all([with_position(added, order, "sheet_row", start), *placed])
         tally = Tally()
         table.append(tally.watch(numbered, new_customers=F.count("*")), self.batch_id)
         return self._report("customers", tally)
@@ -77,10 +89,15 @@ class Batch:
         orders, deliveries = side_by_side(lines.sparkSession, lambda stage: stage(self, lines), stages).values()
         return customers | orders | deliveries
 
-    def publish(self, destination: Table) -> Report:
-        """Append the manifest of the rows that this batch has stored."""
+    def publish(self, destination: Table, one_by_one: DataFrame | None = None) -> Report:
+        """Append the manifest of the rows that this batch has stored.
+
+        Pass its lines as ``one_by_one`` if each upload is a run of its own, which knows no customer of a later one.
+        """
         per = [name for name in destination.schema.names if name not in MANIFEST.names]
         deliveries, orders = self.store.deliveries.batch(self.batch_id), self.store.orders.batch(self.batch_id)
+        if one_by_one is not None:
+            orders = self._without_foresight(orders, one_by_one)
         tally = Tally()
         manifest = build_manifest(deliveries, orders, self.store.customers.read(), self.catalogue, per, dropped=tally)
         destination.append(tally.watch(manifest, manifest_rows=F.count("*")), self.batch_id)
@@ -92,20 +109,27 @@ class Batch:
         row = union_all(table.batch(self.batch_id).select("recorded_at") for table in tables).first()
         return row.recorded_at if row else None
 
+    def _without_foresight(self, orders: DataFrame, lines: DataFrame) -> DataFrame:
+        added = contested(self.store.customers.batch(self.batch_id), self.store.customers.read())
+        if added.isEmpty():
+            return orders
+        run = F.min(F.struct("uploaded_at", "src_file")).alias("run")
+        orders = lookup_measured(orders, lines.groupBy(*UPLOAD).agg(run), *UPLOAD)
+        return mark_premature(orders, added.join(lines.groupBy(*BUYER).agg(run), list(BUYER)))
+
     def _report(self, stage: str, tally: Tally) -> Report:
-        report = tally.read()
-        log.info("Batch %s, %s: %s", self.batch_id, stage, report)
-        return report
+        return log_report(f"Batch {self.batch_id}, {stage}", tally.read())
 
 
 def ingest_exports(exports: Exports, batch: Batch, destination: Table, run_at: datetime | None = None) -> Report:
     """Ingest ``exports`` as one batch, and return what was added and what the manifest left out.
 
-    A failing stage fails the run, and the manifest comes last, so an unfinished batch is never published. Running
-    the batch again finishes it under its original run time. ``run_at`` defaults to the time at the warehouse.
+    The exports are read and cleaned once. A failing stage fails the run, and the manifest comes last, so an
+    unfinished batch is never published. Running the batch again finishes it under its original run time. ``run_at``
+    defaults to the time at the warehouse.
     """
     run_at = batch.earlier_run_time() or run_at or datetime.now(ZoneInfo(WAREHOUSE_TIME_ZONE))
-    return batch.book(export_lines(exports, run_at)) | batch.publish(destination)
+    return batch.book(spool(export_lines(exports, run_at))) | batch.publish(destination)
 
 
 def dry_run_batch(spark: SparkSession, data_dir: str, batch_id: str) -> Batch:

@@ -15,6 +15,7 @@ from packhouse.operators.joins import lookup_measured, narrowed_to
 from packhouse.operators.picks import first_per_key, first_sheet_rows
 from packhouse.plans.catalogue import Catalogue
 from packhouse.schemas import ARRIVAL, CUSTOMER_FIELDS, DELIVERIES, MONEY, ORDERS
+from packhouse.session import checkpoint
 
 # A customer is a mobile number, as exact text, on one platform.
 BUYER = ("customer_mobile", "platform")
@@ -56,6 +57,21 @@ def with_customer_key(lines: DataFrame, customers: DataFrame) -> DataFrame:
     return found.withColumn("customer_key", F.coalesce("customer_key", customer_key()))
 
 
+def contested(added: DataFrame, customers: DataFrame) -> DataFrame:
+    """Those of the ``added`` customers whose key a hand-edited row gives to the orders of another mobile as well."""
+    edited = clean_cells(customers, [*BUYER, "customer_key"]).where(F.col("customer_key") != customer_key())
+    return checkpoint(added.join(edited.select("customer_key"), "customer_key", "left_semi"))
+
+
+def mark_premature(orders: DataFrame, added: DataFrame) -> DataFrame:
+    """Add is_premature to orders that several runs have booked at once. Both frames say in ``run`` which run it was.
+
+    Such an order has the key of a ``contested`` customer who was only added by a later run, and must not know them.
+    """
+    found = lookup_measured(orders, added.selectExpr("customer_key", "run AS known_from"), "customer_key")
+    return found.withColumn("is_premature", F.expr("coalesce(run < known_from, false)")).drop("run", "known_from")
+
+
 def order_rows(lines: DataFrame, customers: DataFrame, catalogue: Catalogue, also: Sequence[str] = ()) -> DataFrame:
     """Return exactly one order row per line, followed by the line's ``also`` columns."""
     platform = F.col("platform")

@@ -5,9 +5,10 @@ from dataclasses import replace
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from packhouse.jobs import maintenance, publish
-from packhouse.jobs.ingest import Batch, ingest_exports, manifest_table
+from packhouse.jobs.ingest import Batch, ingest_batch, ingest_exports, manifest_table
 from packhouse.jobs.quarantine import screen_exports
 from packhouse.jobs.uploads import ingest_folder, rejects_table
 from packhouse.marketplaces import COUPANG
@@ -18,7 +19,7 @@ from packhouse.plans.manifest import latest_manifest, shipping_manifest_order_ma
 from packhouse.sources.store import STORE_TABLES, Store
 from packhouse.sources.tables import read_exports, read_table
 from tests.support import example
-from tests.support.tables import MORNING, assert_same_rows, data_files, tuples, write_tables
+from tests.support.tables import MORNING, assert_same_rows, data_files, measured, tuples, write_tables
 from tests.support.workbooks import drop, export_workbook
 
 
@@ -198,3 +199,27 @@ def test_every_export_row_lands_whole_in_exactly_one_table(spark, tmp_path, awkw
         faulty = quarantined.where(quarantined.platform == market.label).select(*export.columns).collect()
         accepted = spark.read.parquet(f"{tmp_path}/screened/verdict=accepted").where(f"export = '{market.table}'")
         assert_same_rows(faulty + accepted.select(*export.columns).collect(), export.collect())
+
+
+def test_a_replay_with_more_buyers_keeps_sheet_rows_unique(exports, batch):
+    lines = export_lines(exports, example.RUN_AT)
+    batch.add_customers(lines.where("customer_name = 'Lee'"))
+    replace(batch, batch_id="next").add_customers(lines.where("customer_name = 'Park'"))
+    batch.add_customers(lines)
+    added = batch.store.customers.read().where("batch_id IS NOT NULL")
+    assert tuples(added, "sheet_row", "customer_name") == [(4, "Lee"), (5, "Park"), (6, "Choi")]
+
+
+def test_an_export_is_read_once_and_its_faults_are_warned_of(spark, exports, batch, destination, caplog):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda row: reads.add(1) or True, "boolean").asNondeterministic()
+    ingest_exports({COUPANG: exports[COUPANG].where(counted("src_row"))}, batch, destination, example.RUN_AT)
+    assert reads.value == len(example.LINES)
+    warnings = " ".join(record.message for record in caplog.records if record.levelname == "WARNING")
+    assert "'malformed_numbers': 1" in warnings and "'no_sku': 1" in warnings and "new_customers" not in warnings
+
+
+def test_an_ingest_takes_few_jobs(spark, sample_dir):
+    with measured(spark) as work:
+        ingest_batch(spark, sample_dir)
+    assert work.jobs < 35
