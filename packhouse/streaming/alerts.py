@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packhouse.functions.times import as_instant, order_time, wall_clock
-from packhouse.operators.joins import lookup, lookup_measured
+from packhouse.operators.joins import lookup_measured
 from packhouse.operators.ordering import with_session_start
+from packhouse.operators.picks import last_per_key
 from packhouse.schemas import LINE_KEY, schema_of
+from packhouse.session import checkpoint
 from packhouse.sources.store import Table
 from packhouse.streaming.job import StreamJob
 
 PARTNER_WITHIN = timedelta(minutes=10)
 SESSION_GAP = timedelta(minutes=60)
 
+_SESSION = ("customer_key", "session_start")
 _END_OF_TIME = datetime(9999, 12, 31)
 
 
@@ -24,7 +27,8 @@ class UnpairedLines(StreamJob):
     """Raises an alert for each order row without its delivery row, and vice versa.
 
     This is an outer join of the two streams, each in recorded_at order. The watermark follows the slower stream,
-    so it does not matter which one runs ahead, and a row is only kept until its partner can no longer come.
+    so it does not matter which one runs ahead, and a row is only kept until its partner can no longer come. A row
+    that breaks the order by more than that is dropped, and counted in a warning.
     """
 
     feeds = ("store_orders", "store_deliveries")
@@ -70,11 +74,22 @@ class UnpairedLines(StreamJob):
         return self.alerts.read().drop("batch_id")
 
 
+def _hour(moment: str) -> Column:
+    """Numbers the stretches of ``SESSION_GAP``. Unlike a time without a zone, a number lets a scan skip files."""
+    return F.floor(F.unix_seconds(as_instant(F.col(moment))) / SESSION_GAP.total_seconds())
+
+
+def _by_hour(sessions: DataFrame, margin: int = 0) -> DataFrame:
+    hours = F.sequence(F.col("first_hour") - margin, F.col("last_hour") + margin)
+    return sessions.withColumn("hour", F.explode(hours))
+
+
 class BuyerSessions(StreamJob):
     """Finds the sessions in which a customer places several orders, each within an hour of the one before.
 
-    A row counts however late it is, and can bridge two sessions, so no watermark could ever close one. The job
-    keeps a compact log of order times instead, and replaces the sessions of just the customers in a micro-batch.
+    A row counts however late it is, and can bridge two sessions, so no watermark could ever close one. The job keeps
+    a compact log of order times instead. A micro-batch works out anew only the sessions that lie next to its rows,
+    and retires those that have become part of another, by a version without lines.
     """
 
     feeds = ("store_orders",)
@@ -82,12 +97,12 @@ class BuyerSessions(StreamJob):
 
     @property
     def order_times(self) -> Table:
-        columns = "customer_key STRING, order_key STRING, order_time TIMESTAMP_NTZ, count BIGINT"
+        columns = "customer_key STRING, order_key STRING, order_time TIMESTAMP_NTZ, hour BIGINT, count BIGINT"
         return self.table("order_times", columns)
 
     @property
     def sessions(self) -> Table:
-        times = "session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ"
+        times = "session_start TIMESTAMP_NTZ, session_end TIMESTAMP_NTZ, first_hour BIGINT, last_hour BIGINT"
         return self.table("sessions", f"customer_key STRING, {times}, order_count BIGINT, line_count BIGINT")
 
     def stream(self) -> DataFrame:
@@ -95,26 +110,39 @@ class BuyerSessions(StreamJob):
         return known.select("customer_key", "order_key", order_time().alias("order_time"))
 
     def write(self, rows: DataFrame, batch_id: str) -> None:
-        log = self.order_times
-        log.append(rows.groupBy(*rows.columns).count(), batch_id)
-        customers = log.batch(batch_id).select("customer_key").distinct()
-        touched = lookup_measured(log.read(), customers, "customer_key", how="left_semi")
+        log, place = self.order_times, ("customer_key", "hour")
+        log.append(rows.groupBy(*rows.columns, _hour("order_time").alias("hour")).count(), batch_id)
+        new = log.batch(batch_id).select(*place)
+        if (earliest := new.select(F.min("hour")).first()[0]) is None:
+            return
+
+        recent = self._current(self.sessions.read().where(f"batch_id < '{batch_id}' AND last_hour >= {earliest - 1}"))
+        beside = lookup_measured(_by_hour(recent, margin=1), new.distinct(), *place, how="left_semi")
+        touched = checkpoint(beside.drop("hour").distinct())
+        earliest = touched.select(F.least(F.min("first_hour"), F.lit(earliest))).first()[0]
+        hours = _by_hour(touched).select(*place).union(new).distinct()
+        times = lookup_measured(log.read().where(F.col("hour") >= earliest), hours, *place, how="left_semi")
         sessions = (
-            with_session_start(touched, "customer_key", "order_time", SESSION_GAP)
-            .groupBy("customer_key", "session_start")
+            with_session_start(times, "customer_key", "order_time", SESSION_GAP)
+            .groupBy(*_SESSION)
             .agg(
                 F.max("order_time").alias("session_end"),
+                F.min("hour").alias("first_hour"),
+                F.max("hour").alias("last_hour"),
                 F.count_distinct("order_key").alias("order_count"),
                 F.sum("count").alias("line_count"),
             )
         )
-        self.sessions.append(sessions.where(F.col("order_count") > 1), batch_id)
+        retired = touched.withColumn("line_count", F.lit(0))
+        self.sessions.append(last_per_key(sessions.unionByName(retired), _SESSION, ["line_count"]), batch_id)
 
     def result(self) -> DataFrame:
-        # Sessions only ever grow or merge, so a customer who had one has one in every later version.
-        versions = self.sessions.read()
-        newest = versions.groupBy("customer_key").agg(F.max("batch_id").alias("batch_id"))
-        return lookup(versions, newest, "customer_key", "batch_id", how="left_semi").drop("batch_id")
+        sessions = self._current(self.sessions.read()).where("order_count > 1")
+        return sessions.select(*_SESSION, "session_end", "order_count", "line_count")
+
+    @staticmethod
+    def _current(versions: DataFrame) -> DataFrame:
+        return last_per_key(versions, _SESSION, ["batch_id"]).where("line_count > 0").drop("batch_id")
 
 
 def stream_unpaired_lines(spark: SparkSession, data_dir: str) -> DataFrame:

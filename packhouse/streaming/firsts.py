@@ -1,25 +1,43 @@
 """Letting each customer and each order through once.
 
 Spark's streaming ``dropDuplicates`` keeps an arbitrary row of a micro-batch, not the first to arrive. These jobs
-choose by arrival order instead, and use the table that they have written so far as their memory. Each
-marketplace's files must arrive in upload order.
+keep each key's first arrival in streaming state instead, which starts with the keys that the store has at the job's
+first start. So a micro-batch reads and writes only what it brings. Each marketplace's files must arrive in upload
+order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from packhouse.operators.joins import lookup, narrowed_to, union_all
-from packhouse.plans.booking import BUYER, BUYER_DETAILS, new_customers
+from packhouse.functions.keys import customer_key
+from packhouse.operators.joins import lookup
+from packhouse.plans.booking import BUYER, BUYER_DETAILS
 from packhouse.schemas import ARRIVAL, CUSTOMER_FIELDS, SOURCE, schema_of
 from packhouse.session import cached
-from packhouse.sources.store import Table
+from packhouse.sources.files import ANY_FILE_AGE, exists
+from packhouse.sources.store import MARK_SUCCESS, Table
 from packhouse.sources.tables import read_table
 from packhouse.streaming.job import StreamJob
 
 
-class NewCustomers(StreamJob):
+class _Firsts(StreamJob):
+    output_mode = "update"
+
+    def grouped_with_stored(self, lines: DataFrame, table: str, keys: Sequence[str]) -> GroupedData:
+        """Group the lines together with a store table's keys, which arrive once and have ``is_stored`` set."""
+        folder = f"{self.work_dir}/stored_keys"
+        if not exists(self.spark, f"{folder}/_SUCCESS"):
+            stored = read_table(self.spark, self.data_dir, table).select(*keys)
+            stored.write.options(**MARK_SUCCESS).mode("append").parquet(folder)
+        seed = self.spark.readStream.options(**ANY_FILE_AGE).schema(schema_of(*keys)).parquet(folder)
+        return lines.unionByName(seed.withColumn("is_stored", F.lit(True)), allowMissingColumns=True).groupBy(*keys)
+
+
+class NewCustomers(_Firsts):
     """Announces each buyer who is not stored yet once, with the details and order key of their first line."""
 
     @property
@@ -27,19 +45,23 @@ class NewCustomers(StreamJob):
         return self.table("new_customers", schema_of(*CUSTOMER_FIELDS, "first_order_key"))
 
     def stream(self) -> DataFrame:
-        return self.arriving_lines().select(*ARRIVAL, *BUYER_DETAILS, F.col("order_key").alias("first_order_key"))
+        # In a stream this is the micro-batch's time, which the checkpoint keeps for when it is run again.
+        lines = self.arriving_lines().withColumn("batch_time", F.current_timestamp())
+        buyers = self.grouped_with_stored(lines, "store_customers", BUYER).agg(
+            F.min(F.struct(*ARRIVAL, *BUYER_DETAILS, F.col("order_key").alias("first_order_key"))).alias("first"),
+            F.expr("count(is_stored) = 0 AND min(batch_time) = max(batch_time) AS is_new"),
+        )
+        first_lines = buyers.where("is_new").select("first.*")
+        return first_lines.withColumn("customer_key", customer_key()).select(*self.announced.schema.names)
 
     def write(self, rows: DataFrame, batch_id: str) -> None:
-        tables = (read_table(self.spark, self.data_dir, "store_customers"), self.announced.without(batch_id))
-        known = union_all(table.select(*BUYER) for table in tables)
-        with cached(rows) as lines:
-            self.announced.append(new_customers(lines, known, also=["first_order_key"]), batch_id)
+        self.announced.append(rows, batch_id)
 
     def result(self) -> DataFrame:
         return self.announced.read().drop("batch_id")
 
 
-class FirstUploads(StreamJob):
+class FirstUploads(_Firsts):
     """Passes all lines of an order's first upload, and drops later uploads and the orders that are stored already."""
 
     @property
@@ -47,22 +69,18 @@ class FirstUploads(StreamJob):
         return self.table("passed", schema_of("order_key", *SOURCE, "option_id", "order_qty"))
 
     def stream(self) -> DataFrame:
-        return self.arriving_lines().select(*self.passed.schema.names)
+        """A micro-batch's lines, and a row with the first upload of each of their orders that is not stored."""
+        lines = self.arriving_lines().select(*self.passed.schema.names)
+        orders = self.grouped_with_stored(lines, "store_orders", ["order_key"]).agg(
+            F.min(F.struct("uploaded_at", "src_file")).alias("first_upload"), F.count("is_stored").alias("stored")
+        )
+        return lines.unionByName(orders.where("stored = 0").drop("stored"), allowMissingColumns=True)
 
     def write(self, rows: DataFrame, batch_id: str) -> None:
-        upload = F.struct("uploaded_at", "src_file")
-        with cached(rows) as lines:
-            stored = narrowed_to(read_table(self.spark, self.data_dir, "store_orders"), lines, "order_key")
-            # Lines passed earlier take part, so that the rest of an upload that was cut in two passes as well.
-            earlier = narrowed_to(self.passed.without(batch_id), lines, "order_key")
-            first_uploads = (
-                lines.unionByName(earlier)
-                .groupBy("order_key")
-                .agg(F.min(upload).alias("first_upload"))
-                .join(stored.select("order_key").distinct(), "order_key", "left_anti")
-            )
-            passing = lookup(lines, first_uploads, "order_key", how="inner").where(upload == F.col("first_upload"))
-            self.passed.append(passing.drop("first_upload"), batch_id)
+        with cached(rows):
+            orders = rows.where("first_upload IS NOT NULL").select("order_key", "first_upload.*")
+            lines = rows.where("first_upload IS NULL").drop("first_upload")
+            self.passed.append(lookup(lines, orders, *orders.columns, how="left_semi"), batch_id)
 
     def result(self) -> DataFrame:
         return self.passed.read().drop("batch_id")

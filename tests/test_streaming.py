@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import os
 import random
+import time
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from packhouse.jobs.ingest import dry_run_batch, manifest_table
+from packhouse.jobs.uploads import ingest_folder, rejects_table
 from packhouse.marketplaces import COUPANG
 from packhouse.plans.manifest import latest_manifest
+from packhouse.streaming import job as streaming_job
 from packhouse.streaming.alerts import BuyerSessions, UnpairedLines
 from packhouse.streaming.firsts import FirstUploads, NewCustomers
 from packhouse.streaming.ingest import IncrementalIngest, WorkbookOrders
 from packhouse.streaming.running import HourlySales, OrderStatus, SkuDemand
 from tests.support import example
-from tests.support.tables import MORNING, arrow_table, assert_matches_sql, tuples, write_tables
+from tests.support.tables import MORNING, arrow_table, assert_matches_sql, measured, tuples, write_tables
 from tests.support.workbooks import drop, export_workbook
 
 IN_ARRIVAL_ORDER = {
@@ -34,10 +39,11 @@ IN_ANY_ORDER = {
 JOBS = IN_ARRIVAL_ORDER | IN_ANY_ORDER
 
 
-def arrive(tmp_path, table, rows):
+def arrive(tmp_path, table, rows, days_old=0):
     folder = tmp_path / "feeds" / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(rows, folder / f"{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(rows, path := folder / f"{len(list(folder.iterdir()))}.parquet")
+    os.utime(path, (0, time.time() - days_old * 86_400))
 
 
 def new_job(kind, spark, tmp_path, data_dir):
@@ -58,7 +64,7 @@ def crash_before_commit(job, monkeypatch):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_cuts_and_a_crash_do_not_change_the_result(spark, tmp_path, awkward_dir, monkeypatch, name):
+def test_cuts_old_file_dates_and_a_crash_do_not_change_the_result(spark, tmp_path, awkward_dir, monkeypatch, name):
     job, rng, pieces = new_job(JOBS[name], spark, tmp_path, awkward_dir), random.Random(1), {}
     for number, feed in enumerate(job.feeds):
         rows = pq.read_table(f"{awkward_dir}/{feed}.parquet")
@@ -71,7 +77,7 @@ def test_cuts_and_a_crash_do_not_change_the_result(spark, tmp_path, awkward_dir,
 
     for step in range(3):
         for feed in job.feeds:
-            arrive(tmp_path, feed, pieces[feed][step])
+            arrive(tmp_path, feed, pieces[feed][step], days_old=30 * step)
         if step == 1:
             crash_before_commit(job, monkeypatch)
             continue
@@ -96,11 +102,12 @@ def test_a_running_ingest_feeds_the_store_itself_from_a_single_marketplace(spark
         assert tuples(manifest, *example.MANIFEST_COLUMNS) == example.MANIFEST
 
 
-def test_a_file_without_a_column_stops_the_stream_until_it_is_corrected(spark, tmp_path):
+@pytest.mark.parametrize("column", ["quantity", "message", "src_row"])
+def test_a_file_without_a_column_stops_the_stream_until_it_is_corrected(spark, tmp_path, column):
     job = new_job(SkuDemand, spark, tmp_path, write_tables(tmp_path / "data", **example.TABLES))
     export = arrow_table(COUPANG.table, example.LINES)
-    arrive(tmp_path, COUPANG.table, export.drop_columns("quantity"))
-    with pytest.raises(StreamingQueryException, match="lacks the column quantity"):
+    arrive(tmp_path, COUPANG.table, export.drop_columns(column))
+    with pytest.raises(StreamingQueryException, match=f"lacks the column {column}"):
         job.catch_up()
     assert job.result().isEmpty()
 
@@ -139,3 +146,95 @@ def test_each_workbook_is_booked_once_and_bad_ones_are_set_aside(spark, tmp_path
     rejected = dict(tuples(job.rejects.read(), "src_file", "status"))
     assert rejected == {"cut.xlsx": "unreadable", "empty.xlsx": "unreadable"}
     assert job.rejects.read().count() == 2
+
+
+def test_files_that_spark_passes_over_are_picked_up_while_the_stream_runs(spark, tmp_path, configure):
+    def wait_for(rows):
+        deadline = time.monotonic() + 120
+        while rows().isEmpty():
+            assert time.monotonic() < deadline and query.isActive
+            time.sleep(0.5)
+
+    def land(name, content):
+        drop(job.feed_dir, "쿠팡", MORNING, ".unfinished", content)
+        (path := next(tmp_path.rglob(".unfinished"))).rename(path.with_name(name))
+
+    configure({"spark.sql.streaming.noDataProgressEventInterval": "2s"})
+    job = new_job(WorkbookOrders, spark, tmp_path, write_tables(tmp_path / "data", **example.TABLES))
+    query = job.start(processingTime="200 milliseconds")
+    try:
+        land("empty.xlsx", b"")
+        wait_for(job.rejects.read)
+        land("_b.xlsx", export_workbook(COUPANG, example.LINES))
+        wait_for(job.result)
+    finally:
+        query.stop()
+    job.catch_up()
+    assert tuples(job.result(), "src_file", "src_row") == [("_b.xlsx", row) for row in range(2, 7)]
+    assert tuples(job.rejects.read(), "src_file", "status") == [("empty.xlsx", "unreadable")]
+
+
+@pytest.mark.parametrize("grouping", ["one by one", "one micro-batch", "one folder"])
+def test_a_run_knows_no_customer_that_a_later_run_adds(spark, tmp_path, grouping):
+    edited = {"customer_key": " 010-1_쿠팡", "customer_mobile": "010-2", "platform": "쿠팡"}
+    data_dir = write_tables(tmp_path / "data", **example.TABLES | {"store_customers": [edited]})
+    lines = [
+        example.line("1", "Old", "010-2", "P1", "소", "1", "1", "A") | {"src_file": "z"},
+        example.line("2", "New", "010-1", "P1", "소", "1", "1", "B") | {"src_file": "a", "uploaded_at": example.RUN_AT},
+    ]
+    if grouping == "one folder":
+        for moment, line in zip((MORNING, MORNING + timedelta(microseconds=1)), lines):
+            drop(tmp_path / "drop", "쿠팡", moment, line["src_file"], export_workbook(COUPANG, [line]))
+        manifests = manifest_table(spark, f"{tmp_path}/manifests", per=["src_file"])
+        batch, rejects = dry_run_batch(spark, data_dir, "all"), rejects_table(spark, f"{tmp_path}/rejects")
+        ingest_folder(f"{tmp_path}/drop", batch, manifests, rejects)
+    else:
+        job = new_job(IncrementalIngest, spark, tmp_path, data_dir)
+        for arriving in [lines] if grouping == "one micro-batch" else [lines[:1], lines[1:]]:
+            arrive(tmp_path, COUPANG.table, arrow_table(COUPANG.table, arriving))
+            job.catch_up()
+        manifests = job.manifests
+    assert tuples(manifests.read(), "address", "customer_name") == [("B", "New")]
+
+
+@pytest.mark.parametrize("kind", [NewCustomers, FirstUploads, BuyerSessions, IncrementalIngest])
+def test_a_small_micro_batch_does_not_pay_for_a_long_history(spark, tmp_path, kind):
+    def row(number):
+        moment, mobile = MORNING + timedelta(days=number // 500), str(number if kind is NewCustomers else 0)
+        line = example.line(str(number), "Agent", mobile, "P1", "소", "1", "1", str(number))
+        return line | {"order_key": str(number), "customer_key": "agent", "uploaded_at": moment, "recorded_at": moment}
+
+    history = [row(number) for number in range(3000)]
+    job = new_job(kind, spark, tmp_path, write_tables(tmp_path / "data", **example.TABLES, store_orders=history))
+    feed = "store_orders" if kind is BuyerSessions else COUPANG.table
+    arrive(tmp_path, feed, arrow_table(feed, history))
+    job.catch_up()
+    before = job.result().count()
+
+    arrive(tmp_path, feed, arrow_table(feed, [row(3000), row(3001)]))
+    with measured(spark) as work:
+        job.catch_up()
+    assert 0 < work.rows_read < 300 and 0 < work.rows_written < 30
+    assert job.result().count() == before + (1 if kind is BuyerSessions else 2)
+
+
+def test_a_result_table_does_not_grow_with_its_changes(spark, tmp_path, empty_dir, monkeypatch):
+    monkeypatch.setattr(streaming_job, "FOLD_FROM_BATCHES", 2)
+    job = new_job(OrderStatus, spark, tmp_path, empty_dir)
+    for number in range(4):
+        change = {"order_id": "1", "order_status": str(number), "src_row": number}
+        arrive(tmp_path, "naver_export", arrow_table("naver_export", [change]))
+        if number == 2:
+            crash_before_commit(job, monkeypatch)
+        job.catch_up()
+    assert tuples(job.result(), "first_status", "current_status", "line_count") == [("0", "3", 4)]
+    assert job.table("result", job.columns).read().count() <= 2
+
+
+def test_a_row_that_comes_after_its_time_has_passed_is_warned_of(spark, tmp_path, empty_dir, caplog):
+    job = new_job(UnpairedLines, spark, tmp_path, empty_dir)
+    job.send_heartbeat(MORNING + timedelta(hours=1))
+    job.catch_up()
+    arrive(tmp_path, "store_orders", arrow_table("store_orders", [{"order_key": "late"}]))
+    job.catch_up()
+    assert "1 rows came after their time had passed" in caplog.text
