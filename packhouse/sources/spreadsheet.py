@@ -1,18 +1,20 @@
 """Moving in from a shared spreadsheet: CSV dumps of its sheets become typed tables.
 
-The sheets have Korean headers, hold nothing but text, and leave the order of rows implicit.
+The sheets have Korean headers, hold nothing but text, and leave the order of rows implicit. A CSV file with multi-line
+cells is read by one task, so a large dump must come as several files, which continue each other in name order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from packhouse.functions.text import scrub_sql, strip_sql
-from packhouse.operators.joins import lookup
+from packhouse.operators.joins import lookup, lookup_measured
 from packhouse.operators.ordering import with_position
 from packhouse.schemas import FIRST_SHEET_ROW, TABLES, SchemaError
+from packhouse.session import spool
 from packhouse.sources.sheets import read_csv
 
 # The sheets' header for each column. Spaces in headers are not significant.
@@ -72,30 +74,47 @@ def _typed(field: T.StructField) -> Column:
     return F.expr(text).try_cast(field.dataType).alias(field.name)
 
 
-def _with_line_positions(rows: DataFrame) -> DataFrame:
-    """The sheets do not say which export line a row came from, so an order's n-th rows in both are made to pair."""
-    numbered = with_position(rows, ["order_key", "sheet_row"])
-    starts = numbered.groupBy("order_key").agg(F.min("position").alias("start"))
-    return lookup(numbered, starts, "order_key").selectExpr(
-        "*", "'sheet:' || order_key AS src_file", "position - start + 1 AS src_row"
-    )
+def read_dump(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Return the typed cells of a dump, with each row's ``place``, which sorts in the order of the sheet.
 
-
-def read_sheet(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read the dump of one sheet as the rows of ``table``. Several files continue each other in name order.
-
-    Columns are found by header, and others are ignored. Order and delivery rows without an order key are dropped.
+    Columns are found by header, and others are ignored.
     """
-    schema, dump = TABLES[table], read_csv(spark, path)
+    fields, dump = [field for field in TABLES[table] if field.name in HEADERS], read_csv(spark, path)
     found = {"".join(header.split()): header for header in dump.columns}
-    wanted = {name: "".join(HEADERS[name].split()) for name in schema.names if name in HEADERS}
+    wanted = {field.name: "".join(HEADERS[field.name].split()) for field in fields}
     if missing := [HEADERS[name] for name, header in wanted.items() if header not in found]:
         raise SchemaError(f"The dump of {table} lacks the headers {missing}.")
 
-    # A file with multi-line cells is never split, so within it this id rises with the row.
-    place = F.struct("_metadata.file_path", F.monotonically_increasing_id()).alias("place")
+    # A file with multi-line cells is never split, so within it this id rises by one with each row.
+    place = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("id")).alias("place")
     cells = dump.select(place, *(F.col(f"`{found[header]}`").alias(name) for name, header in wanted.items()))
-    rows = with_position(cells, ["place"], "sheet_row", FIRST_SHEET_ROW).drop("place")
-    if "src_row" in schema.names:
-        rows = _with_line_positions(rows.where("order_key != ''"))
-    return rows.select(*map(_typed, schema))
+    return spool(cells.select("place", *map(_typed, fields)))
+
+
+def _with_sheet_rows(rows: DataFrame) -> DataFrame:
+    """Number the rows from the sizes of the files before theirs, which needs no sort."""
+    files = rows.groupBy("place.file_path").agg(F.min("place.id").alias("first_id"), F.count("*").alias("size"))
+    shift = F.sum("size").over(Window.orderBy("file_path")) - F.col("size") - F.col("first_id") + FIRST_SHEET_ROW
+    shifted = lookup_measured(rows.select("*", "place.*"), files.select("file_path", shift.alias("shift")), "file_path")
+    return shifted.withColumn("sheet_row", F.col("id") + F.col("shift"))
+
+
+def with_line_positions(rows: DataFrame) -> DataFrame:
+    """Add src_file and src_row, so that an order's n-th rows with one time pair across the two sheets.
+
+    Each upload is numbered on its own, so one that lacks its deliveries does not shift the next.
+    """
+    rows = rows.withColumn("src_file", F.concat_ws(":", F.lit("sheet"), "recorded_at", "order_key"))
+    numbered = with_position(rows, [F.xxhash64("src_file"), "src_file", "place"])
+    starts = numbered.groupBy("src_file").agg(F.min("position").alias("start"))
+    return lookup(numbered, starts, "src_file").withColumn("src_row", F.expr("position - start + 1"))
+
+
+def read_sheet(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read the dump of one sheet as the rows of ``table``. Order and delivery rows without an order key are dropped.
+
+    If those two sheets were stamped separately, import them together with ``jobs.history.import_history``.
+    """
+    rows, columns = read_dump(spark, path, table), TABLES[table].names
+    placed = with_line_positions(rows.where("order_key != ''")) if "src_row" in columns else _with_sheet_rows(rows)
+    return placed.select(*columns)

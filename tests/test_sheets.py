@@ -7,12 +7,15 @@ from decimal import Decimal
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from packhouse.jobs.history import import_history, imported_lines
+from packhouse.jobs.publish import manifest_backfill, shipping_manifest
 from packhouse.schemas import DELIVERIES, ORDERS, SchemaError, schema_of
 from packhouse.sources.sheets import load_dumps, read_csv, write_csv
 from packhouse.sources.spreadsheet import HEADERS, read_sheet
-from packhouse.sources.store import Table
+from packhouse.sources.store import Store, Table
 from packhouse.sources.tables import read_table
-from tests.support.tables import assert_same_rows, tuples
+from tests.support import example
+from tests.support.tables import assert_same_rows, tuples, write_tables
 
 
 def test_any_cell_survives_the_round_trip(spark, tmp_path):
@@ -59,11 +62,45 @@ def test_an_order_sheet_gets_types_and_line_positions(spark, tmp_path):
         {"order_key": "1_쿠팡", "sale_amount": '"30,000"', "platform_fee": "3498.0000000000005", "order_qty": "2"},
         {"order_key": ""},
         {"order_key": "1_쿠팡", "sale_amount": "nan", "order_qty": "2개", "recorded_at": "2024-03-10 02:30:00"},
+        {"order_key": "1_쿠팡", "order_qty": "3", "recorded_at": "2024-03-10 02:30:00"},
     ]
     text = "\n".join(",".join(row.get(name, "") for name in names) for row in rows)
     (tmp_path / "orders.csv").write_bytes(text.encode())
     orders = read_sheet(spark, str(tmp_path), "store_orders")
     assert tuples(orders, "src_row", "sale_amount", "platform_fee", "order_qty", "recorded_at") == [
+        (1, Decimal(0), Decimal(0), None, datetime(2024, 3, 10, 2, 30)),
         (1, Decimal(30000), Decimal(3498), 2, None),
-        (2, Decimal(0), Decimal(0), None, datetime(2024, 3, 10, 2, 30)),
+        (2, Decimal(0), Decimal(0), 3, datetime(2024, 3, 10, 2, 30)),
     ]
+
+
+def test_separately_stamped_sheets_give_their_old_manifests(spark, tmp_path, caplog):
+    def dump(schema, columns, rows):
+        names = [name for name in schema.names if name in HEADERS]
+        filled = [
+            {"customer_key": "010-1_쿠팡", **dict(zip(columns, row)), "recorded_at": f"2024-12-10 {at}"}
+            for at, *row in rows
+        ]
+        path = tmp_path / f"{names[0]}.csv"
+        path.write_text("\n".join(",".join(row.get(name, "") for name in names) for row in [HEADERS, *filled]))
+        return str(path)
+
+    # Order 1 is uploaded twice, and the first time its delivery stage failed. Order 3's delivery comes far too late.
+    orders = [("08:00:00", "1", "O1", "9"), ("08:00:00", "3", "O1", "9"), ("09:00:00", "2", "O3", "1")]
+    orders += [("10:00:00", "1", "O1", "2"), ("10:00:00", "1", "O2", "1")]
+    deliveries = [("08:10:01", "3", "C"), ("09:10:00", "2", "B"), ("10:00:01", "1", "A"), ("10:00:01", "1", "Z")]
+    data_dir = write_tables(tmp_path / "data", **example.TABLES)
+    dumps = (
+        dump(ORDERS, ("order_key", "option_key", "order_qty"), orders),
+        dump(DELIVERIES, ("order_key", "address"), deliveries),
+    )
+
+    report = import_history(*dumps, Store.open(spark, data_dir), "sheets")
+    assert report == {"order_lines": 5, "delivery_lines": 4, "no_order": 1, "no_delivery": 2}
+    assert "'no_delivery': 2" in caplog.text
+    moved = imported_lines(Store.open(spark, data_dir), "sheets").where("address = 'B'")
+    stamps = datetime(2024, 12, 10, 9), datetime(2024, 12, 10, 9, 10)
+    assert tuples(moved, "recorded_at", "delivery_stamp") == [stamps]
+    parcels, latest = ("address", "sku_names", "sku_qtys"), [("A", "사과", "2"), ("Z", "사과\n배", "3\n1")]
+    assert tuples(shipping_manifest(spark, data_dir), *parcels) == latest
+    assert tuples(manifest_backfill(spark, data_dir), *parcels) == sorted([*latest, ("B", "배", "2")])
