@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,18 +16,29 @@ HORIZON_DAYS = 14
 # A day's weight in a SKU's level halves with every this many days of age, so the level follows the seasons.
 HALF_LIFE_DAYS = 14
 
-# The weekday profile is learnt from up to this many whole weeks, pooled over all SKUs.
-PROFILE_WEEKS = 26
+# The same for the weekday profile, which is pooled over all SKUs and changes slowly.
+PROFILE_HALF_LIFE_DAYS = 91
+
+# The shop was not trading between two order dates that lie further apart than this, as a stray date does.
+LONGEST_LULL_DAYS = 28
 
 
 def _weekday_profile(history: DataFrame) -> tuple[list[float], float]:
-    """Return the mean units for each ``age % 7``, and the decayed sum of those means over all days of history."""
-    days = min(history.select(F.max("age")).first()[0] or 0, 7 * PROFILE_WEEKS)
-    sums = dict(history.where(F.col("age") <= days).groupBy(F.col("age") % 7).agg(F.sum("units")).collect())
-    ages = range(1, days + 1)
+    """Return the weighted mean units for each ``age % 7``, and the decayed sum of those means over all trading days."""
+    units = dict(history.groupBy("age").agg(F.zeroifnull(F.sum("units"))).collect())
+    ages = [
+        age
+        for later, earlier in pairwise([0, *sorted(units)])
+        for age in range(later + 1 if later == 0 or earlier - later <= LONGEST_LULL_DAYS else earlier, earlier + 1)
+    ]
+    sums, weights = [0.0] * 7, [0.0] * 7
+    for age in ages:
+        weight = 0.5 ** (age / PROFILE_HALF_LIFE_DAYS)
+        sums[age % 7] += weight * units.get(age, 0)
+        weights[age % 7] += weight
     profile = [1.0] * 7
-    if days >= 7 and any(units > 0 for units in sums.values()):
-        profile = [max(sums.get(day, 0), 0) / sum(age % 7 == day for age in ages) for day in range(7)]
+    if ages[:7] == list(range(1, 8)) and max(sums) > 0:
+        profile = [max(total, 0) / weight for total, weight in zip(sums, weights)]
     return profile, sum(0.5 ** (age / HALF_LIFE_DAYS) * profile[age % 7] for age in ages)
 
 
@@ -33,7 +46,7 @@ def forecast(daily: DataFrame, age: Column) -> DataFrame:
     """Forecast (sku_key, order_date, units) rows for the days from a cut-off, learning only from earlier days.
 
     ``age`` is the number of days that a row lies before the cut-off. A forecast is the SKU's exponentially
-    weighted level times the weekday's factor. Days without a row count as 0.
+    weighted level times the weekday's factor. Trading days without a row count as 0.
     """
     daily = spool(daily.withColumn("age", age))
     history = daily.where(F.col("age") > 0)

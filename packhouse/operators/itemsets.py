@@ -20,7 +20,8 @@ def frequent_itemsets(baskets: DataFrame, min_count: int, max_size: int) -> Data
     """
     growing = baskets.select(F.slice("items", 1, 0).alias("itemset"), F.col("items").alias("later"), "count")
     levels = []
-    for _ in range(max_size):
+    for size in range(max_size):
+        growing = spool(growing) if size else growing
         grown = growing.select("*", F.posexplode("later").alias("index", "item")).select(
             F.array_append("itemset", F.col("item")).alias("itemset"),
             F.slice("later", F.col("index") + 2, F.size("later")).alias("later"),

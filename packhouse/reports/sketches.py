@@ -9,8 +9,9 @@ from packhouse.functions.numbers import total
 from packhouse.functions.times import month_text, order_date
 from packhouse.operators.cells import clean_cells
 from packhouse.operators.grouping import with_null_row
-from packhouse.operators.joins import union_all
+from packhouse.operators.joins import lookup_measured, union_all
 from packhouse.plans.stored import current_lines
+from packhouse.session import spool
 from packhouse.sources.tables import read_exports, read_table
 
 # 2^15 HyperLogLog buckets give a standard error of about 0.6%.
@@ -24,6 +25,9 @@ QUANTILE_ACCURACY = 2000
 # The share of a table's rows from which a value counts as heavy.
 HEAVY_SHARE = 0.0015
 
+# Three times as many as can be heavy, which leaves room for the sketch's error.
+HEAVY_CANDIDATES = 2000
+
 
 def _sketch(values: Column) -> Column:
     """Aggregate: a HyperLogLog sketch of the non-null values. They are hashed because it would skip ''."""
@@ -60,28 +64,37 @@ def approx_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of order value per marketplace, for setting free-shipping thresholds."""
     quantiles = F.percentile_approx("value", [percentile / 100 for percentile in PERCENTILES], QUANTILE_ACCURACY)
+    sold = current_lines(spark, data_dir).where("sale_amount IS NOT NULL")
+    values = spool(sold.groupBy("order_key", "platform").agg(F.sum("sale_amount").alias("value")).drop("order_key"))
+    estimates = values.groupBy("platform").agg(quantiles.alias("estimates"))
+
+    # The sketch works in doubles, which round very large amounts, so each estimate moves to the nearest real value.
+    gaps = (F.abs(F.col("value") - F.col("estimates")[index]) for index in range(len(PERCENTILES)))
+    nearest = F.array(*(F.min(F.struct(gap, "value"))["value"] for gap in gaps))
     return (
-        current_lines(spark, data_dir)
-        .where("sale_amount IS NOT NULL")
-        .groupBy("order_key", "platform")
-        .agg(F.sum("sale_amount").alias("value"))
+        lookup_measured(values, estimates, "platform", how="inner")
         .groupBy("platform")
-        .agg(F.count("*").alias("order_count"), F.map_from_arrays(F.lit(list(PERCENTILES)), quantiles).alias("values"))
+        .agg(F.count("*").alias("order_count"), F.map_from_arrays(F.lit(list(PERCENTILES)), nearest).alias("values"))
         .select("*", F.explode("values").alias("percentile", "order_value"))
         .select("platform", "percentile", "order_count", "order_value")
     )
 
 
 def heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The options, customers and addresses with an outsized share of all lines. The counts are exact."""
+    """The options, customers and addresses with an outsized share of all lines.
+
+    A frequent-items sketch names the candidates, and only those are counted, exactly.
+    """
 
     def heavy(table: str, column: str) -> DataFrame:
         rows = read_table(spark, data_dir, table)
+        sketch = f"approx_top_k(xxhash64({column}), {HEAVY_CANDIDATES}, {10 * HEAVY_CANDIDATES}).item"
+        candidates, total_rows = rows.selectExpr(sketch, "count(*)").first()
         return (
-            rows.groupBy(F.lit(column).alias("dimension"), F.col(column).alias("item"))
-            .agg(F.count("*").alias("line_count"))
-            .withColumn("total_rows", rows.select(F.count("*")).scalar())
-            .where(F.col("line_count") >= F.col("total_rows") * HEAVY_SHARE)
+            rows.where(f"xxhash64({column}) IN ({', '.join(f'{value}L' for value in candidates or [0])})")
+            .groupBy(F.lit(column).alias("dimension"), F.col(column).alias("item"))
+            .agg(F.count("*").alias("line_count"), F.lit(total_rows).cast("bigint").alias("total_rows"))
+            .where(F.col("line_count") >= total_rows * HEAVY_SHARE)
         )
 
     dimensions = {"option_key": "store_orders", "customer_key": "store_orders", "address": "store_deliveries"}

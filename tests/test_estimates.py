@@ -6,6 +6,7 @@ import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
 from fractions import Fraction
 from itertools import combinations
 
@@ -249,3 +250,27 @@ def test_people_are_recovered_after_their_phones_are_blanked(spark, tmp_path, sa
     both = Counter((found[key], people[key]) for key in people)
     assert np.mean([both[found[key], people[key]] / group[found[key]] for key in people]) > 0.98
     assert np.mean([both[found[key], people[key]] / person[people[key]] for key in people]) > 0.9
+
+
+def test_a_quantile_is_a_real_order_value_however_large(spark, tmp_path):
+    amount = Decimal("12345678901234.5678")
+    data_dir = write_tables(tmp_path, store_orders=[{"sale_amount": amount}])
+    assert tuples(QUERIES["approx_order_value_quantiles"](spark, data_dir), "order_value") == [(amount,)] * 5
+
+
+def forecasts_of(spark, rows):
+    """For (sku_key, age, units) rows, the first week's forecasts of SKU 'a'."""
+    cut_off = date(2024, 12, 2)
+    dated = [(sku, cut_off - timedelta(days=age), units) for sku, age, units in rows]
+    daily = spark.createDataFrame(dated, "sku_key STRING, order_date DATE, units BIGINT")
+    found = forecast(daily, F.datediff(F.lit(cut_off), "order_date")).where("sku_key = 'a'").orderBy("forecast_date")
+    return [row.forecast_units for row in found.take(7)]
+
+
+def test_a_stray_date_does_not_dilute_a_young_shops_forecast(spark):
+    assert forecasts_of(spark, [*(("a", age, 10) for age in range(1, 15)), ("b", 8500, 1)]) == pytest.approx([10] * 7)
+
+
+def test_the_weekday_profile_learns_from_all_history(spark):
+    forecasts = forecasts_of(spark, [("a", age, 100 if age > 200 and age % 7 == 0 else 10) for age in range(1, 400)])
+    assert forecasts[0] > 2 * max(forecasts[1:])
