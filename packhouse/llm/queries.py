@@ -20,6 +20,7 @@ from packhouse.llm.neighbours import nearest_neighbours
 from packhouse.llm.packing import pack_sequences
 from packhouse.llm.quality import QualityRules
 from packhouse.llm.secrets import BASE_RULES, find_secrets
+from packhouse.llm.staging import staged
 from packhouse.llm.suffixes import remove_repeats
 from packhouse.llm.token_files import TokenFiles
 from packhouse.llm.toxicity import screen
@@ -68,7 +69,7 @@ def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
     files = TokenFiles(spark, scratch_folder(spark, "tokens"))
     files.write(read_corpus_table(spark, data_dir), vocabulary_file(), FILE_END_ID)
     checksum = F.arrow_udf(_checksums, "long")
-    return files.documents().select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32"))
+    return staged(files.documents().select("doc_id", "start", "n_tokens", checksum("ids").alias("ids_crc32")))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

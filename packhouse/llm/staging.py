@@ -1,4 +1,4 @@
-"""Keeping the result of a heavy step, and giving its shuffle space back."""
+"""Running a heavy step in little memory, keeping its result, and giving its shuffle space back."""
 
 from __future__ import annotations
 
@@ -9,21 +9,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.session import spool
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+FRUGAL_SETTINGS = {
+    # Spark drops a write's shuffle files when it ends, and not at some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The default batches suit rows of a hundred bytes, not whole documents.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8000000",
+}
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop the shuffle files of each write in the block when it ends, not at some garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def frugally(spark: SparkSession) -> Iterator[None]:
+    """Run the actions of a block under ``FRUGAL_SETTINGS``."""
+    before = {name: spark.conf.get(name) for name in FRUGAL_SETTINGS}
     try:
+        for name, value in FRUGAL_SETTINGS.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def staged(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into a table in the shared folder, which outlives any executor."""
-    with releasing_shuffles(rows.sparkSession):
+    with frugally(rows.sparkSession):
         return spool(rows)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from packhouse.llm.arrays import text_slices, to_lists
 from packhouse.llm.shards import SHARD_BYTES, id_and_text
-from packhouse.llm.staging import releasing_shuffles
+from packhouse.llm.staging import frugally
 from packhouse.llm.tokenizing import shared_encoder
 from packhouse.operators.joins import lookup_small
 
@@ -93,7 +93,7 @@ class TokenFiles:
         order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
         in_order = docs.select(*id_and_text()).repartitionByRange(*order).sortWithinPartitions(*order)
         tokens = in_order.withColumn("shard", F.spark_partition_id()).mapInArrow(encode, _TOKENS)
-        with releasing_shuffles(self.spark):
+        with frugally(self.spark):
             tokens.write.options(**layout.options()).parquet(f"{self.path}/tokens")
 
         sizes = F.sum("n_tokens").alias("shard_tokens"), F.count("*").alias("shard_documents")
