@@ -88,7 +88,8 @@ def _measure_texts(texts: pa.Array) -> pa.Array:
 
 def _measured(docs: DataFrame, *carried: Column | str) -> DataFrame:
     """The statistics of each text, with its origin, and its point unless the base rule rejects it."""
-    measure = F.arrow_udf(_measure_texts, ", ".join(f"{name} long" for name in STATISTICS))
+    # Spark would run a deterministic function a second time, for a filter on its result.
+    measure = F.arrow_udf(_measure_texts, ", ".join(f"{name} long" for name in STATISTICS)).asNondeterministic()
     origin = F.struct(*(F.col(name).cast("string").alias(name) for name in ("lang", "source")))
     point = ", ".join(f"{formula} / {spread}D" for formula, spread in COORDINATES.items())
     rows = docs.select(*carried, origin.alias("origin"), measure(F.col("text").cast("string")).alias("statistics"))

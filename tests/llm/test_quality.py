@@ -10,6 +10,7 @@ import pytest
 from packhouse.llm.quality import STATISTICS, QualityRules
 from packhouse.llm.robust import chi_square_quantile, fast_mcd, fit_groups
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose, with_clashing_columns
+from tests.support.tables import plan_of
 
 CLEAN = [(number, prose(number, 60 + number % 200)) for number in range(150)]
 
@@ -52,7 +53,7 @@ def test_outliers_are_judged_within_their_own_language_and_source(spark):
     unplaced = [(None, prose(7, 90), None, None), (600, prose(8, 90), "en", "tiny"), CLEAN[1]]
     docs = with_clashing_columns(documents(spark, CLEAN + JUNK + TELEGRAMS + REPEATS + copies + unplaced))
     kept = QualityRules().filter(docs)
-    assert kept.columns == docs.columns
+    assert kept.columns == docs.columns and plan_of(kept).count("ArrowEvalPython") == 1
     assert bag(kept, "doc_id", "kept") == Counter((row[0], "extra") for row in CLEAN + TELEGRAMS + copies + unplaced)
 
 
