@@ -26,6 +26,8 @@ from packhouse.operators.joins import lookup_small
 # Weights are rounded to this many parts, unless they are whole numbers with a smaller sum. It also limits the sources.
 RESOLUTION = 1 << 17
 
+PLACE = ("weight", "block", "release", "deadline", "slot", "position", "selected")
+
 Source = str | None
 
 
@@ -90,13 +92,25 @@ class Mixer:
         (unique, and rising through the mix) and selected (whether it comes before the end). A source that is left out
         has nulls for all but block and selected.
         """
+        rows, own = self._placed(docs)
+        return rows.select(*(column for name, column in own.items() if name.lower() not in PLACE), *PLACE)
+
+    def mix(self, docs: DataFrame) -> DataFrame:
+        """Return the selected rows with their own columns, in the order of the mix."""
+        rows, own = self._placed(docs)
+        return rows.where("selected").orderBy("position").select(*own.values())
+
+    def _placed(self, docs: DataFrame) -> tuple[DataFrame, dict[str, Column]]:
+        """The rows with their ``PLACE``, and their own columns, which go by numbers meanwhile so that none clashes."""
+        aside = {name: f"own_{number}" for number, name in enumerate(docs.columns)}
         bits = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 1
         rows = docs.select(
-            F.struct("*").alias("row"),
-            F.struct(F.col("source").cast("string").alias("name")).alias("source"),
-            F.greatest(F.expr(self.size).cast("long"), F.lit(1)).alias("size"),
-            row_hash(self.seed).alias("order"),
-        ).withColumn("slice", F.shiftright("order", 64 - bits))
+            "*",
+            F.struct(F.col("source").cast("string").alias("name")),
+            F.greatest(F.expr(self.size).cast("long"), F.lit(1)),
+            row_hash(self.seed),
+        ).toDF(*aside.values(), "source", "size", "order")
+        rows = rows.withColumn("slice", F.shiftright("order", 64 - bits))
 
         # A source is numbered in slices of its random order, so that no window holds all of it.
         slices = staged(rows.groupBy("source", "slice").agg(F.sum("size").alias("slice_size")))
@@ -112,23 +126,14 @@ class Mixer:
         slot = f"(block DIV share * {period} + period_slot)"
         added = {
             "weight": f"share / {period}",
-            "block": "block",
             "release": f"block * {period} DIV share",
             "deadline": f"((block + 1) * {period} + share - 1) DIV share",
             "slot": slot,
             "position": f"{slot} * {self.block_size} + start % {self.block_size}",
             "selected": f"coalesce({slot} < {end}, false)",
         }
-        placed = rows.withColumn("row", F.col("row").dropFields(*added))
-        return placed.selectExpr("row.*", *(f"{formula} AS {name}" for name, formula in added.items()))
-
-    def mix(self, docs: DataFrame) -> DataFrame:
-        """Return the selected rows with their own columns, in the order of the mix."""
-        others = [name for name in docs.columns if name not in ("doc_id", "text", "source")]
-        aside = {name: f"other_{number}" for number, name in enumerate(others)}
-        sized = docs.select("*", F.expr(self.size)).toDF(*(aside.get(name, name) for name in docs.columns), "size")
-        scheduled = Mixer(self.weights, "size", self.block_size, self.seed).schedule(sized)
-        return scheduled.where("selected").orderBy("position").select(sized.columns[:-1]).toDF(*docs.columns)
+        placed = rows.withColumns({name: F.expr(formula) for name, formula in added.items()})
+        return placed, {name: F.col(number).alias(name) for name, number in aside.items()}
 
     def _plan(self, slices: DataFrame) -> tuple[int, int, DataFrame, DataFrame]:
         """The period, the slot at which the mix ends, and two tables of at most twice ``RESOLUTION`` rows."""

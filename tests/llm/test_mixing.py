@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from packhouse.llm.mixing import RESOLUTION, Mixer, earliest_deadline_first, whole_shares
 from tests.llm.corpora import ODD_ROWS, bag, documents, with_clashing_columns
+from tests.support.tables import plan_of
 
 SOURCES = ["hot"] * 600 + ["books"] * 200 + ["code"] * 99 + [None] * 40
 ROWS = [(number, "x" * (number % 20), "en", source) for number, source in enumerate(SOURCES)]
@@ -66,6 +67,12 @@ def test_by_default_only_large_sources_lose_rows_and_partitions_do_not_matter(sp
     assert Mixer().mix(documents(spark, ROWS, partitions=7)).collect() == mixed
 
 
+def test_a_schedule_that_is_read_without_texts_shuffles_none(spark, sample_dir):
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet").select("text", "doc_id", "source")
+    plan = plan_of(Mixer().schedule(docs).drop("text"))
+    assert "own_1" in plan and "own_0" not in plan
+
+
 @pytest.mark.parametrize("rows", [ODD_ROWS, []])
 def test_odd_rows_each_get_a_place_of_their_own(spark, rows):
     scheduled = Mixer().schedule(documents(spark, rows))
