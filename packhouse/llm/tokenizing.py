@@ -19,13 +19,23 @@ from packhouse.llm.arrays import bounds_of, text_slices, to_lists
 REMEMBERED_WORDS = 1_500_000
 
 _LOOKUP_BYTES = 6 << 20
-_ENCODE_BYTES = 1 << 12
+_ENCODE_BYTES = 1 << 13
 
-_SEPARATOR = "^"
+_SMALL = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 _CAPITAL, _LETTER, _MARKS = "[A-ZÀ-ÖØ-Þ]", "[A-Za-zÀ-ÖØ-öø-ÿ]", "[!#$%&*,.:;?]+"
 _PROBE = " It's  a\tProbe,\n\nof 12 3 wörds . ÉTÉ?! so;# it:$ be%&*. \r\n\x0b\x0c'll ( ́x )  한 글 "
 
 
+def _id_lists(texts: pa.Array, encode: Callable[[list[str]], list[list[int]]]) -> pa.Array:
+    """Encode a few texts at a time, so that their ids are Python objects only briefly."""
+    parts = []
+    for part in text_slices(texts, _ENCODE_BYTES):
+        ids = encode(part.to_pylist())
+        bounds = bounds_of(np.fromiter(map(len, ids), np.int64))
+        parts.append(to_lists(np.fromiter(chain.from_iterable(ids), np.int32), bounds))
+    return pa.concat_arrays(parts)
+
+
 def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
     """Encode each distinct word once, and join the ids of each text's words."""
     words = pc.ascii_split_whitespace(texts.cast(pa.string()))
@@ -58,8 +68,9 @@ class Encoder:
         probe = " ".join([_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())])
         expected, words = self._directly(pa.array([probe])).flatten(), pa.array(probe.split())
         self.works_by_word = self._directly(words).flatten().equals(expected)
-        self.ignores_spelling = self._directly(_plain_spelling(words)).flatten().equals(expected)
-        self._separator_ids = self._directly(pa.array([_SEPARATOR])).flatten().to_numpy()
+        self._model_letters = {ord(letter): self._as_the_model_sees(letter) for letter in _SMALL}
+        plain, respelt = pa.array([*_SMALL, _SMALL, _SMALL[::-1] * 9]), self._directly(_plain_spelling(words)).flatten()
+        self.ignores_spelling = respelt.equals(expected) and self._by_model(plain).equals(self._directly(plain))
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
         self._uses = np.zeros(0, np.int32)
@@ -74,21 +85,24 @@ class Encoder:
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     def _directly(self, texts: pa.Array) -> pa.Array:
-        parts = []
-        for part in text_slices(texts, _ENCODE_BYTES):
-            ids = [found.ids for found in self._tokenizer.encode_batch_fast(part.to_pylist(), add_special_tokens=False)]
-            bounds = bounds_of(np.fromiter(map(len, ids), np.int64))
-            parts.append(to_lists(np.fromiter(chain.from_iterable(ids), np.int32), bounds))
-        return pa.concat_arrays(parts)
-
-    def _in_one_text(self, words: pa.Array) -> pa.Array:
-        """Encode words as one text with a separator after each, which costs half as much as one by one."""
-        joined = "".join(f"{word} {_SEPARATOR} " for word in words.to_pylist())
-        ids = np.array(self._tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.int32)
-        ends = np.flatnonzero(np.isin(ids, self._separator_ids))
-        if len(self._separator_ids) != 1 or len(ends) != len(words):
-            return self._directly(words)
-        return to_lists(np.delete(ids, ends), np.concatenate([[0], ends - np.arange(len(ends))]))
+        def encode(some: list[str]) -> list[list[int]]:
+            return [found.ids for found in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+
+        return _id_lists(texts, encode)
+
+    def _by_model(self, words: pa.Array) -> pa.Array:
+        """Encode words of small letters with the model alone. Normalizing and splitting would cost three times more."""
+        tokenize, letters = self._tokenizer.model.tokenize, self._model_letters
+
+        def encode(some: list[str]) -> list[list[int]]:
+            return [[token.id for token in tokenize(word.translate(letters))] for word in some]
+
+        return _id_lists(words, encode)
+
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer is not None else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(letter)) if splitter is not None else letter
 
     def _by_word(self, texts: pa.Array) -> pa.Array:
         return _word_by_word(texts, self._respelt if self.ignores_spelling else self._look_up)
@@ -105,10 +119,12 @@ class Encoder:
         self._uses[known] += 1
         places = np.full(len(words), -1)
         places[wanted_as[known]] = known
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, *map(self._in_one_text, text_slices(new, _ENCODE_BYTES))])
-        self._words = pa.concat_arrays([self._words, new])
+        new = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(words.take(new), f"^[{_SMALL}]+$").to_numpy(False) & self.ignores_spelling
+        plain, others = words.take(new[is_plain]), words.take(new[~is_plain])
+        places[np.concatenate([new[is_plain], new[~is_plain]])] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._by_model(plain), self._directly(others)])
+        self._words = pa.concat_arrays([self._words, plain, others])
         self._uses = np.concatenate([self._uses, np.ones(len(new), np.int32)])
         return self._ids.take(places)
 
