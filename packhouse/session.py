@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -35,6 +36,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_transient_spools: ContextVar[list[str] | None] = ContextVar("transient_spools", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session set up for this library. Without ``master``, spark-submit's choice stands."""
@@ -78,9 +81,24 @@ def spool(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     path = scratch_folder(rows.sparkSession, "spool")
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    if (made := _transient_spools.get()) is not None:
+        made.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def transient_spools(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``spool`` writes inside a ``with`` block when it ends, so that a stream leaves none."""
+    made: list[str] = []
+    outer = _transient_spools.set(made)
+    try:
+        yield
+    finally:
+        _transient_spools.reset(outer)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached for the actions inside a ``with`` block. Lost blocks are recomputed."""

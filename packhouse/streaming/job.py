@@ -21,7 +21,7 @@ from packhouse.operators.joins import union_all
 from packhouse.operators.picks import last_per_key
 from packhouse.plans.lines import export_lines
 from packhouse.schemas import TABLES
-from packhouse.session import is_local, scratch_folder, side_by_side
+from packhouse.session import is_local, scratch_folder, side_by_side, transient_spools
 from packhouse.sources.files import ANY_FILE_AGE, make_folder, table_path
 from packhouse.sources.store import HISTORY_BATCH, Table
 from packhouse.sources.tables import EXPORT_TABLES, read_complete, watch_export_files
@@ -133,11 +133,15 @@ class StreamJob(ABC):
             _warn_of_dropped_rows(progress)
 
     def _start(self, **trigger: bool | str) -> StreamingQuery:
+        def write(rows: DataFrame, epoch: int) -> None:
+            with transient_spools(self.spark):
+                self.write(rows, f"{BATCH_PREFIX}{epoch:012d}")
+
         self.when_idle()
         writer = (
             self.stream()
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda rows, epoch: self.write(rows, f"{BATCH_PREFIX}{epoch:012d}"))
+            .foreachBatch(write)
             .option("checkpointLocation", f"{self.work_dir}/checkpoint")
             .trigger(**trigger)
         )

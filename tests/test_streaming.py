@@ -15,6 +15,8 @@ from packhouse.jobs.ingest import dry_run_batch, manifest_table
 from packhouse.jobs.uploads import ingest_folder, rejects_table
 from packhouse.marketplaces import COUPANG
 from packhouse.plans.manifest import latest_manifest
+from packhouse.session import shared_folder
+from packhouse.sources.files import children
 from packhouse.streaming import job as streaming_job
 from packhouse.streaming.alerts import BuyerSessions, UnpairedLines
 from packhouse.streaming.firsts import FirstUploads, NewCustomers
@@ -138,7 +140,9 @@ def test_each_workbook_is_booked_once_and_bad_ones_are_set_aside(spark, tmp_path
     crash_before_commit(job, monkeypatch)
     drop(job.feed_dir, "쿠팡", MORNING, "old.xlsx", content)
     drop(job.feed_dir, "쿠팡", MORNING, "empty.xlsx", b"")
+    scratch = set(children(spark, shared_folder(spark)))
     job.catch_up()
+    assert not any(name.startswith("spool") for name in set(children(spark, shared_folder(spark))) - scratch)
 
     booked = {"new.xlsx": example.RUN_AT, "old.xlsx": MORNING}
     wanted = [(name, row, moment) for name, moment in booked.items() for row in range(2, 7)]
