@@ -1,15 +1,20 @@
 """Telling every shard how often its fingerprints occur in the whole corpus.
 
-A shard counts its own fingerprints first, so even the most common one reaches its bucket once per shard. They travel
-as four bytes each, packed into one row per shard and bucket, and only the repeated ones travel back. Two
-fingerprints that agree in bucket and those four bytes are counted together: a count may be too high, but it is never
-too low, and all shards learn the same one.
+A shard counts its own fingerprints first. They reach their buckets as four bytes each, packed into one row per sender
+and bucket, and only the repeated ones travel back. Two fingerprints that agree in bucket and those four bytes are
+counted together: a count may be too high, but it is never too low, and all shards learn the same one.
+
+If each of a million shards wrote to each of a million buckets, every fingerprint would need a row of its own, and a
+common one would reach its bucket a million times. So beyond ``FAN_OUT`` buckets, packets go by way of *relays*. Each
+adds up what a group of senders has for a range of buckets, and later hands the totals back. The counts are the same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +23,10 @@ from pyspark.sql import DataFrame
 from packhouse.llm.arrays import from_binary, run_bounds, to_binary
 from packhouse.llm.shards import Shards
 
+# The most packets that a shard or relay sends.
+FAN_OUT = 1 << 15
+
+# The first two columns are sender and receiver, either of which may be a relay. An answer keeps its packet's values.
 _PACKETS = "shard long, bucket long, residues binary, counts binary"
 _LOW_HALF = (1 << 32) - 1
 
@@ -27,12 +36,19 @@ def _packets(shards: np.ndarray, buckets: np.ndarray, residues: np.ndarray, coun
         {
             "shard": shards.astype(np.int64),
             "bucket": buckets.astype(np.int64),
-            "residues": to_binary(residues.astype(np.uint32), bounds),
+            "residues": to_binary(residues, bounds),
             "counts": to_binary(np.minimum(counts, _LOW_HALF).astype(np.uint32), bounds),
         }
     ).filter(np.diff(bounds) > 0)
 
 
+def _answers(packets: pa.Table, residues: np.ndarray, totals: np.ndarray, bounds: np.ndarray) -> pa.Table:
+    """Of each packet the repeated fingerprints, with their totals."""
+    repeated = np.flatnonzero(totals > 1)
+    ends = packets["shard"].to_numpy(), packets["bucket"].to_numpy()
+    return _packets(*ends, residues[repeated], totals[repeated], np.searchsorted(repeated, bounds))
+
+
 def _add_up(packets: pa.Table) -> pa.Table:
     residues, bounds = from_binary(packets["residues"], np.uint32)
     counts, _ = from_binary(packets["counts"], np.uint32)
@@ -40,9 +56,59 @@ def _add_up(packets: pa.Table) -> pa.Table:
     order, equal = tagged.astype(np.uint32), run_bounds(tagged >> 32)
     totals = np.empty(len(residues), np.int64)
     totals[order] = np.repeat(np.add.reduceat(counts[order], equal[:-1], dtype=np.int64), np.diff(equal))
-    repeated = np.flatnonzero(totals > 1)
-    senders = packets["shard"].to_numpy(), packets["bucket"].to_numpy()
-    return _packets(*senders, residues[repeated], totals[repeated], np.searchsorted(repeated, bounds))
+    return _answers(packets, residues, totals, bounds)
+
+
+@dataclass(frozen=True)
+class _Hop:
+    """One shuffle on the way to the buckets. Each receiver serves that many ``senders`` and ``buckets``.
+
+    A key is a bucket in the high half, and four bytes of the fingerprint in the low half. A receiver's number is its
+    group of senders in the high half, and its range of buckets in the low half.
+    """
+
+    senders: int
+    buckets: int
+
+    def send(self, sender: int, group: int, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+        """Pack distinct, sorted keys. A bucket knows their high half, and a relay does not."""
+        receivers = (group // self.senders << 32) + (keys >> 32) // self.buckets
+        bounds = run_bounds(receivers)
+        residues = keys.astype(np.uint32) if self.buckets == 1 else keys
+        return _packets(np.full(len(bounds) - 1, sender), receivers[bounds[:-1]], residues, counts, bounds)
+
+    def forward(self, packets: pa.Table) -> pa.Table:
+        """Send on what a relay has received, each key once."""
+        relay = packets["bucket"][0].as_py()
+        keys, places = np.unique(from_binary(packets["residues"], np.uint64)[0], return_inverse=True)
+        return self.send(relay, relay >> 32, keys, np.bincount(places, from_binary(packets["counts"], np.uint32)[0]))
+
+    def hand_back(self, packets: pa.Table, answers: pa.Table) -> pa.Table:
+        """Answer what a relay has received, given the answers to what it sent on."""
+        keys, bounds = from_binary(packets["residues"], np.uint64)
+        return _answers(packets, keys, _totals(answers, keys, is_relayed=self.buckets > 1), bounds)
+
+
+def _totals(answers: pa.Table, keys: np.ndarray, is_relayed: bool) -> np.ndarray:
+    """Look keys up in the answers to one sender. One that is not there occurs once."""
+    if not len(answers):
+        return np.ones(len(keys), np.uint32)
+    answers = answers.sort_by("bucket")
+    known, bounds = from_binary(answers["residues"], np.uint64 if is_relayed else np.uint32)
+    if not is_relayed:
+        known = np.repeat(answers["bucket"].to_numpy().astype(np.uint64), np.diff(bounds)) << 32 | known
+    places = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return np.where(known[places] == keys, from_binary(answers["counts"], np.uint32)[0][places], 1)
+
+
+def _answered(packets: DataFrame, further: Sequence[_Hop]) -> DataFrame:
+    """The answers to packets that have those hops still ahead of them."""
+    received = packets.groupBy("bucket")
+    if not further:
+        return received.applyInArrow(_add_up, _PACKETS)
+    hop, *rest = further
+    answers = _answered(received.applyInArrow(lambda own: hop.forward(own), _PACKETS), rest)
+    return received.cogroup(answers.groupBy("shard")).applyInArrow(lambda own, back: hop.hand_back(own, back), _PACKETS)
 
 
 @dataclass(frozen=True)
@@ -50,27 +116,33 @@ class Census:
     """Counts 64-bit fingerprints in ``buckets`` groups, each of which one task holds whole."""
 
     buckets: int
+    fan_out: int = FAN_OUT
+
+    def __post_init__(self):
+        if self.fan_out < 2:
+            raise ValueError("The fan-out must be at least 2.")
 
     def take(self, shards: Shards, fingerprints: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Count what ``fingerprints`` gives for each shard, and return the mail that ``counts`` reads."""
+        first, *further = self._hops(shards.count)
 
         def announce(shard: int, documents: pa.Table) -> pa.Table:
-            keys, counts = np.unique(self._keys(fingerprints(documents)), return_counts=True)
-            bounds = run_bounds(keys >> 32)
-            return _packets(np.full(len(bounds) - 1, shard), keys[bounds[:-1]] >> 32, keys, counts, bounds)
+            return first.send(shard, shard, *np.unique(self._keys(fingerprints(documents)), return_counts=True))
 
-        return shards.apply(announce, _PACKETS).groupBy("bucket").applyInArrow(_add_up, _PACKETS)
+        return _answered(shards.apply(announce, _PACKETS), further)
 
     def counts(self, mail: pa.Table, fingerprints: np.ndarray) -> np.ndarray:
         """How often each of a shard's fingerprints occurs in the corpus, given that shard's mail."""
-        if not len(mail):
-            return np.ones(len(fingerprints), np.uint32)
-        mail = mail.sort_by("bucket")
-        residues, bounds = from_binary(mail["residues"], np.uint32)
-        known = np.repeat(mail["bucket"].to_numpy().astype(np.uint64), np.diff(bounds)) << 32 | residues
-        keys = self._keys(fingerprints)
-        places = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-        return np.where(known[places] == keys, from_binary(mail["counts"], np.uint32)[0][places], 1)
+        return _totals(mail, self._keys(fingerprints), is_relayed=self.buckets > self.fan_out)
+
+    def _hops(self, shards: int) -> list[_Hop]:
+        """As few hops as the fan-out allows, all equally wide."""
+        hops = next(hops for hops in count(1) if self.fan_out**hops >= self.buckets)
+        senders, receivers = (
+            next(width for width in count(math.floor(total ** (1 / hops))) if width**hops >= total)
+            for total in (shards, self.buckets)
+        )
+        return [_Hop(senders, receivers**ahead) for ahead in reversed(range(hops))]
 
     def _keys(self, fingerprints: np.ndarray) -> np.ndarray:
         return (fingerprints >> 32) * self.buckets >> 32 << 32 | fingerprints & _LOW_HALF

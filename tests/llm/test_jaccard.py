@@ -3,10 +3,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import pytest
 
+from packhouse.llm.census import Census
 from packhouse.llm.jaccard import JaccardJoin
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, bag, documents, prose, with_clashing_columns
 
@@ -93,6 +95,12 @@ def test_other_settings_without_any_broadcast(spark, nothing_is_small):
     assert bag(found) == components(rows, width=2, threshold=Fraction(9, 10))
 
 
+def test_relays_in_the_census_change_no_posting(docs, join, monkeypatch):
+    monkeypatch.setattr("packhouse.llm.jaccard.Census", partial(Census, fan_out=3))
+    relayed = JaccardJoin.of(docs, shard_bytes=300_000)
+    assert bag(relayed.postings) == bag(join.postings) and bag(relayed.rows) == bag(join.rows)
+
+
 def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     words, counted, linked = prose("base", 150).split(), [], JaccardJoin._linked
     edited = ([*words[: number % 150], f"w{number}", *words[number % 150 + 1 :]] for number in range(1500))

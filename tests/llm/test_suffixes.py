@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from functools import partial
 from itertools import groupby, pairwise
 from os.path import commonprefix
 
@@ -12,6 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from packhouse.llm.arrays import bounds_of
+from packhouse.llm.census import Census
 from packhouse.llm.sorted_runs import front_code, merge_runs
 from packhouse.llm.suffixes import remove_repeats
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose, with_clashing_columns
@@ -73,6 +75,12 @@ def test_repeats_are_those_of_brute_force_however_the_work_is_split(spark, lengt
     assert results_of(found) == brute_force(rows, length)
 
 
+def test_relays_in_the_census_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr("packhouse.llm.suffixes.Census", partial(Census, fan_out=3))
+    rows = patchwork(150)
+    assert results_of(remove_repeats(documents(spark, rows), shard_bytes=2500)) == brute_force(rows, 50)
+
+
 def test_odd_rows_and_many_copies(spark):
     rows = [*ODD_ROWS, (9100, "x" * 200_000), (9101, LONG_TEXT[5000:400_000])]
     rows += [(number, prose("copied", 40)) for number in range(200)]
