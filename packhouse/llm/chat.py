@@ -11,6 +11,8 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field, fields
+from itertools import groupby
+from operator import itemgetter
 from xml.sax.saxutils import escape, unescape
 
 import numpy as np
@@ -25,11 +27,14 @@ from packhouse.llm.tokenizing import shared_encoder
 
 PAGE_TURNS = 1024
 
-_PAGES_AT_ONCE = 512
+# Sorting by these columns, with nulls last, puts the pages in reading order.
+PAGE_ORDER = ("conv_id", "page", "overflow")
+
+_CHARS_AT_ONCE = 1 << 20
 _MARKERS_PER_TURN = 2
 
 _PAGES = (
-    "conv_id long, page long, text string, loss_spans array<struct<start: long, end: long>>, "
+    "conv_id long, page long, overflow long, text string, loss_spans array<struct<start: long, end: long>>, "
     "attachments array<struct<kind: string, uri: string, turn: long, offset: long, n_tokens: long>>, n_tokens long"
 )
 
@@ -149,6 +154,21 @@ class _Flattener:
         self.length += len(piece)
 
 
+_Page = tuple[int | None, int | None, int, _Flattener]
+
+
+def _a_few_at_a_time(pages: Iterator[_Page]) -> Iterator[list[_Page]]:
+    held, chars = [], 0
+    for page in pages:
+        held.append(page)
+        chars += page[-1].length
+        if chars >= _CHARS_AT_ONCE:
+            yield held
+            held, chars = [], 0
+    if held:
+        yield held
+
+
 def with_text_parts(turns: DataFrame) -> DataFrame:
     """Give turns of plain ``text`` the column ``parts``, replacing any that they have."""
     return turns.withColumn("parts", F.expr("array(struct('text' AS type, CAST(text AS string) AS text))"))
@@ -165,44 +185,45 @@ def format_chats(
 
     A part is a struct with a type, and those fields of ``Text``, ``Image``, ``Audio`` or ``Document`` that are known.
     Any other type is text. A conversation goes on in a new row, or *page*, after every ``page_turns`` turn numbers,
-    so an endless one is spread over many tasks and loses nothing.
+    so an endless one is spread over many tasks and loses nothing. Where turn numbers repeat or are missing, a page
+    overflows into further rows of ``page_turns`` turns each. Spark sorts those turns, and no task holds them all.
 
     A null role or text is empty, and null parts are skipped. Rows without conv_id form one conversation. Null turns
     come last, on a null page; equal turns are all kept, in order of role and parts. No turns give no rows, and other
     columns are ignored.
 
     Returns:
-        conv_id, page, text, loss_spans (the text parts of ``trained_roles``, in code points, end exclusive),
-        attachments (kind, uri, turn, the placeholder's offset, and the n_tokens that it expands to), and n_tokens
-        (of roles, texts and attachments, and two markers per turn).
+        conv_id, page, overflow (from 0), text, loss_spans (the text parts of ``trained_roles``, in code points, end
+        exclusive), attachments (kind, uri, turn, the placeholder's offset, and the n_tokens that it expands to), and
+        n_tokens (of roles, texts and attachments, and two markers per turn).
     """
     encoder, schema = shared_encoder(turns.sparkSession, tokenizer_file), to_arrow_schema(T.DataType.fromDDL(_PAGES))
 
-    def flatten(own_turns: list[dict]) -> _Flattener:
-        flattener = _Flattener(expansion, trained_roles)
-        for turn in own_turns:
-            flattener.add_turn(turn["turn"], turn["role"], [_typed(part) for part in turn["parts"] or () if part])
-        return flattener
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[_Page]:
+        in_order = (turn for batch in batches for turn in batch.to_pylist())
+        for (conv_id, page), own_turns in groupby(in_order, key=itemgetter("conv_id", "page")):
+            for overflow, numbered in groupby(enumerate(own_turns), key=lambda pair: pair[0] // page_turns):
+                flat = _Flattener(expansion, trained_roles)
+                for _, turn in numbered:
+                    flat.add_turn(turn["turn"], turn["role"], [_typed(part) for part in turn["parts"] or () if part])
+                yield conv_id, page, overflow, flat
 
     def format_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _PAGES_AT_ONCE):
-                pages = batch[start : start + _PAGES_AT_ONCE]
-                flat = [flatten(own_turns) for own_turns in pages["turns"].to_pylist()]
-                _, ids = encoder().encode(pa.array([text for page in flat for text in page.wording], pa.string()))
-                worded = np.diff(ids[bounds_of([len(page.wording) for page in flat])])
-                columns = {
-                    "text": ["".join(page.pieces) for page in flat],
-                    "loss_spans": [page.loss_spans for page in flat],
-                    "attachments": [page.attachments for page in flat],
-                    "n_tokens": worded + [page.other_tokens for page in flat],
-                }
-                yield pa.record_batch({"conv_id": pages["conv_id"], "page": pages["page"], **columns}, schema)
+        for pages in _a_few_at_a_time(flatten(batches)):
+            *keys, flat = zip(*pages)
+            _, ids = encoder().encode(pa.array([text for page in flat for text in page.wording], pa.string()))
+            worded = np.diff(ids[bounds_of([len(page.wording) for page in flat])])
+            columns = {
+                "text": ["".join(page.pieces) for page in flat],
+                "loss_spans": [page.loss_spans for page in flat],
+                "attachments": [page.attachments for page in flat],
+                "n_tokens": worded + [page.other_tokens for page in flat],
+            }
+            yield pa.record_batch(dict(zip(PAGE_ORDER, keys)) | columns, schema)
 
     rows = turns.selectExpr("CAST(conv_id AS long)", "CAST(turn AS long)", "coalesce(role, '') AS role", "parts")
-    in_order = F.expr("array_sort(collect_list(struct(turn IS NULL AS unnumbered, turn, role, parts))) AS turns")
-    gathered = rows.groupBy("conv_id", F.expr(f"turn DIV {page_turns} AS page")).agg(in_order)
-    return gathered.mapInArrow(format_pages, _PAGES)
+    dealt = rows.withColumn("page", F.expr(f"turn DIV {page_turns}")).repartition("conv_id", "page")
+    return dealt.sortWithinPartitions("conv_id", "turn", "role", "parts").mapInArrow(format_pages, _PAGES)
 
 
 def _read_content(content: str) -> list[str | int]:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from packhouse.llm.chat import format_chats, read_trained_text, read_turns, with_text_parts
+from packhouse.llm.chat import PAGE_ORDER, format_chats, read_trained_text, read_turns, with_text_parts
 from packhouse.llm.jaccard import JaccardJoin
 from packhouse.llm.mixing import Mixer
 from packhouse.llm.neighbours import nearest_neighbours
@@ -141,7 +141,7 @@ def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format turns of plain text, and digest each conversation's turns and trained text as read back from that."""
     pages = format_chats(with_text_parts(turns), vocabulary_file()).drop("attachments")
-    in_order = pages.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("page"))
+    in_order = pages.repartition("conv_id").sortWithinPartitions(*map(F.asc_nulls_last, PAGE_ORDER))
     return in_order.mapInArrow(_digest_conversations, from_arrow_schema(_CHAT_DIGESTS))
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 
+import pytest
+
 from packhouse.llm.chat import format_chats, read_trained_text, read_turns, with_text_parts
 from packhouse.llm.queries import chat_round_trip
 from tests.llm.corpora import LONG_TEXT, bag, plain_ids, tokenizer_file
@@ -76,5 +78,15 @@ def test_an_endless_conversation_goes_on_in_bounded_pages(spark):
     assert read_turns("".join(page.text for page in pages)) == [("user", [str(turn)]) for turn in range(3000)]
 
 
+@pytest.mark.parametrize("turn", ["7", "NULL"])
+def test_a_crowd_of_turns_with_one_number_or_none_overflows_in_order(spark, turn):
+    text = "concat(lpad(id, 4, '0'), repeat(' word', 150)) AS text"
+    turns = spark.range(3000).selectExpr("1 AS conv_id", f"{turn} AS turn", "'assistant' AS role", text)
+    pages = sorted(format_chats(with_text_parts(turns), tokenizer_file()).select("overflow", "text").collect())
+    assert [(page.overflow, len(read_turns(page.text))) for page in pages] == [(0, 1024), (1, 1024), (2, 952)]
+    wanted = digests(1, [("assistant", f"{number:04}" + " word" * 150) for number in range(3000)])
+    assert bag(chat_round_trip(turns).drop("formatted_chars", "n_tokens")) == {wanted: 1}
+
+
 def test_no_turns(spark):
     assert chat_round_trip(spark.createDataFrame([], TURNS)).collect() == []
