@@ -46,13 +46,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         ordered = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
         edges = spool(ordered.distinct())
-        if hooks and edges.isEmpty():
-            return roots(union_all(hooks).selectExpr("node", "root AS parent")).drop("steps")
+        if edges.isEmpty():
+            break
         trees = roots(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))).drop("steps")
         hooks.append(trees)
         for end in ("a", "b"):
             moved = lookup_small(edges, trees.withColumnRenamed("node", end), end)
             edges = moved.withColumn(end, F.coalesce("root", end)).drop("root")
+    if len(hooks) > 1:
+        return roots(union_all(hooks).selectExpr("node", "root AS parent")).drop("steps")
+    return hooks[0] if hooks else edges.toDF("node", "root")
 
 
 def groups_by_shared_trait(traits: DataFrame) -> DataFrame:

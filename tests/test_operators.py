@@ -77,6 +77,13 @@ def test_components_of_a_shuffled_path_a_hub_and_random_edges(spark):
     assert_same_rows(found.collect(), [(node, min(all_)) for node, all_ in components.items() if node != min(all_)])
 
 
+@pytest.mark.parametrize(("edges", "wanted"), [([], []), ([(4, 4)], []), ([(1, 2), (3, 2)], [(2, 1), (3, 1)])])
+def test_components_that_need_one_pass_or_none(spark, edges, wanted):
+    found = graphs.connected_components(spark.createDataFrame(edges, "a int, b int"))
+    assert found.dtypes == [("node", "int"), ("root", "int")]
+    assert_same_rows(found.collect(), wanted)
+
+
 def test_frequent_itemsets_stop_at_the_size_limit(spark):
     rng = random.Random(5)
     baskets = Counter(tuple(sorted(rng.sample("abcdefghij", rng.randint(1, 5)))) for _ in range(200))
