@@ -29,6 +29,15 @@ def front_code(strings: np.ndarray, runs: np.ndarray) -> tuple[np.ndarray, np.nd
     return shared, strings[np.arange(strings.shape[1]) >= shared[:, None]]
 
 
+def front_decode(shared: np.ndarray, tails: bytes, width: int) -> np.ndarray:
+    """The rows that ``front_code`` was given. A shared byte comes from the last row that spells it out."""
+    spelt = np.arange(width) >= shared[:, None]
+    strings = np.zeros(spelt.shape, np.uint8)
+    strings[spelt] = np.frombuffer(tails, np.uint8)
+    sources = np.maximum.accumulate(spelt * np.arange(len(shared), dtype=np.int32)[:, None])
+    return np.take_along_axis(strings, sources, axis=0)
+
+
 def merge_runs(shared: np.ndarray, tails: bytes, runs: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Merge one or more front-coded runs. Returns the strings' order, and each one's common prefix with the last.
 

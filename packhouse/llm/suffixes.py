@@ -10,6 +10,10 @@ suffixes that start at an anchor are sorted, each with the few bytes before it t
    bytes before the suffixes, show which windows an earlier document has.
 4. Each shard cuts these windows out.
 
+A passage that every shard has would bring one bucket a run from each. Such *crowded* windows have the odd buckets to
+themselves, which are merged in levels: a task takes the runs of a few senders, and passes on only the earliest of equal
+windows, as one run.
+
 Hashes only choose and route suffixes. Every match is decided on the bytes, so the result is exact.
 """
 
@@ -26,16 +30,21 @@ import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from packhouse.llm.arrays import bounds_of, from_binary, owners, ranges, run_bounds, to_binary, to_lists
 from packhouse.llm.census import Census
 from packhouse.llm.shards import SHARD_BYTES, Shards
-from packhouse.llm.sorted_runs import common_prefixes, front_code, merge_runs, sort_order
+from packhouse.llm.sorted_runs import common_prefixes, front_code, front_decode, merge_runs, sort_order
 from packhouse.llm.staging import staged
 from packhouse.llm.words import GOLDEN, eight_bytes, find_spans, hash_spans, scramble
+from packhouse.operators.joins import union_all
 
 BUCKET_SUFFIXES = 80_000
 
+# The most senders whose crowded windows one task merges.
+FAN_IN = 1024
+
 # How many offsets an anchor can have in a window. One bit of a 32-bit mask stands for each.
 _MOST_OFFSETS = 27
 
@@ -43,11 +52,13 @@ _WINDOWS_AT_ONCE = 1 << 15
 _PLACE_BITS = 16
 _SUFFIXES_AT_ONCE = 150_000
 
+# Only a run that a merge has passed on lists its suffixes' shards. Those of any other are its sender.
 _RUNS = pa.schema(
-    [("bucket", pa.int64()), ("shard", pa.int64())]
-    + [(name, pa.binary()) for name in ("shared", "tails", "before", "owned", "doc_ids", "numbers")]
+    [("bucket", pa.int64()), ("sender", pa.int64())]
+    + [(name, pa.binary()) for name in ("shared", "tails", "before", "owned", "doc_ids", "numbers", "shards")]
 )
-_VERDICTS = "shard long, numbers binary, repeated binary"
+_VERDICTS = pa.schema({"shard": pa.int64(), "numbers": pa.binary(), "repeated": pa.binary()})
+_MERGED = pa.unify_schemas([_RUNS, _VERDICTS])
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -92,6 +103,20 @@ def _decompressed(cells: pa.ChunkedArray) -> bytes:
     return b"".join(map(zstandard.ZstdDecompressor().decompress, cells.to_pylist()))
 
 
+def _as_runs(sender: int, bucket: np.ndarray, suffix: np.ndarray, **carried: np.ndarray) -> pa.Table:
+    """One front-coded run per bucket, from suffixes that are sorted by bucket and bytes."""
+    runs = run_bounds(bucket)
+    shared, tails = front_code(suffix, runs)
+    columns = {
+        "bucket": bucket[runs[:-1]],
+        "sender": np.full(len(runs) - 1, sender),
+        "shared": to_binary(shared.astype(np.uint8), runs),
+        "tails": _compressed(tails, bounds_of(suffix.shape[1] - shared)[runs]),
+        "shards": pa.nulls(len(runs) - 1, pa.binary()),
+    }
+    return pa.table(columns | {name: _compressed(values, runs) for name, values in carried.items()}, _RUNS)
+
+
 @dataclass(frozen=True)
 class _Windows:
     length: int
@@ -145,25 +170,17 @@ class _Search:
         owned, tables = anchors.owned(), [_RUNS.empty_table()]
         for part in self._sorted(documents, anchors):
             number, bucket, doc_id, suffix, before, _ = (column[part.leads] for column in part)
-            runs = run_bounds(bucket)
-            shared, tails = front_code(suffix, runs)
-            columns = {
-                "bucket": bucket[runs[:-1]],
-                "shard": np.full(len(runs) - 1, shard),
-                "shared": to_binary(shared.astype(np.uint8), runs),
-                "tails": _compressed(tails, bounds_of(self.windows.length - shared)[runs]),
-                "before": _compressed(before, runs),
-                "owned": _compressed(owned[number], runs),
-                "doc_ids": _compressed(doc_id, runs),
-                "numbers": _compressed(number.astype(np.uint32), runs),
-            }
-            tables.append(pa.table(columns, _RUNS))
+            carried = {"before": before, "owned": owned[number], "doc_ids": doc_id, "numbers": number.astype(np.uint32)}
+            tables.append(_as_runs(shard, bucket, suffix, **carried))
         return pa.concat_tables(tables)
 
-    def merge(self, runs: pa.Table) -> pa.Table:
-        """Merge a bucket's runs, and tell each shard which windows of its suffixes an earlier document has."""
-        shared, bounds = from_binary(runs["shared"])
-        order, ahead = merge_runs(shared, _decompressed(runs["tails"]), bounds, self.windows.length)
+    def merge(self, runs: pa.Table, pass_on_as: int | None) -> pa.Table:
+        """Merge runs of one bucket, and tell each shard which windows of its suffixes an earlier document has.
+
+        Given a sender's number, the suffixes that have no such window are passed on under it, as one run.
+        """
+        (shared, bounds), tails = from_binary(runs["shared"]), _decompressed(runs["tails"])
+        order, ahead = merge_runs(shared, tails, bounds, self.windows.length)
         doc_id = np.frombuffer(_decompressed(runs["doc_ids"]), np.int64)[order]
         owned = np.frombuffer(_decompressed(runs["owned"]), np.uint32)[order]
         before = np.frombuffer(_decompressed(runs["before"]), np.uint8).reshape(len(order), -1)[order]
@@ -179,13 +196,25 @@ class _Search:
             distinct, window = np.unique(same_ahead << 32 | same_behind, return_inverse=True)
             earliest = np.full(len(distinct), np.iinfo(np.int64).max)
             np.minimum.at(earliest, window, doc_id[members])
-            repeated[order[members[doc_id[members] > earliest[window]]]] |= 1 << offset
+            repeated[members[doc_id[members] > earliest[window]]] |= 1 << offset
 
+        numbers = np.frombuffer(_decompressed(runs["numbers"]), np.uint32)[order]
+        if runs["shards"].null_count:
+            shard = runs["sender"].to_numpy()[owners(bounds)[order]]
+        else:
+            shard = np.frombuffer(_decompressed(runs["shards"]), np.int64)[order]
         found = np.flatnonzero(repeated)
-        per_run = np.searchsorted(found, bounds)
-        numbers = np.frombuffer(_decompressed(runs["numbers"]), np.uint32)
-        verdicts = {"numbers": to_binary(numbers[found], per_run), "repeated": to_binary(repeated[found], per_run)}
-        return pa.table({"shard": runs["shard"], **verdicts}).filter(np.diff(per_run) > 0)
+        found = found[np.argsort(shard[found], kind="stable")]
+        per_shard = run_bounds(shard[found])
+        verdicts = [to_binary(values[found], per_shard) for values in (numbers, repeated)]
+        tables = [_MERGED.empty_table(), pa.table([shard[found[per_shard[:-1]]], *verdicts], schema=_VERDICTS)]
+        if pass_on_as is not None:
+            left = np.flatnonzero(repeated == 0)
+            bucket = np.full(len(left), runs["bucket"][0].as_py())
+            suffix = front_decode(shared, tails, self.windows.length)[order[left]]
+            carried = {"before": before, "owned": owned, "doc_ids": doc_id, "numbers": numbers, "shards": shard}
+            tables.append(_as_runs(pass_on_as, bucket, suffix, **{name: own[left] for name, own in carried.items()}))
+        return pa.concat_tables(tables, promote_options="default")
 
     def cut(self, shard: int, documents: pa.Table, mail: pa.Table) -> pa.Table:
         """Remove the repeated windows. A suffix that was not sent takes its verdict from its earliest equal."""
@@ -218,16 +247,21 @@ class _Search:
         )
 
     def _repeated_anchors(self, documents: pa.Table, counts: pa.Table) -> _Anchors:
-        """An anchor too common for one bucket is split: each of its windows is a suffix, routed by all its bytes."""
+        """An anchor too common for one bucket is split: each of its windows is a suffix, routed by all its bytes.
+
+        The fingerprints of these crowded windows are odd, and all others even.
+        """
         data, bounds = from_binary(documents["text"])
         anchors = self.windows.anchors(data, bounds)
         occurrences = self.census.counts(counts, anchors.fingerprint)
         crowded = anchors.take(occurrences >= self.crowded_from)
         starts = ranges(crowded.first, crowded.last - crowded.first + 1).astype(np.int32)
-        parts = [anchors.take((occurrences > 1) & (occurrences < self.crowded_from))]
+        ordinary = anchors.take((occurrences > 1) & (occurrences < self.crowded_from))
+        parts = [ordinary._replace(fingerprint=ordinary.fingerprint << 1)]
         for begin in range(0, len(starts), _SUFFIXES_AT_ONCE):
             some = starts[begin : begin + _SUFFIXES_AT_ONCE]
-            parts.append(_Anchors(some, some, some, hash_spans(data, some, np.full(len(some), self.windows.length))))
+            hashes = hash_spans(data, some, np.full(len(some), self.windows.length))
+            parts.append(_Anchors(some, some, some, hashes | 1))
         return _joined(parts)
 
     def _sorted(self, documents: pa.Table, anchors: _Anchors) -> Iterator[_SortedSuffixes]:
@@ -240,7 +274,7 @@ class _Search:
         for begin in range(0, len(anchors.place), _SUFFIXES_AT_ONCE):
             numbers = np.arange(begin, min(begin + _SUFFIXES_AT_ONCE, len(anchors.place)))
             some = anchors.take(numbers)
-            context, bucket = around[some.place], (some.fingerprint % self.buckets).astype(">u4")
+            context, bucket = around[some.place], (some.fingerprint % (2 * self.buckets)).astype(">u4")
             reach = some.last + length - some.place
             suffix = context[:, back:] * (np.arange(length, dtype=np.int32) < reach[:, None])
             before = context[:, back - 1 :: -1] * (np.arange(back, dtype=np.int32) < (some.place - some.first)[:, None])
@@ -251,15 +285,34 @@ class _Search:
             yield _SortedSuffixes(*(column[order] for column in columns), common_prefixes(keys[order]) < keys.shape[1])
 
 
+def _verdicts(search: _Search, runs: DataFrame, senders: int, fan_in: int) -> list[DataFrame]:
+    """The verdicts of each level of merging. Even buckets are done after the first, and odd ones after the last."""
+    groups = -(-senders // fan_in)
+
+    def merge(key, own):
+        bucket, group = (part.as_py() for part in key)
+        return search.merge(own, pass_on_as=group if bucket % 2 and groups > 1 else None)
+
+    grouped = runs.withColumn("group", F.expr(f"if(bucket % 2 = 1, sender DIV {fan_in}, 0)")).groupBy("bucket", "group")
+    merged = staged(grouped.applyInArrow(merge, from_arrow_schema(_MERGED)))
+    passed_on = merged.where("shard IS NULL").select(_RUNS.names)
+    later = _verdicts(search, passed_on, groups, fan_in) if groups > 1 else []
+    return [merged.where("shard IS NOT NULL").select(_VERDICTS.names), *later]
+
+
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 50, shard_bytes: int = SHARD_BYTES, bucket_suffixes: int = BUCKET_SUFFIXES
+    docs: DataFrame,
+    min_bytes: int = 50,
+    shard_bytes: int = SHARD_BYTES,
+    bucket_suffixes: int = BUCKET_SUFFIXES,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` which a document with a smaller doc_id has too.
 
     Whole texts are compared as UTF-8, on the input and not on what is left of it. Repeats within a document stay.
     Each row is a document and gets a result. Rows with equal ids take nothing from each other, so a repeated row has
     the same result twice. A null id counts as the greatest, and a null text as empty. No documents give no rows, and
-    other columns are ignored. ``shard_bytes`` and ``bucket_suffixes`` size the tasks, and do not change the result.
+    other columns are ignored. The last three arguments size the tasks, and do not change the result.
 
     Returns:
         doc_id, n_bytes, spans (start and exclusive end of each removed run, in bytes) and kept (the other bytes; a
@@ -267,13 +320,14 @@ def remove_repeats(
     """
     if not 9 <= min_bytes <= 255:
         raise ValueError("min_bytes must lie between 9 and 255.")
+    if fan_in < 2:
+        raise ValueError("The fan-in must be at least 2.")
     windows, shards = _Windows(min_bytes), Shards.of(docs, shard_bytes)
     census = Census(shards.count * min(14, windows.offsets) // windows.offsets + 1)
     counts = staged(census.take(shards, lambda rows: windows.anchors(*from_binary(rows["text"])).fingerprint))
 
     suffixes = (counts.select(F.sum(F.octet_length("counts"))).first()[0] or 0) // 4
     search = _Search(windows, census, suffixes // bucket_suffixes + 1, crowded_from=max(bucket_suffixes, 2))
-    run_columns = ", ".join(f"{field.name} {'long' if field.type == pa.int64() else 'binary'}" for field in _RUNS)
-    runs = shards.apply_with(counts, search.send_runs, run_columns)
-    verdicts = staged(runs.groupBy("bucket").applyInArrow(lambda bucket: search.merge(bucket), _VERDICTS))
-    return shards.apply_with(counts.unionByName(verdicts, allowMissingColumns=True), search.cut, _RESULT)
+    runs = shards.apply_with(counts, search.send_runs, from_arrow_schema(_RUNS).toDDL())
+    mail = union_all([counts, *_verdicts(search, runs, shards.count, fan_in)], fill_missing=True)
+    return shards.apply_with(mail, search.cut, _RESULT)

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from packhouse.llm.arrays import bounds_of
 from packhouse.llm.census import Census
-from packhouse.llm.sorted_runs import front_code, merge_runs
+from packhouse.llm.sorted_runs import front_code, front_decode, merge_runs
 from packhouse.llm.suffixes import remove_repeats
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, documents, prose, with_clashing_columns
 
@@ -26,6 +26,7 @@ def test_the_loser_tree_sorts_and_knows_the_common_prefixes(runs):
     strings, bounds = [string for run in runs for string in run], bounds_of([len(run) for run in runs])
     shared, tails = front_code(np.frombuffer(b"".join(strings), np.uint8).reshape(-1, 5), bounds)
     order, prefixes = merge_runs(shared, tails.tobytes(), bounds, 5)
+    assert front_decode(shared, tails.tobytes(), 5).tobytes() == b"".join(strings)
     assert sorted(order) == list(range(len(strings)))
     assert [strings[place] for place in order] == sorted(strings)
     assert prefixes.tolist() == [len(commonprefix(pair)) for pair in pairwise([b"", *sorted(strings)])]
@@ -81,6 +82,24 @@ def test_relays_in_the_census_change_nothing(spark, monkeypatch):
     assert results_of(remove_repeats(documents(spark, rows), shard_bytes=2500)) == brute_force(rows, 50)
 
 
+def test_merging_in_levels_changes_nothing(spark):
+    rows = [(doc_id // 2 if doc_id % 9 else None, text) for doc_id, text in patchwork(150)]
+    found = remove_repeats(documents(spark, rows), shard_bytes=2500, bucket_suffixes=12, fan_in=3)
+    assert results_of(found) == brute_force(rows, 50)
+
+
+def test_no_merge_hears_from_all_shards_that_have_a_passage(spark, monkeypatch):
+    def merge_few(shared, tails, runs, width):
+        if len(runs) - 1 > 4:
+            raise MemoryError("A merge got too many runs.")
+        return merge_runs(shared, tails, runs, width)
+
+    monkeypatch.setattr("packhouse.llm.suffixes.merge_runs", merge_few)
+    rows = [(number, prose("everywhere", 30)) for number in range(300)]
+    found = remove_repeats(documents(spark, rows), shard_bytes=2500, bucket_suffixes=200, fan_in=4)
+    assert results_of(found) == brute_force(rows, 50)
+
+
 def test_odd_rows_and_many_copies(spark):
     rows = [*ODD_ROWS, (9100, "x" * 200_000), (9101, LONG_TEXT[5000:400_000])]
     rows += [(number, prose("copied", 40)) for number in range(200)]
