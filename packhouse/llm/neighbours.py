@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from packhouse.llm.arrays import owners, ranges, run_bounds, to_lists, to_matrix, whole
 from packhouse.llm.kmeans_tree import KMeansTree
 from packhouse.llm.staging import staged
+from packhouse.operators.joins import lookup_small
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +34,9 @@ CELL_ROWS = 4096
 _WIDENING = 1.15
 _QUERIES_AT_ONCE = 256
 
+# From this many copies of a vector on, their ties are settled once, and not for each query anew.
+_COMMON_FROM_ROWS = 256
+
 # Matrix products may round equal cosines differently, so all within this of the k-th best are scored again.
 _ROUNDING = 1e-9
 
@@ -174,7 +178,8 @@ class TreeIndex:
 
         A query goes on to further leaves as long as those have too few other rows.
         """
-        tree, (sizes, ids) = self.tree, self._leaf_sizes()
+        tree, rows = self.tree, self.contenders(k)
+        sizes, ids = self._leaf_sizes(rows)
         # Small leaves share a cell with their neighbours, and a crowded one gets cells of its own.
         spread = np.maximum(-(-sizes // cell_rows), 1)
         own_cells = np.where(spread > 1, spread, 0)
@@ -211,21 +216,37 @@ class TreeIndex:
                     yield from (held.search_leaves(block, k) for block in blocks)
 
         askers = self._askers(queries).repartition("vec_id")
-        members = self.rows.withColumn("cell", F.arrow_udf(cell, "long")("leaf", F.xxhash64("vec_id", "embedding")))
+        members = rows.withColumn("cell", F.arrow_udf(cell, "long")("leaf", F.xxhash64("vec_id", "embedding")))
         visitors = askers.mapInArrow(walk, f"{askers.schema.toDDL()}, cell long, leaves array<int>")
         # A cell's rows come first and are held. Its visitors, however many, stream past them.
         met = members.unionByName(visitors, allowMissingColumns=True).withColumn("is_visit", F.isnull("leaf"))
         found = met.repartition("cell").sortWithinPartitions("cell", "is_visit").mapInArrow(scan, _FOUND)
         return _top(found, k).select("query_id", "rank", "vec_id", "score")
 
+    def contenders(self, k: int) -> DataFrame:
+        """The rows that give every query the same ``k`` nearest as all rows do.
+
+        Copies of a vector tie for any query, which then takes their least ids but its own. So those with the ``k + 1``
+        least ids stand for all, and a crowd of copies is not compared with each of the queries in it.
+        """
+        rows = self.rows.withColumn("digest", F.xxhash64("embedding"))
+        common = staged(rows.groupBy("digest").count().where(F.col("count") >= _COMMON_FROM_ROWS))
+        if common.isEmpty():
+            return self.rows
+        copies, others = (lookup_small(rows, common, "digest", how=how) for how in ("left_semi", "left_anti"))
+        # Spark applies a limit on a rank in each task before the shuffle, so the copies never meet.
+        turn = F.dense_rank().over(Window.partitionBy("leaf", "embedding").orderBy("vec_id"))
+        least = staged(copies.withColumn("turn", turn).where(F.col("turn") <= k + 1))
+        return others.unionByName(least.drop("turn")).drop("digest")
+
     def _askers(self, queries: DataFrame) -> DataFrame:
         fitting = _usable(queries).where(F.size("embedding") == self.tree.centres.shape[1])
         return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
-    def _leaf_sizes(self) -> np.ndarray:
+    def _leaf_sizes(self, rows: DataFrame) -> np.ndarray:
         """The rows and the distinct ids of each node; the sample bounds the number of nodes."""
         sizes = np.zeros((2, len(self.tree.centres)), np.int64)
-        for leaf, *counts in self.rows.groupBy("leaf").agg(F.count("*"), F.count_distinct("vec_id")).collect():
+        for leaf, *counts in rows.groupBy("leaf").agg(F.count("*"), F.count_distinct("vec_id")).collect():
             sizes[:, leaf] = counts
         return sizes
 

@@ -65,6 +65,16 @@ def test_visiting_every_leaf_is_exact_although_a_third_of_the_rows_are_one_vecto
     assert lists_of(found) == {query: brute_force(vectors, query) for query in range(0, 900, 50)}
 
 
+def test_the_least_ids_stand_for_a_crowd_of_copies_and_change_no_result(spark, many_partitions):
+    vectors = clustered(900)
+    vectors[::3], vectors[1::9] = vectors[0], vectors[1]
+    rows = embeddings(spark, enumerate(vectors.tolist()))
+    index = TreeIndex.build(rows)
+    assert {row.vec_id for row in index.contenders(5).collect()} == set(range(900)) - set(range(18, 900, 3))
+    found = index.search(rows.where("vec_id < 40"), 5, visits=10**6, cell_rows=40)
+    assert lists_of(found) == {query: brute_force(vectors, query) for query in range(40)}
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [float("nan"), 1.0], [1.0, float("-inf")], [1.0, 0.0, 0.0]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [3e200, 4e200]), (2, [-1e-200, 0.0]), (None, [1.0, 0.0])]
