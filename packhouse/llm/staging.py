@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from packhouse.session import spool
+from packhouse.sources.files import children, exists
 
 FRUGAL_SETTINGS = {
     # Spark drops a write's shuffle files when it ends, and not at some later garbage collection.
@@ -35,3 +37,17 @@ def staged(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into a table in the shared folder, which outlives any executor."""
     with frugally(rows.sparkSession):
         return spool(rows)
+
+
+def staged_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Return the table that an earlier run finished in ``folder``, or else compute it and write it there.
+
+    Each attempt gets a folder of its own, so one that was cut short is passed over, and nothing is overwritten.
+    """
+    attempts = (f"{folder}/{name}" for name in sorted(children(spark, folder)))
+    path = next((attempt for attempt in attempts if exists(spark, f"{attempt}/_SUCCESS")), None)
+    if path is None:
+        path, rows = f"{folder}/attempt-{uuid.uuid4().hex}", compute()
+        with frugally(spark):
+            rows.write.parquet(path)
+    return spark.read.parquet(path)
