@@ -7,6 +7,11 @@ columns are carried along whatever their names.
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +21,10 @@ from packhouse.llm.packing import pack_sequences
 from packhouse.llm.quality import QualityRules
 from packhouse.llm.queries import SEQUENCE_END_ID, read_corpus_table, vocabulary_file
 from packhouse.llm.secrets import redact_secrets
-from packhouse.llm.staging import staged
+from packhouse.llm.staging import staged_once
+from packhouse.session import build_session, scratch_folder
+
+log = logging.getLogger("packhouse.llm.pipeline")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +64,29 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to a data folder's documents. Each result is written as Parquet to the shared folder."""
+    return resume(spark, sf_dir, scratch_folder(spark, "pipeline"))
+
+
+def resume(spark: SparkSession, sf_dir: str, work_dir: str) -> DataFrame:
+    """Apply those stages whose results are not yet complete in ``work_dir``. Other documents need another folder."""
     docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = staged_once(spark, f"{work_dir}/{name}", partial(stage, spark, docs, sf_dir))
+        if log.isEnabledFor(logging.INFO):
+            log.info("%s gave %d rows.", name, docs.count())
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet")
+    parser.add_argument("work", help="the folder for each stage's result; running with it again resumes")
+    args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
+    sequences = resume(build_session(), args.data, args.work)
+    print(sequences.inputFiles()[0].rpartition("/")[0])
+
+
+if __name__ == "__main__":
+    main()
