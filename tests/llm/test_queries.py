@@ -107,6 +107,21 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     assert sum(row.n_tokens for row in packed) == sum(len(plain_ids(text)) + 1 for _, text in texts[-1].elements())
 
 
+def test_a_stopped_pipeline_resumes_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    def keeping(condition):
+        return lambda spark, docs, sf_dir: docs.where(condition)
+
+    def resume(first, second):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", keeping(first)), ("second", keeping(second))])
+        return corpus_pipeline.resume(spark, str(tmp_path), f"{tmp_path}/work")
+
+    documents(spark, [(number, "text") for number in range(6)]).write.parquet(f"{tmp_path}/documents.parquet")
+    stopping = "if(doc_id < 5, true, raise_error('stopped'))"
+    with pytest.raises(Exception, match="stopped"):
+        resume("doc_id > 1", stopping)
+    assert bag(resume(stopping, "doc_id != 3"), "doc_id") == Counter([(2,), (4,), (5,)])
+
+
 def test_the_pipeline_runs_on_an_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
