@@ -4,59 +4,159 @@ Each source is shuffled and cut into blocks. Under Pfair scheduling (Baruah et a
 weight w is released at slot floor(i / w), and is due before slot ceil((i + 1) / w). Giving each slot to the released
 block with the earliest deadline meets all deadlines, so no source is ever a whole block ahead or behind.
 
-With whole-number weights the schedule repeats after their sum. One period is worked out, whatever the size of the
-corpus, and every block finds its slot from it by a join.
+With whole-number weights the schedule repeats after their sum. That period can be as long as the corpus, so it is cut
+into stretches of slots, which tasks work out side by side. The *backlog*, the number of released blocks that still wait
+at a slot, follows from the weights alone, and its earlier lows tell which blocks wait where a stretch starts. So the
+stretches add up to exactly the schedule of a single pass, and every block finds its slot from them by a join.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Mapping
+from bisect import bisect_right
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from packhouse.llm.shards import row_hash
 from packhouse.llm.staging import staged
 from packhouse.operators.joins import lookup_small
 
-# Weights are rounded to this many parts, unless they are whole numbers with a smaller sum. It also limits the sources.
+MOST_SOURCES = 1 << 17
+
+# Among fractional weights, each counts as at least one of this many parts of their sum, so that its slots fit a long.
 RESOLUTION = 1 << 17
 
+# The slots that are worked out in one go, or as many as there are sources. The schedule does not depend on it.
+STRETCH_SLOTS = 1 << 13
+
 PLACE = ("weight", "block", "release", "deadline", "slot", "position", "selected")
 
 Source = str | None
 
 
+def _least_weight(weights: Mapping[Source, float]) -> float:
+    """What a positive weight counts at least. Whole numbers are never raised."""
+    return 0 if all(weight == int(weight) for weight in weights.values()) else sum(weights.values()) / RESOLUTION
+
+
 def whole_shares(weights: Mapping[Source, float]) -> dict[Source, int]:
-    """Each source's slots per period, in order of the sources' names. Any positive weight gets at least one."""
+    """Each source's slots per period, in order of their names: the least whole numbers in the weights' proportions."""
     if not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("Weights must be finite and not negative.")
-    total = sum(weights.values())
-    are_whole = total <= RESOLUTION and all(weight == int(weight) for weight in weights.values())
-    scale = 1 if are_whole else RESOLUTION / total
     names = sorted((source for source in weights if weights[source]), key=lambda source: (source is None, source))
-    return {source: max(1, int(weights[source] * scale)) for source in names}
+    least = _least_weight(weights)
+    exact = [Fraction(str(max(weights[source], least))) for source in names]
+    unit = Fraction(math.gcd(*(part.numerator for part in exact)), math.lcm(*(part.denominator for part in exact)))
+    return {source: part // unit for source, part in zip(names, exact)}
+
+
+def _release(block: int, share: int, period: int) -> int:
+    return block * period // share
+
+
+def _deadline(block: int, share: int, period: int) -> int:
+    return -(-(block + 1) * period // share)
+
+
+def backlog_lows(counts: Sequence[int], start: int, stop: int) -> dict[int, int]:
+    """Each backlog from slot ``start`` up to and with ``stop`` that is less than all later ones, with its slot."""
+    period = sum(counts)
+    blocks = [range(-(-start * count // period), -(-stop * count // period)) for count in counts]
+    waits_from = [_release(block, count, period) + 1 - start for count, own in zip(counts, blocks) for block in own]
+    arrived = np.bincount(np.array(waits_from, np.int64), minlength=stop - start + 1).cumsum()
+    slots = np.arange(start, stop + 1)
+    backlogs = sum(own.start for own in blocks) + arrived - slots
+    lows, places = np.unique(np.minimum.accumulate(backlogs[::-1]), return_index=True)
+    return dict(zip(lows.tolist(), slots[::-1][places].tolist()))
+
+
+def sent_before(counts: Sequence[int], slot: int, lows: Mapping[int, int]) -> list[int]:
+    """How many blocks of each source come before a slot, given the ``backlog_lows`` of all slots up to it.
+
+    Blocks that are due have been sent. Besides, a source has at most one that is released, and of these the least
+    urgent still wait, as far as the backlog has had room for them ever since their release.
+    """
+    period = sum(counts)
+    sent = [-(-slot * count // period) for count in counts]
+    room_since = np.maximum.accumulate([lows.get(backlog, 0) for backlog in range(sum(sent) - slot)]).tolist()
+    latest = [(_deadline(sent[source] - 1, count, period), source) for source, count in enumerate(counts)]
+    for deadline, source in sorted(latest, reverse=True):
+        room = bisect_right(room_since, _release(sent[source] - 1, counts[source], period))
+        if deadline > slot and room:
+            del room_since[room - 1]
+            sent[source] -= 1
+    return sent
 
 
-def earliest_deadline_first(shares: Mapping[Source, int]) -> dict[Source, list[int]]:
-    """The slots that each source gets in one period. Equal deadlines go to the source that is listed first."""
+def earliest_deadline_first(
+    shares: Mapping[Source, int], stretch: range | None = None, sent: Sequence[int] | None = None
+) -> dict[Source, list[int]]:
+    """The slots that each source gets in one period, or in a stretch of it before which it has ``sent`` blocks.
+
+    Equal deadlines go to the source that is listed first.
+    """
     counts, period = list(shares.values()), sum(shares.values())
+    blocks = list(sent or [0] * len(counts))
     slots: list[list[int]] = [[] for _ in counts]
-    unreleased, released = [(0, source) for source in range(len(counts))], []
-    for slot in range(period):
+    unreleased = sorted((_release(blocks[source], count, period), source) for source, count in enumerate(counts))
+    released: list[tuple[int, int]] = []
+    for slot in range(period) if stretch is None else stretch:
         while unreleased and unreleased[0][0] <= slot:
             _, source = heapq.heappop(unreleased)
-            heapq.heappush(released, (-(-(len(slots[source]) + 1) * period // counts[source]), source))
+            heapq.heappush(released, (_deadline(blocks[source], counts[source], period), source))
         _, source = heapq.heappop(released)
         slots[source].append(slot)
-        heapq.heappush(unreleased, (len(slots[source]) * period // counts[source], source))
+        blocks[source] += 1
+        heapq.heappush(unreleased, (_release(blocks[source], counts[source], period), source))
     return dict(zip(shares, slots))
 
 
+def _timetable(spark: SparkSession, shares: Mapping[Source, int], turns: Sequence[int], span: int) -> DataFrame:
+    """Release, deadline and slot of each numbered source's first ``turns`` blocks, which lie within ``span`` slots."""
+    counts, period, width = list(shares.values()), sum(shares.values()), max(STRETCH_SLOTS, len(shares))
+    stretches = -(-span // width)
+    tasks = max(min(stretches, int(spark.conf.get("spark.sql.shuffle.partitions"))), 1)
+    columns = ("number", "turn", "release", "deadline", "slot")
+
+    def look_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stretch in (stretch for batch in batches for stretch in batch["id"].to_pylist()):
+            lows = backlog_lows(counts, max(stretch - 1, 0) * width, stretch * width)
+            yield pa.record_batch({"first": [stretch] * len(lows), "backlog": list(lows), "slot": list(lows.values())})
+
+    def work_out(lows: pa.Table) -> pa.Table:
+        start = lows["stretch"][0].as_py() * width
+        sent = sent_before(counts, start, dict(zip(lows["backlog"].to_pylist(), lows["slot"].to_pylist())))
+        slots = earliest_deadline_first(shares, range(start, min(start + width, span)), sent)
+        rows = [
+            (number, turn, _release(turn, counts[number], period), _deadline(turn, counts[number], period), slot)
+            for number, own in enumerate(slots.values())
+            for turn, slot in zip(range(sent[number], turns[number]), own)
+        ]
+        return pa.table(dict(zip(columns, np.array(rows, np.int64).reshape(-1, len(columns)).T)))
+
+    # A low is passed on to the later stretches, until the same backlog is a low again.
+    found = spark.range(stretches, numPartitions=tasks).mapInArrow(look_back, "first long, backlog long, slot long")
+    again = F.coalesce(F.lead("first").over(Window.partitionBy("backlog").orderBy("first")), F.lit(stretches))
+    passed_on = found.withColumn("last", again - 1).withColumn("stretch", F.explode(F.sequence("first", "last")))
+    # These rows are few but stand for much work, so adaptive execution must not gather them in one task.
+    dealt = passed_on.select("stretch", "backlog", "slot").repartition(tasks, "stretch")
+    return staged(dealt.groupBy("stretch").applyInArrow(work_out, ", ".join(f"{name} long" for name in columns)))
+
+
+def _timed(blocks: DataFrame, timetable: DataFrame, span: int) -> DataFrame:
+    """Add release, deadline and slot to rows that have a block, and its source's number and turns."""
+    blocks = lookup_small(blocks.withColumn("turn", F.expr("block % turns")), timetable, "number", "turn")
+    earlier = F.expr("block DIV turns") * span
+    return blocks.withColumns({name: earlier + F.col(name) for name in ("release", "deadline", "slot")})
+
+
 def damped_weights(blocks: Mapping[Source, int]) -> dict[Source, int]:
     """Weights that use small sources whole, and let those above the mean size grow only with the square root."""
     mean = sum(blocks.values()) / max(len(blocks), 1)
@@ -72,8 +172,8 @@ class Mixer:
 
     Attributes:
         weights: The target proportions; by default ``damped_weights``. A source without weight is left out, and a
-            weight without documents is ignored. One below the ``RESOLUTION`` is raised to it, and its source may run
-            out without ending the mix.
+            weight without documents is ignored. Whole numbers of any size hold exactly. So do fractions, but among them
+            one below the ``RESOLUTION`` is raised to it, and its source may run out without ending the mix.
         size: SQL for what a document counts, such as its tokens; null or less than 1 counts as 1. A document goes with
             the block in which it starts, so a long one can add its own size to the deviation.
         block_size: What a block counts.
@@ -119,46 +219,44 @@ class Mixer:
         rows = lookup_small(rows, slices.withColumn("before", before), "source", "slice", how="inner")
         rows = rows.withColumn("start", F.col("before") + F.sum("size").over(inside) - F.col("size"))
 
-        period, end, shares, turns = self._plan(slices)
+        sources, timetable, span = self._plan(slices)
+        lacking = sources.where("ends_mix").withColumnRenamed("blocks", "block")
+        end = _timed(lacking, timetable, span).select(F.min("slot")).first()[0] or 0
+
         rows = rows.withColumn("block", F.expr(f"start DIV {self.block_size}"))
-        rows = rows.join(F.broadcast(shares), "source", "left")
-        rows = rows.withColumn("turn", F.expr("block % share")).join(F.broadcast(turns), ["source", "turn"], "left")
-        slot = f"(block DIV share * {period} + period_slot)"
+        rows = _timed(rows.join(F.broadcast(sources), "source", "left"), timetable, span)
         added = {
-            "weight": f"share / {period}",
-            "release": f"block * {period} DIV share",
-            "deadline": f"((block + 1) * {period} + share - 1) DIV share",
-            "slot": slot,
-            "position": f"{slot} * {self.block_size} + start % {self.block_size}",
-            "selected": f"coalesce({slot} < {end}, false)",
+            "position": f"slot * {self.block_size} + start % {self.block_size}",
+            "selected": f"coalesce(slot < {end}, false)",
         }
         placed = rows.withColumns({name: F.expr(formula) for name, formula in added.items()})
         return placed, {name: F.col(number).alias(name) for name, number in aside.items()}
 
-    def _plan(self, slices: DataFrame) -> tuple[int, int, DataFrame, DataFrame]:
-        """The period, the slot at which the mix ends, and two tables of at most twice ``RESOLUTION`` rows."""
-        sizes = slices.groupBy("source.name").sum("slice_size").take(RESOLUTION + 1)
-        if len(sizes) > RESOLUTION:
-            raise ValueError(f"At most {RESOLUTION} sources can be given weights; group the small ones first.")
+    def _plan(self, slices: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+        """A row for each source with weight, their timetable, and the slots that it spans.
+
+        It spans one period, or less if by then every source has had a turn for the first block that it lacks.
+        """
+        sizes = slices.groupBy("source.name").sum("slice_size").take(MOST_SOURCES + 1)
+        if len(sizes) > MOST_SOURCES:
+            raise ValueError(f"At most {MOST_SOURCES} sources can be given weights; group the small ones first.")
         blocks = {source: -(-size // self.block_size) for source, size in sizes}
         targets = damped_weights(blocks) if self.weights is None else self.weights
         weights = {source: targets.get(source, 0) for source in blocks}
         shares = whole_shares(weights)
-        slots, period, least = earliest_deadline_first(shares), sum(shares.values()), sum(weights.values()) / RESOLUTION
-
-        def runs_out_at(source: Source) -> int:
-            periods, turn = divmod(blocks[source], shares[source])
-            return periods * period + slots[source][turn]
+        period, least = sum(shares.values()), _least_weight(weights)
+        turns = [min(share, blocks[source] + 1) for source, share in shares.items()]
+        span = max((_deadline(own - 1, share, period) for own, share in zip(turns, shares.values())), default=0)
 
-        turns = pa.table(
+        table = pa.table(
             {
-                "name": pa.array([source for source in slots for _ in slots[source]], pa.string()),
-                "share": pa.array([len(own) for own in slots.values() for _ in own], pa.int64()),
-                "turn": pa.array([turn for own in slots.values() for turn in range(len(own))], pa.int64()),
-                "period_slot": pa.array([slot for own in slots.values() for slot in own], pa.int64()),
+                "name": pa.array(list(shares), pa.string()),
+                "number": pa.array(range(len(shares)), pa.int64()),
+                "weight": pa.array([share / period for share in shares.values()], pa.float64()),
+                "turns": pa.array(turns, pa.int64()),
+                "blocks": pa.array([blocks[source] for source in shares], pa.int64()),
+                "ends_mix": pa.array([weights[source] >= least for source in shares], pa.bool_()),
             }
         )
-        table = slices.sparkSession.createDataFrame(turns).withColumn("source", F.struct("name"))
-        end = min((runs_out_at(source) for source in shares if weights[source] >= least), default=0)
-        per_source = table.where("turn = 0").select("source", "share")
-        return period, end, per_source, table.select("source", "turn", "period_slot")
+        sources = slices.sparkSession.createDataFrame(table).withColumn("source", F.struct("name")).drop("name")
+        return sources, _timetable(slices.sparkSession, shares, turns, span), span

@@ -2,11 +2,14 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from packhouse.llm.mixing import RESOLUTION, Mixer, earliest_deadline_first, whole_shares
+from packhouse.llm import mixing
+from packhouse.llm.mixing import RESOLUTION, Mixer, damped_weights, earliest_deadline_first, whole_shares
+from packhouse.operators.joins import union_all
 from tests.llm.corpora import ODD_ROWS, bag, documents, with_clashing_columns
 from tests.support.tables import plan_of
 
@@ -23,6 +26,12 @@ def greatest_deviation(sources, weights, sizes=None):
     return greatest
 
 
+def corpus_of(spark, sizes):
+    """So many empty documents of each source."""
+    parts = [spark.range(size).selectExpr("id doc_id", "'' text", f"'{name}' source") for name, size in sizes.items()]
+    return union_all(parts)
+
+
 @given(st.dictionaries(st.text(max_size=2), st.integers(1, 40), min_size=1, max_size=9))
 def test_no_source_is_ever_a_whole_block_off(shares):
     slots = sorted((slot, source) for source, own in earliest_deadline_first(shares).items() for slot in own)
@@ -30,6 +39,46 @@ def test_no_source_is_ever_a_whole_block_off(shares):
     assert greatest_deviation([source for _, source in slots] * 2, shares) < 1
 
 
+@given(st.lists(st.integers(1, 4) | st.integers(1, 200), min_size=1, max_size=12), st.integers(1, 50))
+def test_stretches_add_up_to_the_schedule_of_a_single_pass(counts, width):
+    shares, period = {str(number): count for number, count in enumerate(counts)}, sum(counts)
+    joined, lows = {source: [] for source in shares}, {}
+    for start in range(0, period, width):
+        lows |= mixing.backlog_lows(counts, max(start - width, 0), start)
+        stretch = range(start, min(start + width, period))
+        for source, slots in earliest_deadline_first(shares, stretch, mixing.sent_before(counts, start, lows)).items():
+            joined[source] += slots
+    assert joined == earliest_deadline_first(shares)
+
+
+def test_weights_are_not_rounded():
+    assert whole_shares({"a": 10**20 + 1, "b": 35}) == {"a": 10**20 + 1, "b": 35}
+    assert whole_shares({"a": 0.4, "b": 0.6}) == {"a": 2, "b": 3}
+
+
+def test_a_long_mix_keeps_small_sources_whole_and_every_prefix_within_a_block(spark):
+    sizes = {f"large {number}": 50_000 + number for number in range(5)} | {"small": 140, "tiny": 3, "single": 1}
+    weights = damped_weights(sizes)
+    period = sum(weights.values())
+    assert period > 1 << 17
+    sources = Mixer(block_size=1).mix(corpus_of(spark, sizes)).toArrow()["source"].to_numpy()
+    assert [np.sum(sources == name) for name in ("small", "tiny", "single")] == [140, 3, 1]
+    for name, weight in weights.items():
+        assert np.abs(np.cumsum(sources == name) * period - np.arange(1, len(sources) + 1) * weight).max() < period
+
+
+@pytest.mark.parametrize("weights", [(97, 41, 2, 1), (10**20 + 1, 3 * 10**19, 10**19, 10**18), (1 / 3, 0.4, 0.2, 0.01)])
+def test_tasks_give_each_block_the_slot_of_a_single_pass(spark, nothing_is_small, monkeypatch, weights):
+    monkeypatch.setattr(mixing, "STRETCH_SLOTS", 7)
+    sizes, weights = {"a": 300, "b": 90, "c": 20, "d": 4}, dict(zip("abcd", weights))
+    slots = earliest_deadline_first(whole_shares(weights), range(2000))
+    end = min(slots[name][size] for name, size in sizes.items())
+    wanted = [(name, block, slot, slot < end) for name in sizes for block, slot in zip(range(sizes[name]), slots[name])]
+    scheduled = Mixer(weights, block_size=1).schedule(corpus_of(spark, sizes))
+    in_time = scheduled.where("release <= slot AND slot < deadline")
+    assert bag(in_time, "source", "block", "slot", "selected") == Counter(wanted)
+
+
 def test_weights_become_whole_shares():
     assert whole_shares({"b": 3, None: 1.0, "a": 0}) == {"b": 3, None: 1}
     assert whole_shares({"a": 0.75, "b": 0.25, "c": 1e-30}) == {"a": RESOLUTION * 3 // 4, "b": RESOLUTION // 4, "c": 1}
