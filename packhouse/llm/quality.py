@@ -41,8 +41,8 @@ COORDINATES = {
     "sqrt(n_symbols / word_chars)": 0.03,
     "sqrt(n_capitals / word_chars)": 0.05,
     "sqrt(1 - n_letters / word_chars)": 0.06,
-    "sqrt(n_dup_lines / n_lines)": 0.17,
-    "sqrt(n_repeat_words / n_words)": 0.17,
+    "sqrt(n_dup_lines / n_lines)": 0.16,
+    "sqrt(n_repeat_words / n_words)": 0.16,
 }
 
 

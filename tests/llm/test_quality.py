@@ -57,6 +57,18 @@ def test_outliers_are_judged_within_their_own_language_and_source(spark):
     assert bag(kept, "doc_id", "kept") == Counter((row[0], "extra") for row in CLEAN + TELEGRAMS + copies + unplaced)
 
 
+def test_heavy_repetition_is_rejected_where_no_other_document_repeats(spark):
+    # Made-up repetition: half of the lines with half of the words, nine lines in ten, and a harmless refrain.
+    body, refrain = prose(9, 120).replace("\n", " "), "\n" + prose(10, 10)
+    repetitive = [
+        (700, body.replace(". ", ".\n", 9) + refrain * 12),
+        (701, "\n".join(np.random.default_rng(0).permutation(prose(11, 20).split() * 10))),
+        (702, body.replace(". ", ".\n") + refrain * 3),
+    ]
+    judged = QualityRules().judge(documents(spark, CLEAN + repetitive))
+    assert bag(judged.where("NOT kept"), "doc_id", "base_failed") == Counter([(700, False), (701, False)])
+
+
 def test_no_documents(spark):
     assert QualityRules().judge(documents(spark, [])).count() == 0
 
