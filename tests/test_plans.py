@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from packhouse.marketplaces import COUPANG
 from packhouse.operators import joins
+from packhouse.operators.tally import Tally
 from packhouse.plans.booking import order_rows
 from packhouse.plans.catalogue import Catalogue
 from packhouse.plans.lines import read_lines
@@ -121,3 +122,28 @@ def test_scans_read_only_the_columns_that_are_used(spark, sample_dir):
     customers, catalogue = read_table(spark, sample_dir, "store_customers"), Catalogue(spark, sample_dir)
     orders = order_rows(read_lines(spark, sample_dir, [COUPANG]), customers, catalogue)
     assert scanned_columns(orders, "coupang_export").isdisjoint({"address", "message", "recipient_name"})
+
+
+@pytest.mark.usefixtures("nothing_is_small", "many_partitions")
+@pytest.mark.parametrize("depot_lines", [0, 30])
+def test_ordinary_addresses_are_shuffled_once_and_strangers_are_counted_everywhere(spark, tmp_path, depot_lines):
+    stops = [("A", "010-1_쿠팡"), ("B", "stranger"), *[("depot", "010-1_쿠팡"), ("dock", "stranger")] * depot_lines]
+    lines = [{"address": address, "customer_key": key, "option_key": "O1", "order_qty": 1} for address, key in stops]
+    data_dir, dropped = write_tables(tmp_path, **example.TABLES, store_orders=lines, store_deliveries=lines), Tally()
+    manifest = latest_manifest(spark, data_dir, dropped)
+
+    assert sum(int(row.sku_qtys) for row in manifest.collect()) == 1 + depot_lines
+    assert dropped.read()["no_customer"] == 1 + depot_lines
+    assert len(re.findall(r"hashpartitioning\(address#\d+, \d+\)", plan_of(manifest))) == 1
+    assert len(re.findall(r"hashpartitioning\(.*digests", plan_of(manifest))) == (1 if depot_lines else 0)
+
+
+@pytest.mark.usefixtures("nothing_is_small", "many_partitions")
+def test_pairing_keeps_neighbouring_lines_together_but_spreads_a_huge_order(spark):
+    lines = spark.range(4000).selectExpr("'1' AS order_key", "'a.xlsx' AS src_file", "id AS src_row")
+    orders = lines.where("src_row != 1").withColumn("order_qty", F.col("src_row"))
+    paired = pair(lines.where("src_row != 2"), orders, "full").withColumn("task", F.spark_partition_id()).collect()
+
+    assert sorted((row.src_row, row.order_qty) for row in paired) == [(n, None if n == 1 else n) for n in range(4000)]
+    assert len({row.task for row in paired if row.src_row < 16}) == 1
+    assert max(Counter(row.task for row in paired).values()) < 0.2 * len(paired)
