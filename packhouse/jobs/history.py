@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from packhouse.functions.times import as_instant
 from packhouse.jobs.ingest import Report, log_report
-from packhouse.operators.joins import lookup, lookup_measured
+from packhouse.operators.joins import join_lines, lookup, lookup_measured
 from packhouse.schemas import LINE_KEY, ORDERS, schema_of
-from packhouse.session import side_by_side, spool
+from packhouse.session import LINE_CODEC, side_by_side, spool
 from packhouse.sources.spreadsheet import read_dump, with_line_positions
 from packhouse.sources.store import Store, Table
 
@@ -63,25 +63,27 @@ def import_history(order_dump: str, delivery_dump: str, store: Store, batch_id:
         stamped = deliveries.withColumnRenamed("recorded_at", "delivery_stamp")
         moved = lookup_measured(stamped, _upload_times(orders, deliveries), "delivery_stamp")
         aligned = moved.withColumn("recorded_at", F.coalesce("upload_time", "delivery_stamp"))
-        placed = spool(with_line_positions(aligned))
+        placed = spool(with_line_positions(aligned).drop("place", "upload_time"), codec=LINE_CODEC)
         for table in (_sheet_stamps(store), store.deliveries):
             table.append(placed.select(*table.schema.names), batch_id)
 
     side_by_side(spark, lambda add: add(), (add_orders, add_deliveries))
-    found = dict(_paired(store, batch_id).groupBy("status").count().collect())
+    written = _paired(store.orders.batch(batch_id), store.deliveries.batch(batch_id))
+    found = dict(written.groupBy("status").count().collect())
     paired, no_order, no_delivery = (found.get(status, 0) for status in ("paired", "no_order", "no_delivery"))
     lines = {"order_lines": paired + no_delivery, "delivery_lines": paired + no_order}
     return log_report(f"Batch {batch_id}, import", lines | {"no_order": no_order, "no_delivery": no_delivery})
 
 
-def _paired(store: Store, batch_id: str) -> DataFrame:
+def _paired(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     status = F.when(F.isnull("order_id"), "no_order").when(F.isnull("delivery_key"), "no_delivery").otherwise("paired")
-    lines = store.orders.batch(batch_id).join(store.deliveries.batch(batch_id), ["recorded_at", *LINE_KEY], "full")
-    return lines.withColumn("status", status)
+    return join_lines(deliveries, orders, LINE_KEY, "full", checked=["recorded_at"]).withColumn("status", status)
 
 
 def imported_lines(store: Store, batch_id: str) -> DataFrame:
     """One row for each pair and each unpaired row of an import, to check it against the sheets."""
-    lines = _paired(store, batch_id).join(_sheet_stamps(store).batch(batch_id), list(LINE_KEY), "left")
+    # Both joins deal their rows out alike, so each table is shuffled once.
+    stamped = join_lines(store.deliveries.batch(batch_id), _sheet_stamps(store).batch(batch_id), LINE_KEY, "left")
+    lines = _paired(store.orders.batch(batch_id), stamped)
     shown = ("status", "option_key", "order_qty", "sale_amount", "address", "ship_date", "delivery_stamp")
     return lines.selectExpr("recorded_at", "order_key", "src_row AS line_no", *shown)

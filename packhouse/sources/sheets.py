@@ -20,9 +20,12 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write one CSV file with a header row per partition into a new folder. File names follow the rows' order."""
-    rows.write.options(**_DIALECT, lineSep="\n").csv(folder)
+def write_csv(rows: DataFrame, folder: str, codec: str | None = None) -> None:
+    """Write one CSV file with a header row per partition into a new folder. File names follow the rows' order.
+
+    A ``codec`` such as 'gzip' compresses the files, which ``read_csv`` then tells by their names.
+    """
+    rows.write.options(**_DIALECT, lineSep="\n").csv(folder, compression=codec)
 
 
 def _line_end(spark: SparkSession, path: str) -> str:

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from packhouse.functions.text import scrub_sql, strip_sql
-from packhouse.operators.joins import lookup, lookup_measured
+from packhouse.operators.joins import hot_values, lookup_measured, union_all
 from packhouse.operators.ordering import with_position
 from packhouse.schemas import FIRST_SHEET_ROW, TABLES, SchemaError
-from packhouse.session import spool
+from packhouse.session import LINE_CODEC, spool
 from packhouse.sources.sheets import read_csv
 
 # The sheets' header for each column. Spaces in headers are not significant.
@@ -88,7 +88,7 @@ def read_dump(spark: SparkSession, path: str, table: str) -> DataFrame:
     # A file with multi-line cells is never split, so within it this id rises by one with each row.
     place = F.struct("_metadata.file_path", F.monotonically_increasing_id().alias("id")).alias("place")
     cells = dump.select(place, *(F.col(f"`{found[header]}`").alias(name) for name, header in wanted.items()))
-    return spool(cells.select("place", *map(_typed, fields)))
+    return spool(cells.select("place", *map(_typed, fields)), codec=LINE_CODEC)
 
 
 def _with_sheet_rows(rows: DataFrame) -> DataFrame:
@@ -102,12 +102,20 @@ def _with_sheet_rows(rows: DataFrame) -> DataFrame:
 def with_line_positions(rows: DataFrame) -> DataFrame:
     """Add src_file and src_row, so that an order's n-th rows with one time pair across the two sheets.
 
-    Each upload is numbered on its own, so one that lacks its deliveries does not shift the next.
+    Each upload is numbered on its own, so one that lacks its deliveries does not shift the next. Ordinary orders
+    take one shuffle and a window. Hot ones have too many rows for that, and are numbered in slices by many tasks.
     """
-    rows = rows.withColumn("src_file", F.concat_ws(":", F.lit("sheet"), "recorded_at", "order_key"))
-    numbered = with_position(rows, [F.xxhash64("src_file"), "src_file", "place"])
-    starts = numbered.groupBy("src_file").agg(F.min("position").alias("start"))
-    return lookup(numbered, starts, "src_file").withColumn("src_row", F.expr("position - start + 1"))
+    upload = ["order_key", "recorded_at"]
+    upload_hash, in_sheet = F.xxhash64(*upload), Window.partitionBy(*upload).orderBy("place")
+    of_hot_orders = []
+    if hot := hot_values(rows, upload_hash):
+        sliced = with_position(rows.where(upload_hash.isin(hot)), [*upload, "place"])
+        starts = sliced.groupBy(F.struct(*upload).alias("upload")).agg(F.min("position").alias("start"))
+        started = sliced.withColumn("upload", F.struct(*upload)).join(F.broadcast(starts), "upload")
+        of_hot_orders = [started.selectExpr(*rows.columns, "position - start + 1 AS src_row")]
+        rows = rows.where(~upload_hash.isin(hot))
+    numbered = union_all([rows.withColumn("src_row", F.row_number().over(in_sheet).cast("bigint")), *of_hot_orders])
+    return numbered.withColumn("src_file", F.concat_ws(":", F.lit("sheet"), "recorded_at", "order_key"))
 
 
 def read_sheet(spark: SparkSession, path: str, table: str) -> DataFrame:

@@ -1,21 +1,23 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from packhouse.jobs.history import import_history, imported_lines
 from packhouse.jobs.publish import manifest_backfill, shipping_manifest
 from packhouse.schemas import DELIVERIES, ORDERS, SchemaError, schema_of
 from packhouse.sources.sheets import load_dumps, read_csv, write_csv
-from packhouse.sources.spreadsheet import HEADERS, read_sheet
+from packhouse.sources.spreadsheet import HEADERS, read_sheet, with_line_positions
 from packhouse.sources.store import Store, Table
 from packhouse.sources.tables import read_table
 from tests.support import example
-from tests.support.tables import assert_same_rows, tuples, write_tables
+from tests.support.tables import assert_same_rows, plan_of, tuples, write_tables
 
 
 def test_any_cell_survives_the_round_trip(spark, tmp_path):
@@ -104,3 +106,21 @@ def test_separately_stamped_sheets_give_their_old_manifests(spark, tmp_path, cap
     parcels, latest = ("address", "sku_names", "sku_qtys"), [("A", "사과", "2"), ("Z", "사과\n배", "3\n1")]
     assert tuples(shipping_manifest(spark, data_dir), *parcels) == latest
     assert tuples(manifest_backfill(spark, data_dir), *parcels) == sorted([*latest, ("B", "배", "2")])
+
+
+@pytest.mark.usefixtures("nothing_is_small", "many_partitions")
+def test_ordinary_orders_are_numbered_in_one_shuffle_without_a_copy(spark):
+    rows = spark.range(90).selectExpr("id AS place", "string(id % 30) AS order_key", "localtimestamp() AS recorded_at")
+    numbered = with_line_positions(rows)
+    assert dict(tuples(numbered, "place", "src_row")) == {place: place // 30 + 1 for place in range(90)}
+    assert plan_of(numbered).count("Exchange") == 1 and "ExistingRDD" not in plan_of(numbered)
+
+
+@pytest.mark.usefixtures("nothing_is_small", "many_partitions")
+def test_a_huge_order_is_numbered_by_many_tasks_even_without_a_stamp(spark):
+    stamp = "if(id % 2 = 0, TIMESTAMP_NTZ '2024-12-10 09:00:00', NULL) AS recorded_at"
+    rows = spark.range(2010).selectExpr("id AS place", "if(id < 2000, 'huge', string(id)) AS order_key", stamp)
+    numbered = with_line_positions(rows).withColumn("task", F.spark_partition_id()).collect()
+    wanted = [(place, place // 2 + 1 if place < 2000 else 1) for place in range(2010)]
+    assert sorted((row.place, row.src_row) for row in numbered) == wanted
+    assert max(Counter(row.task for row in numbered).values()) < 500
