@@ -80,8 +80,8 @@ def data_files(folder):
 
 @contextmanager
 def measured(spark):
-    """Count the Spark jobs of a block, and the rows that they read from files and write to files."""
-    context, work = spark.sparkContext._jsc.sc(), SimpleNamespace(jobs=0, rows_read=0, rows_written=0)
+    """Count the Spark jobs of a block, the rows that they read from files and write to files, and those shuffled."""
+    context, work = spark.sparkContext._jsc.sc(), SimpleNamespace(jobs=0, rows_read=0, rows_written=0, rows_shuffled=0)
     first_job = context.dagScheduler().numTotalJobs()
     yield work
     context.listenerBus().waitUntilEmpty()
@@ -92,3 +92,4 @@ def measured(spark):
             attempt = context.statusStore().lastStageAttempt(stage)
             work.rows_read += attempt.inputRecords()
             work.rows_written += attempt.outputRecords()
+            work.rows_shuffled += attempt.shuffleWriteRecords()

@@ -4,6 +4,7 @@ import csv
 from dataclasses import replace
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -223,3 +224,18 @@ def test_an_ingest_takes_few_jobs(spark, sample_dir):
     with measured(spark) as work:
         ingest_batch(spark, sample_dir)
     assert work.jobs < 35
+
+
+def test_a_backfill_moves_a_parcel_only_to_its_address_and_its_batch(spark, tmp_path):
+    line = {"customer_key": "010-1_쿠팡", "option_key": "O1", "order_qty": 1}
+    lines = [line | {"address": str(n), "recorded_at": MORNING + timedelta(days=n % 2)} for n in range(1000)]
+    data_dir = write_tables(tmp_path / "data", **example.TABLES, store_orders=lines, store_deliveries=lines)
+    customers, orders, deliveries = (read_table(spark, data_dir, name) for name in STORE_TABLES)
+    destination = manifest_table(spark, f"{tmp_path}/manifests", per=["recorded_at"])
+    with measured(spark) as work:
+        publish.rebuild_manifests(deliveries, orders, customers, Catalogue(spark, data_dir), destination)
+
+    assert destination.read().count() == len(lines)
+    assert work.rows_shuffled < 2.1 * len(lines)
+    footers = map(pq.read_metadata, data_files(destination.path))
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
